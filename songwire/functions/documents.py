@@ -1,10 +1,11 @@
 """Strictly typed access to JSON documents held as VARIANT.
 
-A value of another JSON type than the one asked for reads as null, like a missing one. Paths are JSON
-paths such as ``$.user.id_str``, and keys are case-sensitive.
+A value of another JSON type than the one asked for reads as null, like a missing one. Paths are
+JSON paths such as ``$.user.id_str``, with case-sensitive keys. They start at the document that
+``with_json_fields`` parses, unless another VARIANT is given as ``within``.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,65 +13,66 @@ from pyspark.sql import functions as F
 from songwire.functions.evaluation import with_computed
 from songwire.functions.text import strict_int
 
-FieldReader = Callable[[Column], Mapping[str, Column]]
+_DOCUMENT = "_document"
 
 
-def with_json_fields(rows: DataFrame, text: str, fields: FieldReader) -> DataFrame:
-    """Parse the column ``text`` once per row and add the columns that ``fields`` reads from it.
+def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Column]) -> DataFrame:
+    """Parse the column ``text`` once per row and add the ``fields`` that are read from it.
 
     The document is null if the text does not start with standard JSON or repeats a key in any
     object. Whatever follows the first value is ignored.
     """
-    parsed = rows.withColumn("_document", F.try_parse_json(text))
-    return with_computed(parsed, fields(F.col("_document"))).drop("_document")
+    parsed = rows.withColumn(_DOCUMENT, F.try_parse_json(text))
+    return with_computed(parsed, fields).drop(_DOCUMENT)
 
 
-def string_at(document: Column, path: str) -> Column:
+def string_at(path: str, within: Column | str = _DOCUMENT) -> Column:
     # Every JSON value converts to STRING, but only a JSON string converts to BINARY.
-    return F.try_variant_get(document, path, "binary").cast("string")
+    return F.try_variant_get(within, path, "binary").cast("string")
 
 
-def value_at(document: Column, path: str) -> Column:
-    """The VARIANT at ``path``. A JSON null is a value; only an absent key gives SQL null."""
-    return F.try_variant_get(document, path, "variant")
+def elements_at(path: str, within: Column | str = _DOCUMENT) -> Column:
+    return F.try_variant_get(within, path, "array<variant>")
 
 
-def elements_at(document: Column, path: str) -> Column:
-    return F.try_variant_get(document, path, "array<variant>")
+def members_at(path: str) -> Column:
+    return F.try_variant_get(_DOCUMENT, path, "map<string,variant>")
 
 
-def has_key(document: Column, path: str) -> Column:
-    return value_at(document, path).isNotNull()
+def is_object(path: str, within: Column | str = _DOCUMENT) -> Column:
+    return F.try_variant_get(within, path, "struct<>").isNotNull()
 
 
-def is_object(document: Column, path: str = "$") -> Column:
-    return F.try_variant_get(document, path, "struct<>").isNotNull()
+def has_key(path: str) -> Column:
+    """Whether there is any value at ``path``, be it a JSON null."""
+    return F.try_variant_get(_DOCUMENT, path, "variant").isNotNull()
 
 
-def integer_at(document: Column, path: str) -> Column:
+def integer_at(path: str) -> Column:
     """A number within 64 bits that is written without a fraction or an exponent."""
-    is_integer = F.schema_of_variant(value_at(document, path)) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(document, path, "bigint"))
+    is_integer = F.schema_of_variant(F.try_variant_get(_DOCUMENT, path, "variant")) == "BIGINT"
+    return F.when(is_integer, F.try_variant_get(_DOCUMENT, path, "bigint"))
 
 
-def count_at(document: Column, path: str) -> Column:
+def count_at(path: str) -> Column:
     """A 32-bit count, given either as a string of digits that fits or as a number.
 
     A number within 64 bits is truncated toward zero and keeps its low 32 bits.
     """
-    whole = F.try_variant_get(document, path, "bigint")
+    text = string_at(path)
+    is_boolean = F.try_variant_get(_DOCUMENT, path, "string").isin("true", "false")
+    whole = F.try_variant_get(_DOCUMENT, path, "bigint")
     low_bits = F.shiftright(F.shiftleft(whole, 32), 32).cast("int")
-    is_number = json_type(value_at(document, path)) == "number"
-    return F.when(is_number, low_bits).otherwise(strict_int(string_at(document, path)))
+    return F.when(text.isNotNull(), strict_int(text)).when(~is_boolean, low_bits)
 
 
 def json_type(value: Column) -> Column:
-    """'object', 'array', 'string', 'null', 'boolean' or 'number'; null for SQL null."""
+    """Whether a VARIANT is a 'string', 'object', 'array', 'null', 'boolean' or 'number'."""
     return (
-        F.when(string_at(value, "$").isNotNull(), "string")
-        .when(is_object(value), "object")
-        .when(elements_at(value, "$").isNotNull(), "array")
+        F.when(string_at("$", value).isNotNull(), "string")
         .when(F.is_variant_null(value), "null")
+        .when(is_object("$", value), "object")
+        .when(elements_at("$", value).isNotNull(), "array")
         .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
-        .when(value.isNotNull(), "number")
+        .otherwise("number")
     )

@@ -1,6 +1,7 @@
 """Finding the music service's links in raw message text, and taking them apart."""
 
 import re
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ LINK_SCHEME = "https://"
 _ITEM_PATH = r"/(track|album|playlist|episode|artist)/([A-Za-z0-9]+)\z"
 
 
-def candidate_links(text: Column, host: str = DEFAULT_HOST) -> Column:
+def candidate_links(text: str, host: str = DEFAULT_HOST) -> Column:
     """Every mention of ``host`` up to the next double quote on its line, without backslashes.
 
-    The raw text is searched, so malformed JSON yields its links too. A dot in the host stands for
-    any character.
+    The raw column ``text`` is searched, so malformed JSON yields its links too. A dot in the host
+    stands for any character.
     """
     host_pattern = ".".join(re.escape(label) for label in host.split("."))
     # Matching an unclosed mention too, and dropping it afterwards, keeps the search linear.
@@ -26,7 +27,8 @@ def candidate_links(text: Column, host: str = DEFAULT_HOST) -> Column:
     )
 
 
-def shared_link(text: Column, host: str = DEFAULT_HOST) -> Column:
+@cache
+def shared_link(text: str, host: str = DEFAULT_HOST) -> Column:
     """The link that a message shares: its longest candidate, as display forms are shortened.
 
     Length is counted in UTF-16 units and the earliest candidate wins a tie. Null without any.

@@ -48,11 +48,6 @@ def head_elements(html: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 1), "")
 
 
-def meta_tags(elements: Column) -> Column:
-    """The meta tags among ``head_elements``."""
-    return F.filter(elements, lambda element: element.rlike(r"\A(?i)meta"))
-
-
 def title_text(elements: Column) -> Column:
     """The undecoded text of the first title among ``head_elements``; null without one."""
     first = F.get(F.filter(elements, lambda element: element.rlike(r"\A(?i)title")), 0)
@@ -60,7 +55,7 @@ def title_text(elements: Column) -> Column:
 
 
 def attribute(tag: Column, name: str) -> Column:
-    """The undecoded value of a meta tag's attribute in any quoting; empty if it has none."""
+    """The undecoded value of a meta tag's attribute; empty if it has none or is no meta tag."""
     other = rf"[\s/]*+(?!{name}[\s/>=])[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
     value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
     return F.regexp_extract(tag, rf"\A(?i)meta(?:{other})*+[\s/]*+{name}\s*+=\s*+{value}", 1)

@@ -1,18 +1,15 @@
 """From raw message text to the typed fields of a post."""
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songwire.functions.documents import (
-    FieldReader,
-    count_at,
-    has_key,
-    is_object,
-    string_at,
-    with_json_fields,
-)
+from songwire.functions.documents import count_at, has_key, is_object, string_at, with_json_fields
 from songwire.functions.evaluation import with_computed
 from songwire.functions.links import DEFAULT_HOST, shared_link
+from songwire.schemas import RECORD_ID
 
 # Each column of a post with its JSON key and its reader, in the order in which they are read.
 POST_FIELDS = {
@@ -29,27 +26,22 @@ POST_FIELDS = {
 NOTICE_KEYS = ("delete", "limit", "warning")
 
 
-def with_post_fields(messages: DataFrame, text: str, also: FieldReader | None = None) -> DataFrame:
+def with_post_fields(
+    messages: DataFrame, text: str, also: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Add the columns of ``POST_FIELDS``, read from the JSON in the column ``text``.
 
     A message is trusted up to its first missing, null or wrongly typed field: that field and all
     later ones are null, and a follower count that is not reached is 0. No row is dropped. ``also``
-    reads further columns from the same parse, outside this rule.
+    names further columns to read from the same parse, outside this rule.
     """
-    typed = with_json_fields(
-        messages, text, lambda document: _typed_fields(document) | dict(also(document) if also else {})
-    )
-    trusted, intact = {}, F.lit(True)
-    for name in POST_FIELDS:
-        trusted[name] = F.when(intact, F.col(name))
-        intact &= F.col(name).isNotNull()
-    trusted["follower"] = F.coalesce(trusted["follower"], F.lit(0))
-    return typed.withColumns(trusted)
+    typed = with_json_fields(messages, text, {**_typed_fields(), **(also or {})})
+    return typed.withColumns(_trusted_fields())
 
 
 def with_link(messages: DataFrame, text: str, host: str = DEFAULT_HOST) -> DataFrame:
     """Add ``url``, the music link in the column ``text``."""
-    return with_computed(messages, {"url": shared_link(F.col(text), host)})
+    return with_computed(messages, {"url": shared_link(text, host)})
 
 
 def with_rejection(messages: DataFrame, text: str) -> DataFrame:
@@ -58,29 +50,35 @@ def with_rejection(messages: DataFrame, text: str) -> DataFrame:
     It is 'empty', 'malformed', 'notice' or the key of the first bad field. Many authors name no
     place, so the location is never a reason.
     """
-
-    def reason(document: Column) -> Column:
-        is_notice = F.greatest(*(has_key(document, f"$.{key}") for key in NOTICE_KEYS))
-        verdict = (
-            F.when(F.col(text).isNull() | (F.col(text) == ""), "empty")
-            .when(~is_object(document), "malformed")
-            .when(~has_key(document, "$.id_str") & is_notice, "notice")
-        )
-        for name, (key, read) in POST_FIELDS.items():
-            if name == "user":
-                verdict = verdict.when(~is_object(document, "$.user"), "user")
-            if name != "location":
-                verdict = verdict.when(read(document, f"$.{key}").isNull(), key)
-        return verdict
-
-    return with_json_fields(messages, text, lambda document: {"reason": reason(document)})
+    is_notice = F.greatest(*(has_key(f"$.{key}") for key in NOTICE_KEYS))
+    reason = (
+        F.when(F.col(text).isNull() | (F.col(text) == ""), "empty")
+        .when(~is_object("$"), "malformed")
+        .when(~has_key("$.id_str") & is_notice, "notice")
+    )
+    for name, (key, _) in POST_FIELDS.items():
+        if name == "user":
+            reason = reason.when(~is_object("$.user"), "user")
+        if name != "location":
+            reason = reason.when(_typed_fields()[name].isNull(), key)
+    return with_json_fields(messages, text, {"reason": reason})
 
 
 def linked_records(records: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """Position, arrival time and link of each topic row that has a link."""
     linked = with_link(records, "record_value", host).where(F.col("url").isNotNull())
-    return linked.select("partition_id", "record_offset", "arrived_at", "url")
+    return linked.select(*RECORD_ID, "arrived_at", "url")
+
 
+@cache
+def _typed_fields() -> dict[str, Column]:
+    return {name: read(f"$.{key}") for name, (key, read) in POST_FIELDS.items()}
 
-def _typed_fields(document: Column) -> dict[str, Column]:
-    return {name: read(document, f"$.{key}") for name, (key, read) in POST_FIELDS.items()}
+
+@cache
+def _trusted_fields() -> dict[str, Column]:
+    trusted, intact = {}, F.lit(True)
+    for name in POST_FIELDS:
+        trusted[name] = F.when(intact, F.col(name))
+        intact &= F.col(name).isNotNull()
+    return trusted | {"follower": F.coalesce(trusted["follower"], F.lit(0))}

@@ -1,18 +1,15 @@
 """From fetched pages to the title and music properties of their links."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songwire.functions.evaluation import with_computed
-from songwire.functions.markup import (
-    attribute,
-    decode_entities,
-    head_elements,
-    meta_tags,
-    title_text,
-)
+from songwire.functions.markup import attribute, decode_entities, head_elements, title_text
 from songwire.functions.text import single_spaced, strict_int
 from songwire.operators.ranking import greatest_per_key
+from songwire.schemas import PAGE_COLUMNS
 
 # The meta property behind each page column other than the title.
 META_PROPERTIES = {
@@ -35,31 +32,40 @@ def page_fields(fetches: DataFrame) -> DataFrame:
     A missing title is empty, a missing property null, and a missing or bad duration 0. Of several
     tags for one property the first counts. The HTML is dropped here and never enters a shuffle.
     """
+    pages = fetches.where(is_usable())
+    for name, step in _reading_steps().items():
+        pages = pages.withColumn(name, step)
+    return with_computed(pages, _page_columns()).select("fetch_id", "url", "fetched_at", *PAGE_COLUMNS)
+
+
+def newest_per_link(pages: DataFrame) -> DataFrame:
+    """Of each link's rows, the one that was fetched last."""
+    return greatest_per_key(pages, ["url"], ["fetched_at", "fetch_id"])
+
+
+@cache
+def _reading_steps() -> dict[str, Column]:
+    """From ``html`` to ``texts``, the decoded title and contents, in steps that each run once."""
 
     def content(name: str) -> Column:
-        tag = F.get("tags", F.array_position("properties", name).cast("int") - 1)
+        tag = F.get("elements", F.array_position("properties", name).cast("int") - 1)
         return attribute(tag, "content")
 
+    written = F.transform("elements", lambda element: attribute(element, "property"))
     texts = F.array(title_text(F.col("elements")), *map(content, META_PROPERTIES.values()))
-    properties = F.transform(
-        "tags", lambda tag: F.lower(decode_entities(attribute(tag, "property")))
-    )
-    decoded = (
-        fetches.where(is_usable())
-        .withColumn("elements", head_elements(F.col("html")))
-        .withColumn("tags", meta_tags(F.col("elements")))
-        .withColumn("properties", properties)
-        .withColumn("texts", F.transform(texts, decode_entities))
-    )
-    fields = {
-        name: F.col("texts")[index] for index, name in enumerate(["main_title", *META_PROPERTIES])
+    return {
+        "elements": head_elements(F.col("html")),
+        "properties": F.transform(written, lambda name: F.lower(decode_entities(name))),
+        "texts": F.transform(texts, decode_entities),
     }
-    title = F.translate(fields["main_title"], "\N{NO-BREAK SPACE}", " ")
-    fields["main_title"] = F.coalesce(single_spaced(title), F.lit(""))
-    fields["duration"] = F.coalesce(strict_int(fields["duration"]), F.lit(0))
-    return with_computed(decoded, fields).select("fetch_id", "url", "fetched_at", *fields)
 
 
-def newest_per_link(pages: DataFrame) -> DataFrame:
-    """Of each link's rows, the one that was fetched last."""
-    return greatest_per_key(pages, ["url"], ["fetched_at", "fetch_id"])
+@cache
+def _page_columns() -> dict[str, Column]:
+    names = ["main_title", *META_PROPERTIES]
+    texts = {name: F.col("texts")[index] for index, name in enumerate(names)}
+    title = F.replace(texts["main_title"], F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
+    return texts | {
+        "main_title": F.coalesce(single_spaced(title), F.lit("")),
+        "duration": F.coalesce(strict_int(texts["duration"]), F.lit(0)),
+    }

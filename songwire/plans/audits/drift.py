@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songwire.functions.documents import json_type, with_json_fields
-from songwire.functions.markup import attribute, decode_entities, head_elements, meta_tags
+from songwire.functions.documents import json_type, members_at, with_json_fields
+from songwire.functions.markup import attribute, decode_entities, head_elements
 from songwire.functions.times import day_of
 from songwire.operators.coverage import daily_coverage
 from songwire.operators.pages import is_usable
@@ -17,9 +17,9 @@ _LABEL_ATTRIBUTES = ("property", "name")
 def key_coverage(messages: DataFrame) -> DataFrame:
     """Per ``day``, the keys and JSON types in the parsable ``text`` of messages and of their users."""
 
-    def keys(document: Column, scope: str, path: str) -> Column:
+    def keys(scope: str, path: str) -> Column:
         return F.transform(
-            F.map_entries(F.try_variant_get(document, path, "map<string,variant>")),
+            F.map_entries(members_at(path)),
             lambda entry: F.struct(
                 F.lit(scope).alias("scope"),
                 entry["key"].alias("field"),
@@ -27,12 +27,10 @@ def key_coverage(messages: DataFrame) -> DataFrame:
             ),
         )
 
-    def fields(document: Column) -> dict[str, Column]:
-        return {
-            "message_keys": keys(document, "message", "$"),
-            "user_keys": F.coalesce(keys(document, "user", "$.user"), F.array()),
-        }
-
+    fields = {
+        "message_keys": keys("message", "$"),
+        "user_keys": F.coalesce(keys("user", "$.user"), F.array()),
+    }
     objects = having(with_json_fields(messages, "text", fields), "message_keys")
     return daily_coverage(objects, F.concat("message_keys", "user_keys"), "messages")
 
@@ -45,7 +43,7 @@ def tag_coverage(fetches: DataFrame) -> DataFrame:
             *(F.struct(F.lit(name).alias("attribute"), attribute(tag, name).alias("label")) for name in _LABEL_ATTRIBUTES)
         )
 
-    written = F.flatten(F.transform(meta_tags(head_elements(F.col("html"))), labels))
+    written = F.flatten(F.transform(head_elements(F.col("html")), labels))
     decoded = F.transform(
         F.filter(written, lambda found: found["label"] != ""),
         lambda found: found.withField("label", F.lower(decode_entities(found["label"]))),

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from songwire.functions.documents import integer_at, string_at, with_json_fields
@@ -72,10 +72,7 @@ def withheld_posts(lines: DataFrame) -> DataFrame:
     A limit notice carries the connection's running total and can come out of order, so an hour's
     loss is the growth of the greatest total seen so far.
     """
-
-    def fields(document: Column) -> dict[str, Column]:
-        return {"post": string_at(document, "$.id_str"), "track": integer_at(document, "$.limit.track")}
-
+    fields = {"post": string_at("$.id_str"), "track": integer_at("$.limit.track")}
     total = F.when(F.col("track").between(0, _MAX_WITHHELD), F.col("track"))
     hours = (
         with_json_fields(lines, "line", fields)

@@ -14,7 +14,7 @@ from songwire.sources.tables import read_table
 
 def all_links(records: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """Every candidate link of each distinct record, numbered from 1 in the order of the text."""
-    candidates = F.posexplode(candidate_links(F.col("record_value"), host))
+    candidates = F.posexplode(candidate_links("record_value", host))
     listed = records.select(*RECORD_ID, candidates.alias("position", "candidate"))
     return listed.withColumn("position", F.col("position") + 1).distinct()
 
@@ -32,33 +32,32 @@ def full_posts(messages: DataFrame, text: str) -> DataFrame:
     A repost carries only a shortened copy of its original, so text and tags come from the original.
     Unlike in the clean rows, one bad field does not affect the others.
     """
-
-    def fields(document: Column) -> dict[str, Column]:
-        def by_kind(of_original: Column, otherwise: Column) -> Column:
-            return F.when(is_object(document, "$.retweeted_status"), of_original).otherwise(otherwise)
-
-        replied_to = string_at(document, "$.in_reply_to_status_id_str")
-        original_text, original_tags = _body(document, "$.retweeted_status")
-        own_text, own_tags = _body(document, "$")
-        tags = F.transform(by_kind(original_tags, own_tags), lambda tag: string_at(tag, "$.text"))
-        return {
-            "tweet_id": string_at(document, "$.id_str"),
-            "kind": by_kind(F.lit("repost"), F.nvl2(replied_to, F.lit("reply"), F.lit("original"))),
-            "parent_id": by_kind(string_at(document, "$.retweeted_status.id_str"), replied_to),
-            "full_text": by_kind(original_text, own_text),
-            "hashtags": F.coalesce(F.array_compact(tags), F.array()),
-        }
-
-    return having(with_json_fields(messages.select(text), text, fields), "tweet_id").drop(text)
-
-
-def _body(document: Column, path: str) -> tuple[Column, Column]:
-    """The text and the hashtag objects of the post at ``path``, in their long form if it has one."""
-    long_text = string_at(document, f"{path}.extended_tweet.full_text")
-    long_tags = elements_at(document, f"{path}.extended_tweet.entities.hashtags")
+    is_repost = is_object("$.retweeted_status")
+
+    def by_kind(of_repost: Column, otherwise: Column) -> Column:
+        return F.when(is_repost, of_repost).otherwise(otherwise)
+
+    replied_to = string_at("$.in_reply_to_status_id_str")
+    original_text, original_tags = _body("$.retweeted_status")
+    own_text, own_tags = _body("$")
+    tags = F.transform(by_kind(original_tags, own_tags), lambda tag: string_at("$.text", tag))
+    fields = {
+        "tweet_id": string_at("$.id_str"),
+        "kind": by_kind(F.lit("repost"), F.nvl2(replied_to, F.lit("reply"), F.lit("original"))),
+        "parent_id": by_kind(string_at("$.retweeted_status.id_str"), replied_to),
+        "full_text": by_kind(original_text, own_text),
+        "hashtags": F.coalesce(F.array_compact(tags), F.array()),
+    }
+    return having(with_json_fields(messages, text, fields), "tweet_id").select(*fields)
+
+
+def _body(path: str) -> tuple[Column, Column]:
+    """The text and the hashtag objects of the post at ``path``, in their long form if any."""
+    long_text = string_at(f"{path}.extended_tweet.full_text")
+    long_tags = elements_at(f"{path}.extended_tweet.entities.hashtags")
     return (
-        F.coalesce(long_text, string_at(document, f"{path}.text")),
-        F.nvl2(long_text, long_tags, elements_at(document, f"{path}.entities.hashtags")),
+        F.coalesce(long_text, string_at(f"{path}.text")),
+        F.nvl2(long_text, long_tags, elements_at(f"{path}.entities.hashtags")),
     )
 
 

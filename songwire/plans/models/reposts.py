@@ -20,14 +20,11 @@ _REGULARISATION = 0.001
 
 def with_signals(records: DataFrame) -> DataFrame:
     """Add the post's fields and what else its own message tells about its chances."""
-
-    def signals(document: Column) -> dict[str, Column]:
-        return {
-            "is_repost": has_key(document, "$.retweeted_status"),
-            "original_id": string_at(document, "$.retweeted_status.id_str"),
-            "is_reply": string_at(document, "$.in_reply_to_status_id_str").isNotNull(),
-        }
-
+    signals = {
+        "is_repost": has_key("$.retweeted_status"),
+        "original_id": string_at("$.retweeted_status.id_str"),
+        "is_reply": string_at("$.in_reply_to_status_id_str").isNotNull(),
+    }
     return with_post_fields(records, "record_value", also=signals)
 
 

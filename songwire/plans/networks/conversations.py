@@ -1,6 +1,6 @@
 """How posts answer and spread one another."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songwire.functions.documents import string_at, with_json_fields
@@ -15,13 +15,7 @@ from songwire.sources.tables import read_table
 def threads(records: DataFrame) -> DataFrame:
     """Each post's conversation: its ``root_id``, its ``depth``, and whether the root is the true
     start or just the earliest post at hand. A post's first delivery decides what it answers."""
-
-    def fields(document: Column) -> dict[str, Column]:
-        return {
-            "node": string_at(document, "$.id_str"),
-            "parent": string_at(document, "$.in_reply_to_status_id_str"),
-        }
-
+    fields = {"node": string_at("$.id_str"), "parent": string_at("$.in_reply_to_status_id_str")}
     posts = (
         having(with_json_fields(records, "record_value", fields), "node")
         .groupBy("node")

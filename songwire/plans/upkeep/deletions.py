@@ -77,7 +77,7 @@ def _erase(store: _Store, deleted: Measured) -> DataFrame:
 
 
 def _with_id(messages: DataFrame, path: str = "$.id_str") -> DataFrame:
-    return with_json_fields(messages, "tweet", lambda document: {"tweet_id": string_at(document, path)})
+    return with_json_fields(messages, "tweet", {"tweet_id": string_at(path)})
 
 
 def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,8 @@ class UniquePosts(AppendFolder):
         def store(batch: Batch) -> dict[str, int]:
             return {"posts": self.append(batch.rows, batch.time_ms, settings.files_per_batch)}
 
-        messages = with_json_fields(
-            records.select(F.col("record_value").alias("tweet")),
-            "tweet",
-            lambda document: {"tweet_id": string_at(document, "$.id_str"), "digest": digest("tweet")},
-        )
+        fields = {"tweet_id": string_at("$.id_str"), "digest": digest("tweet")}
+        messages = with_json_fields(records.selectExpr("record_value AS tweet"), "tweet", fields)
         new = first_sightings(having(messages, "tweet_id"), ["digest"])
         return start_job("unique-posts", new.select("tweet_id", "tweet"), store, settings)
 
