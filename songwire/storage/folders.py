@@ -2,7 +2,6 @@
 
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +9,8 @@ from songwire import schemas
 from songwire.storage import files
 from songwire.storage.writing import find_sealed, in_files, replace_partitions, write_sealed
 
-# Spark 4 ships the Avro file format itself; only its short name comes with the optional module.
-_BUILT_IN_AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
+# Spark 4.1 ships the Avro file format itself; only its short name comes with the optional module.
+_FULL_FORMAT_NAMES = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 
 
 def read_folder(
@@ -35,7 +34,7 @@ class AppendFolder:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.file_format = _installed_name(spark, file_format)
+        self.file_format = _FULL_FORMAT_NAMES.get(file_format, file_format)
         self._staging = f"{path}/_staging"
         self._own_stages: dict[int, files.OwnFolder] = {}
 
@@ -88,12 +87,3 @@ class CleanDatasets:
         """All datasets together, as the table of landed posts that the reports read."""
         landed = read_folder(self.spark, self.path, schemas.LANDED_POSTS)
         return landed.select(*schemas.LANDED_COLUMNS)
-
-
-def _installed_name(spark: SparkSession, file_format: str) -> str:
-    if file_format == "avro":
-        try:
-            spark.read.load([], "avro", "probe STRING")
-        except AnalysisException:
-            return _BUILT_IN_AVRO
-    return file_format
