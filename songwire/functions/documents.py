@@ -59,11 +59,11 @@ def count_at(path: str) -> Column:
 
     A number within 64 bits is truncated toward zero and keeps its low 32 bits.
     """
-    text = string_at(path)
-    is_boolean = F.try_variant_get(_DOCUMENT, path, "string").isin("true", "false")
+    written = F.try_variant_get(_DOCUMENT, path, "string")
+    is_number = string_at(path).isNull() & ~written.isin("true", "false")
     whole = F.try_variant_get(_DOCUMENT, path, "bigint")
     low_bits = F.shiftright(F.shiftleft(whole, 32), 32).cast("int")
-    return F.when(text.isNotNull(), strict_int(text)).when(~is_boolean, low_bits)
+    return F.coalesce(strict_int(written), F.when(is_number, low_bits))
 
 
 def json_type(value: Column) -> Column:

@@ -44,6 +44,11 @@ def shared_link(text: str, host: str = DEFAULT_HOST) -> Column:
     return F.concat(F.lit(LINK_SCHEME), F.array_max(ranked)["link"])
 
 
+def link_host(url: Column) -> Column:
+    """What stands between the scheme and the path, be it a valid host or not."""
+    return F.regexp_extract(url, rf"\A{LINK_SCHEME}([^/?#]*)", 1)
+
+
 def base_link(url: Column) -> Column:
     """``url`` without its query, its fragment and one final slash."""
     return F.regexp_replace(url, r"(?s)/?(?:[?#].*)?\z", "")

@@ -44,14 +44,17 @@ _CONTROLS_AS_WINDOWS = "".join(
 
 
 def head_elements(html: Column) -> Column:
-    """A page's meta tags and title elements outside comments, scripts and styles, in order."""
+    """A page's meta tags and title elements outside comments, scripts and styles, in order.
+
+    Each comes without its first ``<``, and a title without its end tag.
+    """
     return F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 1), "")
 
 
 def title_text(elements: Column) -> Column:
     """The undecoded text of the first title among ``head_elements``; null without one."""
-    first = F.get(F.filter(elements, lambda element: element.rlike(r"\A(?i)title")), 0)
-    return F.regexp_replace(first, rf"\A{_ATTRIBUTES}>", "")
+    titles = F.filter(elements, lambda element: element.startswith("t") | element.startswith("T"))
+    return F.regexp_replace(F.get(titles, 0), rf"\A{_ATTRIBUTES}>", "")
 
 
 def attribute(tag: Column, name: str) -> Column:

@@ -15,7 +15,7 @@ _HASHTAG = rf"(?:\A|(?!{_WORD_CHARACTER})(?s:.))#({_WORD_CHARACTER}+)"
 
 def strict_int(text: Column) -> Column:
     """The value of an optional sign and ASCII digits; null for other text and beyond 32 bits."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
+    return F.regexp_extract(text, r"\A[+-]?[0-9]+\z", 0).try_cast("int")
 
 
 def single_spaced(text: Column) -> Column:
@@ -56,5 +56,14 @@ def reposted_handle(text: Column) -> Column:
 
 def mentioned_terms(text: Column, terms: Sequence[str]) -> Column:
     """Those of the lower-case ``terms`` that ``text`` contains literally, in any case."""
-    wanted = F.lit(list(terms)).cast("array<string>")
-    return let(F.lower(text), lambda lowered: F.filter(wanted, lambda term: lowered.contains(term)))
+    return let(F.lower(text), lambda lowered: F.filter(string_array(terms), lowered.contains))
+
+
+def mentions_any(text: Column, terms: Sequence[str]) -> Column:
+    """Whether there are any ``mentioned_terms``. The search ends at the first."""
+    return let(F.lower(text), lambda lowered: F.exists(string_array(terms), lowered.contains))
+
+
+def string_array(texts: Sequence[str]) -> Column:
+    """A literal that keeps its type when it is empty."""
+    return F.lit(list(texts)).cast("array<string>")

@@ -1,5 +1,6 @@
 """UTC calendar arithmetic on epoch numbers, independent of the session's time zone."""
 
+import time
 from datetime import date
 
 from pyspark.sql import Column
@@ -23,6 +24,10 @@ def floor_div(value: Column, width: int) -> Column:
     return F.call_function("div", floor_to(value, width), F.lit(width))
 
 
+def now_ms() -> int:
+    return time.time_ns() // 1_000_000
+
+
 def start_ms(day: date) -> int:
     """Epoch milliseconds of the midnight with which ``day`` begins."""
     return (day - date(1970, 1, 1)).days * DAY_MS

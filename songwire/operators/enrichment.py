@@ -9,14 +9,13 @@ from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.text import device_name
 from songwire.operators.lookup import lookup
 from songwire.operators.messages import with_link, with_post_fields
-from songwire.operators.pages import newest_per_link, page_fields
 from songwire.schemas import CLEAN_COLUMNS, PAGE_COLUMNS
 from songwire.storage.scratch import Measured, measured
 
 
-def page_index(fetches: DataFrame) -> Measured:
-    """The page columns of each link's newest usable fetch, computed once for any number of uses."""
-    return measured(newest_per_link(page_fields(fetches)).select("url", *PAGE_COLUMNS))
+def page_index(pages: DataFrame) -> Measured:
+    """Parsed ``pages``, one per ``url``, computed and sized once for any number of lookups."""
+    return measured(pages.select("url", *PAGE_COLUMNS))
 
 
 def clean_rows(
@@ -29,7 +28,7 @@ def clean_rows(
     """Exactly one row per message: the columns in ``keep``, then the sixteen clean columns.
 
     Notices and malformed messages give rows too, blank wherever nothing could be read. Without a
-    link or a page the page columns are null and the duration is 0.
+    link, or a page for it in the ``page_index``, the page columns are null and the duration is 0.
     """
     linked = with_link(messages, text, host)
     posts = with_post_fields(linked, text).withColumn("device", device_name(F.col("source")))

@@ -1,7 +1,7 @@
 """Iterative graph algorithms as joins and aggregations.
 
 Every iteration is checkpointed to the shared folder, so plans stay short and a lost executor costs
-one iteration at most. Every join is salted or broadcast, so a hub with a third of the edges is fine.
+one iteration at most. Every join is salted or broadcast, so a hub may have any share of the edges.
 """
 
 import itertools
@@ -29,8 +29,9 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
         F.when(ended & exists, F.col("steps")).when(ended, F.col("steps") - 1).alias("depth"),
         (ended & exists).alias("complete"),
     )
-    roots = known.frame.where(F.col("parent").isNull())
-    return children.unionByName(roots.selectExpr("node", "node AS root", "0 AS depth", "true AS complete"))
+    starts = known.frame.where(F.col("parent").isNull())
+    roots = starts.selectExpr("node", "node AS root", "0 AS depth", "true AS complete")
+    return children.unionByName(roots)
 
 
 def _walk_to_the_end(links: DataFrame) -> DataFrame:
@@ -39,6 +40,7 @@ def _walk_to_the_end(links: DataFrame) -> DataFrame:
     Each iteration appends to every walk the walk of the node that it has reached, which doubles its
     length. The shortest open walk that can end always does, so when none ends the rest are cycles.
     """
+    walk = F.struct("at", "came_from", "steps", "ended")
     open_walks = F.count_if(~F.col("ended"))
     first_step = links.selectExpr(
         "node", "parent AS at", "node AS came_from", "1L AS steps", "false AS ended"
@@ -46,9 +48,7 @@ def _walk_to_the_end(links: DataFrame) -> DataFrame:
     walks, open_before = measured(first_step, open=open_walks), 0
     while walks.metrics["open"] not in (0, open_before):
         open_before = walks.metrics["open"]
-        onward = walks.select(
-            F.col("node").alias("via"), F.struct("at", "came_from", "steps", "ended").alias("onward")
-        )
+        onward = walks.select(F.col("node").alias("via"), walk.alias("onward"))
         asking = walks.frame.withColumn("via", F.when(~F.col("ended"), F.col("at")))
         extended = lookup(asking, onward, ["via"]).selectExpr(
             "node",
@@ -109,10 +109,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     edges = measured(edges).frame
     ends = edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, sent, got)")
-    nodes = measured(ends.groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("got").alias("weight")))
-    shares = lookup(edges, nodes.select(F.col("node").alias("source"), "sent"), ["source"]).selectExpr(
-        "source AS node", "target", "weight / sent AS share"
-    )
+    totals = F.sum("sent").alias("sent"), F.sum("got").alias("weight")
+    nodes = measured(ends.groupBy("node").agg(*totals))
+    outgoing = lookup(edges, nodes.select(F.col("node").alias("source"), "sent"), ["source"])
+    shares = outgoing.selectExpr("source AS node", "target", "weight / sent AS share")
     # Too many nodes to broadcast: the edges are salted and partitioned once, and only scores move.
     salt = None if nodes.fits_broadcast else Salt(shares, ["node"])
     if salt:

@@ -27,16 +27,26 @@ NOTICE_KEYS = ("delete", "limit", "warning")
 
 
 def with_post_fields(
-    messages: DataFrame, text: str, also: Mapping[str, Column] | None = None
+    messages: DataFrame,
+    text: str,
+    *,
+    through: str = "location",
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add the columns of ``POST_FIELDS``, read from the JSON in the column ``text``.
 
     A message is trusted up to its first missing, null or wrongly typed field: that field and all
-    later ones are null, and a follower count that is not reached is 0. No row is dropped. ``also``
-    names further columns to read from the same parse, outside this rule.
+    later ones are null, and a follower count that is not reached is 0. No row is dropped.
+
+    Args:
+        through: The last field to read. Each one costs about a tenth of the parse.
+        also: Further columns to read from the same parse, whatever becomes of the fields.
     """
-    typed = with_json_fields(messages, text, {**_typed_fields(), **(also or {})})
-    return typed.withColumns(_trusted_fields())
+    order = list(POST_FIELDS)
+    wanted = order[: order.index(through) + 1]
+    typed = {name: typed_fields()[name] for name in wanted}
+    parsed = with_json_fields(messages, text, {**typed, **(also or {})})
+    return parsed.withColumns({name: _trusted_fields()[name] for name in wanted})
 
 
 def with_link(messages: DataFrame, text: str, host: str = DEFAULT_HOST) -> DataFrame:
@@ -50,17 +60,16 @@ def with_rejection(messages: DataFrame, text: str) -> DataFrame:
     It is 'empty', 'malformed', 'notice' or the key of the first bad field. Many authors name no
     place, so the location is never a reason.
     """
-    is_notice = F.greatest(*(has_key(f"$.{key}") for key in NOTICE_KEYS))
-    reason = (
+    blame = {name: F.lit(key) for name, (key, _) in POST_FIELDS.items() if name != "location"}
+    blame["tweet_id"] = (
         F.when(F.col(text).isNull() | (F.col(text) == ""), "empty")
         .when(~is_object("$"), "malformed")
-        .when(~has_key("$.id_str") & is_notice, "notice")
+        .when(has_key("$.id_str"), blame["tweet_id"])
+        .when(F.greatest(*(has_key(f"$.{key}") for key in NOTICE_KEYS)), "notice")
+        .otherwise(blame["tweet_id"])
     )
-    for name, (key, _) in POST_FIELDS.items():
-        if name == "user":
-            reason = reason.when(~is_object("$.user"), "user")
-        if name != "location":
-            reason = reason.when(_typed_fields()[name].isNull(), key)
+    blame["user"] = F.when(is_object("$.user"), blame["user"]).otherwise("user")
+    reason = F.coalesce(*(F.when(typed_fields()[name].isNull(), blame[name]) for name in blame))
     return with_json_fields(messages, text, {"reason": reason})
 
 
@@ -71,12 +80,13 @@ def linked_records(records: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
 
 
 @cache
-def _typed_fields() -> dict[str, Column]:
+def typed_fields() -> Mapping[str, Column]:
+    """Each field for ``with_json_fields``, read on its own: null only if it is bad itself."""
     return {name: read(f"$.{key}") for name, (key, read) in POST_FIELDS.items()}
 
 
 @cache
-def _trusted_fields() -> dict[str, Column]:
+def _trusted_fields() -> Mapping[str, Column]:
     trusted, intact = {}, F.lit(True)
     for name in POST_FIELDS:
         trusted[name] = F.when(intact, F.col(name))

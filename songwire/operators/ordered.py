@@ -1,69 +1,93 @@
-"""Order-dependent calculations within groups that may be far too large for one task."""
+"""Order-dependent calculations within groups that may be far too large for one task.
+
+A plain window sorts all of a key's rows in one task. Here the order is cut into blocks. One small
+window runs over the blocks' totals and hands each block what came before it, so that the blocks
+can be worked on side by side.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from songwire.functions.times import minute_number
 from songwire.storage.scratch import checkpointed
 
+Order = Sequence[Column | str]
 
-def with_running(
-    rows: DataFrame,
-    name: str,
-    aggregate: Callable[[str], Column],
-    value: Column,
-    *,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column,
-    inclusive: bool = True,
-) -> DataFrame:
-    """Add ``name``, the running ``F.sum``, ``F.min`` or ``F.max`` of ``value`` within each key.
 
-    A plain window would sort all of a key's rows in one task. Here the order is cut into blocks by
-    ``block``, which must never decrease along it. One small window runs over the blocks' totals,
-    and hands each block what came before it as an extra first row. ``rows`` is read twice, so a
-    costly frame should be checkpointed first. Unless ``inclusive``, a row's own value is left out.
-    """
-    blocked = rows.withColumns({"_block": block, "_value": value, "_is_input": F.lit(True)})
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(aggregate("_value").alias("_value"))
-        .withColumns({"_value": aggregate("_value").over(earlier_blocks), "_is_input": F.lit(False)})
-        .where(F.col("_value").isNotNull())
-    )
-    within_block = (
-        Window.partitionBy(*keys, "_block")
-        .orderBy("_is_input", *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    )
-    return (
-        blocked.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, aggregate("_value").over(within_block))
-        .where("_is_input")
-        .drop("_block", "_value", "_is_input")
-    )
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, tiebreak: str, columns: Sequence[str]
-) -> DataFrame:
-    """Add ``previous``, a struct with ``columns`` of the key's preceding row; null for its first."""
-    return with_running(
-        rows,
-        "previous",
-        F.max,
-        F.struct(time, tiebreak, *columns),
-        keys=keys,
-        order=[time, tiebreak],
-        block=minute_number(time),
-        inclusive=False,
-    )
+@dataclass(frozen=True)
+class Ordered:
+    """Rows in an ``order`` within each of their ``keys``, with their block in ``_block``."""
+
+    blocked: DataFrame
+    keys: Sequence[str]
+    order: Order
+
+    @classmethod
+    def in_ranges(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "Ordered":
+        """Blocks of equal size, however the rows crowd on one key or one moment.
+
+        Only rows that tie in ``order`` stay together. ``rows`` are read twice, to find the cuts and
+        to make them, so a costly frame should be checkpointed first.
+        """
+        ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+        return cls(ranged, keys, order).stored()
+
+    @classmethod
+    def in_blocks(
+        cls, rows: DataFrame, keys: Sequence[str], order: Order, block: Column
+    ) -> "Ordered":
+        """Saves a shuffle where the caller knows a ``block`` of bounded size. It must never
+        decrease along the order."""
+        return cls(rows.withColumn("_block", block), keys, order)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.blocked.drop("_block")
+
+    def stored(self) -> "Ordered":
+        """Checkpointed, since each running value reads the rows before it twice."""
+        return replace(self, blocked=checkpointed(self.blocked))
+
+    def with_running(
+        self, name: str, aggregate: Callable[[str], Column], value: Column, inclusive: bool = True
+    ) -> "Ordered":
+        """Add ``name``, the running ``F.sum``, ``F.min`` or ``F.max`` of ``value`` within each key.
+
+        Unless ``inclusive``, a row's own value is left out.
+        """
+        inputs = self.blocked.withColumns({"_value": value, "_is_input": F.lit(True)})
+        earlier_blocks = (
+            Window.partitionBy(*self.keys)
+            .orderBy("_block")
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        carried = (
+            inputs.groupBy(*self.keys, "_block")
+            .agg(aggregate("_value").alias("_value"), F.lit(False).alias("_is_input"))
+            .withColumn("_value", aggregate("_value").over(earlier_blocks))
+            .where(F.col("_value").isNotNull())
+        )
+        within_block = (
+            Window.partitionBy(*self.keys, "_block")
+            .orderBy("_is_input", *self.order)
+            .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        )
+        running = (
+            inputs.unionByName(carried, allowMissingColumns=True)
+            .withColumn(name, aggregate("_value").over(within_block))
+            .where("_is_input")
+        )
+        return replace(self, blocked=running.drop("_value", "_is_input"))
+
+    def with_previous(self, *columns: str) -> "Ordered":
+        """Add ``previous``, a struct with ``columns`` of the key's preceding row, or null.
+
+        The order must be a list of plain columns, all ascending.
+        """
+        row = F.struct(*self.order, *columns)
+        return self.with_running("previous", F.max, row, inclusive=False)
 
 
 def join_as_of(
@@ -83,19 +107,14 @@ def join_as_of(
     the work is linear however many of both a key has.
     """
     payload = [name for name in events.columns if name not in (key, event_time, tiebreak)]
-    marks = events.select(
-        key, F.col(event_time).alias(row_time), F.struct(event_time, tiebreak, *payload).alias("_mark")
-    )
-    timeline = checkpointed(rows.unionByName(marks, allowMissingColumns=True))
+    mark = F.struct(event_time, tiebreak, *payload)
+    marks = events.select(key, F.col(event_time).alias(row_time), mark.alias("_mark"))
+    merged = checkpointed(rows.unionByName(marks, allowMissingColumns=True))
+
     is_row = F.col("_mark").isNull()
-    direction = -1 if forward else 1
-    joined = with_running(
-        timeline,
-        "event",
-        F.min if forward else F.max,
-        F.col("_mark"),
-        keys=[key],
-        order=[F.unix_micros(row_time) * direction, is_row],
-        block=minute_number(row_time) * direction,
-    )
-    return joined.where(is_row).drop("_mark")
+    in_time = F.desc(row_time) if forward else F.asc(row_time)
+    # The hash changes no result. It lets a cut run through the rows of one instant.
+    order = [in_time, is_row, F.hash(*rows.columns, f"_mark.{tiebreak}")]
+    timeline = Ordered.in_ranges(merged, [key], order)
+    joined = timeline.with_running("event", F.min if forward else F.max, F.col("_mark"))
+    return joined.rows.where(is_row).drop("_mark")

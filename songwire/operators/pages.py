@@ -1,5 +1,6 @@
 """From fetched pages to the title and music properties of their links."""
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from songwire.functions.markup import attribute, decode_entities, head_elements,
 from songwire.functions.text import single_spaced, strict_int
 from songwire.operators.ranking import greatest_per_key
 from songwire.schemas import PAGE_COLUMNS
+from songwire.storage.scratch import measured
 
 # The meta property behind each page column other than the title.
 META_PROPERTIES = {
@@ -19,6 +21,10 @@ META_PROPERTIES = {
     "description": "og:description",
     "duration": "music:duration",
 }
+# Fetches are ordered by their time, and those of one instant by their id.
+FETCH_ORDER = ("fetched_at", "fetch_id")
+# Titles change, so the page of a link that is still being shared is fetched again at this age.
+MAX_PAGE_AGE_SECONDS = 24 * 60 * 60
 
 
 def is_usable() -> Column:
@@ -30,26 +36,41 @@ def page_fields(fetches: DataFrame) -> DataFrame:
     """One row per usable fetch: ``fetch_id``, ``url``, ``fetched_at`` and the six page columns.
 
     A missing title is empty, a missing property null, and a missing or bad duration 0. Of several
-    tags for one property the first counts. The HTML is dropped here and never enters a shuffle.
+    tags for one property the first counts. The HTML is dropped here, before any join or grouping.
     """
     pages = fetches.where(is_usable())
     for name, step in _reading_steps().items():
         pages = pages.withColumn(name, step)
-    return with_computed(pages, _page_columns()).select("fetch_id", "url", "fetched_at", *PAGE_COLUMNS)
+    pages = with_computed(pages, _page_columns())
+    return pages.select("fetch_id", "url", "fetched_at", *PAGE_COLUMNS)
+
+
+def newest_pages(fetches: DataFrame) -> DataFrame:
+    """The ``page_fields`` of each link's newest usable fetch.
+
+    Links are fetched again and again, and parsing a page costs ten times as much as reading it. So
+    a first pass finds the newest fetches and only those are parsed. Where their ids are too many
+    to broadcast, all pages are parsed instead, which is still cheaper than shuffling the HTML.
+    """
+    last_id = F.max_by("fetch_id", F.struct(*FETCH_ORDER)).alias("fetch_id")
+    wanted = measured(fetches.where(is_usable()).groupBy("url").agg(last_id).drop("url"))
+    if wanted.fits_broadcast:
+        fetches = fetches.join(wanted.hinted(), "fetch_id", "semi")
+    return newest_per_link(page_fields(fetches))
 
 
 def newest_per_link(pages: DataFrame) -> DataFrame:
     """Of each link's rows, the one that was fetched last."""
-    return greatest_per_key(pages, ["url"], ["fetched_at", "fetch_id"])
+    return greatest_per_key(pages, ["url"], FETCH_ORDER)
 
 
 @cache
-def _reading_steps() -> dict[str, Column]:
+def _reading_steps() -> Mapping[str, Column]:
     """From ``html`` to ``texts``, the decoded title and contents, in steps that each run once."""
 
     def content(name: str) -> Column:
-        tag = F.get("elements", F.array_position("properties", name).cast("int") - 1)
-        return attribute(tag, "content")
+        tags = F.filter("elements", lambda _, index: F.col("properties")[index] == name)
+        return attribute(F.get(tags, 0), "content")
 
     written = F.transform("elements", lambda element: attribute(element, "property"))
     texts = F.array(title_text(F.col("elements")), *map(content, META_PROPERTIES.values()))
@@ -61,7 +82,7 @@ def _reading_steps() -> dict[str, Column]:
 
 
 @cache
-def _page_columns() -> dict[str, Column]:
+def _page_columns() -> Mapping[str, Column]:
     names = ["main_title", *META_PROPERTIES]
     texts = {name: F.col("texts")[index] for index, name in enumerate(names)}
     title = F.replace(texts["main_title"], F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))

@@ -25,7 +25,7 @@ WITH typed AS (
                false], lambda good: good IS TRUE), false) AS first_bad
     FROM typed
 )
-SELECT * EXCLUDE (count_text, count_value, first_bad),
+SELECT * EXCLUDE (count_text, first_bad),
        if(first_bad > 1, doc ->> '$.id_str', NULL) AS tweet_id,
        if(first_bad > 2, doc ->> '$.lang', NULL) AS language,
        if(first_bad > 3, doc ->> '$.text', NULL) AS text_status,

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import posting_ms
+from songwire.operators.messages import with_link, with_post_fields
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -17,6 +19,13 @@ def timed_posts(posts: DataFrame, *required: str) -> DataFrame:
     return having(timed, *required, "posted_ms")
 
 
+def authored_posts(records: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+    """Who posted what and when, from the topic rows with an author and a valid time."""
+    linked = with_link(records, "record_value", host)
+    posts = with_post_fields(linked, "record_value", through="user_id")
+    return timed_posts(posts, "user_id").select("user_id", "posted_ms", "tweet_id", "url")
+
+
 def artist_shares(posts: DataFrame) -> DataFrame:
     """The posts in which a known author shares something by a named artist."""
     return having(posts, "user_id").where(F.col("artist") != "")

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from songwire.operators.ordered import with_running
-from songwire.storage.scratch import checkpointed
+from songwire.operators.ordered import Order, Ordered
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -20,9 +19,7 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return best.select(*keys, "_best.*").select(*rows.columns)
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """Each group's first ``limit`` rows with their ``position`` from 1.
 
     Spark applies the limit in every task before the shuffle, so a large group is never gathered.
@@ -31,13 +28,9 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Number all rows of each group from 1 as ``rank``. ``order`` must leave no ties.
 
     The rows are cut into ranges of equal size first, so a large group spans many tasks.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranked = with_running(
-        checkpointed(ranged), "rank", F.sum, F.lit(1), keys=keys, order=order, block=F.col("_range")
-    )
-    return ranked.drop("_range")
+    return Ordered.in_ranges(rows, keys, order).with_running("rank", F.sum, F.lit(1)).rows

@@ -3,9 +3,8 @@
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from songwire.functions.text import mentioned_terms
+from songwire.functions.text import mentions_any
 
 # Terms are a hand-kept setting that becomes part of the query plan, not a table that grows.
 MAX_TERMS = 10_000
@@ -24,5 +23,5 @@ def terms_from_table(track_terms: DataFrame) -> list[str]:
 
 
 def is_tracked(text: Column, terms: Iterable[str | None]) -> Column:
-    """Whether the raw text mentions any of the terms. A null text never does."""
-    return F.size(mentioned_terms(text, normal_terms(terms))) > 0
+    """A filter for the raw texts that mention any of the terms. A null text never passes."""
+    return mentions_any(text, normal_terms(terms))

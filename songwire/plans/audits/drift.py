@@ -9,13 +9,11 @@ from songwire.functions.times import day_of
 from songwire.operators.coverage import daily_coverage
 from songwire.operators.pages import is_usable
 from songwire.operators.posts import having
-from songwire.sources.tables import read_table
-
-_LABEL_ATTRIBUTES = ("property", "name")
+from songwire.sources.tables import read_for_parsing
 
 
 def key_coverage(messages: DataFrame) -> DataFrame:
-    """Per ``day``, the keys and JSON types in the parsable ``text`` of messages and of their users."""
+    """Per ``day``, the keys and JSON types of each parsable ``text`` and of the user in it."""
 
     def keys(scope: str, path: str) -> Column:
         return F.transform(
@@ -38,10 +36,11 @@ def key_coverage(messages: DataFrame) -> DataFrame:
 def tag_coverage(fetches: DataFrame) -> DataFrame:
     """Per day, the pages that carry each lower-cased ``property`` or ``name`` in a meta tag."""
 
+    def label(tag: Column, name: str) -> Column:
+        return F.struct(F.lit(name).alias("attribute"), attribute(tag, name).alias("label"))
+
     def labels(tag: Column) -> Column:
-        return F.array(
-            *(F.struct(F.lit(name).alias("attribute"), attribute(tag, name).alias("label")) for name in _LABEL_ATTRIBUTES)
-        )
+        return F.array(label(tag, "property"), label(tag, "name"))
 
     written = F.flatten(F.transform(head_elements(F.col("html")), labels))
     decoded = F.transform(
@@ -54,11 +53,13 @@ def tag_coverage(fetches: DataFrame) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that messages carried on each day of the archive and the topic."""
-    archived = read_table(spark, data_dir, "archived_messages").select(day_of("written_at"), "tweet")
-    current = read_table(spark, data_dir, "topic_records").select(day_of("arrived_at"), "record_value")
+    archive = read_for_parsing(spark, data_dir, "archived_messages")
+    records = read_for_parsing(spark, data_dir, "topic_records")
+    archived = archive.select(day_of("written_at"), "tweet")
+    current = records.select(day_of("arrived_at"), "record_value")
     return key_coverage(archived.union(current).toDF("day", "text"))
 
 
 def meta_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meta tags that the fetched pages carried on each day."""
-    return tag_coverage(read_table(spark, data_dir, "page_fetches"))
+    return tag_coverage(read_for_parsing(spark, data_dir, "page_fetches"))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from songwire.functions.documents import integer_at, string_at, with_json_fields
 from songwire.functions.evaluation import with_computed
-from songwire.functions.text import digest, mentioned_terms
+from songwire.functions.text import digest, mentioned_terms, string_array
 from songwire.functions.times import hour_of
 from songwire.operators.posts import having
 from songwire.operators.tracking import is_tracked, normal_terms, terms_from_table
 from songwire.schemas import RECORD_ID
-from songwire.sources.tables import read_table
+from songwire.sources.tables import read_for_parsing, read_table
 
 _MAX_WITHHELD = 10**18 - 1
 
@@ -20,13 +20,9 @@ _MAX_WITHHELD = 10**18 - 1
 def term_hits(lines: DataFrame, terms: Iterable[str | None]) -> DataFrame:
     """Per term, the lines that mention it and those that no other term would have caught."""
     terms = normal_terms(terms)
-    hits = (
-        with_computed(lines, {"terms": mentioned_terms(F.col("line"), terms)})
-        .select(F.explode("terms").alias("term"), F.size("terms").alias("terms_in_line"))
-    )
-    listed = lines.sparkSession.range(1).select(
-        F.explode(F.lit(terms).cast("array<string>")).alias("term")
-    )
+    searched = with_computed(lines, {"terms": mentioned_terms(F.col("line"), terms)})
+    hits = searched.select(F.explode("terms").alias("term"), F.size("terms").alias("terms_in_line"))
+    listed = lines.sparkSession.range(1).select(F.explode(string_array(terms)).alias("term"))
     return (
         hits.unionByName(listed, allowMissingColumns=True)
         .groupBy("term")
@@ -77,11 +73,14 @@ def withheld_posts(lines: DataFrame) -> DataFrame:
     hours = (
         with_json_fields(lines, "line", fields)
         .groupBy("connection_id", hour_of("received_at").alias("hour_start"))
-        .agg(F.count("post").alias("posts"), F.count(total).alias("notices"), F.max(total).alias("total"))
-    )
-    earlier = (
-        Window.partitionBy("connection_id").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, -1)
+        .agg(
+            F.count("post").alias("posts"),
+            F.count(total).alias("notices"),
+            F.max(total).alias("total"),
+        )
     )
+    in_order = Window.partitionBy("connection_id").orderBy("hour_start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     growth = F.col("total") - F.coalesce(F.max("total").over(earlier), F.lit(0))
     return hours.withColumn("withheld", F.greatest(growth, F.lit(0))).drop("total")
 
@@ -103,4 +102,4 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_limit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that the feed withheld, per connection and hour."""
-    return withheld_posts(read_table(spark, data_dir, "feed_lines"))
+    return withheld_posts(read_for_parsing(spark, data_dir, "feed_lines"))

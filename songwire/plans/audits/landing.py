@@ -28,10 +28,12 @@ def daily_quality(landed: DataFrame) -> DataFrame:
         F.count("url").alias("linked_rows"),
         F.avg(F.when(has_link, F.col("main_title").isNotNull().cast("int"))).alias("lookup_rate"),
     )
-    first_batches = having(landed, "tweet_id").groupBy("tweet_id").agg(F.min("batch_ms").alias("batch_ms"))
+    posts = having(landed, "tweet_id")
+    first_batches = posts.groupBy("tweet_id").agg(F.min("batch_ms").alias("batch_ms"))
     new_posts = first_batches.groupBy(day).agg(F.count("*").alias("new_posts"))
     repeats = F.col("repeat_rows") - F.coalesce("new_posts", F.lit(0))
-    return counts.join(new_posts, "day", "left").withColumn("repeat_rows", repeats).drop("new_posts")
+    days = counts.join(new_posts, "day", "left")
+    return days.withColumn("repeat_rows", repeats).drop("new_posts")
 
 
 def hourly_outcomes(fetches: DataFrame) -> DataFrame:

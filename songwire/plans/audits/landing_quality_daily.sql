@@ -7,5 +7,7 @@ SELECT epoch_ms(batch_ms)::DATE AS day, count(*) AS landed_rows,
        count(tweet_id) FILTER (copy > 1) AS repeat_rows,
        count(url) AS linked_rows,
        count(url) FILTER (main_title IS NOT NULL) / nullif(count(url), 0) AS lookup_rate
-FROM (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY batch_ms) AS copy FROM landed_posts)
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY batch_ms) AS copy FROM landed_posts
+)
 GROUP BY 1

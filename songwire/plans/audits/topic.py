@@ -11,7 +11,7 @@ from songwire.functions.times import (
     minute_number,
 )
 from songwire.operators.lookup import lookup
-from songwire.operators.ordered import with_previous, with_running
+from songwire.operators.ordered import Ordered
 from songwire.schemas import RECORD_ID
 from songwire.sources.tables import read_table
 from songwire.storage.scratch import measured
@@ -37,9 +37,10 @@ def offset_continuity(records: DataFrame, block_size: int = _OFFSETS_PER_BLOCK)
     A partition is too large to sort in one task. Its offsets are cut into blocks, each block is
     summarised as one stretch, and the same step then joins the stretches of a partition.
     """
-    single_records = records.groupBy(*RECORD_ID).agg(
+    delivered = records.groupBy(*RECORD_ID).agg(
         F.count("*").alias("deliveries"), F.min("arrived_at").alias("first_at")
-    ).selectExpr(
+    )
+    single_records = delivered.selectExpr(
         "partition_id",
         "record_offset AS first_offset",
         "record_offset AS last_offset",
@@ -57,9 +58,10 @@ def offset_continuity(records: DataFrame, block_size: int = _OFFSETS_PER_BLOCK)
 def _join_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
     """Join each key's disjoint stretches of offsets into one, counting the faults at the seams."""
     in_order = Window.partitionBy(*keys).orderBy("first_offset")
+    step = F.col("first_offset") - F.lag("last_offset").over(in_order)
     seams = stretches.withColumns(
         {
-            "skipped": F.coalesce(F.col("first_offset") - F.lag("last_offset").over(in_order) - 1, F.lit(0)),
+            "skipped": F.coalesce(step - 1, F.lit(0)),
             "reversed": F.col("first_at") < F.lag("last_at").over(in_order),
         }
     )
@@ -83,31 +85,26 @@ def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     Commits and arrivals are merged into one timeline per partition, along which the end is the
     running maximum of the offsets. No commit is ever paired with the records before it.
     """
-    compared = with_previous(
-        commits, ["group_name", "partition_id"], "committed_at", "commit_id", ["next_offset"]
-    )
+    minute = minute_number("committed_at")
+    reader, in_time = ["group_name", "partition_id"], ["committed_at", "commit_id"]
+    compared = Ordered.in_blocks(commits, reader, in_time, minute).with_previous("next_offset").rows
     arrivals = records.groupBy("partition_id", F.col("arrived_at").alias("committed_at")).agg(
         F.max("record_offset").alias("record_offset")
     )
     is_commit = F.col("commit_id").isNotNull()
-    timeline = with_running(
-        compared.unionByName(arrivals, allowMissingColumns=True),
-        "end_offset",
-        F.max,
-        F.col("record_offset") + 1,
-        keys=["partition_id"],
-        order=["committed_at", is_commit],
-        block=minute_number("committed_at"),
-    )
+    merged = compared.unionByName(arrivals, allowMissingColumns=True)
+    timeline = Ordered.in_blocks(merged, ["partition_id"], ["committed_at", is_commit], minute)
+    ends = timeline.with_running("end_offset", F.max, F.col("record_offset") + 1).rows
     behind = F.col("end_offset") - F.col("next_offset")
-    return timeline.where(is_commit).select(
+    went_back = F.col("next_offset") < F.col("previous.next_offset")
+    return ends.where(is_commit).select(
         "commit_id",
         "group_name",
         "partition_id",
         "committed_at",
         "end_offset",
         F.when(behind < 0, 0).otherwise(behind).alias("offsets_behind"),
-        F.coalesce(F.col("next_offset") < F.col("previous.next_offset"), F.lit(False)).alias("rewound"),
+        F.coalesce(went_back, F.lit(False)).alias("rewound"),
     )
 
 
@@ -117,20 +114,13 @@ def silences(records: DataFrame) -> DataFrame:
     minutes = arrivals.groupBy("minute").agg(
         F.min("arrived_at").alias("silent_to"), F.max("arrived_at").alias("last_at")
     )
-    neighbours = with_running(
-        minutes,
-        "silent_from",
-        F.max,
-        F.col("last_at"),
-        keys=[],
-        order=["minute"],
-        block=day_of("silent_to"),
-        inclusive=False,
-    )
+    timeline = Ordered.in_blocks(minutes, [], ["minute"], day_of("silent_to"))
+    neighbours = timeline.with_running("silent_from", F.max, F.col("last_at"), inclusive=False).rows
     length = F.unix_micros("silent_to") - F.unix_micros("silent_from")
     # A rush touches the minute in which it starts and the next, and no two rushes share a minute.
+    both_minutes = F.array("minute", F.col("minute") + 1)
     rush_minutes = neighbours.where(length > SILENCE_SECONDS * _MICROS).select(
-        "silent_from", "silent_to", F.explode(F.array("minute", F.col("minute") + 1)).alias("minute")
+        "silent_from", "silent_to", F.explode(both_minutes).alias("minute")
     )
     since_end = F.unix_micros("arrived_at") - F.unix_micros("silent_to")
     return (

@@ -6,9 +6,9 @@ from songwire.functions.links import DEFAULT_HOST
 from songwire.operators.enrichment import clean_rows, page_index
 from songwire.operators.messages import linked_records
 from songwire.operators.ordered import join_as_of
-from songwire.operators.pages import page_fields
+from songwire.operators.pages import newest_pages, page_fields
 from songwire.schemas import RECORD_ID
-from songwire.sources.tables import read_table
+from songwire.sources.tables import read_for_parsing
 
 
 def pages_at_arrival(records: DataFrame, fetches: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
@@ -29,17 +29,18 @@ def pages_at_arrival(records: DataFrame, fetches: DataFrame, host: str = DEFAULT
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title and the five music properties of every successfully fetched page."""
-    return page_fields(read_table(spark, data_dir, "page_fetches")).drop("fetched_at")
+    return page_fields(read_for_parsing(spark, data_dir, "page_fetches")).drop("fetched_at")
 
 
 def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row of sixteen columns per topic row, enriched from its link's newest page."""
-    pages = page_index(read_table(spark, data_dir, "page_fetches"))
-    return clean_rows(read_table(spark, data_dir, "topic_records"), "record_value", pages)
+    pages = page_index(newest_pages(read_for_parsing(spark, data_dir, "page_fetches")))
+    return clean_rows(read_for_parsing(spark, data_dir, "topic_records"), "record_value", pages)
 
 
 def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's linked records, each with the page that was known when it arrived."""
     return pages_at_arrival(
-        read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "page_fetches")
+        read_for_parsing(spark, data_dir, "topic_records"),
+        read_for_parsing(spark, data_dir, "page_fetches"),
     )

@@ -19,6 +19,7 @@ SELECT doc ->> '$.id_str' AS tweet_id, kind,
        if(json_type(text) = 'VARCHAR', text ->> '$', NULL) AS full_text,
        coalesce(list_transform(
            list_filter(
-               json_extract(entities, '$.hashtags[*].text'), lambda tag: json_type(tag) = 'VARCHAR'),
+               json_extract(entities, '$.hashtags[*].text'),
+               lambda tag: json_type(tag) = 'VARCHAR'),
            lambda tag: tag ->> '$'), []) AS hashtags
 FROM bodies

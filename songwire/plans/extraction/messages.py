@@ -9,7 +9,7 @@ from songwire.functions.text import device_name
 from songwire.operators.messages import POST_FIELDS, with_link, with_post_fields
 from songwire.operators.posts import having
 from songwire.schemas import RECORD_ID
-from songwire.sources.tables import read_table
+from songwire.sources.tables import read_for_parsing
 
 
 def all_links(records: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
@@ -21,7 +21,8 @@ def all_links(records: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
 
 def devices_by_source(records: DataFrame) -> DataFrame:
     """Each source tag with the device name that it yields and its number of messages."""
-    counts = having(with_post_fields(records, "record_value"), "source").groupBy("source").count()
+    posts = with_post_fields(records, "record_value", through="source")
+    counts = having(posts, "source").groupBy("source").count()
     device = device_name(F.col("source")).alias("device")
     return counts.select("source", device, F.col("count").alias("messages"))
 
@@ -63,26 +64,26 @@ def _body(path: str) -> tuple[Column, Column]:
 
 def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post and author fields of every topic row, strictly typed, up to the first bad one."""
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_for_parsing(spark, data_dir, "topic_records")
     return with_post_fields(records, "record_value").select(*RECORD_ID, *POST_FIELDS)
 
 
 def longest_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """The music link of every topic row: the longest mention of the service's host."""
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_for_parsing(spark, data_dir, "topic_records")
     return with_link(records, "record_value").select(*RECORD_ID, "url")
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every music link in the topic, including those that lose against a longer one."""
-    return all_links(read_table(spark, data_dir, "topic_records"))
+    return all_links(read_for_parsing(spark, data_dir, "topic_records"))
 
 
 def source_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source tags seen in the topic, with their device names and message counts."""
-    return devices_by_source(read_table(spark, data_dir, "topic_records"))
+    return devices_by_source(read_for_parsing(spark, data_dir, "topic_records"))
 
 
 def full_post_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole text, hashtags and parent of every post in the raw archive."""
-    return full_posts(read_table(spark, data_dir, "archived_messages"), "tweet")
+    return full_posts(read_for_parsing(spark, data_dir, "archived_messages"), "tweet")

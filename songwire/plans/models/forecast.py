@@ -29,10 +29,12 @@ def daily_history(posts: DataFrame, last_day: date) -> DataFrame:
         F.count_distinct("user_id").alias("users")
     )
     next_active = F.lead("active_day").over(Window.partitionBy("artist").orderBy("active_day"))
+    quiet_until = F.coalesce(F.date_sub(next_active, 1), F.lit(last_day))
+    is_active = F.col("day") == F.col("active_day")
     days = (
-        active_days.withColumn("quiet_until", F.coalesce(F.date_sub(next_active, 1), F.lit(last_day)))
+        active_days.withColumn("quiet_until", quiet_until)
         .withColumn("day", F.explode(F.sequence("active_day", "quiet_until")))
-        .withColumn("users", F.when(F.col("day") == F.col("active_day"), F.col("users")).otherwise(0))
+        .withColumn("users", F.when(is_active, F.col("users")).otherwise(0))
     )
     in_order = Window.partitionBy("artist").orderBy("day")
     week_users = F.coalesce(F.sum("users").over(in_order.rowsBetween(-WEEK_DAYS, -1)), F.lit(0))
@@ -53,21 +55,31 @@ def fit_weight(history: DataFrame) -> float:
     return min(max(weight or 0.0, 0.0), 1.0)
 
 
-def forecast_shares(posts: DataFrame, held_out_from: date = HELD_OUT_FROM, days: int = WEEK_DAYS) -> DataFrame:
+def root_mean_squared_errors(days: DataFrame, *predictions: str) -> dict[str, float | None]:
+    """How far each of the columns ``predictions`` is from ``users``."""
+    errors = (F.sqrt(F.avg((F.col(name) - F.col("users")) ** 2)) for name in predictions)
+    return days.agg(*errors).toDF(*predictions).first().asDict()
+
+
+def forecast_shares(
+    posts: DataFrame, held_out_from: date = HELD_OUT_FROM, days: int = WEEK_DAYS
+) -> DataFrame:
     """Fit on the days before ``held_out_from``, then forecast each of the next ``days`` for every
     artist known by then. The error is logged beside that of the two ingredients alone."""
-    history = measured(daily_history(posts, held_out_from + timedelta(days - 1)), start=F.min(F.unix_date("day")))
-    day = F.col("day")
+    day, last_day = F.col("day"), held_out_from + timedelta(days - 1)
+    history = measured(daily_history(posts, last_day), start=F.min(F.unix_date(day)))
     # In the first week of the data the weekly mean is too low, which would favour yesterday.
     has_full_week = F.unix_date(day) - F.lit(history.metrics["start"]) >= WEEK_DAYS
     weight = fit_weight(history.frame.where(has_full_week & (day < held_out_from)))
 
     held_out = history.frame.where((day >= held_out_from) & (F.col("first_day") < held_out_from))
-    forecasts = held_out.withColumn("forecast", weight * F.col("yesterday") + (1 - weight) * F.col("week_mean"))
-    errors = forecasts.agg(
-        *(F.sqrt(F.avg((F.col(name) - F.col("users")) ** 2)) for name in ("forecast", "yesterday", "week_mean"))
-    ).first()
-    log.info("forecast: held-out RMSE %s, against %s by yesterday and %s by weekly mean", *errors)
+    blend = weight * F.col("yesterday") + (1 - weight) * F.col("week_mean")
+    forecasts = held_out.withColumn("forecast", blend)
+    log.info(
+        "forecast: held-out RMSE %(forecast)s, against %(yesterday)s by the previous day "
+        "and %(week_mean)s by the weekly mean",
+        root_mean_squared_errors(forecasts, "forecast", "yesterday", "week_mean"),
+    )
     return forecasts.select("artist", "day", "users", "forecast")
 
 

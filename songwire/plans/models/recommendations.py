@@ -7,6 +7,7 @@ artist, and takes work linear in the shares, without any pairs of users or of ar
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
@@ -40,7 +41,8 @@ class Recommender:
         self.length = length
         self._pairs = checkpointed(shares.groupBy("user_id", "artist").count())
         fans = self._pairs.groupBy("artist").agg(F.count("*").alias("fans"))
-        self._artists = measured(with_rank(fans, [], [F.desc("fans"), "artist"]), most=F.max("fans"))
+        by_popularity = with_rank(fans, [], [F.desc("fans"), "artist"])
+        self._artists = measured(by_popularity, most=F.max("fans"))
         self._liked = lookup(self._pairs, self._artists.select("artist", "fans"), ["artist"])
         telling = F.col("count") * F.log1p(F.lit(self._artists.metrics["most"]) / F.col("fans"))
         self._users = measured(
@@ -52,19 +54,20 @@ class Recommender:
 
     def suggestions(self) -> DataFrame:
         """Each user's best unshared artists: ``user_id``, ``position``, ``artist``, ``score``."""
-        wanted = _each_rank(self._users.frame)
-        return self._best_unshared(lookup(wanted, self._circle_rankings(), ["circle", "rank"], "inner"))
+        return self._best_unshared(self._circle_rankings(), ["circle", "rank"])
 
     def most_popular(self) -> DataFrame:
         """The baseline in the same form: each user's unshared artists with the most sharers."""
         ranking = self._artists.select("rank", "artist", F.col("fans").alias("score"))
-        return self._best_unshared(lookup(_each_rank(self._users.frame), ranking, ["rank"], "inner"))
+        return self._best_unshared(ranking, ["rank"])
 
     def _circle_rankings(self) -> Measured:
         """An artist that no member shared scores by popularity alone, so the most popular artists
         are all that can join a circle's own ones in the part of its ranking that is used."""
         circles = measured(
-            self._users.frame.groupBy("circle").agg(F.count("*").alias("members"), F.max("depth").alias("depth"))
+            self._users.frame.groupBy("circle").agg(
+                F.count("*").alias("members"), F.max("depth").alias("depth")
+            )
         )
         shared = lookup(self._liked, self._users.select("user_id", "circle"), ["user_id"])
         popular = lookup(_each_rank(circles.frame), self._artists, ["rank"], "inner")
@@ -75,10 +78,12 @@ class Recommender:
         )
         prior = PRIOR_MEMBERS * F.col("fans") / max(self._users.rows, 1)
         score = (F.col("sharing_members") + prior) / (F.col("members") + PRIOR_MEMBERS)
-        scored = lookup(counts, circles, ["circle"]).select("circle", "artist", score.alias("score"))
+        sized = lookup(counts, circles, ["circle"])
+        scored = sized.select("circle", "artist", score.alias("score"))
         return measured(with_rank(scored, ["circle"], [F.desc("score"), "artist"]))
 
-    def _best_unshared(self, candidates: DataFrame) -> DataFrame:
+    def _best_unshared(self, ranking: Measured, keys: Sequence[str]) -> DataFrame:
+        candidates = lookup(_each_rank(self._users.frame), ranking, keys, "inner")
         unshared = candidates.join(self._pairs, ["user_id", "artist"], "anti")
         best = top_per_group(unshared, ["user_id"], [F.desc("score"), "artist"], self.length)
         return best.select("user_id", "position", "artist", "score")
@@ -87,30 +92,31 @@ class Recommender:
 def _each_rank(rows: DataFrame) -> DataFrame:
     """Repeat each row with ``rank`` from 1 to its ``depth``, in two steps to keep arrays short."""
     firsts = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW)))
-    last = F.least(F.col("first") + _RANKS_PER_ROW - 1, "depth")
-    ranked = rows.withColumn("first", firsts).withColumn("rank", F.explode(F.sequence("first", last)))
-    return ranked.drop("first", "depth")
+    ranks = F.explode(F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, "depth")))
+    return rows.withColumn("first", firsts).withColumn("rank", ranks).drop("first", "depth")
 
 
 def held_out_hits(later_shares: DataFrame, **lists: DataFrame) -> dict[str, int]:
     """For each named set of lists, how many suggested artists their user went on to share."""
-    named = [rows.select("user_id", "artist", F.lit(name).alias("list")) for name, rows in lists.items()]
-    shared = later_shares.select("user_id", "artist").distinct()
-    hits = reduce(DataFrame.union, named).join(shared, ["user_id", "artist"])
-    return hits.agg(*(F.count_if(F.col("list") == name).alias(name) for name in lists)).first().asDict()
+    pair = ["user_id", "artist"]
+    named = [rows.select(*pair, F.lit(name).alias("list")) for name, rows in lists.items()]
+    hits = reduce(DataFrame.union, named).join(later_shares.select(*pair).distinct(), pair)
+    counts = (F.count_if(F.col("list") == name).alias(name) for name in lists)
+    return hits.agg(*counts).first().asDict()
 
 
-def recommend(posts: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def recommend_artists(posts: DataFrame, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
     """Suggestions from the posts that landed before a day, with their hits after it in the log."""
     shares = artist_shares(posts)
     is_training = F.col("batch_ms") < start_ms(held_out_from)
     model = Recommender(shares.where(is_training))
     suggestions = checkpointed(model.suggestions())
-    hits = held_out_hits(shares.where(~is_training), model=suggestions, baseline=model.most_popular())
+    later = shares.where(~is_training)
+    hits = held_out_hits(later, model=suggestions, baseline=model.most_popular())
     log.info("recommendations: %(model)d held-out hits, against %(baseline)d by popularity", hits)
     return suggestions
 
 
 def artist_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten artists for each person that they have not shared yet, learnt from who shares what."""
-    return recommend(read_table(spark, data_dir, "landed_posts"))
+    return recommend_artists(read_table(spark, data_dir, "landed_posts"))

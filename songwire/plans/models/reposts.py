@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from songwire.functions.documents import has_key, string_at
 from songwire.operators.messages import with_post_fields
 from songwire.schemas import RECORD_ID
-from songwire.sources.tables import read_table
+from songwire.sources.tables import read_for_parsing
 from songwire.storage.scratch import checkpointed, work_folder
 
 HELD_OUT_FROM = date(2025, 4, 8)
@@ -28,19 +28,27 @@ def with_signals(records: DataFrame) -> DataFrame:
     return with_post_fields(records, "record_value", also=signals)
 
 
+def is_candidate() -> Column:
+    """Whether a row ``with_signals`` is a post that could be reposted."""
+    return F.col("user_id").isNotNull() & ~F.col("is_repost")
+
+
+def arrived_before(day: date) -> Column:
+    return F.col("arrived_at") < datetime.combine(day, time.min, UTC)
+
+
 def labelled_posts(records: DataFrame) -> DataFrame:
     """The first delivery of each post that is not itself a repost, and whether it was ``reposted``.
 
     A repost is filed under the id of its original, so one aggregation both drops the copies and
     finds the labels, with one parse and no join.
     """
-    is_candidate = F.col("user_id").isNotNull() & ~F.col("is_repost")
-    delivery = F.struct("arrived_at", *RECORD_ID, "follower", "is_reply")
+    delivery = F.when(is_candidate(), F.struct("arrived_at", *RECORD_ID, "follower", "is_reply"))
     posts = (
         with_signals(records)
-        .where(is_candidate | F.col("original_id").isNotNull())
+        .where(is_candidate() | F.col("original_id").isNotNull())
         .groupBy(F.coalesce("original_id", "tweet_id").alias("tweet_id"))
-        .agg(F.min(F.when(is_candidate, delivery)).alias("first"), F.some("is_repost").alias("reposted"))
+        .agg(F.min(delivery).alias("first"), F.some("is_repost").alias("reposted"))
     )
     return posts.where(F.col("first").isNotNull()).select("tweet_id", "first.*", "reposted")
 
@@ -56,7 +64,8 @@ def train(posts: DataFrame) -> LogisticRegressionModel:
         .agg(F.sum("weight").alias("weight"))
         .withColumn("features", array_to_vector(F.array(*_features())))
     )
-    return LogisticRegression(weightCol="weight", regParam=_REGULARISATION).fit(weighted)
+    regression = LogisticRegression(weightCol="weight", regParam=_REGULARISATION)
+    return regression.fit(checkpointed(weighted))
 
 
 def with_probability(posts: DataFrame, model: LogisticRegressionModel) -> DataFrame:
@@ -69,10 +78,12 @@ def _features() -> list[Column]:
     return [F.log1p(F.greatest("follower", F.lit(0))), F.col("is_reply").cast("double")]
 
 
-def predict_reposts(records: DataFrame, model_path: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def predict_reposts(
+    records: DataFrame, model_path: str, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """Train on the posts that arrived before a day, save the model, and score all later posts."""
     posts = checkpointed(labelled_posts(records))
-    is_training = F.col("arrived_at") < datetime.combine(held_out_from, time.min, UTC)
+    is_training = arrived_before(held_out_from)
     model = train(posts.where(is_training))
     model.save(model_path)
     scored = with_probability(posts.where(~is_training), model)
@@ -81,5 +92,5 @@ def predict_reposts(records: DataFrame, model_path: str, held_out_from: date = H
 
 def repost_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's held-out posts, each with its predicted chance of a repost and what happened."""
-    records = read_table(spark, data_dir, "topic_records")
+    records = read_for_parsing(spark, data_dir, "topic_records")
     return predict_reposts(records, work_folder(spark, "repost-model"))

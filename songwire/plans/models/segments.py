@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from songwire.functions.times import DAY_MS, floor_div
@@ -22,7 +22,9 @@ Centres = Sequence[Sequence[float]]
 def posting_profiles(posts: DataFrame, min_posts: int = 5) -> DataFrame:
     """For each regular poster, the fraction of their posts in each quarter of the UTC day."""
     part = floor_div(F.col("posted_ms") % DAY_MS, DAY_MS // len(DAY_PARTS))
-    fractions = (F.avg((part == index).cast("int")).alias(name) for index, name in enumerate(DAY_PARTS))
+    fractions = (
+        F.avg((part == index).cast("int")).alias(name) for index, name in enumerate(DAY_PARTS)
+    )
     users = distinct_posts(posts).groupBy("user_id").agg(F.count("*").alias("posts"), *fractions)
     return users.where(F.col("posts") >= min_posts)
 
@@ -51,17 +53,19 @@ def with_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     return profiles.withColumn("segment", _nearest(F.array(*DAY_PARTS), previous)["segment"])
 
 
-def _summarise(points: DataFrame, centres: Centres, previous: Centres) -> list:
+def _summarise(points: DataFrame, centres: Centres, previous: Centres) -> list[Row]:
     """One row per non-empty segment, with the users who were in another under ``previous``."""
     point, users = F.col("point"), F.col("count")
     assigned = points.withColumns(
         {"nearest": _nearest(point, centres), "before": _nearest(point, previous)["segment"]}
     )
+    has_moved = F.col("before") != F.col("nearest.segment")
+    mean = (F.sum(point[axis] * users) / F.sum(users) for axis in range(len(DAY_PARTS)))
     groups = assigned.groupBy("nearest.segment").agg(
         F.count("*").alias("points"),
         F.sum(users).alias("users"),
-        F.sum(F.when(F.col("before") != F.col("nearest.segment"), users).otherwise(0)).alias("moved"),
-        F.array(*(F.sum(point[axis] * users) / F.sum(users) for axis in range(len(DAY_PARTS)))).alias("mean"),
+        F.sum(F.when(has_moved, users).otherwise(0)).alias("moved"),
+        F.array(*mean).alias("mean"),
         F.sum(F.col("nearest.distance") * users).alias("scatter"),
         F.max(F.struct("nearest.distance", "point"))["point"].alias("outermost"),
     )

@@ -9,7 +9,7 @@ from songwire.functions.text import REPOST_PREFIX, reposted_handle
 from songwire.operators.graphs import page_rank, tree_roots
 from songwire.operators.posts import having
 from songwire.schemas import RECORD_ID
-from songwire.sources.tables import read_table
+from songwire.sources.tables import read_for_parsing, read_table
 
 
 def threads(records: DataFrame) -> DataFrame:
@@ -28,8 +28,9 @@ def threads(records: DataFrame) -> DataFrame:
 
 def influence(posts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of the accounts, where each repost is a vote for the author of the original."""
-    reposts = having(posts, "tweet_id", "user").where(F.col("text_status").startswith(REPOST_PREFIX))
-    ends = {"source": F.lower("user"), "target": F.lower(reposted_handle(F.col("text_status")))}
+    text = F.col("text_status")
+    reposts = having(posts, "tweet_id", "user").where(text.startswith(REPOST_PREFIX))
+    ends = {"source": F.lower("user"), "target": F.lower(reposted_handle(text))}
     edges = (
         with_computed(reposts, ends)
         .where(F.col("source") != F.col("target"))
@@ -41,7 +42,7 @@ def influence(posts: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post in the topic traced to the start of its conversation, however deep."""
-    return threads(read_table(spark, data_dir, "topic_records"))
+    return threads(read_for_parsing(spark, data_dir, "topic_records"))
 
 
 def repost_influence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH RECURSIVE edges AS MATERIALIZED (
     GROUP BY source, target
 ), handles AS MATERIALIZED (
     SELECT handle, sum(weight)::BIGINT AS reposts_received, count(*) OVER () AS n
-    FROM (SELECT source AS handle, 0 AS weight FROM edges UNION ALL SELECT target, weight FROM edges)
+    FROM (SELECT source AS handle, 0 AS weight FROM edges
+          UNION ALL SELECT target, weight FROM edges)
     GROUP BY handle
 ), scores AS (
     SELECT 0 AS iteration, handle, 1 / n AS score FROM handles

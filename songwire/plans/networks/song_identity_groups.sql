@@ -2,7 +2,9 @@ WITH RECURSIVE songs AS MATERIALIZED (FROM {{page_fields}} WHERE type = 'music.s
 traits AS MATERIALIZED (
     SELECT url, [regexp_replace(regexp_extract(url, '^[^?#]*'), '/$', '')] AS trait FROM songs
     UNION
-    SELECT url, [lower(artist), lower(song_title)] FROM songs WHERE artist <> '' AND song_title <> ''
+    SELECT url, [lower(artist), lower(song_title)]
+    FROM songs
+    WHERE artist <> '' AND song_title <> ''
 ), reaches AS (
     SELECT url, url AS other FROM traits
     UNION

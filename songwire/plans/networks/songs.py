@@ -8,7 +8,7 @@ from songwire.operators.graphs import connected_components, relabel
 from songwire.operators.lookup import lookup
 from songwire.operators.pages import page_fields
 from songwire.schemas import SONG_TYPE
-from songwire.sources.tables import read_table
+from songwire.sources.tables import read_for_parsing
 from songwire.storage.scratch import checkpointed, measured
 
 
@@ -35,10 +35,12 @@ def song_groups(fetches: DataFrame) -> DataFrame:
     components = connected_components(represented.selectExpr("song AS a", "name AS b"))
 
     links = relabel(represented.select("url", "song").distinct(), "song", components)
-    groups = links.groupBy("song").agg(F.min("url").alias("group_url"), F.count("*").alias("group_size"))
+    groups = links.groupBy("song").agg(
+        F.min("url").alias("group_url"), F.count("*").alias("group_size")
+    )
     return lookup(links, measured(groups), ["song"]).drop("song")
 
 
 def song_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fetched song links, grouped across link variants, reissues and renamings."""
-    return song_groups(read_table(spark, data_dir, "page_fetches"))
+    return song_groups(read_for_parsing(spark, data_dir, "page_fetches"))

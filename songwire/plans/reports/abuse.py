@@ -13,8 +13,8 @@ from songwire.sources.tables import read_table
 def bursts(posts: DataFrame, window_ms: int = 10 * MINUTE_MS, min_posts: int = 10) -> DataFrame:
     """The users with ``min_posts`` or more within one window, and their busiest such window.
 
-    A window that opens in one block of ``window_ms`` ends in the next at the latest. So each instant
-    is also lent to the block before it, and no task sees more than two blocks of a user's time.
+    A window that opens in one block of ``window_ms`` ends in the next at the latest. Each instant
+    is therefore lent to the block before it, and no group spans more than two blocks of time.
     """
     instants = distinct_posts(posts).groupBy("user_id", "posted_ms").count()
     own_block = floor_div(F.col("posted_ms"), window_ms)

@@ -5,7 +5,8 @@ WITH tagged AS (
     FROM landed_posts
     WHERE tweet_id IS NOT NULL AND artist <> ''
 )
-SELECT artist, row_number() OVER (PARTITION BY artist ORDER BY posts DESC, hashtag)::INT AS position,
+SELECT artist,
+       row_number() OVER (PARTITION BY artist ORDER BY posts DESC, hashtag)::INT AS position,
        hashtag, posts
 FROM (SELECT artist, hashtag, count(DISTINCT tweet_id) AS posts FROM tagged GROUP BY ALL)
 QUALIFY position <= 5

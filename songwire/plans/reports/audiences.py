@@ -58,9 +58,11 @@ def audience_cube(posts: DataFrame) -> DataFrame:
         .groupBy(*_DIMENSIONS, "kind", "id")
         .count()
     )
+    subtotals = [[*subset, "kind", "id"] for subset in _subsets(_DIMENSIONS)]
+    level = F.shiftright(F.grouping_id(), 2).cast("int")
     per_id = (
-        reduced.groupingSets([[*subset, "kind", "id"] for subset in _subsets(_DIMENSIONS)], *_DIMENSIONS, "kind", "id")
-        .agg(F.shiftright(F.grouping_id(), 2).cast("int").alias("level"), F.sum("count").alias("count"))
+        reduced.groupingSets(subtotals, *_DIMENSIONS, "kind", "id")
+        .agg(level.alias("level"), F.sum("count").alias("count"))
         .withColumn("ids", F.when(F.col("id").isNull(), F.col("count")).otherwise(1))
     )
     return per_id.groupBy("level", *_DIMENSIONS).agg(
@@ -100,11 +102,12 @@ def song_lengths(posts: DataFrame) -> DataFrame:
         .withColumn("so_far", F.sum("count").over(language.orderBy("duration")))
         .withColumn("shares", F.sum("count").over(language))
     )
+    seconds, shares = F.col("duration"), F.col("shares")
     deciles = (
-        F.min(F.when(F.col("so_far") * 10 >= F.col("shares") * tenths, F.col("duration"))).alias(name)
+        F.min(F.when(F.col("so_far") * 10 >= shares * tenths, seconds)).alias(name)
         for name, tenths in _TENTHS.items()
     )
-    mean = F.sum(F.col("duration").cast("double") * F.col("count")) / F.col("shares")
+    mean = F.sum(seconds.cast("double") * F.col("count")) / shares
     return histogram.groupBy("language", "shares").agg(mean.alias("mean_seconds"), *deciles)
 
 

@@ -28,7 +28,8 @@ def song_chart(posts: DataFrame, length: int = 10) -> DataFrame:
     counts = shares.groupBy(day_of_ms(F.col("posted_ms")).alias("day"), *song).agg(
         F.count_distinct("user_id").alias("users"), F.count_distinct("tweet_id").alias("posts")
     )
-    songs = checkpointed(counts).withColumn("standing", F.struct(-F.col("users"), -F.col("posts"), *song))
+    standing = F.struct(-F.col("users"), -F.col("posts"), *song)
+    songs = checkpointed(counts).withColumn("standing", standing)
     chart = top_per_group(songs, ["day"], ["standing"], length).drop("standing")
 
     day_before = songs.select(F.date_add("day", 1).alias("day"), *song, "standing")
@@ -81,14 +82,15 @@ def breakouts(posts: DataFrame, min_users: int = 5, min_lift: int = 3) -> DataFr
         .agg(F.count_distinct("user_id").alias("users")),
         first_day=F.min(F.unix_date("day")),
     )
-    week_before = Window.partitionBy("artist").orderBy(F.unix_date("day")).rangeBetween(-BASELINE_DAYS, -1)
+    in_order = Window.partitionBy("artist").orderBy(F.unix_date("day"))
+    week_before = in_order.rangeBetween(-BASELINE_DAYS, -1)
     users, week_users = F.col("users"), F.col("week_users")
-    baseline = week_users / BASELINE_DAYS
     return (
         daily.frame.withColumn("week_users", F.coalesce(F.sum("users").over(week_before), F.lit(0)))
         .where((users >= min_users) & (users * BASELINE_DAYS >= week_users * min_lift))
         .where(F.unix_date("day") - F.lit(daily.metrics["first_day"]) >= BASELINE_DAYS)
-        .select("artist", "day", "users", baseline.alias("baseline"), F.try_divide(users, baseline).alias("lift"))
+        .select("artist", "day", "users", (week_users / BASELINE_DAYS).alias("baseline"))
+        .withColumn("lift", F.try_divide(users, "baseline"))
     )
 
 

@@ -9,7 +9,7 @@ from songwire.functions.times import day_of_ms, hour_of
 from songwire.operators.messages import with_post_fields
 from songwire.operators.posts import artist_shares, timed_posts
 from songwire.schemas import RECORD_ID
-from songwire.sources.tables import read_table
+from songwire.sources.tables import read_for_parsing, read_table
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import publish
 
@@ -48,7 +48,7 @@ def arrival_delays(records: DataFrame) -> DataFrame:
     """Per hour of arrival, quantiles and the maximum of the time from posting to arrival."""
     delay = F.unix_millis("arrived_at") - F.col("posted_ms")
     delays = (
-        timed_posts(with_post_fields(records, "record_value"))
+        timed_posts(with_post_fields(records, "record_value", through="timestamp_ms"))
         .select(*RECORD_ID, hour_of("arrived_at").alias("hour_start"), delay.alias("delay"))
         .distinct()
     )
@@ -68,4 +68,4 @@ def approx_rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long posts take to reach the topic, by hour, to decide how long live results wait."""
-    return arrival_delays(read_table(spark, data_dir, "topic_records"))
+    return arrival_delays(read_for_parsing(spark, data_dir, "topic_records"))

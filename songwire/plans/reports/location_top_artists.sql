@@ -1,5 +1,6 @@
 WITH shares AS (
-    SELECT lower(trim(regexp_replace(location, '[\s\v]+', ' ', 'g'), ' ')) AS place, artist, user_id,
+    SELECT lower(trim(regexp_replace(location, '[\s\v]+', ' ', 'g'), ' ')) AS place,
+           artist, user_id,
            count(DISTINCT user_id) OVER (PARTITION BY place) AS all_users
     FROM landed_posts
     WHERE user_id IS NOT NULL AND artist <> '' AND place <> ''

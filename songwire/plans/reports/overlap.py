@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songwire.functions.text import string_array
 from songwire.operators.posts import artist_shares
 from songwire.sources.tables import read_table
 from songwire.storage.scratch import checkpointed
@@ -19,8 +20,9 @@ def audience_overlap(posts: DataFrame, artists: int = 100) -> DataFrame:
     with a column per leading artist, and each task adds up that matrix's product with itself.
     """
     sharers = checkpointed(artist_shares(posts).select("artist", "user_id").distinct())
-    leaders = sorted(sharers.groupBy("artist").count().orderBy(F.desc("count"), "artist").take(artists))
-    names = F.lit([name for name, _ in leaders]).cast("array<string>")
+    audiences = sharers.groupBy("artist").count()
+    leaders = sorted(audiences.orderBy(F.desc("count"), "artist").take(artists))
+    names = string_array([name for name, _ in leaders])
     sizes = F.lit([size for _, size in leaders]).cast("array<bigint>")
 
     columns_by_user = (

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from songwire import schemas
 from songwire.operators.enrichment import page_index
 from songwire.operators.lookup import lookup
-from songwire.sources.tables import read_table
+from songwire.operators.pages import newest_pages
+from songwire.sources.tables import read_for_parsing, read_table
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import SnapshotTable
 
@@ -21,7 +22,8 @@ def repair_lookups(landed: DataFrame, fetches: DataFrame) -> DataFrame:
     if "repaired" not in landed.columns:
         landed = landed.withColumn("repaired", F.lit(False))
     failed = F.col("url").isNotNull() & F.col("main_title").isNull()
-    pages = page_index(fetches).select("url", F.struct(*schemas.PAGE_COLUMNS).alias("page"))
+    page = F.struct(*schemas.PAGE_COLUMNS).alias("page")
+    pages = page_index(newest_pages(fetches)).select("url", page)
     found = F.col("page").isNotNull()
     filled = {
         name: F.when(found, F.col("page")[name]).otherwise(F.col(name))
@@ -31,9 +33,13 @@ def repair_lookups(landed: DataFrame, fetches: DataFrame) -> DataFrame:
     return landed.where(~failed).unionByName(retried.drop("page"))
 
 
+def repaired_table(spark: SparkSession, path: str) -> SnapshotTable:
+    return SnapshotTable(spark, path, f"{schemas.LANDED_POSTS}, repaired BOOLEAN")
+
+
 def write_repaired(landed: DataFrame, fetches: DataFrame, path: str) -> SnapshotTable:
     """Store the repaired rows at ``path``. ``landed`` may be that table's own earlier content."""
-    table = SnapshotTable(landed.sparkSession, path, f"{schemas.LANDED_POSTS}, repaired BOOLEAN")
+    table = repaired_table(landed.sparkSession, path)
     table.replace(repair_lookups(landed, fetches))
     return table
 
@@ -41,5 +47,5 @@ def write_repaired(landed: DataFrame, fetches: DataFrame, path: str) -> Snapshot
 def enrichment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the landed table in which failed page lookups have been repaired."""
     landed = read_table(spark, data_dir, "landed_posts")
-    fetches = read_table(spark, data_dir, "page_fetches")
+    fetches = read_for_parsing(spark, data_dir, "page_fetches")
     return write_repaired(landed, fetches, work_folder(spark, "backfill")).read()

@@ -5,21 +5,19 @@ from pyspark.sql import functions as F
 
 from songwire.functions.evaluation import with_computed
 from songwire.functions.links import item_id, item_kind
-from songwire.functions.times import minute_number
-from songwire.operators.ordered import with_previous, with_running
-from songwire.operators.pages import page_fields
-from songwire.sources.tables import read_table
+from songwire.operators.ordered import Ordered
+from songwire.operators.pages import FETCH_ORDER, page_fields
+from songwire.sources.tables import read_for_parsing
 from songwire.storage.scratch import checkpointed, work_folder
 from songwire.storage.tables import publish
 
-_FETCH = ("fetched_at", "fetch_id")
 _SONG = ("song_title", "artist", "duration")
 
 
 def catalog_items(fetches: DataFrame) -> DataFrame:
     """One row per track, album, playlist, episode or artist, whatever links it was fetched under.
 
-    Its description comes from the newest fetch that has a title, so a consent page does not blank it.
+    It is described by its newest fetch with a title, so that a consent page does not blank it.
     """
     url = F.col("url")
     pages = with_computed(page_fields(fetches), {"kind": item_kind(url), "item_id": item_id(url)})
@@ -30,7 +28,7 @@ def catalog_items(fetches: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("url").alias("links"),
             F.min("fetched_at").alias("first_fetched_at"),
-            F.max(F.struct(has_title, *_FETCH, *_SONG)).alias("best"),
+            F.max(F.struct(has_title, *FETCH_ORDER, *_SONG)).alias("best"),
         )
     )
     return items.select("*", *(f"best.{name}" for name in _SONG)).drop("best")
@@ -38,20 +36,12 @@ def catalog_items(fetches: DataFrame) -> DataFrame:
 
 def page_versions(fetches: DataFrame) -> DataFrame:
     """Each link's runs of equal title, artist and duration, as numbered periods of validity."""
-    pages = checkpointed(page_fields(fetches).select("url", *_FETCH, F.struct(*_SONG).alias("song")))
+    pages = page_fields(fetches).select("url", *FETCH_ORDER, F.struct(*_SONG).alias("song"))
+    compared = Ordered.in_ranges(checkpointed(pages), ["url"], FETCH_ORDER).with_previous("song")
     is_change = ~F.col("song").eqNullSafe(F.col("previous.song"))
-    compared = with_previous(pages, ["url"], *_FETCH, ["song"])
-    numbered = with_running(
-        checkpointed(compared.withColumn("is_change", is_change).drop("previous")),
-        "version",
-        F.sum,
-        F.col("is_change").cast("int"),
-        keys=["url"],
-        order=_FETCH,
-        block=minute_number("fetched_at"),
-    )
+    numbered = compared.stored().with_running("version", F.sum, is_change.cast("int")).rows
     # The fetch that opens a version also closes the one before, so it is counted in both groups.
-    closes_one = F.col("is_change") & (F.col("version") > 1)
+    closes_one = is_change & (F.col("version") > 1)
     roles = F.when(closes_one, F.lit([False, True])).otherwise(F.lit([False]))
     closing = F.col("closing")
     versions = (
@@ -69,11 +59,11 @@ def page_versions(fetches: DataFrame) -> DataFrame:
 
 def item_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new catalog table of the items behind the stored fetches."""
-    items = catalog_items(read_table(spark, data_dir, "page_fetches"))
+    items = catalog_items(read_for_parsing(spark, data_dir, "page_fetches"))
     return publish(items, work_folder(spark, "catalog")).read()
 
 
 def page_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table with the history of each link's title, artist and duration."""
-    versions = page_versions(read_table(spark, data_dir, "page_fetches"))
+    versions = page_versions(read_for_parsing(spark, data_dir, "page_fetches"))
     return publish(versions, work_folder(spark, "page-history")).read()

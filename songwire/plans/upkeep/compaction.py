@@ -1,5 +1,7 @@
 """Folding the many small files that the consumer writes into few large ones per day."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,28 +14,39 @@ from songwire.storage.scratch import work_folder
 from songwire.storage.tables import SnapshotTable, daily_table
 
 
-def write_compact_posts(landed: DataFrame, path: str) -> tuple[SnapshotTable, SnapshotTable]:
+class PostTables(NamedTuple):
+    posts: SnapshotTable
+    no_id: SnapshotTable
+
+
+def post_tables(spark: SparkSession, path: str) -> PostTables:
+    return PostTables(
+        posts=daily_table(spark, f"{path}/posts", schemas.LANDED_POSTS),
+        no_id=daily_table(spark, f"{path}/no_id", schemas.LANDED_POSTS),
+    )
+
+
+def message_table(spark: SparkSession, path: str) -> SnapshotTable:
+    return daily_table(spark, path, "first_written_at TIMESTAMP, tweet STRING, copies BIGINT")
+
+
+def write_compact_posts(landed: DataFrame, path: str) -> PostTables:
     """Store each post once under ``path/posts``, and all rows without an id under ``path/no_id``.
 
     Of a post's copies, one whose page lookup worked is preferred, and then the latest.
     """
-    spark = landed.sparkSession
-    posts = daily_table(spark, f"{path}/posts", schemas.LANDED_POSTS)
-    no_id = daily_table(spark, f"{path}/no_id", schemas.LANDED_POSTS)
+    tables = post_tables(landed.sparkSession, path)
     day = day_of_ms(F.col("batch_ms"))
-
     copies = having(landed, "tweet_id").withColumn("has_page", F.col("main_title").isNotNull())
     order = ["has_page", *(name for name in schemas.LANDED_COLUMNS if name != "tweet_id")]
-    posts.replace(greatest_per_key(copies, ["tweet_id"], order).withColumn("day", day))
-    no_id.replace(landed.where(F.col("tweet_id").isNull()).withColumn("day", day))
-    return posts, no_id
+    tables.posts.replace(greatest_per_key(copies, ["tweet_id"], order).withColumn("day", day))
+    tables.no_id.replace(landed.where(F.col("tweet_id").isNull()).withColumn("day", day))
+    return tables
 
 
 def write_compact_messages(archive: DataFrame, path: str) -> SnapshotTable:
     """Store each non-empty message text once, on the day of its first copy, with its copies."""
-    table = daily_table(
-        archive.sparkSession, path, "first_written_at TIMESTAMP, tweet STRING, copies BIGINT"
-    )
+    table = message_table(archive.sparkSession, path)
     texts = (
         archive.where(F.col("tweet") != "")
         .groupBy("tweet")
@@ -46,8 +59,7 @@ def write_compact_messages(archive: DataFrame, path: str) -> SnapshotTable:
 def compact_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows as a new table that is partitioned by day and has each post once."""
     landed = read_table(spark, data_dir, "landed_posts")
-    posts, _ = write_compact_posts(landed, work_folder(spark, "compact-landed"))
-    return posts.read()
+    return write_compact_posts(landed, work_folder(spark, "compact-landed")).posts.read()
 
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,40 +1,74 @@
-"""Deciding which shared links still need their page, and fetching those."""
+"""Deciding which shared links need their page fetched, and fetching those."""
 
 import logging
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songwire import schemas
 from songwire.functions.links import DEFAULT_HOST
+from songwire.functions.times import SECOND_MS, floor_div, now_ms
 from songwire.operators.messages import linked_records
-from songwire.operators.pages import is_usable
+from songwire.operators.pages import FETCH_ORDER, MAX_PAGE_AGE_SECONDS, is_usable
 from songwire.sources.tables import read_table
 from songwire.sources.web import Fetcher
-from songwire.storage.folders import AppendFolder
+from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import publish
 
 log = logging.getLogger(__name__)
 
 
-def links_without_page(records: DataFrame, fetches: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+def links_without_page(
+    records: DataFrame, fetches: DataFrame, host: str = DEFAULT_HOST
+) -> DataFrame:
     """Each shared link that no fetch has brought a page for, with its demand and past attempts."""
+    missing = _link_status(records, fetches, host).where(F.col("page_at").isNull())
+    return missing.selectExpr(
+        "url",
+        "records AS waiting_records",
+        "first_seen_at",
+        "attempts",
+        "last_attempt_at",
+        "last_status",
+    )
+
+
+def links_with_stale_page(
+    records: DataFrame,
+    fetches: DataFrame,
+    max_age_seconds: float = MAX_PAGE_AGE_SECONDS,
+    host: str = DEFAULT_HOST,
+) -> DataFrame:
+    """Each link that was still being shared when its newest page was over ``max_age_seconds`` old.
+
+    Titles change, so those shares may have landed with an outdated one.
+    """
+    stale = _link_status(records, fetches, host).where(F.col("age_seconds") > max_age_seconds)
+    return stale.select("url", "records", "last_seen_at", "page_at", "age_seconds")
+
+
+def _link_status(records: DataFrame, fetches: DataFrame, host: str) -> DataFrame:
+    """Demand and fetch history per shared link. Both sides have one row per link when joined."""
     demand = (
         linked_records(records, host)
         .distinct()
         .groupBy("url")
-        .agg(F.count("*").alias("waiting_records"), F.min("arrived_at").alias("first_seen_at"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("arrived_at").alias("first_seen_at"),
+            F.max("arrived_at").alias("last_seen_at"),
+        )
     )
     history = fetches.groupBy("url").agg(
-        F.some(is_usable()).alias("has_page"),
+        F.max(F.when(is_usable(), F.col("fetched_at"))).alias("page_at"),
         F.count("*").alias("attempts"),
         F.max("fetched_at").alias("last_attempt_at"),
-        F.max_by("http_status", F.struct("fetched_at", "fetch_id")).alias("last_status"),
+        F.max_by("http_status", F.struct(*FETCH_ORDER)).alias("last_status"),
     )
-    links = demand.join(history, "url", "left").fillna({"has_page": False, "attempts": 0})
-    return links.where(~F.col("has_page")).drop("has_page")
+    age = floor_div(F.unix_millis("last_seen_at") - F.unix_millis("page_at"), SECOND_MS)
+    links = demand.join(history, "url", "left").fillna({"attempts": 0})
+    return links.withColumn("age_seconds", age)
 
 
 def fetch_log(spark: SparkSession, path: str) -> AppendFolder:
@@ -42,14 +76,20 @@ def fetch_log(spark: SparkSession, path: str) -> AppendFolder:
     return AppendFolder(spark, path, schemas.PAGE_FETCHES)
 
 
-def fetch_missing_pages(records: DataFrame, fetches: AppendFolder, fetcher: Fetcher) -> int:
-    """Fetch each link of ``records`` that has no page in the ``fetch_log``, and append the answers.
+def fetch_due_pages(
+    records: DataFrame,
+    fetches: AppendFolder,
+    fetcher: Fetcher,
+    max_age_seconds: float = MAX_PAGE_AGE_SECONDS,
+) -> int:
+    """Fetch the links of ``records`` whose page in the ``fetch_log`` is missing or stale.
 
     A link is fetched once however often it was shared, and a rerun only tries the failures again.
-    Returns the number of attempts.
+    Returns the number of attempts, all of which are appended to the log.
     """
-    missing = links_without_page(records, fetches.read(), fetcher.host)
-    attempts = fetches.append(fetcher.fetch(missing), time.time_ns() // 1_000_000)
+    is_due = F.col("page_at").isNull() | (F.col("age_seconds") > max_age_seconds)
+    due = _link_status(records, fetches.read(), fetcher.host).where(is_due)
+    attempts = fetches.append(fetcher.fetch(due), Batch("fetcher", now_ms()))
     log.info("fetch: stored %d attempts in %s", attempts, fetches.path)
     return attempts
 
@@ -60,3 +100,10 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "page_fetches")
     )
     return publish(frontier, work_folder(spark, "frontier")).read()
+
+
+def stale_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's links that were still shared more than a day after their page was fetched."""
+    return links_with_stale_page(
+        read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "page_fetches")
+    )

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,31 +24,38 @@ class DeletionError(RuntimeError):
     """A deleted post was found in a store that had just been rewritten without them."""
 
 
+class ErasedStores(NamedTuple):
+    landed: SnapshotTable
+    archive: SnapshotTable
+
+
 @dataclass(frozen=True)
 class _Store:
     name: str
     rows: DataFrame
     target: SnapshotTable
     day: Column
-    with_id: Callable[[DataFrame], DataFrame]
+    with_id: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 def deleted_ids(records: DataFrame, archive: DataFrame) -> DataFrame:
     """The distinct ``tweet_id`` that the notices in the topic and in the archive name."""
-    texts = records.select(F.col("record_value").alias("tweet")).unionByName(archive.select("tweet"))
+    texts = archive.select("tweet").union(records.select("record_value"))
     notices = _with_id(texts.where(F.col("tweet").rlike(_MAY_BE_NOTICE)), "$.delete.status.id_str")
     return having(notices, "tweet_id").select("tweet_id").distinct()
 
 
-def erased_stores(spark: SparkSession, path: str) -> tuple[SnapshotTable, SnapshotTable]:
+def erased_stores(spark: SparkSession, path: str) -> ErasedStores:
     """The landed table and the archive that ``erase_deleted`` writes under ``path``."""
-    return (
-        daily_table(spark, f"{path}/landed", schemas.LANDED_POSTS),
-        daily_table(spark, f"{path}/archive", schemas.ARCHIVED_MESSAGES),
+    return ErasedStores(
+        landed=daily_table(spark, f"{path}/landed", schemas.LANDED_POSTS),
+        archive=daily_table(spark, f"{path}/archive", schemas.ARCHIVED_MESSAGES),
     )
 
 
-def erase_deleted(records: DataFrame, landed: DataFrame, archive: DataFrame, path: str) -> DataFrame:
+def erase_deleted(
+    records: DataFrame, landed: DataFrame, archive: DataFrame, path: str
+) -> DataFrame:
     """Write both stores without the deleted posts, check them, and report per store and day.
 
     Notices and reposts of a deleted post stay. The inputs, like earlier versions under ``path``,
@@ -55,7 +63,7 @@ def erase_deleted(records: DataFrame, landed: DataFrame, archive: DataFrame, pat
     """
     deleted = measured(deleted_ids(records, archive))
     landed_target, archive_target = erased_stores(landed.sparkSession, path)
-    landed_store = _Store("landed", landed, landed_target, day_of_ms(F.col("batch_ms")), lambda rows: rows)
+    landed_store = _Store("landed", landed, landed_target, day_of_ms(F.col("batch_ms")))
     archive_store = _Store("archive", archive, archive_target, day_of("written_at"), _with_id)
     return _erase(landed_store, deleted).unionByName(_erase(archive_store, deleted))
 
@@ -64,11 +72,12 @@ def _erase(store: _Store, deleted: Measured) -> DataFrame:
     before = store.rows.withColumn("day", store.day)
     store.target.replace(lookup(store.with_id(before), deleted, ["tweet_id"], "anti"))
     after = store.target.read()
-    if survivors := lookup(store.with_id(after).select("tweet_id"), deleted, ["tweet_id"], "semi").count():
+    stored_ids = store.with_id(after).select("tweet_id")
+    if survivors := lookup(stored_ids, deleted, ["tweet_id"], "semi").count():
         raise DeletionError(f"{survivors} deleted posts remain in {store.target.path}")
 
     is_left = F.col("is_left")
-    both = before.select("day", F.lit(False).alias("is_left")).union(after.select("day", F.lit(True)))
+    both = before.selectExpr("day", "false AS is_left").union(after.selectExpr("day", "true"))
     counts = both.groupBy("day").agg(
         (F.count_if(~is_left) - F.count_if(is_left)).alias("rows_removed"),
         F.count_if(is_left).alias("rows_left"),

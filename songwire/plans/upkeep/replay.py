@@ -10,7 +10,8 @@ from songwire import schemas
 from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import day_of
 from songwire.operators.enrichment import clean_rows, page_index
-from songwire.sources.tables import read_table
+from songwire.operators.pages import newest_pages
+from songwire.sources.tables import read_for_parsing
 from songwire.storage.folders import read_folder
 from songwire.storage.scratch import work_folder
 from songwire.storage.writing import in_large_files, replace_partitions
@@ -39,7 +40,7 @@ def replay_days(
         archive = archive.where(F.col("written_at") <= datetime.combine(last_day, time.max, UTC))
         written &= F.col("day") <= last_day
     day = day_of("written_at").alias("day")
-    rows = clean_rows(archive, "tweet", page_index(fetches), host, keep=[day])
+    rows = clean_rows(archive, "tweet", page_index(newest_pages(fetches)), host, keep=[day])
     replace_partitions(in_large_files(rows, "day"), path, "day")
 
     per_day = read_replayed(archive.sparkSession, path).where(written).groupBy("day").count()
@@ -57,6 +58,6 @@ def read_replayed(spark: SparkSession, path: str) -> DataFrame:
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table of clean, enriched rows, rebuilt by day from the whole raw archive."""
     path = work_folder(spark, "replay")
-    archive = read_table(spark, data_dir, "archived_messages")
-    replay_days(archive, read_table(spark, data_dir, "page_fetches"), path)
+    archive = read_for_parsing(spark, data_dir, "archived_messages")
+    replay_days(archive, read_for_parsing(spark, data_dir, "page_fetches"), path)
     return read_replayed(spark, path)

@@ -18,4 +18,5 @@ _DEFAULTS = {
 
 def build_session(name: str, config: Mapping[str, str] | None = None) -> SparkSession:
     """The master and the shared folder come from ``spark-submit`` unless ``config`` names them."""
-    return SparkSession.builder.appName(name).config(map=_DEFAULTS | dict(config or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(config or {})})
+    return builder.getOrCreate()

@@ -7,15 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 from songwire import schemas
 from songwire.settings import StreamSettings
 from songwire.storage import files
+from songwire.storage.folders import AppendFolder, RawArchive
 
+RAW_ARCHIVE = "raw_archive"
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
+
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    return f"{data_dir}/{name}.{file_format}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``schemas.TABLES``, stored as the file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    """One of ``schemas.TABLES``, stored as the file or folder ``<data_dir>/<name>.parquet``.
+
+    The archive may instead be ``raw_archive.<format>``, the folder that the consumer appends to.
+    """
+    path, schema = table_path(data_dir, name), schemas.TABLES[name]
+    if name == "archived_messages" and not files.exists(spark, path):
+        if found := files.find(spark, data_dir, f"{RAW_ARCHIVE}.*"):
+            return RawArchive(spark, found[0], found[0].rpartition(".")[2]).read_dated()
+    return spark.read.schema(schema).parquet(path).select(*schemas.names(schema))
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for a job that goes on to parse the table's messages or pages."""
+    return across_cores(read_table(spark, data_dir, name))
+
+
+def across_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out a scan or a batch that would leave most of the cluster idle. Others are unchanged.
+
+    Messages and pages compress tenfold and more, so a file that is too small for Spark to split
+    can still take one core many seconds to parse. A large input has more splits than there are
+    cores, and is never shuffled here.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
 
 
 def stream_table(
@@ -24,6 +50,13 @@ def stream_table(
     return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name], settings)
 
 
+def follow(folder: AppendFolder, settings: StreamSettings) -> DataFrame:
+    """Follow what another job appends, even if that job has yet to write its first batch."""
+    if not files.exists(folder.spark, folder.path):
+        files.make_folder(folder.spark, folder.path)
+    return stream_files(folder.spark, folder.path, folder.schema, settings, folder.file_format)
+
+
 def stream_files(
     spark: SparkSession,
     path: str,

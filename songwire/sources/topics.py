@@ -6,7 +6,7 @@ run begins at a ``Start``; every later run goes on from the job's checkpoint.
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from songwire import schemas
 from songwire.settings import StreamSettings
-from songwire.sources.tables import stream_files, table_path
+from songwire.sources.tables import follow, table_path
 from songwire.storage import files
-from songwire.storage.folders import AppendFolder
+from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.tables import SnapshotTable
 from songwire.storage.writing import counted_write, in_files
 
@@ -29,37 +29,35 @@ _OFFSETS_PER_MS = 1_000_000
 
 
 class FolderTopic:
-    """A topic kept as a folder of Parquet files, for tests, backfills and sites without a broker."""
+    """A topic as a folder of Parquet files, for tests, backfills and sites without a broker."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._folder = AppendFolder(spark, path, schemas.TOPIC_RECORDS)
 
-    def send(self, records: DataFrame, batch_ms: int, file_count: int | None = None) -> int:
+    def send(self, records: DataFrame, batch: Batch) -> int:
         """Append one batch exactly once and return its number of records.
 
         Each writing task is a partition. Offsets derive from the batch's time, so they rise without
-        any coordination, but leave a gap after each batch.
+        any coordination, but leave a gap after each batch and are unique for one producer only.
         """
         task = F.spark_partition_id().cast("bigint")
         row_in_task = F.monotonically_increasing_id() - F.shiftleft(task, 33)
-        stamped = in_files(records, file_count).select(
-            (row_in_task + batch_ms * _OFFSETS_PER_MS).alias("record_offset"),
+        stamped = in_files(records, batch.files).select(
+            (row_in_task + batch.time_ms * _OFFSETS_PER_MS).alias("record_offset"),
             task.alias("partition_id"),
-            F.timestamp_millis(F.lit(batch_ms)).alias("arrived_at"),
+            F.timestamp_millis(F.lit(batch.time_ms)).alias("arrived_at"),
             F.col("key").alias("record_key"),
             F.col("value").alias("record_value"),
         )
-        return self._folder.append(stamped, batch_ms)
+        return self._folder.append(stamped, replace(batch, files=None))
 
     def read(self) -> DataFrame:
         return self._folder.read()
 
     def stream(self, job: str, settings: StreamSettings, start: Start = "latest") -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            files.make_folder(self.spark, self.path)
-        records = stream_files(self.spark, self.path, schemas.TOPIC_RECORDS, settings)
+        records = follow(self._folder, settings)
         # The start is stored, or else each restart would move "latest" past the unread records.
         pinned = SnapshotTable(self.spark, f"{settings.checkpoint_of(job)}/start", POSITIONS)
         if not pinned.exists():
@@ -95,7 +93,7 @@ class KafkaTopic:
     partitions: int = 0
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def send(self, records: DataFrame, batch_ms: int, file_count: int | None = None) -> int:
+    def send(self, records: DataFrame, batch: Batch) -> int:
         """Send one batch and return its number of records. A replayed batch is sent again."""
         return counted_write(
             records.select("key", "value"),
@@ -118,6 +116,8 @@ class KafkaTopic:
             "groupIdPrefix": f"songwire-{job}",
             "startingOffsets": _named(start) or self._offsets_json(start),
             "maxOffsetsPerTrigger": str(settings.max_records_per_batch),
+            # Splits a busy partition's share of a batch over several tasks.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self._connection(),
         }
 

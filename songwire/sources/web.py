@@ -25,6 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Takes a URL and a timeout in seconds, and returns the status and body or raises one of _FAILURES.
 Transport = Callable[[str, float], tuple[int, str]]
 
+_HEADERS = {"User-Agent": "songwire"}
 _FAILURES = (OSError, HTTPException, ValueError, LookupError)
 _ATTEMPTS = pa.schema(
     {"url": pa.string(), "micros": pa.int64(), "http_status": pa.int32(), "html": pa.string()}
@@ -36,7 +37,7 @@ _FETCH_COLUMNS = schemas.names(schemas.PAGE_FETCHES)
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """GET a page, following redirects only within its site. Error statuses are answers too."""
     opener = urllib.request.build_opener(SameSiteRedirects)
-    request = urllib.request.Request(quote(url, safe=punctuation), headers={"User-Agent": "songwire"})
+    request = urllib.request.Request(quote(url, safe=punctuation), headers=_HEADERS)
     try:
         response = opener.open(request, timeout=timeout)
     except urllib.error.HTTPError as error:
@@ -81,7 +82,7 @@ class Fetcher:
         """
         tasks = self.tasks or links.sparkSession.sparkContext.defaultParallelism
         own = links.where(F.col("url").startswith(f"https://{self.host}/")).select("url").distinct()
-        attempts = own.repartition(tasks, "url").mapInArrow(
+        attempts = own.repartition(tasks).mapInArrow(
             self._fetch_partition, "url STRING, micros BIGINT, http_status INT, html STRING"
         )
         return attempts.withColumns(

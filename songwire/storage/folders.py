@@ -1,6 +1,7 @@
 """Folders that a stream writes batch by batch, in which a replayed batch leaves no second copy."""
 
 import posixpath
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,25 @@ from songwire.storage.writing import find_sealed, in_files, replace_partitions,
 _FULL_FORMAT_NAMES = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
 
 
+@dataclass(frozen=True)
+class Batch:
+    """Identifies one delivery of rows. A replay after a stop has the same identity.
+
+    Attributes:
+        writer: Tells apart the jobs that write to one folder.
+        time_ms: When the batch was planned, in epoch milliseconds.
+        files: How many files the batch adds to an output; None or 0 for one per task.
+    """
+
+    writer: str
+    time_ms: int
+    files: int | None = None
+
+    @property
+    def name(self) -> str:
+        return f"{self.writer}-{self.time_ms}"
+
+
 def read_folder(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -36,22 +56,23 @@ class AppendFolder:
         self.schema = schema
         self.file_format = _FULL_FORMAT_NAMES.get(file_format, file_format)
         self._staging = f"{path}/_staging"
-        self._own_stages: dict[int, files.OwnFolder] = {}
+        self._own_stages: dict[Batch, files.OwnFolder] = {}
 
-    def append(self, rows: DataFrame, batch_ms: int, file_count: int | None = None) -> int:
+    def append(self, rows: DataFrame, batch: Batch) -> int:
         """Add one batch and return its number of rows. An empty batch adds no file."""
-        staged = next(iter(find_sealed(self.spark, self._staging, f"{batch_ms}-*")), None)
+        staged = next(iter(find_sealed(self.spark, self._staging, f"{batch.name}-*")), None)
         if staged is None:
-            stage = files.OwnFolder(self.spark, self._staging, str(batch_ms))
-            self._own_stages[batch_ms] = stage
-            staged = write_sealed(in_files(rows, file_count), stage, self.file_format)
+            stage = files.OwnFolder(self.spark, self._staging, batch.name)
+            self._own_stages[batch] = stage
+            staged = write_sealed(in_files(rows, batch.files), stage, self.file_format)
         if staged.rows:
             for part in files.find(self.spark, staged.path, "part-*"):
-                name = f"batch-{batch_ms}-{posixpath.basename(part)}"
+                name = f"batch-{batch.time_ms}-{posixpath.basename(part)}"
                 files.rename(self.spark, part, f"{self.path}/{name}")
-        # Only the newest batch can be replayed, so the seals of earlier ones have done their work.
-        for earlier_ms in [time for time in self._own_stages if time != batch_ms]:
-            self._own_stages.pop(earlier_ms).remove()
+        # Only a writer's newest batch can be replayed, and an empty one needs no guard at all.
+        for own in list(self._own_stages):
+            if own.writer == batch.writer and (own != batch or not staged.rows):
+                self._own_stages.pop(own).remove()
         return staged.rows
 
     def read(self) -> DataFrame:
@@ -65,8 +86,11 @@ class RawArchive(AppendFolder):
         super().__init__(spark, path, "tweet STRING", file_format)
 
     def read_dated(self) -> DataFrame:
-        """The messages with the time of the batch that appended them, as upkeep jobs read them."""
-        batch_ms = F.regexp_extract(F.input_file_name(), r"/batch-([0-9]+)-[^/]*\z", 1)
+        """The messages with the time of the batch that appended them, as upkeep jobs read them.
+
+        The time comes from the files' names, so a filter on it skips files without opening them.
+        """
+        batch_ms = F.regexp_extract("_metadata.file_name", r"\Abatch-([0-9]+)-", 1)
         written_at = F.timestamp_millis(batch_ms.try_cast("bigint"))
         return self.read().select(written_at.alias("written_at"), "tweet")
 
@@ -78,9 +102,9 @@ class CleanDatasets:
         self.spark = spark
         self.path = path
 
-    def write(self, rows: DataFrame, batch_ms: int, file_count: int | None = None) -> int:
+    def write(self, rows: DataFrame, batch: Batch) -> int:
         """Write or replace one batch's dataset and return its rows. An empty batch has none."""
-        named = in_files(rows, file_count).withColumn("batch_ms", F.lit(batch_ms))
+        named = in_files(rows, batch.files).withColumn("batch_ms", F.lit(batch.time_ms))
         return replace_partitions(named, self.path, "batch_ms")
 
     def read(self) -> DataFrame:

@@ -71,5 +71,6 @@ def write_sealed(
 
 def find_sealed(spark: SparkSession, parent: str, pattern: str) -> list[Sealed]:
     """The sealed folders in ``parent`` whose names match a glob ``pattern``, by name."""
-    seals = (path.rpartition(f"/{_SEAL}") for path in files.find(spark, parent, f"{pattern}/{_SEAL}*"))
+    paths = files.find(spark, parent, f"{pattern}/{_SEAL}*")
+    seals = (path.rpartition(f"/{_SEAL}") for path in paths)
     return [Sealed(folder, int(count)) for folder, _, count in seals]

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 A job is started with its input streams and ``StreamSettings``, resumes from its checkpoint, and may
-run any batch twice without harm. Jobs that own their tables are classes with ``start`` and ``read``.
-Beside each job stands a function of ``(spark, data_dir)`` that drains the stored tables through it
-into a new work folder and returns what was written.
+run any batch twice without harm. Jobs that own their tables are classes with ``start`` and
+``read``. Beside each job stands a function of ``(spark, data_dir)`` that drains the stored tables
+through it into a new work folder and returns what was written.
 """

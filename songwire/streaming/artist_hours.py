@@ -7,13 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from songwire.functions.times import MINUTE_MS, hour_of_ms
 from songwire.operators.posts import timed_posts
 from songwire.settings import StreamSettings, catch_up
-from songwire.sources.tables import stream_files, stream_table
-from songwire.storage import files
-from songwire.storage.folders import AppendFolder
+from songwire.sources.tables import follow, stream_table
+from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import UpsertTable
 from songwire.streaming.enrichers import Enricher, stored_pages
-from songwire.streaming.runner import Batch, run_jobs, start_job
+from songwire.streaming.runner import run_jobs, start_job
 
 LATE_AFTER_MS = 10 * MINUTE_MS
 
@@ -29,9 +28,10 @@ class ArtistHours:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         group = "hour_start TIMESTAMP, artist STRING"
-        self.shares = AppendFolder(spark, f"{path}/shares", f"{group}, tweet_id STRING, mark STRING")
+        self.shares = AppendFolder(
+            spark, f"{path}/shares", f"{group}, tweet_id STRING, mark STRING"
+        )
         self.counts = UpsertTable(
             spark,
             f"{path}/counts",
@@ -52,19 +52,19 @@ class ArtistHours:
     def start_enriching(
         self, records: DataFrame, enricher: Enricher, settings: StreamSettings
     ) -> StreamingQuery:
-        def store(batch: Batch) -> dict[str, int]:
-            marked = _marked_shares(enricher.clean(batch.rows, keep=["arrived_at"]))
-            return {"shares": self.shares.append(marked, batch.time_ms, settings.files_per_batch)}
+        def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            marked = _marked_shares(enricher.clean(rows, batch, keep=["arrived_at"]))
+            return {"shares": self.shares.append(marked, batch)}
 
-        return start_job("artist-shares", records.select("arrived_at", "record_value"), store, settings)
+        messages = records.select("arrived_at", "record_value")
+        return start_job("artist-shares", messages, store, settings)
 
     def start_counting(self, settings: StreamSettings) -> StreamingQuery:
-        def store(batch: Batch) -> dict[str, int]:
-            return {"hours": self.counts.upsert(batch.rows)}
+        def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            return {"hours": self.counts.upsert(rows)}
 
-        files.make_folder(self.spark, self.shares.path)
         changed = (
-            stream_files(self.spark, self.shares.path, self.shares.schema, settings)
+            follow(self.shares, settings)
             .dropDuplicates()
             .groupBy(*_GROUP)
             .agg(*(F.count_if(F.col("mark") == mark).alias(mark) for mark in ("seen", "on_time")))
@@ -72,8 +72,8 @@ class ArtistHours:
         return start_job("artist-hours", changed, store, settings, output_mode="update")
 
     def read(self) -> DataFrame:
-        late = F.col("seen") - F.col("on_time")
-        return self.counts.read().select(*_GROUP, F.col("seen").alias("posts"), late.alias("late_posts"))
+        counts = self.counts.read()
+        return counts.selectExpr(*_GROUP, "seen AS posts", "seen - on_time AS late_posts")
 
 
 def _marked_shares(posts: DataFrame) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songwire.schemas import CLEAN_COLUMNS
 from songwire.settings import StreamSettings, catch_up
 from songwire.sources.topics import Start, Topic, stored_topic
-from songwire.storage.folders import CleanDatasets, RawArchive
+from songwire.storage.folders import Batch, CleanDatasets, RawArchive
 from songwire.storage.scratch import cached, work_folder
 from songwire.streaming.enrichers import Enricher, stored_pages
-from songwire.streaming.runner import Batch, start_job
+from songwire.streaming.runner import start_job
 
 
 def start_consumer(
@@ -35,15 +35,14 @@ def start_consumer(
         raise ValueError("clean datasets need an enricher")
     shared = cached if archive and datasets else nullcontext
 
-    def land(batch: Batch) -> dict[str, int]:
+    def land(rows: DataFrame, batch: Batch) -> dict[str, int]:
         stored = {}
-        with shared(batch.rows) as records:
+        with shared(rows) as records:
             if archive:
                 raw = records.select(F.col("record_value").alias("tweet"))
-                stored["raw"] = archive.append(raw, batch.time_ms, settings.files_per_batch)
+                stored["raw"] = archive.append(raw, batch)
             if datasets:
-                clean = enricher.clean(records)
-                stored["clean"] = datasets.write(clean, batch.time_ms, settings.files_per_batch)
+                stored["clean"] = datasets.write(enricher.clean(records, batch), batch)
         return stored
 
     messages = topic.stream("consumer", settings, start).select("record_value")
@@ -55,19 +54,19 @@ def control_totals(rows: DataFrame, output: str) -> DataFrame:
 
     ``control_total`` adds up the values of a numeric column and the lengths of a text column.
     """
-    totals = [
-        F.struct(
+
+    def totals(name: str, kind: str) -> Column:
+        amount = F.length(name) if kind == "string" else F.col(name)
+        return F.struct(
             F.lit(output).alias("output"),
             F.lit(name).alias("column_name"),
             F.count("*").alias("stored_rows"),
             F.count(name).alias("filled_rows"),
-            F.coalesce(F.sum(F.length(name) if kind == "string" else name), F.lit(0)).alias(
-                "control_total"
-            ),
+            F.coalesce(F.sum(amount), F.lit(0)).alias("control_total"),
         )
-        for name, kind in rows.dtypes
-    ]
-    return rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+
+    per_column = F.array(*(totals(name, kind) for name, kind in rows.dtypes))
+    return rows.agg(per_column.alias("totals")).select(F.inline("totals"))
 
 
 def raw_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:

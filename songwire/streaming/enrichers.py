@@ -1,42 +1,107 @@
-"""Turning the batches of a stream into clean rows, with pages that are kept up to date."""
+"""Turning the batches of a stream into clean rows, with stored pages or freshly fetched ones."""
 
-import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from songwire.functions.links import DEFAULT_HOST
+from songwire.functions.times import SECOND_MS
 from songwire.operators.enrichment import clean_rows, page_index
-from songwire.sources.tables import read_table
-from songwire.storage.scratch import Measured
+from songwire.operators.messages import with_link
+from songwire.operators.pages import (
+    MAX_PAGE_AGE_SECONDS,
+    newest_pages,
+    newest_per_link,
+    page_fields,
+)
+from songwire.sources.tables import across_cores, read_for_parsing
+from songwire.sources.web import Fetcher
+from songwire.storage.folders import AppendFolder, Batch
+from songwire.storage.scratch import Measured, measured
+from songwire.storage.tables import UpsertTable
 
 
-class Enricher:
-    """Enriches batches from a table of page fetches, which is parsed once and not for each batch.
+class Enricher(ABC):
+    """Joins batches with pages. The kinds differ in where the pages come from."""
 
-    With ``refresh_seconds`` the table is read again whenever the parsed copy has become that old.
+    host: str
+
+    def clean(
+        self, records: DataFrame, batch: Batch, keep: Sequence[Column | str] = ()
+    ) -> DataFrame:
+        """One clean row per topic record, after the columns in ``keep``."""
+        records = across_cores(records)
+        return clean_rows(records, "record_value", self.pages_for(records, batch), self.host, keep)
+
+    @abstractmethod
+    def pages_for(self, records: DataFrame, batch: Batch) -> Measured:
+        """A ``page_index`` with at least the known pages of the links in ``records``."""
+
+
+class StoredPages(Enricher):
+    """Enriches from pages that some other job fetches. They are read once, not for each batch.
+
+    ``read_pages`` gives one parsed page per link, as ``newest_pages`` or a page snapshot does. With
+    ``refresh_seconds`` it is called again whenever its last result has become that old.
     """
 
     def __init__(
         self,
-        read_fetches: Callable[[], DataFrame],
+        read_pages: Callable[[], DataFrame],
         host: str = DEFAULT_HOST,
-        refresh_seconds: float | None = None,
+        refresh_seconds: float = float("inf"),
     ):
         self.host = host
-        self._read_fetches = read_fetches
-        self._refresh_seconds = float("inf") if refresh_seconds is None else refresh_seconds
+        self._read_pages = read_pages
+        self._refresh_ms = refresh_seconds * SECOND_MS
         self._pages: Measured | None = None
-        self._read_at = 0.0
+        self._read_ms = 0
 
-    def clean(self, records: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-        """One clean row per topic record, after the columns in ``keep``."""
-        if self._pages is None or time.monotonic() - self._read_at >= self._refresh_seconds:
-            self._pages = page_index(self._read_fetches())
-            self._read_at = time.monotonic()
-        return clean_rows(records, "record_value", self._pages, self.host, keep)
+    def pages_for(self, records: DataFrame, batch: Batch) -> Measured:
+        if self._pages is None or batch.time_ms - self._read_ms >= self._refresh_ms:
+            self._pages = page_index(self._read_pages())
+            self._read_ms = batch.time_ms
+        return self._pages
+
+
+class LivePages(Enricher):
+    """Fetches a batch's unknown links before landing it, so that no row has to wait for a backfill.
+
+    A link is fetched once however many messages share it, and its page is then served from the
+    ``snapshot`` until it is ``max_age_seconds`` old. If fetching it again fails, the old page stays
+    in use. Every attempt goes to the ``log``.
+    """
+
+    def __init__(
+        self,
+        fetcher: Fetcher,
+        log: AppendFolder,
+        snapshot: UpsertTable,
+        max_age_seconds: float = MAX_PAGE_AGE_SECONDS,
+    ):
+        self.host = fetcher.host
+        self._fetcher = fetcher
+        self._log = log
+        self._snapshot = snapshot
+        self._max_age_ms = int(max_age_seconds * SECOND_MS)
+
+    def pages_for(self, records: DataFrame, batch: Batch) -> Measured:
+        links = measured(with_link(records, "record_value", self.host).select("url").distinct())
+        is_fresh = F.unix_millis("fetched_at") > batch.time_ms - self._max_age_ms
+        due = links.frame.join(self._stored(links).where(is_fresh), "url", "anti")
+        attempts = measured(self._fetcher.fetch(due))
+        if attempts.rows:
+            self._log.append(attempts.frame, batch)
+            self._snapshot.upsert(page_fields(attempts.frame))
+        return page_index(newest_per_link(self._stored(links)))
+
+    def _stored(self, links: Measured) -> DataFrame:
+        """The snapshot's rows for ``links``, picked out before any merging."""
+        return self._snapshot.read_unmerged().join(links.hinted(), "url", "semi")
 
 
 def stored_pages(spark: SparkSession, data_dir: str) -> Enricher:
     """Enriches from the page fetches in ``data_dir``, taken as complete."""
-    return Enricher(lambda: read_table(spark, data_dir, "page_fetches"))
+    return StoredPages(lambda: newest_pages(read_for_parsing(spark, data_dir, "page_fetches")))

@@ -8,9 +8,10 @@ from songwire.functions.links import DEFAULT_HOST
 from songwire.operators.messages import linked_records
 from songwire.settings import StreamSettings, catch_up
 from songwire.sources.tables import stream_table
+from songwire.storage.folders import Batch
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import SnapshotTable
-from songwire.streaming.runner import Batch, start_job
+from songwire.streaming.runner import start_job
 
 HEAVY_SHARE = 0.004
 
@@ -33,8 +34,8 @@ class HeavyLinks(SnapshotTable):
     def start(
         self, records: DataFrame, settings: StreamSettings, host: str = DEFAULT_HOST
     ) -> StreamingQuery:
-        def store(batch: Batch) -> dict[str, int]:
-            links = batch.rows.select(F.inline("leaders").alias("url", "estimated_rows"), "linked_rows")
+        def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            links = rows.select(F.inline("leaders").alias("url", "estimated_rows"), "linked_rows")
             heavy = links.where(F.col("estimated_rows") >= F.col("linked_rows") * HEAVY_SHARE)
             return {"links": self.replace(heavy)}
 
@@ -49,5 +50,6 @@ def approx_heavy_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant links of the stored topic, with their estimated number of rows."""
     work = work_folder(spark, "heavy-links")
     settings, job = catch_up(spark, work), HeavyLinks(spark, f"{work}/links")
-    job.start(stream_table(spark, data_dir, "topic_records", settings), settings).awaitTermination()
+    records = stream_table(spark, data_dir, "topic_records", settings)
+    job.start(records, settings).awaitTermination()
     return job.read()

@@ -13,9 +13,10 @@ from songwire.operators.pages import page_fields
 from songwire.operators.posts import having
 from songwire.settings import StreamSettings, catch_up
 from songwire.sources.tables import stream_table
+from songwire.storage.folders import Batch
 from songwire.storage.scratch import measured, work_folder
 from songwire.storage.tables import UpsertTable
-from songwire.streaming.runner import Batch, start_job
+from songwire.streaming.runner import start_job
 
 WAIT_MICROS = 10 * MINUTE_MS * 1000
 
@@ -55,10 +56,10 @@ class PageWait:
         """Every linked record. One without an answer, so far or for good, has no ``fetch_id``."""
         return self.records.read().drop("arrived_at", "fetched_at").fillna({"duration": 0})
 
-    def _update(self, batch: Batch) -> dict[str, int]:
+    def _update(self, rows: DataFrame, batch: Batch) -> dict[str, int]:
         arrived, fetched = F.unix_micros("arrived_at"), F.unix_micros("fetched_at")
         new = measured(
-            batch.rows,
+            rows,
             pages_wanted=F.array(F.min(arrived), F.max(arrived) + WAIT_MICROS),
             records_waiting=F.array(F.min(fetched) - WAIT_MICROS, F.max(fetched)),
         )
@@ -73,7 +74,9 @@ class PageWait:
         return {"records": self.records.upsert(answered), "pages": self.pages.upsert(new_pages)}
 
 
-def _stored_between(table: UpsertTable, time: str, first: int | None, last: int | None) -> DataFrame:
+def _stored_between(
+    table: UpsertTable, time: str, first: int | None, last: int | None
+) -> DataFrame:
     """The stored rows within two bounds in epoch microseconds; none if the bounds are null."""
     bounds = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last))
     return table.read_unmerged().where(F.col(time).between(*bounds))

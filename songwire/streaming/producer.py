@@ -11,9 +11,9 @@ from songwire.settings import StreamSettings, catch_up
 from songwire.sources.feeds import landing_folder, polled_lines
 from songwire.sources.tables import read_table
 from songwire.sources.topics import FolderTopic, Topic
-from songwire.storage.folders import AppendFolder
+from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import work_folder
-from songwire.streaming.runner import Batch, start_job
+from songwire.streaming.runner import start_job
 
 
 def start_producer(
@@ -27,21 +27,24 @@ def start_producer(
         F.lit(None).cast("string").alias("key"), "value"
     )
 
-    def send(batch: Batch) -> dict[str, int]:
-        return {"topic": topic.send(batch.rows, batch.time_ms, settings.files_per_batch)}
+    def send(rows: DataFrame, batch: Batch) -> dict[str, int]:
+        return {"topic": topic.send(rows, batch)}
 
     return start_job("producer", records, send, settings)
 
 
 def message_folder(spark: SparkSession, path: str) -> AppendFolder:
+    """The feed's messages as they were taken in, one per row."""
     return AppendFolder(spark, path, "value STRING")
 
 
-def start_file_intake(landing: str, output: AppendFolder, settings: StreamSettings) -> StreamingQuery:
+def start_file_intake(
+    landing: str, output: AppendFolder, settings: StreamSettings
+) -> StreamingQuery:
     """Take every message from the text files in ``landing`` into a ``message_folder``."""
 
-    def store(batch: Batch) -> dict[str, int]:
-        return {"messages": output.append(batch.rows, batch.time_ms, settings.files_per_batch)}
+    def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+        return {"messages": output.append(rows, batch)}
 
     return start_job("intake", landing_folder(output.spark, landing, settings), store, settings)
 
@@ -52,5 +55,6 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = catch_up(spark, work)
     terms = terms_from_table(read_table(spark, data_dir, "track_terms"))
     topic = FolderTopic(spark, f"{work}/topic")
-    start_producer(polled_lines(spark, data_dir, settings), terms, topic, settings).awaitTermination()
-    return topic.read().select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+    feed = polled_lines(spark, data_dir, settings)
+    start_producer(feed, terms, topic, settings).awaitTermination()
+    return topic.read().selectExpr("record_key AS key", "record_value AS value")

@@ -2,7 +2,6 @@
 
 import json
 import threading
-import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
+from songwire.functions.times import now_ms
 from songwire.storage import files
-from songwire.storage.folders import read_folder
+from songwire.storage.folders import Batch, read_folder
 
 _DELIVERIES = (
     "job STRING, name STRING, batchId BIGINT, batch_ms BIGINT, attempt_ms BIGINT, output STRING, "
@@ -36,26 +36,14 @@ class ProgressLog:
         self.path = path
 
     def record_delivery(
-        self,
-        job: str,
-        query_name: str,
-        batch_number: int,
-        batch_ms: int,
-        stored: Mapping[str, int],
-        error: Exception | None = None,
+        self, job: str, number: int, batch: Batch, stored: Mapping[str, int]
     ) -> None:
-        """Note one attempt at a batch: its rows per output, or the error that ended it."""
-        attempt = {
-            "job": job,
-            "name": query_name,
-            "batchId": batch_number,
-            "batch_ms": batch_ms,
-            "attempt_ms": time.time_ns() // 1_000_000,
-        }
         outcomes = [{"output": output, "stored_rows": count} for output, count in stored.items()]
-        if error is not None:
-            outcomes = [{"stored_rows": 0, "error": f"{type(error).__name__}: {error}"}]
-        self._add("deliveries", "\n".join(json.dumps(attempt | outcome) for outcome in outcomes))
+        self._add_attempt(job, number, batch, outcomes)
+
+    def record_failure(self, job: str, number: int, batch: Batch, error: Exception) -> None:
+        outcome = {"stored_rows": 0, "error": f"{type(error).__name__}: {error}"}
+        self._add_attempt(job, number, batch, [outcome])
 
     def record_event(self, progress_json: str) -> None:
         self._add("events", progress_json)
@@ -98,6 +86,16 @@ class ProgressLog:
             "error",
         )
 
+    def _add_attempt(self, job: str, number: int, batch: Batch, outcomes: list[dict]) -> None:
+        attempt = {
+            "job": job,
+            "name": batch.writer,
+            "batchId": number,
+            "batch_ms": batch.time_ms,
+            "attempt_ms": now_ms(),
+        }
+        self._add("deliveries", "\n".join(json.dumps(attempt | outcome) for outcome in outcomes))
+
     def _add(self, kind: str, lines: str) -> None:
         files.create_text(self.spark, f"{self.path}/{kind}/{uuid.uuid4().hex}.json", lines)
 

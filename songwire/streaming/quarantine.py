@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from songwire import schemas
 from songwire.operators.messages import with_rejection
 from songwire.settings import StreamSettings, catch_up
-from songwire.sources.tables import stream_table
-from songwire.storage.folders import AppendFolder
+from songwire.sources.tables import across_cores, stream_table
+from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import cached, work_folder
-from songwire.streaming.runner import Batch, start_job
+from songwire.streaming.runner import start_job
 
 
 class Quarantine:
@@ -27,13 +27,13 @@ class Quarantine:
         )
 
     def start(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        def split(batch: Batch) -> dict[str, int]:
-            with cached(with_rejection(batch.rows, "record_value")) as judged:
+        def split(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            with cached(with_rejection(across_cores(rows), "record_value")) as judged:
                 sound = judged.where(F.col("reason").isNull()).drop("reason")
                 faulty = judged.where(F.col("reason").isNotNull())
                 return {
-                    "accepted": self.accepted.append(sound, batch.time_ms, settings.files_per_batch),
-                    "rejected": self.rejected.append(faulty, batch.time_ms, settings.files_per_batch),
+                    "accepted": self.accepted.append(sound, batch),
+                    "rejected": self.rejected.append(faulty, batch),
                 }
 
         return start_job("quarantine", records, split, settings)
@@ -46,5 +46,6 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored topic's rejected records, each with its reason."""
     work = work_folder(spark, "quarantine")
     settings, job = catch_up(spark, work), Quarantine(spark, work)
-    job.start(stream_table(spark, data_dir, "topic_records", settings), settings).awaitTermination()
+    records = stream_table(spark, data_dir, "topic_records", settings)
+    job.start(records, settings).awaitTermination()
     return job.read()

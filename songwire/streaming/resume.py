@@ -9,10 +9,10 @@ from songwire.schemas import RECORD_ID
 from songwire.settings import StreamSettings, catch_up
 from songwire.sources.tables import read_table
 from songwire.sources.topics import POSITIONS, Topic, stored_topic
-from songwire.storage.folders import AppendFolder
+from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import cached, work_folder
 from songwire.storage.tables import UpsertTable
-from songwire.streaming.runner import Batch, start_job
+from songwire.streaming.runner import start_job
 
 DEFAULT_GROUP = "lander"
 
@@ -40,7 +40,8 @@ def start_positions(commits: DataFrame, reached: DataFrame, group: str) -> DataF
     What this job has ``reached`` beyond that commit is archived already and is not read again.
     """
     in_group = F.col("group_name") == group
-    newest = greatest_per_key(commits.where(in_group), ["partition_id"], ["committed_at", "commit_id"])
+    in_time = ["committed_at", "commit_id"]
+    newest = greatest_per_key(commits.where(in_group), ["partition_id"], in_time)
     known = newest.unionByName(reached.where(in_group), allowMissingColumns=True)
     return known.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset"))
 
@@ -58,9 +59,9 @@ def start_from_commits(
     A partition for which the group has no commit starts at its latest position.
     """
 
-    def store(batch: Batch) -> dict[str, int]:
-        with cached(batch.rows) as records:
-            archived = archive.append(records, batch.time_ms, settings.files_per_batch)
+    def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+        with cached(rows) as records:
+            archived = archive.append(records, batch)
             ends = records.groupBy("partition_id").agg(
                 F.lit(group).alias("group_name"), (F.max("record_offset") + 1).alias("next_offset")
             )

@@ -5,13 +5,13 @@ import logging
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from songwire.settings import StreamSettings
 from songwire.storage import files
+from songwire.storage.folders import Batch
 from songwire.streaming.progress import ProgressLog
 
 log = logging.getLogger(__name__)
@@ -24,18 +24,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch. A replay after a stop has the same rows, number and time."""
-
-    rows: DataFrame
-    number: int
-    time_ms: int
-
-
-# Stores a batch, in a way that is safe to repeat, and returns the rows stored in each output.
-BatchWriter = Callable[[Batch], Mapping[str, int]]
+# Stores a batch's rows, in a way that is safe to repeat, and returns the rows stored per output.
+BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int]]
 
 
 def start_job(
@@ -52,24 +42,24 @@ def start_job(
     spark = stream.sparkSession
     checkpoint = settings.checkpoint_of(job)
     # Spark wants the names of running queries to differ, also for two instances of one job.
-    query_name = f"{job}-{zlib.crc32(checkpoint.encode()):08x}"
+    instance = f"{job}-{zlib.crc32(checkpoint.encode()):08x}"
     progress = ProgressLog(spark, settings.progress) if settings.progress else None
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        batch = Batch(rows, number, _planned_ms(spark, checkpoint, number))
+        batch = Batch(instance, _planned_ms(spark, checkpoint, number), settings.files_per_batch)
         try:
-            stored = write(batch)
+            stored = write(rows, batch)
         except Exception as error:
             log.error("%s: batch %d was not delivered: %s", job, number, error)
             if progress:
-                progress.record_delivery(job, query_name, number, batch.time_ms, {}, error)
+                progress.record_failure(job, number, batch, error)
             raise
         for output, count in stored.items():
             log.info("%s: batch %d stored %d rows in %s", job, number, count, output)
         if progress:
-            progress.record_delivery(job, query_name, number, batch.time_ms, stored)
+            progress.record_delivery(job, number, batch, stored)
 
-    writer = stream.writeStream.queryName(query_name).outputMode(output_mode).foreachBatch(on_batch)
+    writer = stream.writeStream.queryName(instance).outputMode(output_mode).foreachBatch(on_batch)
     if settings.drain:
         writer = writer.trigger(availableNow=True)
     else:

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import MINUTE_MS, floor_div
 from songwire.operators.lookup import lookup
-from songwire.operators.messages import with_link, with_post_fields
-from songwire.operators.posts import timed_posts
+from songwire.operators.posts import authored_posts
 from songwire.settings import StreamSettings, catch_up
-from songwire.sources.tables import stream_table
+from songwire.sources.tables import across_cores, stream_table
+from songwire.storage.folders import Batch
 from songwire.storage.scratch import Measured, measured, work_folder
 from songwire.storage.tables import UpsertTable
-from songwire.streaming.runner import Batch, start_job
+from songwire.streaming.runner import start_job
 
 GAP_MS = 30 * MINUTE_MS
 
@@ -38,30 +38,29 @@ class UserSessions:
             "user_id STRING, posted_ms BIGINT, tweet_id STRING, url STRING",
             lambda rows: rows.distinct(),
         )
-        # A session only grows, and once it is replaced by one that starts earlier it stays so.
-        growing = ("end_ms", "posts", "links", "replaced")
         self.sessions = UpsertTable(
             spark,
             f"{path}/sessions",
             "user_id STRING, start_ms BIGINT, end_ms BIGINT, posts BIGINT, links BIGINT, "
             "replaced BOOLEAN",
-            lambda rows: rows.groupBy(*_SESSION).agg(*(F.max(name).alias(name) for name in growing)),
+            _latest_state,
         )
 
     def start(
         self, records: DataFrame, settings: StreamSettings, host: str = DEFAULT_HOST
     ) -> StreamingQuery:
-        posts = with_post_fields(with_link(records, "record_value", host), "record_value")
-        activity = timed_posts(posts, "user_id").select("user_id", "posted_ms", "tweet_id", "url")
-        return start_job("sessions", activity, self._update, settings)
+        def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            return {"sessions": self._update(authored_posts(across_cores(rows), host))}
+
+        return start_job("sessions", records.select("record_value"), store, settings)
 
     def read(self) -> DataFrame:
         return self.sessions.read().where(~F.col("replaced")).drop("replaced")
 
-    def _update(self, batch: Batch) -> dict[str, int]:
-        new = measured(batch.rows, first=F.min("posted_ms"), last=F.max("posted_ms"))
+    def _update(self, posts: DataFrame) -> int:
+        new = measured(posts, first=F.min("posted_ms"), last=F.max("posted_ms"))
         if not new.rows:
-            return {"sessions": 0}
+            return 0
         self.activity.upsert(new.frame)
         spans = measured(
             _touched_spans(_slot_spans(new.frame).unionByName(self._stored_spans_near(new))),
@@ -73,7 +72,7 @@ class UserSessions:
             *_SESSION, F.lit(True).alias("replaced")
         )
         current = self._recount(spans.frame.where(is_current), **spans.metrics)
-        return {"sessions": self.sessions.upsert(current.unionByName(replaced, True))}
+        return self.sessions.upsert(current.unionByName(replaced, allowMissingColumns=True))
 
     def _stored_spans_near(self, new: Measured) -> DataFrame:
         """Stored sessions that the new posts could touch. Outdated versions are read too: each
@@ -89,7 +88,8 @@ class UserSessions:
         slots = F.sequence(_slot("session_start"), _slot("session_end"))
         owners = measured(sessions.select(*_SESSION, F.explode(slots).alias("slot")))
         posts = self.activity.read_unmerged().where(F.col("posted_ms").between(first, last))
-        owned = lookup(posts.withColumn("slot", _slot("posted_ms")), owners, ["user_id", "slot"], "inner")
+        slotted = posts.withColumn("slot", _slot("posted_ms"))
+        owned = lookup(slotted, owners, ["user_id", "slot"], "inner")
         return owned.groupBy(*_SESSION).agg(
             F.max("posted_ms").alias("end_ms"),
             F.count_distinct("tweet_id").alias("posts"),
@@ -98,6 +98,12 @@ class UserSessions:
         )
 
 
+def _latest_state(sessions: DataFrame) -> DataFrame:
+    """A session only grows, and once it is replaced by one that starts earlier it stays so."""
+    growing = ("end_ms", "posts", "links", "replaced")
+    return sessions.groupBy(*_SESSION).agg(*(F.max(name).alias(name) for name in growing))
+
+
 def _slot(time_ms: str) -> Column:
     return floor_div(F.col(time_ms), GAP_MS)
 
@@ -130,5 +136,6 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of everyone in the stored topic, those still open included."""
     work = work_folder(spark, "sessions")
     settings, job = catch_up(spark, work), UserSessions(spark, work)
-    job.start(stream_table(spark, data_dir, "topic_records", settings), settings).awaitTermination()
+    records = stream_table(spark, data_dir, "topic_records", settings)
+    job.start(records, settings).awaitTermination()
     return job.read()

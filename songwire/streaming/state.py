@@ -11,8 +11,8 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct key, in the batch that first sees it, however late a repeat comes.
 
     Spark sends all copies of a key to the one task that holds its state, without combining them
-    first. A flood of copies is therefore thinned to one per Arrow batch before the shuffle. Only the
-    keys travel to Python.
+    first. A flood of copies is therefore thinned to one per Arrow batch before the shuffle. Only
+    the keys travel to Python.
     """
 
     @F.pandas_udf("boolean")

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songwire.functions.links import DEFAULT_HOST
-from songwire.operators.messages import with_link, with_post_fields
-from songwire.operators.posts import timed_posts
+from songwire.operators.posts import authored_posts, having
 from songwire.operators.ranking import top_per_group
 from songwire.settings import StreamSettings, catch_up
 from songwire.sources.tables import stream_table
+from songwire.storage.folders import Batch
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import UpsertTable
-from songwire.streaming.runner import Batch, start_job
+from songwire.streaming.runner import start_job
 from songwire.streaming.state import first_sightings
 
 WINDOW = "60 minutes"
@@ -35,12 +35,11 @@ class TrendingLinks(UpsertTable):
     def start(
         self, records: DataFrame, settings: StreamSettings, host: str = DEFAULT_HOST
     ) -> StreamingQuery:
-        def store(batch: Batch) -> dict[str, int]:
-            return {"ranking": self.upsert(batch.rows)}
+        def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            return {"ranking": self.upsert(rows)}
 
-        posts = with_post_fields(with_link(records, "record_value", host), "record_value")
         window = F.window(F.timestamp_millis("posted_ms"), WINDOW, REFRESH)
-        sharers = timed_posts(posts, "user_id", "url").select(
+        sharers = having(authored_posts(records, host), "url").select(
             window["start"].alias("window_start"), "url", "user_id"
         )
         counts = (
@@ -60,5 +59,6 @@ def stream_trending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading links of every window of the stored topic."""
     work = work_folder(spark, "trending")
     settings, job = catch_up(spark, work), TrendingLinks(spark, f"{work}/ranking")
-    job.start(stream_table(spark, data_dir, "topic_records", settings), settings).awaitTermination()
+    records = stream_table(spark, data_dir, "topic_records", settings)
+    job.start(records, settings).awaitTermination()
     return job.read()

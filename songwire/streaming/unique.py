@@ -1,7 +1,6 @@
 """Forwarding each post message once, however often the feed, producer or topic repeats it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songwire.functions.documents import string_at, with_json_fields
@@ -9,9 +8,9 @@ from songwire.functions.text import digest
 from songwire.operators.posts import having
 from songwire.settings import StreamSettings, catch_up
 from songwire.sources.tables import stream_table
-from songwire.storage.folders import AppendFolder
+from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import work_folder
-from songwire.streaming.runner import Batch, start_job
+from songwire.streaming.runner import start_job
 from songwire.streaming.state import first_sightings
 
 
@@ -25,8 +24,8 @@ class UniquePosts(AppendFolder):
         super().__init__(spark, path, "tweet_id STRING, tweet STRING")
 
     def start(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        def store(batch: Batch) -> dict[str, int]:
-            return {"posts": self.append(batch.rows, batch.time_ms, settings.files_per_batch)}
+        def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            return {"posts": self.append(rows, batch)}
 
         fields = {"tweet_id": string_at("$.id_str"), "digest": digest("tweet")}
         messages = with_json_fields(records.selectExpr("record_value AS tweet"), "tweet", fields)
@@ -38,5 +37,6 @@ def stream_unique_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct post messages of the stored topic."""
     work = work_folder(spark, "unique-posts")
     settings, job = catch_up(spark, work), UniquePosts(spark, f"{work}/posts")
-    job.start(stream_table(spark, data_dir, "topic_records", settings), settings).awaitTermination()
+    records = stream_table(spark, data_dir, "topic_records", settings)
+    job.start(records, settings).awaitTermination()
     return job.read()

@@ -11,15 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from songwire import schemas
 from songwire.functions.times import batch_time
 from songwire.operators.messages import with_post_fields
-from songwire.operators.pages import newest_per_link, page_fields
+from songwire.operators.pages import newest_pages, newest_per_link
 from songwire.operators.posts import having, timed_posts
 from songwire.operators.ranking import greatest_per_key
 from songwire.settings import StreamSettings, catch_up
-from songwire.sources.tables import read_table, stream_table
+from songwire.sources.tables import across_cores, read_table, stream_table
+from songwire.storage.folders import Batch
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import UpsertTable
 from songwire.streaming.enrichers import Enricher, stored_pages
-from songwire.streaming.runner import Batch, start_job
+from songwire.streaming.runner import start_job
 
 
 class PageSnapshot(UpsertTable):
@@ -30,10 +31,10 @@ class PageSnapshot(UpsertTable):
         super().__init__(spark, path, schema, newest_per_link)
 
     def start(self, fetches: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        def store(batch: Batch) -> dict[str, int]:
-            return {"pages": self.upsert(batch.rows)}
+        def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            return {"pages": self.upsert(newest_pages(across_cores(rows)))}
 
-        return start_job("page-snapshot", page_fields(fetches), store, settings)
+        return start_job("page-snapshot", fetches, store, settings)
 
 
 class PostTable(UpsertTable):
@@ -47,12 +48,14 @@ class PostTable(UpsertTable):
         if not self.exists():
             self.upsert(landed)
 
-    def start(self, records: DataFrame, enricher: Enricher, settings: StreamSettings) -> StreamingQuery:
-        def store(batch: Batch) -> dict[str, int]:
-            timed = batch.rows.withColumn("batch_ms", batch_time("arrived_at", settings.interval_ms))
-            return {"posts": self.upsert(enricher.clean(timed, keep=["batch_ms"]))}
+    def start(
+        self, records: DataFrame, enricher: Enricher, settings: StreamSettings
+    ) -> StreamingQuery:
+        def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            return {"posts": self.upsert(enricher.clean(rows, batch, keep=["batch_ms"]))}
 
-        return start_job("posts", records.select("arrived_at", "record_value"), store, settings)
+        batch_ms = batch_time("arrived_at", settings.interval_ms).alias("batch_ms")
+        return start_job("posts", records.select(batch_ms, "record_value"), store, settings)
 
 
 class UserProfiles(UpsertTable):
@@ -71,11 +74,11 @@ class UserProfiles(UpsertTable):
             self.upsert(_observed_profiles(landed))
 
     def start(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        def store(batch: Batch) -> dict[str, int]:
-            return {"profiles": self.upsert(batch.rows)}
+        def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            posts = with_post_fields(across_cores(rows), "record_value")
+            return {"profiles": self.upsert(_observed_profiles(posts))}
 
-        observed = _observed_profiles(with_post_fields(records, "record_value"))
-        return start_job("profiles", observed, store, settings)
+        return start_job("profiles", records.select("record_value"), store, settings)
 
 
 def _latest_version(posts: DataFrame) -> DataFrame:
@@ -100,7 +103,8 @@ def page_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new page snapshot after the stored fetches have streamed through it."""
     work = work_folder(spark, "page-snapshot")
     settings, table = catch_up(spark, work), PageSnapshot(spark, f"{work}/pages")
-    table.start(stream_table(spark, data_dir, "page_fetches", settings), settings).awaitTermination()
+    fetches = stream_table(spark, data_dir, "page_fetches", settings)
+    table.start(fetches, settings).awaitTermination()
     return table.read()
 
 
@@ -119,5 +123,6 @@ def user_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "profiles")
     settings, table = catch_up(spark, work), UserProfiles(spark, f"{work}/profiles")
     table.load(read_table(spark, data_dir, "landed_posts"))
-    table.start(stream_table(spark, data_dir, "topic_records", settings), settings).awaitTermination()
+    records = stream_table(spark, data_dir, "topic_records", settings)
+    table.start(records, settings).awaitTermination()
     return table.read()
