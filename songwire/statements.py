@@ -5,11 +5,21 @@ rather than fast, and read the stored tables as views of the same names.
 """
 
 import re
+from collections.abc import Set
+from functools import cache
 from pathlib import Path
 
 
 def statement(name: str) -> str:
     """The text of ``<name>.sql``, with each ``{{other}}`` replaced by that file as a subquery."""
-    (path,) = Path(__file__).parent.rglob(f"{name}.sql")
-    text = path.read_text(encoding="utf-8")
+    text = _paths()[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{statement(other[1])})", text)
+
+
+def statement_names() -> Set[str]:
+    return _paths().keys()
+
+
+@cache
+def _paths() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

@@ -21,8 +21,11 @@ def database(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
-    """Same columns, types and rows in any order. Only doubles may differ, in their last digits."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> int:
+    """Same columns, types and rows in any order. Only doubles may differ, in their last digits.
+
+    Returns the number of rows compared.
+    """
     actual = _with_plain_times(result.toArrow())
     expected = _with_plain_times(database(data_dir).sql(sql).to_arrow_table())
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
@@ -34,6 +37,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> None:
             name: pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
             for name, value in wanted.items()
         }
+    return actual.num_rows
 
 
 def _with_plain_times(table: pa.Table) -> pa.Table:

@@ -3,7 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from songwire.schemas import TABLES
 from songwire.session import build_session
+from songwire.settings import StreamSettings
+from tests.awkward import awkward_tables
+from tests.building import add_rows
 
 
 @pytest.fixture(scope="session")
@@ -11,34 +15,64 @@ def spark(tmp_path_factory):
     session = build_session(
         "songwire-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            # Tiny inputs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC and off the full hour: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, rows in awkward_tables().items():
+        add_rows(folder, name, rows[::2])
+        add_rows(folder, name, rows[1::2])
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        add_rows(folder, name, [])
+    return folder
+
+
+@pytest.fixture
+def settings(tmp_path) -> StreamSettings:
+    return StreamSettings(checkpoint=str(tmp_path / "checkpoints"), drain=True)
 
 
 @pytest.fixture
-def no_broadcasts(spark):
-    """Make every join take the path that it takes when its table is too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def as_if_large(spark):
+    """Make small rows take the paths of large ones: no broadcasts, and no merging of tasks."""
+    config = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in config.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for key in config:
+        spark.conf.unset(key)
 
 
-@pytest.fixture(params=["broadcast", "salted"])
-def either_join(request):
-    if request.param == "salted":
-        request.getfixturevalue("no_broadcasts")
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -1,19 +1,29 @@
-"""Every query that SQL can restate, against that SQL on the sample tables."""
-
-from pathlib import Path
+"""Every query that SQL can restate, against that SQL."""
 
 import pytest
 
-import songwire
 from songwire.queries import all_queries
-from songwire.statements import statement
+from songwire.statements import statement, statement_names
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
-RESTATED = sorted(QUERIES.keys() & {path.stem for path in Path(songwire.__file__).parent.rglob("*.sql")})
+RESTATED = sorted(QUERIES.keys() & statement_names())
+BATCH = [name for name in RESTATED if ".streaming." not in QUERIES[name].__module__]
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_query_matches_its_sql(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), statement(name), data_dir)
+def test_on_the_sample_tables(spark, sample_dir, name):
+    assert_matches_sql(QUERIES[name](spark, str(sample_dir)), statement(name), sample_dir)
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_on_awkward_tables_by_the_paths_for_large_ones(spark, awkward_dir, as_if_large, name):
+    """The streaming jobs meet these tables in the restart tests."""
+    result = QUERIES[name](spark, str(awkward_dir))
+    assert assert_matches_sql(result, statement(name), awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_on_empty_tables(spark, empty_dir, name):
+    totals_of_nothing = 17 if name == "land_raw_and_clean" else 0
+    assert len(QUERIES[name](spark, str(empty_dir)).collect()) == totals_of_nothing
