@@ -14,6 +14,14 @@ from songwire.functions.evaluation import with_computed
 from songwire.functions.text import strict_int
 
 _DOCUMENT = "_document"
+# JSON's name for each of Spark's types that is not a number.
+_JSON_TYPES = {
+    "STRING": "string",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
 
 
 def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, Column]) -> DataFrame:
@@ -31,16 +39,16 @@ def string_at(path: str, within: Column | str = _DOCUMENT) -> Column:
     return F.try_variant_get(within, path, "binary").cast("string")
 
 
-def elements_at(path: str, within: Column | str = _DOCUMENT) -> Column:
-    return F.try_variant_get(within, path, "array<variant>")
+def elements_at(path: str) -> Column:
+    return F.try_variant_get(_DOCUMENT, path, "array<variant>")
 
 
 def members_at(path: str) -> Column:
     return F.try_variant_get(_DOCUMENT, path, "map<string,variant>")
 
 
-def is_object(path: str, within: Column | str = _DOCUMENT) -> Column:
-    return F.try_variant_get(within, path, "struct<>").isNotNull()
+def is_object(path: str) -> Column:
+    return F.try_variant_get(_DOCUMENT, path, "struct<>").isNotNull()
 
 
 def has_key(path: str) -> Column:
@@ -68,11 +76,6 @@ def count_at(path: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """Whether a VARIANT is a 'string', 'object', 'array', 'null', 'boolean' or 'number'."""
-    return (
-        F.when(string_at("$", value).isNotNull(), "string")
-        .when(F.is_variant_null(value), "null")
-        .when(is_object("$", value), "object")
-        .when(elements_at("$", value).isNotNull(), "array")
-        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(names, sql_type), F.lit("number"))

@@ -1,6 +1,8 @@
 WITH shares AS (
-    SELECT lower(trim(regexp_replace(location, '[\s\v]+', ' ', 'g'), ' ')) AS place,
-           artist, user_id,
+    SELECT artist, user_id,
+           -- Unicode keeps the dot of this capital, which DuckDB's lower() drops.
+           lower(replace(trim(regexp_replace(location, '[\s\v]+', ' ', 'g'), ' '),
+                         'İ', 'i' || chr(775))) AS place,
            count(DISTINCT user_id) OVER (PARTITION BY place) AS all_users
     FROM landed_posts
     WHERE user_id IS NOT NULL AND artist <> '' AND place <> ''

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from songwire import schemas
 from songwire.storage import files
-from songwire.storage.writing import find_sealed, in_files, replace_partitions, write_sealed
+from songwire.storage.writing import Sealed, find_sealed, in_files, replace_partitions, write_sealed
 
 # Spark 4.1 ships the Avro file format itself; only its short name comes with the optional module.
 _FULL_FORMAT_NAMES = {"avro": "org.apache.spark.sql.avro.AvroFileFormat"}
@@ -59,8 +59,11 @@ class AppendFolder:
         self._own_stages: dict[Batch, files.OwnFolder] = {}
 
     def append(self, rows: DataFrame, batch: Batch) -> int:
-        """Add one batch and return its number of rows. An empty batch adds no file."""
-        staged = next(iter(find_sealed(self.spark, self._staging, f"{batch.name}-*")), None)
+        """Add one batch and return its number of rows. An empty batch adds no file.
+
+        The ``rows`` of a batch that is already ``staged`` are not computed at all.
+        """
+        staged = self.staged(batch)
         if staged is None:
             stage = files.OwnFolder(self.spark, self._staging, batch.name)
             self._own_stages[batch] = stage
@@ -75,6 +78,10 @@ class AppendFolder:
                 self._own_stages.pop(own).remove()
         return staged.rows
 
+    def staged(self, batch: Batch) -> Sealed | None:
+        """What an earlier attempt at ``batch`` has completely written, if anything."""
+        return next(iter(find_sealed(self.spark, self._staging, f"{batch.name}-*")), None)
+
     def read(self) -> DataFrame:
         return read_folder(self.spark, self.path, self.schema, self.file_format)
 

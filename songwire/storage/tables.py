@@ -3,6 +3,7 @@
 Every change is written to a new sealed folder named after the range of versions that it stands
 for, ``v<first>-<last>-<token>``. A folder is live unless another one covers its range. Nothing is
 overwritten, so a job can be stopped at any moment and can read the table that it is replacing.
+A table has one writer at a time and any number of readers.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songwire import schemas
 from songwire.storage.files import OwnFolder
+from songwire.storage.scratch import measured
 from songwire.storage.writing import Sealed, find_sealed, in_large_files, write_sealed
 
 
@@ -96,11 +98,11 @@ class SnapshotTable(_VersionedTable):
 class UpsertTable(_VersionedTable):
     """A keyed table in which an upsert costs as much as its batch, however large the table is.
 
-    ``merge`` reduces any rows of the table's schema to one per key. It must not depend on their
-    order, their grouping or on repeats, as "newest wins" does not; a replayed batch then changes
-    nothing. An upsert stores the merged batch, and reading merges what is stored. Whenever
-    ``fold_at`` folders of a similar size have gathered they are folded into one, so their number
-    grows only with the logarithm of the table's size.
+    ``merge`` reduces the rows that agree in the never-null ``keys`` to those that stay. It must not
+    depend on their order, their grouping or on repeats, as "newest wins" does not; a replayed batch
+    then changes nothing. An upsert stores the merged batch, and reading merges what is stored.
+    Whenever ``fold_at`` folders of a similar size have gathered they are folded into one, so their
+    number grows only with the logarithm of the table's size.
     """
 
     def __init__(
@@ -108,10 +110,12 @@ class UpsertTable(_VersionedTable):
         spark: SparkSession,
         path: str,
         schema: str,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
         fold_at: int = 8,
     ):
         super().__init__(spark, path, schema)
+        self.keys = list(keys)
         self.merge = merge
         self.fold_at = fold_at
 
@@ -127,14 +131,25 @@ class UpsertTable(_VersionedTable):
         return part.folder.rows
 
     def read(self) -> DataFrame:
-        live = self._live()
-        stored = self._scan(live)
-        return self.merge(stored).select(*stored.columns) if len(live) > 1 else stored
+        return self._merged(self._live()).select(*schemas.names(self.schema))
 
     def read_unmerged(self) -> DataFrame:
         """The stored rows, outdated ones included. Filters on any column reach the files."""
         return self._scan(self._live())
 
+    def _merged(self, parts: Sequence[_Part]) -> DataFrame:
+        """Where a few changes lie on a large folder, its untouched rows bypass the shuffle."""
+        if len(parts) < 2:
+            return self._scan(parts)
+        if parts[0].folder.rows > 2 * sum(part.folder.rows for part in parts[1:]):
+            bulk, changes = self._scan(parts[:1]), self._scan(parts[1:])
+            changed = measured(changes.select(*self.keys))
+            if changed.fits_broadcast:
+                touched = bulk.join(changed.hinted(), self.keys, "semi")
+                untouched = bulk.join(changed.hinted(), self.keys, "anti")
+                return untouched.unionByName(self.merge(touched.unionByName(changes)))
+        return self.merge(self._scan(parts))
+
     def _fold(self, live: Sequence[_Part]) -> None:
         recent = [live[-1]]
         for part in reversed(live[:-1]):
@@ -143,7 +158,7 @@ class UpsertTable(_VersionedTable):
             recent.insert(0, part)
         if len(recent) >= self.fold_at:
             self._tidy(live)
-            self._write(self.merge(self._scan(recent)), recent[0].first, recent[-1].last)
+            self._write(self._merged(recent), recent[0].first, recent[-1].last)
 
 
 def daily_table(spark: SparkSession, path: str, schema: str) -> SnapshotTable:

@@ -36,6 +36,7 @@ class ArtistHours:
             spark,
             f"{path}/counts",
             f"{group}, seen BIGINT, on_time BIGINT",
+            _GROUP,
             lambda rows: rows.groupBy(*_GROUP).agg(
                 F.max("seen").alias("seen"), F.max("on_time").alias("on_time")
             ),

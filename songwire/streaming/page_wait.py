@@ -37,9 +37,11 @@ class PageWait:
 
     def __init__(self, spark: SparkSession, path: str):
         self.pages = UpsertTable(
-            spark, f"{path}/pages", f"url STRING, {_ANSWER}", lambda rows: rows.distinct()
+            spark, f"{path}/pages", f"url STRING, {_ANSWER}", ["url"], lambda rows: rows.distinct()
+        )
+        self.records = UpsertTable(
+            spark, f"{path}/records", f"{_RECORD}, {_ANSWER}", schemas.RECORD_ID, _first_answer
         )
-        self.records = UpsertTable(spark, f"{path}/records", f"{_RECORD}, {_ANSWER}", _first_answer)
 
     def start(
         self,

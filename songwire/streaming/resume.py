@@ -25,11 +25,13 @@ def record_archive(spark: SparkSession, path: str) -> AppendFolder:
 
 def position_table(spark: SparkSession, path: str) -> UpsertTable:
     """The furthest position that each group has reached in each partition."""
+    keys = ["group_name", "partition_id"]
     return UpsertTable(
         spark,
         path,
         f"group_name STRING, {POSITIONS}",
-        lambda rows: greatest_per_key(rows, ["group_name", "partition_id"], ["next_offset"]),
+        keys,
+        lambda rows: greatest_per_key(rows, keys, ["next_offset"]),
     )
 
 

@@ -36,6 +36,7 @@ class UserSessions:
             spark,
             f"{path}/activity",
             "user_id STRING, posted_ms BIGINT, tweet_id STRING, url STRING",
+            ["user_id", "posted_ms"],
             lambda rows: rows.distinct(),
         )
         self.sessions = UpsertTable(
@@ -43,6 +44,7 @@ class UserSessions:
             f"{path}/sessions",
             "user_id STRING, start_ms BIGINT, end_ms BIGINT, posts BIGINT, links BIGINT, "
             "replaced BOOLEAN",
+            _SESSION,
             _latest_state,
         )
 

@@ -30,7 +30,7 @@ class TrendingLinks(UpsertTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "window_start TIMESTAMP, position INT, url STRING, users BIGINT"
-        super().__init__(spark, path, schema, _leaders)
+        super().__init__(spark, path, schema, ["window_start"], _leaders)
 
     def start(
         self, records: DataFrame, settings: StreamSettings, host: str = DEFAULT_HOST

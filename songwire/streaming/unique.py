@@ -25,6 +25,9 @@ class UniquePosts(AppendFolder):
 
     def start(self, records: DataFrame, settings: StreamSettings) -> StreamingQuery:
         def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
+            if self.staged(batch):
+                # A replay has nothing to add, but its rows must still pass through the state.
+                rows.write.format("noop").mode("append").save()
             return {"posts": self.append(rows, batch)}
 
         fields = {"tweet_id": string_at("$.id_str"), "digest": digest("tweet")}

@@ -28,7 +28,7 @@ class PageSnapshot(UpsertTable):
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"url STRING, fetch_id BIGINT, fetched_at TIMESTAMP, {schemas.PAGE_FIELDS}"
-        super().__init__(spark, path, schema, newest_per_link)
+        super().__init__(spark, path, schema, ["url"], newest_per_link)
 
     def start(self, fetches: DataFrame, settings: StreamSettings) -> StreamingQuery:
         def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
@@ -41,7 +41,7 @@ class PostTable(UpsertTable):
     """Each post once, as its latest batch had it: edits replace it and redeliveries add nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.LANDED_POSTS, _latest_version)
+        super().__init__(spark, path, schemas.LANDED_POSTS, ["tweet_id"], _latest_version)
 
     def load(self, landed: DataFrame) -> None:
         """Fill a new table from the rows that have landed so far."""
@@ -66,7 +66,7 @@ class UserProfiles(UpsertTable):
             "user_id STRING, user STRING, follower INT, location STRING, first_ms BIGINT, "
             "last_ms BIGINT"
         )
-        super().__init__(spark, path, schema, _current_profile)
+        super().__init__(spark, path, schema, ["user_id"], _current_profile)
 
     def load(self, landed: DataFrame) -> None:
         """Fill a new table from the rows that have landed so far."""

@@ -1,7 +1,8 @@
 """Builders for test input. Every post, account, link and page here is made up for the tests."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -93,5 +94,21 @@ def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None
     return dict(numbered_texts(spark, texts).select("text", expression).collect())
 
 
+@contextmanager
+def as_large(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: no broadcasts, and no merging of tasks."""
+    config = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in config.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in config:
+            spark.conf.unset(key)
+
+
 def _changed(values: dict, changes: dict) -> dict:
     return {key: value for key, value in (values | changes).items() if value is not ABSENT}

@@ -21,12 +21,12 @@ def database(data_dir: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: Path) -> int:
     """Same columns, types and rows in any order. Only doubles may differ, in their last digits.
 
     Returns the number of rows compared.
     """
-    actual = _with_plain_times(result.toArrow())
+    actual = _with_plain_times(result.toArrow() if isinstance(result, DataFrame) else result)
     expected = _with_plain_times(database(data_dir).sql(sql).to_arrow_table())
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
         (field.name, _kind(field.type)) for field in expected.schema

@@ -7,7 +7,7 @@ from songwire.schemas import TABLES
 from songwire.session import build_session
 from songwire.settings import StreamSettings
 from tests.awkward import awkward_tables
-from tests.building import add_rows
+from tests.building import add_rows, as_large
 
 
 @pytest.fixture(scope="session")
@@ -60,16 +60,8 @@ def settings(tmp_path) -> StreamSettings:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small rows take the paths of large ones: no broadcasts, and no merging of tasks."""
-    config = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in config.items():
-        spark.conf.set(key, value)
-    yield
-    for key in config:
-        spark.conf.unset(key)
+    with as_large(spark):
+        yield
 
 
 @pytest.fixture(params=["small", "large"])

@@ -1,29 +1,62 @@
 """Every query that SQL can restate, against that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
+from pyspark.sql import SparkSession
 
 from songwire.queries import all_queries
 from songwire.statements import statement, statement_names
+from tests.building import as_large
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
 RESTATED = sorted(QUERIES.keys() & statement_names())
 BATCH = [name for name in RESTATED if ".streaming." not in QUERIES[name].__module__]
+# These report on outputs and batches, which exist even when they hold nothing.
+ROWS_ABOUT_NOTHING = {"land_raw_and_clean": 17, "batch_progress_report": 3}
+
+
+def run_selected(request, spark: SparkSession, data_dir: Path) -> dict[str, Future]:
+    """Run the queries whose tests use a fixture. Small ones mostly wait, so several run at once."""
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name: str):
+        return QUERIES[name](spark, str(data_dir)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_dir):
+    return run_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with as_large(spark):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", RESTATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, str(sample_dir)), statement(name), sample_dir)
+def test_on_the_sample_tables(on_sample, sample_dir, name):
+    assert_matches_sql(on_sample[name].result(), statement(name), sample_dir)
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_on_awkward_tables_by_the_paths_for_large_ones(spark, awkward_dir, as_if_large, name):
+def test_on_awkward_tables_by_the_paths_for_large_ones(on_awkward, awkward_dir, name):
     """The streaming jobs meet these tables in the restart tests."""
-    result = QUERIES[name](spark, str(awkward_dir))
-    assert assert_matches_sql(result, statement(name), awkward_dir) > 0
+    assert assert_matches_sql(on_awkward[name].result(), statement(name), awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_on_empty_tables(spark, empty_dir, name):
-    totals_of_nothing = 17 if name == "land_raw_and_clean" else 0
-    assert len(QUERIES[name](spark, str(empty_dir)).collect()) == totals_of_nothing
+def test_on_empty_tables(on_empty, name):
+    assert on_empty[name].result().num_rows == ROWS_ABOUT_NOTHING.get(name, 0)

@@ -14,6 +14,7 @@ from songwire.storage.tables import SnapshotTable, UpsertTable
 from tests.building import frame
 
 NUMBERS = "id BIGINT"
+PAIRS = "key INT, value INT"
 
 
 def ids(rows) -> list[int]:
@@ -106,16 +107,24 @@ def test_a_run_removes_only_what_it_wrote_itself(spark, tmp_path):
     assert ids(table.read()) == list(range(5))
 
 
-def test_upserts_fold_without_changing_the_table(spark, tmp_path):
-    def opened() -> UpsertTable:
-        def merge(rows):
-            return greatest_per_key(rows, ["key"], ["value"])
+def greatest_values(spark, path) -> UpsertTable:
+    def merge(rows):
+        return greatest_per_key(rows, ["key"], ["value"])
+
+    return UpsertTable(spark, str(path), PAIRS, ["key"], merge, fold_at=3)
+
 
-        return UpsertTable(spark, str(tmp_path), "key INT, value INT", merge, fold_at=3)
+def test_a_few_changes_are_merged_into_a_larger_table(spark, tmp_path, either_size):
+    table, loaded = greatest_values(spark, tmp_path), dict.fromkeys(range(20), 5)
+    table.upsert(frame(spark, PAIRS, loaded.items()))
+    table.upsert(frame(spark, PAIRS, [(1, 9), (2, 0), (30, 1)]))
+    assert sorted(table.read().collect()) == sorted((loaded | {1: 9, 30: 1}).items())
 
+
+def test_upserts_fold_without_changing_the_table(spark, tmp_path):
     for value in (3, 7, 1, 7, 5, 2, 4):
-        opened().upsert(frame(spark, "key INT, value INT", [(0, value), (value, -value)]))
-    table = opened()
+        greatest_values(spark, tmp_path).upsert(frame(spark, PAIRS, [(0, value), (value, -value)]))
+    table = greatest_values(spark, tmp_path)
     assert dict(table.read().collect()) == {0: 7, 1: -1, 2: -2, 3: -3, 4: -4, 5: -5, 7: -7}
     assert len(table.read_unmerged().inputFiles()) <= 3
 
