@@ -22,6 +22,10 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 # How each parameter of a command is given. One with a default is an option, the others positional.
 _PARAMETERS = {
     "only": {"choices": ["raw", "clean"], "help": "write just one of the two outputs"},
+    "landed": {
+        "choices": ["clean", "posts", "compact-landed", "backfill", "erased-landed"],
+        "help": "which stored posts to start from, so that upkeep steps can be chained",
+    },
     "first_day": {**_DAY, "help": "first UTC day to cover"},
     "last_day": {**_DAY, "help": "last UTC day to cover"},
     "held_out_from": {**_DAY, "help": "first UTC day that the model must not learn from"},
@@ -47,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run(args.command, load_config(args.config, args.overrides), arguments)
     except ConfigError as error:
         parser.error(str(error))
+    except KeyboardInterrupt:
+        parser.exit(130, "stopped\n")
 
 
 def _run(command: Callable, config: Config, arguments: dict) -> None:
@@ -54,9 +60,16 @@ def _run(command: Callable, config: Config, arguments: dict) -> None:
     with ExitStack() as stack:
         if command in commands.STREAMING and config.stream.progress:
             stack.enter_context(ProgressLog(spark, config.stream.progress).listening())
+        stack.callback(_stop_streams, spark)
         command(Installation(spark, config), **arguments)
 
 
+def _stop_streams(spark: SparkSession) -> None:
+    """An interrupted command leaves its query running. The batch in hand is redone next time."""
+    for query in spark.streams.active:
+        query.stop()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="songwire", description=songwire.__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -73,9 +86,12 @@ def _parser() -> argparse.ArgumentParser:
 def _add_parameters(parser: argparse.ArgumentParser, command: Callable) -> None:
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
-        is_positional = parameter.default is parameter.empty
-        flag = parameter.name if is_positional else f"--{parameter.name.replace('_', '-')}"
-        parser.add_argument(flag, **_PARAMETERS[parameter.name])
+        form = _PARAMETERS[parameter.name]
+        if parameter.default is parameter.empty:
+            parser.add_argument(parameter.name, **form)
+        else:
+            flag = f"--{parameter.name.replace('_', '-')}"
+            parser.add_argument(flag, default=parameter.default, **form)
 
 
 def _add_settings(parser: argparse.ArgumentParser, command: Callable) -> None:

@@ -165,9 +165,9 @@ def replay(site: Installation, first_day: date | None = None, last_day: date | N
     replay_days(archive, fetches, site.path("replay"), first_day, last_day, site.host)
 
 
-def compact_landed(site: Installation) -> None:
+def compact_landed(site: Installation, landed: str = "clean") -> None:
     """Fold the per-batch datasets into one table by day, with each post once."""
-    compaction.write_compact_posts(site.datasets().read(), site.path("compact-landed"))
+    compaction.write_compact_posts(RESULTS[landed](site), site.path("compact-landed"))
 
 
 def compact_archive(site: Installation) -> None:
@@ -175,14 +175,14 @@ def compact_archive(site: Installation) -> None:
     compaction.write_compact_messages(site.archived_messages(), site.path("compact-archive"))
 
 
-def backfill(site: Installation) -> None:
+def backfill(site: Installation, landed: str = "clean") -> None:
     """Write a copy of the landed rows in which failed page lookups are repaired."""
-    write_repaired(site.datasets().read(), site.fetches().read(), site.path("backfill"))
+    write_repaired(RESULTS[landed](site), site.fetches().read(), site.path("backfill"))
 
 
-def erase(site: Installation, output: str | None = None) -> None:
+def erase(site: Installation, landed: str = "clean", output: str | None = None) -> None:
     """Write the landed rows and the archive without the posts that delete notices name."""
-    stores = site.datasets().read(), site.archived_messages()
+    stores = RESULTS[landed](site), site.archived_messages()
     _deliver(erase_deleted(site.topic().read(), *stores, site.path("erase")), output)
 
 

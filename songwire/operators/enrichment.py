@@ -12,6 +12,9 @@ from songwire.operators.messages import with_link, with_post_fields
 from songwire.schemas import CLEAN_COLUMNS, PAGE_COLUMNS
 from songwire.storage.scratch import Measured, measured
 
+# The share of the messages that is searched ahead of a shuffled join, to learn which links are hot.
+_HOT_LINK_PROBE = 0.02
+
 
 def page_index(pages: DataFrame) -> Measured:
     """Parsed ``pages``, one per ``url``, computed and sized once for any number of lookups."""
@@ -32,5 +35,6 @@ def clean_rows(
     """
     linked = with_link(messages, text, host)
     posts = with_post_fields(linked, text).withColumn("device", device_name(F.col("source")))
-    enriched = lookup(posts, pages, ["url"], keys_of_rows=linked)
+    probe = with_link(messages.sample(_HOT_LINK_PROBE, seed=0), text, host)
+    enriched = lookup(posts, pages, ["url"], sample=probe)
     return enriched.fillna({"duration": 0}).select(*keep, *CLEAN_COLUMNS)

@@ -1,16 +1,17 @@
 """Iterative graph algorithms as joins and aggregations.
 
-Every iteration is checkpointed to the shared folder, so plans stay short and a lost executor costs
-one iteration at most. Every join is salted or broadcast, so a hub may have any share of the edges.
+Every iteration is stored in the shared folder, so plans stay short and a lost executor costs one
+iteration at most. Every join is salted or broadcast, so a hub may have any share of the edges.
 """
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songwire.operators.lookup import Salt, lookup
-from songwire.storage.scratch import Measured, cached, measured
+from songwire.storage.scratch import Measured, cached, checkpointed, iteration_steps, measured
 
 
 def tree_roots(nodes: DataFrame) -> DataFrame:
@@ -20,7 +21,9 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
     runs into a cycle has neither root nor depth.
     """
     known = measured(nodes)
-    walks = _walk_to_the_end(known.frame.where(F.col("parent").isNotNull()))
+    with iteration_steps(nodes.sparkSession) as step:
+        links = known.frame.where(F.col("parent").isNotNull())
+        walks = checkpointed(_walk_to_the_end(links, step))
     ends = known.select(F.col("node").alias("at"), F.lit(True).alias("exists"))
     ended, exists = F.col("ended"), F.col("exists").isNotNull()
     children = lookup(walks, ends, ["at"]).select(
@@ -34,7 +37,7 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
     return children.unionByName(roots)
 
 
-def _walk_to_the_end(links: DataFrame) -> DataFrame:
+def _walk_to_the_end(links: DataFrame, step: Callable[..., Measured]) -> DataFrame:
     """Walk from each node until it is ``at`` an id that has no link onward.
 
     Each iteration appends to every walk the walk of the node that it has reached, which doubles its
@@ -45,7 +48,7 @@ def _walk_to_the_end(links: DataFrame) -> DataFrame:
     first_step = links.selectExpr(
         "node", "parent AS at", "node AS came_from", "1L AS steps", "false AS ended"
     )
-    walks, open_before = measured(first_step, open=open_walks), 0
+    walks, open_before = step(first_step, open=open_walks), 0
     while walks.metrics["open"] not in (0, open_before):
         open_before = walks.metrics["open"]
         onward = walks.select(F.col("node").alias("via"), walk.alias("onward"))
@@ -57,7 +60,7 @@ def _walk_to_the_end(links: DataFrame) -> DataFrame:
             "steps + coalesce(onward.steps, 0) AS steps",
             "coalesce(onward.ended, true) AS ended",
         )
-        walks = measured(extended, open=open_walks)
+        walks = step(extended, open=open_walks)
     return walks.frame
 
 
@@ -68,20 +71,20 @@ def connected_components(edges: DataFrame) -> Measured:
     itself and its neighbours in a pseudo-random order. That removes a constant share of the nodes
     in expectation and never adds an edge, so even a long chain takes logarithmically many steps.
     """
-    merges = []
-    remaining = measured(_simple(edges))
-    for seed in itertools.count():
-        both_ways = remaining.frame.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        first = F.min(F.least(_shuffled("node", seed), _shuffled("neighbour", seed)))
-        merges.append(measured(both_ways.groupBy("node").agg(first["node"].alias("component"))))
-        contracted = relabel(relabel(remaining.frame, "a", merges[-1]), "b", merges[-1])
-        remaining = measured(_simple(contracted))
-        if not remaining.rows:
-            break
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = measured(relabel(earlier.frame, "component", labels))
-    return labels
+    with iteration_steps(edges.sparkSession) as step:
+        merges, remaining = [], step(_simple(edges))
+        for seed in itertools.count():
+            both_ways = remaining.frame.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+            first = F.min(F.least(_shuffled("node", seed), _shuffled("neighbour", seed)))
+            merges.append(step(both_ways.groupBy("node").agg(first["node"].alias("component"))))
+            contracted = relabel(relabel(remaining.frame, "a", merges[-1]), "b", merges[-1])
+            remaining = step(_simple(contracted))
+            if not remaining.rows:
+                break
+        labels = merges.pop()
+        for earlier in reversed(merges):
+            labels = step(relabel(earlier.frame, "component", labels))
+        return measured(labels.frame)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

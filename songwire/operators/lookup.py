@@ -15,18 +15,18 @@ def lookup(
     table: Measured,
     keys: Sequence[str],
     how: str = "left",
-    keys_of_rows: DataFrame | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a ``table`` that has at most one row per key.
 
     A table that was measured to be small is broadcast, and ``rows`` are not shuffled at all. A
-    larger one is joined by shuffle with the hot keys salted, which takes one more pass over the
-    keys. ``keys_of_rows`` may name a frame that has the same keys at a lower cost for that pass.
-    ``how`` is 'left', 'inner', 'semi' or 'anti'.
+    larger one is joined by shuffle with the hot keys salted. Finding those takes one more pass over
+    the keys of ``rows``, or of a cheaper ``sample`` of them, which affects only the balance and
+    never the result. ``how`` is 'left', 'inner', 'semi' or 'anti'.
     """
     if table.fits_broadcast:
         return rows.join(table.hinted(), list(keys), how)
-    salt = Salt(rows if keys_of_rows is None else keys_of_rows, keys)
+    salt = Salt(rows if sample is None else sample, keys)
     return salt.spread(rows).join(salt.replicate(table.frame), salt.keys, how).drop(Salt.COLUMN)
 
 
@@ -42,25 +42,26 @@ class Salt:
         self._most_slices = _SLICES_PER_PARTITION * partitions
         demand = measured(rows.groupBy(*keys).count(), total=F.sum("count"))
         slice_rows = (demand.metrics["total"] or 0) // self._most_slices + 1
-        self._slices = demand.select(*keys, F.ceil(F.col("count") / slice_rows).alias("_slices"))
+        slices = F.ceil(F.col("count") / slice_rows).alias("_slices")
+        # A hot key holds over 1 / most_slices of the rows, so there are fewer hot keys than
+        # most_slices, whatever the size of the data.
+        hot = demand.frame.where(F.col("count") > slice_rows)
+        self._hot = F.broadcast(hot.select(*keys, slices))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Assign each row to one slice of its key. Null keys match nothing and may go anywhere."""
-        # A key with two slices holds over 1 / most_slices of the rows, so there are fewer such keys
-        # than that, whatever the size of the data.
-        hot = F.broadcast(self._slices.frame.where(F.col("_slices") > 1))
         has_null = F.array_contains(F.array(*map(F.isnull, self._plain_keys)), True)
         slices = F.when(has_null, self._most_slices).otherwise(F.coalesce("_slices", F.lit(1)))
         # The input partition also separates equal rows, and unlike a random number it is the same
         # when a lost task runs again.
         return (
-            rows.join(hot, self._plain_keys, "left")
+            rows.join(self._hot, self._plain_keys, "left")
             .withColumn(self.COLUMN, F.spark_partition_id() % slices)
             .drop("_slices")
         )
 
     def replicate(self, table: DataFrame) -> DataFrame:
-        """Copy each row to every slice of its key, and drop the keys that no row asks for."""
-        wanted = table.join(self._slices.hinted(), self._plain_keys)
-        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-        return wanted.withColumn(self.COLUMN, every_slice).drop("_slices")
+        """Copy each row to every slice of its key."""
+        sliced = table.join(self._hot, self._plain_keys, "left")
+        every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+        return sliced.withColumn(self.COLUMN, every_slice).drop("_slices")

@@ -7,7 +7,7 @@ from songwire import schemas
 from songwire.operators.enrichment import page_index
 from songwire.operators.lookup import lookup
 from songwire.operators.pages import newest_pages
-from songwire.sources.tables import read_for_parsing, read_table
+from songwire.sources.tables import read_for_parsing, read_table, table_path
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import SnapshotTable
 
@@ -34,11 +34,12 @@ def repair_lookups(landed: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def repaired_table(spark: SparkSession, path: str) -> SnapshotTable:
-    return SnapshotTable(spark, path, f"{schemas.LANDED_POSTS}, repaired BOOLEAN")
+    schema = f"{schemas.LANDED_POSTS}, repaired BOOLEAN"
+    return SnapshotTable(spark, table_path(path, "landed_posts"), schema)
 
 
 def write_repaired(landed: DataFrame, fetches: DataFrame, path: str) -> SnapshotTable:
-    """Store the repaired rows at ``path``. ``landed`` may be that table's own earlier content."""
+    """Store the repaired rows as the landed table in ``path``, where ``landed`` may come from."""
     table = repaired_table(landed.sparkSession, path)
     table.replace(repair_lookups(landed, fetches))
     return table

@@ -9,7 +9,7 @@ from songwire import schemas
 from songwire.functions.times import day_of, day_of_ms
 from songwire.operators.posts import having
 from songwire.operators.ranking import greatest_per_key
-from songwire.sources.tables import read_table
+from songwire.sources.tables import read_table, table_path
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import SnapshotTable, daily_table
 
@@ -21,8 +21,8 @@ class PostTables(NamedTuple):
 
 def post_tables(spark: SparkSession, path: str) -> PostTables:
     return PostTables(
-        posts=daily_table(spark, f"{path}/posts", schemas.LANDED_POSTS),
-        no_id=daily_table(spark, f"{path}/no_id", schemas.LANDED_POSTS),
+        posts=daily_table(spark, table_path(path, "landed_posts"), schemas.LANDED_POSTS),
+        no_id=daily_table(spark, table_path(path, "rows_without_id"), schemas.LANDED_POSTS),
     )
 
 
@@ -31,7 +31,7 @@ def message_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def write_compact_posts(landed: DataFrame, path: str) -> PostTables:
-    """Store each post once under ``path/posts``, and all rows without an id under ``path/no_id``.
+    """Store each post once as the landed table in ``path``, and all rows without an id beside it.
 
     Of a post's copies, one whose page lookup worked is preferred, and then the latest.
     """

@@ -12,7 +12,7 @@ from songwire.functions.documents import string_at, with_json_fields
 from songwire.functions.times import day_of, day_of_ms
 from songwire.operators.lookup import lookup
 from songwire.operators.posts import having
-from songwire.sources.tables import read_table
+from songwire.sources.tables import read_table, table_path
 from songwire.storage.scratch import Measured, measured, work_folder
 from songwire.storage.tables import SnapshotTable, daily_table
 
@@ -47,10 +47,11 @@ def deleted_ids(records: DataFrame, archive: DataFrame) -> DataFrame:
 
 def erased_stores(spark: SparkSession, path: str) -> ErasedStores:
     """The landed table and the archive that ``erase_deleted`` writes under ``path``."""
-    return ErasedStores(
-        landed=daily_table(spark, f"{path}/landed", schemas.LANDED_POSTS),
-        archive=daily_table(spark, f"{path}/archive", schemas.ARCHIVED_MESSAGES),
-    )
+
+    def table(name: str) -> SnapshotTable:
+        return daily_table(spark, table_path(path, name), schemas.TABLES[name])
+
+    return ErasedStores(table("landed_posts"), table("archived_messages"))
 
 
 def erase_deleted(

@@ -8,6 +8,7 @@ from songwire import schemas
 from songwire.settings import StreamSettings
 from songwire.storage import files
 from songwire.storage.folders import AppendFolder, RawArchive
+from songwire.storage.tables import SnapshotTable
 
 RAW_ARCHIVE = "raw_archive"
 
@@ -19,12 +20,15 @@ def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``schemas.TABLES``, stored as the file or folder ``<data_dir>/<name>.parquet``.
 
-    The archive may instead be ``raw_archive.<format>``, the folder that the consumer appends to.
+    That folder may be a table that an upkeep job has written. The archive may instead be
+    ``raw_archive.<format>``, the folder that the consumer appends to.
     """
     path, schema = table_path(data_dir, name), schemas.TABLES[name]
     if name == "archived_messages" and not files.exists(spark, path):
         if found := files.find(spark, data_dir, f"{RAW_ARCHIVE}.*"):
             return RawArchive(spark, found[0], found[0].rpartition(".")[2]).read_dated()
+    if (rewritten := SnapshotTable(spark, path, schema)).exists():
+        return rewritten.read()
     return spark.read.schema(schema).parquet(path).select(*schemas.names(schema))
 
 

@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -69,10 +70,47 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def measured(frame: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint ``frame``, taking its size and any aggregate ``metrics`` in the same pass."""
+    return _measure(checkpointed, frame, **metrics)
+
+
+@contextmanager
+def iteration_steps(spark: SparkSession) -> Iterator[Callable[..., Measured]]:
+    """A ``measured`` for loops that join a result with itself. Its frames end with the block.
+
+    A checkpoint keeps the optimiser's size estimate, and each join multiplies the estimates of its
+    sides. After a dozen iterations that number has millions of digits, and planning never ends. So
+    these steps are written as tables, whose size is simply known.
+    """
+    folder = OwnFolder(spark, shared_folder(spark), "steps")
+
+    def written(frame: DataFrame) -> DataFrame:
+        path = OwnFolder(spark, folder.path, "step").path
+        frame.write.parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield partial(_measure, written)
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the length of a block. Lost pieces are recomputed."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def _measure(
+    store: Callable[[DataFrame], DataFrame], frame: DataFrame, **metrics: Column
+) -> Measured:
     fields = list(_leaf_fields(frame.schema))
     lengths = [f"coalesce(octet_length({name}), 0L)" for name, varies in fields if varies]
     observation = Observation()
-    stored = checkpointed(
+    stored = store(
         frame.observe(
             observation,
             F.expr("count(1) AS _rows"),
@@ -86,16 +124,6 @@ def measured(frame: DataFrame, **metrics: Column) -> Measured:
     return Measured(stored, rows, fixed_bytes + text_bytes, seen)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors for the length of a block. Lost pieces are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def _leaf_fields(schema: T.StructType, prefix: str = "") -> Iterator[tuple[str, bool]]:
     """Each scalar field's quoted name, and whether its length varies."""
     for field in schema:

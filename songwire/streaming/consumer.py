@@ -27,13 +27,17 @@ def start_consumer(
     """Append every message to ``archive`` and land its clean row in ``datasets``, or either alone.
 
     One query feeds both outputs, so the topic is read once and both start at the same position.
-    Both writes can be repeated, which makes a stop between them harmless.
+    Both writes can be repeated, which makes a stop between them harmless. A branch that runs alone
+    has a checkpoint of its own, so it takes nothing away from the other.
     """
     if archive is None and datasets is None:
         raise ValueError("the consumer needs an archive, clean datasets or both")
     if datasets is not None and enricher is None:
         raise ValueError("clean datasets need an enricher")
-    shared = cached if archive and datasets else nullcontext
+    if archive and datasets:
+        job, shared = "consumer", cached
+    else:
+        job, shared = "consumer-raw" if archive else "consumer-clean", nullcontext
 
     def land(rows: DataFrame, batch: Batch) -> dict[str, int]:
         stored = {}
@@ -45,8 +49,8 @@ def start_consumer(
                 stored["clean"] = datasets.write(enricher.clean(records, batch), batch)
         return stored
 
-    messages = topic.stream("consumer", settings, start).select("record_value")
-    return start_job("consumer", messages, land, settings)
+    messages = topic.stream(job, settings, start).select("record_value")
+    return start_job(job, messages, land, settings)
 
 
 def control_totals(rows: DataFrame, output: str) -> DataFrame:

@@ -39,6 +39,9 @@ class Enricher(ABC):
     def pages_for(self, records: DataFrame, batch: Batch) -> Measured:
         """A ``page_index`` with at least the known pages of the links in ``records``."""
 
+    def _links_in(self, records: DataFrame) -> Measured:
+        return measured(with_link(records, "record_value", self.host).select("url").distinct())
+
 
 class StoredPages(Enricher):
     """Enriches from pages that some other job fetches. They are read once, not for each batch.
@@ -63,7 +66,10 @@ class StoredPages(Enricher):
         if self._pages is None or batch.time_ms - self._read_ms >= self._refresh_ms:
             self._pages = page_index(self._read_pages())
             self._read_ms = batch.time_ms
-        return self._pages
+        if self._pages.fits_broadcast:
+            return self._pages
+        # A batch needs few of the pages, and picking them out spares it a shuffle of them all.
+        return measured(self._pages.frame.join(self._links_in(records).hinted(), "url", "semi"))
 
 
 class LivePages(Enricher):
@@ -88,7 +94,7 @@ class LivePages(Enricher):
         self._max_age_ms = int(max_age_seconds * SECOND_MS)
 
     def pages_for(self, records: DataFrame, batch: Batch) -> Measured:
-        links = measured(with_link(records, "record_value", self.host).select("url").distinct())
+        links = self._links_in(records)
         is_fresh = F.unix_millis("fetched_at") > batch.time_ms - self._max_age_ms
         due = links.frame.join(self._stored(links).where(is_fresh), "url", "anti")
         attempts = measured(self._fetcher.fetch(due))

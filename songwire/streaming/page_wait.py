@@ -1,12 +1,13 @@
 """Enriching messages from a second stream, in which their pages arrive a little later."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songwire import schemas
 from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import MINUTE_MS
+from songwire.operators.lookup import lookup
 from songwire.operators.messages import linked_records
 from songwire.operators.ordered import join_as_of
 from songwire.operators.pages import page_fields
@@ -59,29 +60,37 @@ class PageWait:
         return self.records.read().drop("arrived_at", "fetched_at").fillna({"duration": 0})
 
     def _update(self, rows: DataFrame, batch: Batch) -> dict[str, int]:
-        arrived, fetched = F.unix_micros("arrived_at"), F.unix_micros("fetched_at")
-        new = measured(
-            rows,
-            pages_wanted=F.array(F.min(arrived), F.max(arrived) + WAIT_MICROS),
-            records_waiting=F.array(F.min(fetched) - WAIT_MICROS, F.max(fetched)),
-        )
-        new_records = having(new.frame, "arrived_at").select(*_RECORD_COLUMNS)
-        new_pages = having(new.frame, "fetched_at").select("url", *_ANSWER_COLUMNS)
-        waiting = _stored_between(self.records, "arrived_at", *new.metrics["records_waiting"])
-        known_pages = _stored_between(self.pages, "fetched_at", *new.metrics["pages_wanted"])
-        answered = _with_answer(
-            new_records.unionByName(waiting.select(*_RECORD_COLUMNS)).distinct(),
-            new_pages.unionByName(known_pages),
-        )
+        new = measured(rows, arrivals=_span("arrived_at"), fetches=_span("fetched_at"))
+        records = having(new.frame, "arrived_at").select(*_RECORD_COLUMNS)
+        pages = new_pages = having(new.frame, "fetched_at").select("url", *_ANSWER_COLUMNS)
+        if new.metrics["arrivals"] and self.pages.exists():
+            pages = pages.unionByName(self._pages_in_time(*new.metrics["arrivals"]))
+        if new.metrics["fetches"] and self.records.exists():
+            records = records.unionByName(self._waiting_for(new_pages, *new.metrics["fetches"]))
+        answered = _with_answer(records.distinct(), pages)
         return {"records": self.records.upsert(answered), "pages": self.pages.upsert(new_pages)}
 
+    def _pages_in_time(self, first_arrival: int, last_arrival: int) -> DataFrame:
+        in_time = _between("fetched_at", first_arrival, last_arrival + WAIT_MICROS)
+        return self.pages.read_unmerged().where(in_time)
+
+    def _waiting_for(self, pages: DataFrame, first_fetch: int, last_fetch: int) -> DataFrame:
+        """The stored records that one of ``pages`` could answer, or answer earlier than before."""
+        in_time = _between("arrived_at", first_fetch - WAIT_MICROS, last_fetch)
+        links = measured(pages.select("url").distinct())
+        versions = lookup(self.records.read_unmerged().where(in_time), links, ["url"], "semi")
+        is_open = F.col("fetched_at").isNull() | (F.unix_micros("fetched_at") >= first_fetch)
+        return _first_answer(versions).where(is_open).select(*_RECORD_COLUMNS)
+
+
+def _span(time: str) -> Column:
+    """The least and greatest of a column in epoch microseconds; empty if it has no values."""
+    return F.array_compact(F.array(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))))
+
 
-def _stored_between(
-    table: UpsertTable, time: str, first: int | None, last: int | None
-) -> DataFrame:
-    """The stored rows within two bounds in epoch microseconds; none if the bounds are null."""
-    bounds = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in (first, last))
-    return table.read_unmerged().where(F.col(time).between(*bounds))
+def _between(time: str, first_micros: int, last_micros: int) -> Column:
+    bounds = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, last_micros))
+    return F.col(time).between(*bounds)
 
 
 def _with_answer(records: DataFrame, pages: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ from songwire.storage import files
 from songwire.storage.folders import Batch, read_folder
 
 _DELIVERIES = (
-    "job STRING, name STRING, batchId BIGINT, batch_ms BIGINT, attempt_ms BIGINT, output STRING, "
+    "job STRING, id STRING, batchId BIGINT, batch_ms BIGINT, attempt_ms BIGINT, output STRING, "
     "stored_rows BIGINT, error STRING"
 )
 # The part of Spark's progress event that the report uses.
 _EVENTS = (
-    "name STRING, batchId BIGINT, timestamp TIMESTAMP, numInputRows BIGINT, "
+    "id STRING, batchId BIGINT, timestamp TIMESTAMP, numInputRows BIGINT, "
     "inputRowsPerSecond DOUBLE, processedRowsPerSecond DOUBLE, "
     "durationMs STRUCT<triggerExecution: BIGINT>, "
     "sources ARRAY<STRUCT<startOffset: STRING, endOffset: STRING>>"
@@ -64,7 +64,7 @@ class ProgressLog:
         deliveries = read_folder(self.spark, f"{self.path}/deliveries", _DELIVERIES, "json")
         events = read_folder(self.spark, f"{self.path}/events", _EVENTS, "json")
         measures_attempt = [
-            deliveries["name"] == events["name"],
+            deliveries["id"] == events["id"],
             deliveries["batchId"] == events["batchId"],
             deliveries["error"].isNull(),
             (deliveries["attempt_ms"] - F.unix_millis("timestamp")).between(
@@ -89,7 +89,7 @@ class ProgressLog:
     def _add_attempt(self, job: str, number: int, batch: Batch, outcomes: list[dict]) -> None:
         attempt = {
             "job": job,
-            "name": batch.writer,
+            "id": batch.writer,
             "batchId": number,
             "batch_ms": batch.time_ms,
             "attempt_ms": now_ms(),

@@ -42,11 +42,13 @@ def start_job(
     spark = stream.sparkSession
     checkpoint = settings.checkpoint_of(job)
     # Spark wants the names of running queries to differ, also for two instances of one job.
-    instance = f"{job}-{zlib.crc32(checkpoint.encode()):08x}"
+    name = f"{job}-{zlib.crc32(checkpoint.encode()):08x}"
     progress = ProgressLog(spark, settings.progress) if settings.progress else None
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        batch = Batch(instance, _planned_ms(spark, checkpoint, number), settings.files_per_batch)
+        # The id is kept in the checkpoint, so it is the same after any restart or move.
+        query_id = next(query.id for query in spark.streams.active if query.name == name)
+        batch = Batch(query_id, _planned_ms(spark, checkpoint, number), settings.files_per_batch)
         try:
             stored = write(rows, batch)
         except Exception as error:
@@ -59,7 +61,7 @@ def start_job(
         if progress:
             progress.record_delivery(job, number, batch, stored)
 
-    writer = stream.writeStream.queryName(instance).outputMode(output_mode).foreachBatch(on_batch)
+    writer = stream.writeStream.queryName(name).outputMode(output_mode).foreachBatch(on_batch)
     if settings.drain:
         writer = writer.trigger(availableNow=True)
     else:

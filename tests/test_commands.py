@@ -88,7 +88,8 @@ def test_upkeep_and_queries_find_what_the_consumer_wrote(site, tmp_path, capsys)
     assert stored(site, "raw", "tweet") == {(first,): 2, (second,): 1, (NOTICE,): 1}
     add_rows(tmp_path, "page_fetches", [(1, link("a"), at(0), 200, page())])
 
-    for command in ["compact-landed", "compact-archive", "backfill", "erase"] * 2:
+    upkeep = ["compact-landed", "compact-archive", "backfill", "erase --landed backfill"]
+    for command in upkeep * 2:
         songwire(site, command)
     assert stored(site, "compact-landed", "tweet_id") == {("1",): 1, ("2",): 1}
     assert site.open(post_tables, "compact-landed").no_id.read().count() == 1
@@ -101,6 +102,8 @@ def test_upkeep_and_queries_find_what_the_consumer_wrote(site, tmp_path, capsys)
     assert site.spark.read.parquet(f"{tmp_path}/out").count() == 3
     songwire(site, "show backfill")
     assert "Song by Band" in capsys.readouterr().out
+    cli.main(["query", "artist_reach", "--data", site.path("erase")])
+    assert "Band" in capsys.readouterr().out
 
 
 def test_a_replay_replaces_only_the_days_that_it_covers(site, tmp_path, caplog):

@@ -41,6 +41,11 @@ def datasets(spark, tmp_path) -> CleanDatasets:
     return CleanDatasets(spark, str(tmp_path / "clean"))
 
 
+@pytest.fixture
+def no_pages(spark) -> StoredPages:
+    return StoredPages(lambda: newest_pages(frame(spark, "page_fetches", [])))
+
+
 @pytest.fixture
 def landing(tmp_path):
     folder = tmp_path / "landing"
@@ -86,31 +91,40 @@ def test_the_consumer_runs_until_stopped_and_refreshes_its_pages(
         query.stop()
     assert values(datasets.read(), "duration") == [0, 0, 0, 99, 99, 99]
     assert len(datasets.read().inputFiles()) == 2
-    assert "consumer: batch 1 stored 3 rows in clean" in caplog.messages
+    assert "consumer-clean: batch 1 stored 3 rows in clean" in caplog.messages
+
+
+def test_branches_that_run_apart_each_see_every_message(
+    topic, deliver, archive, datasets, no_pages, settings
+):
+    deliver(record(0, post()))
+    for outputs in ({"archive": archive}, {"datasets": datasets, "enricher": no_pages}):
+        start_consumer(topic, settings, start="earliest", **outputs).awaitTermination()
+    assert (archive.read().count(), datasets.read().count()) == (1, 1)
 
 
 def test_a_stop_between_the_two_writes_is_reported_and_made_good(
-    spark, topic, deliver, archive, datasets, settings, tmp_path, monkeypatch
+    spark, topic, deliver, archive, datasets, no_pages, settings, tmp_path, monkeypatch
 ):
     deliver(record(0, post()), record(1, None))
     progress = ProgressLog(spark, str(tmp_path / "progress"))
 
-    def consume() -> None:
+    def consume(checkpoint: str) -> None:
         with progress.listening():
             start_consumer(
                 topic,
-                replace(settings, progress=progress.path),
+                replace(settings, checkpoint=checkpoint, progress=progress.path),
                 archive=RawArchive(spark, archive.path),
                 datasets=datasets,
-                enricher=StoredPages(lambda: newest_pages(frame(spark, "page_fetches", []))),
+                enricher=no_pages,
                 start="earliest",
             ).awaitTermination()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(datasets, "write", refuse)
-        consume()
+        consume(settings.checkpoint)
     assert (archive.read().count(), datasets.read().count()) == (2, 0)
-    consume()
+    consume(f"file://{settings.checkpoint}/")
     assert (archive.read().count(), datasets.read().count()) == (2, 2)
 
     report = {row.output: row for row in progress.report().collect()}

@@ -1,7 +1,10 @@
 """The operators for large groups, against brute force and for their balance."""
 
 import random
+import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -12,7 +15,7 @@ from songwire.operators.lookup import Salt, lookup
 from songwire.operators.ordered import Ordered, join_as_of
 from songwire.operators.ranking import greatest_per_key, with_rank
 from songwire.storage import scratch
-from songwire.storage.scratch import measured
+from songwire.storage.scratch import iteration_steps, measured
 from tests.building import at, frame
 
 
@@ -111,6 +114,18 @@ def test_components_span_a_long_chain_and_a_hub(spark):
     assert sorted(groups.values(), key=min) == [set(chain), set(hub)]
 
 
+def test_size_estimates_do_not_compound_over_iterations(spark, capsys):
+    with iteration_steps(spark) as step:
+        rows = spark.range(3)
+        for _ in range(4):
+            rows = step(rows.join(rows, "id")).frame
+        rows.explain("cost")
+        folder = Path(urlsplit(rows.inputFiles()[0]).path).parents[1]
+        assert folder.exists()
+    assert re.search(r"sizeInBytes=[0-9.]+ (B|KiB)\)", capsys.readouterr().out)
+    assert not folder.exists()
+
+
 def test_page_rank_equals_the_matrix_iteration(spark, either_size):
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 2), (3, 2, 1), (3, 4, 5)]
     weights = np.zeros((5, 5))

@@ -11,7 +11,7 @@ from songwire.storage import files
 from songwire.storage.folders import AppendFolder, Batch, CleanDatasets, RawArchive
 from songwire.storage.scratch import shared_folder, work_folder
 from songwire.storage.tables import SnapshotTable, UpsertTable
-from tests.building import frame
+from tests.building import START, START_MS, frame
 
 NUMBERS = "id BIGINT"
 PAIRS = "key INT, value INT"
@@ -77,6 +77,15 @@ def test_the_archive_returns_texts_untouched_and_dated(spark, tmp_path, file_for
     assert written.read_bytes().startswith(magic)
 
 
+def test_a_range_of_the_archive_opens_no_other_files(spark, tmp_path):
+    archive = RawArchive(spark, str(tmp_path))
+    archive.append(frame(spark, "tweet STRING", [("wanted",)]), Batch("job", START_MS))
+    # Deliberately corrupt, so that opening it would fail the test.
+    (tmp_path / "batch-5000-part.avro").write_text("not Avro")
+    recent = archive.read_dated().where(F.col("written_at") >= START)
+    assert [row.tweet for row in recent.collect()] == ["wanted"]
+
+
 def test_a_batch_replaces_only_its_own_dataset(spark, tmp_path):
     datasets = CleanDatasets(spark, str(tmp_path))
     for time_ms, names in [(5000, ["a"]), (10_000, ["b"]), (10_000, ["c"]), (15_000, [])]:
