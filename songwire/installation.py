@@ -10,7 +10,7 @@ from songwire.operators.pages import newest_pages
 from songwire.operators.tracking import terms_from_table
 from songwire.plans.upkeep.crawling import fetch_log
 from songwire.sources.feeds import landing_folder, polled_lines
-from songwire.sources.tables import RAW_ARCHIVE, across_cores, read_table, table_path
+from songwire.sources.tables import RAW_ARCHIVE, read_table, table_path
 from songwire.sources.topics import FolderTopic, KafkaTopic, Topic, stored_topic
 from songwire.storage.folders import AppendFolder, CleanDatasets, RawArchive
 from songwire.streaming.enrichers import Enricher, LivePages, StoredPages
@@ -89,4 +89,4 @@ class Installation:
         return StoredPages(read, self.host, pages.refresh_seconds)
 
     def _fetched_pages(self) -> DataFrame:
-        return newest_pages(across_cores(self.fetches().read()))
+        return newest_pages(self.fetches().read())

@@ -10,6 +10,7 @@ from songwire.functions.evaluation import with_computed
 from songwire.functions.markup import attribute, decode_entities, head_elements, title_text
 from songwire.functions.text import single_spaced, strict_int
 from songwire.operators.ranking import greatest_per_key
+from songwire.operators.splits import across_cores, has_few_splits
 from songwire.schemas import PAGE_COLUMNS
 from songwire.storage.scratch import measured
 
@@ -46,12 +47,15 @@ def page_fields(fetches: DataFrame) -> DataFrame:
 
 
 def newest_pages(fetches: DataFrame) -> DataFrame:
-    """The ``page_fields`` of each link's newest usable fetch.
+    """The ``page_fields`` of each link's newest usable fetch, from a scan or a batch of fetches.
 
     Links are fetched again and again, and parsing a page costs ten times as much as reading it. So
     a first pass finds the newest fetches and only those are parsed. Where their ids are too many
     to broadcast, all pages are parsed instead, which is still cheaper than shuffling the HTML.
+    A small input does not repay the first pass either.
     """
+    if has_few_splits(fetches):
+        return newest_per_link(page_fields(across_cores(fetches)))
     last_id = F.max_by("fetch_id", F.struct(*FETCH_ORDER)).alias("fetch_id")
     wanted = measured(fetches.where(is_usable()).groupBy("url").agg(last_id).drop("url"))
     if wanted.fits_broadcast:

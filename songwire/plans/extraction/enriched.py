@@ -34,7 +34,7 @@ def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row of sixteen columns per topic row, enriched from its link's newest page."""
-    pages = page_index(newest_pages(read_for_parsing(spark, data_dir, "page_fetches")))
+    pages = page_index(newest_pages(read_table(spark, data_dir, "page_fetches")))
     return clean_rows(read_for_parsing(spark, data_dir, "topic_records"), "record_value", pages)
 
 

@@ -17,7 +17,8 @@ from songwire.storage.scratch import Measured, measured, work_folder
 from songwire.storage.tables import SnapshotTable, daily_table
 
 # The key "delete" stands in a notice either plainly or with some of its letters escaped as \u00XX.
-_MAY_BE_NOTICE = r'"delete"|\\u00(?:6[45cC]|74)'
+# Texts without any of these signs need not be parsed.
+_SIGNS_OF_A_NOTICE = ('"delete"', r"\u006", r"\u0074")
 
 
 class DeletionError(RuntimeError):
@@ -41,7 +42,8 @@ class _Store:
 def deleted_ids(records: DataFrame, archive: DataFrame) -> DataFrame:
     """The distinct ``tweet_id`` that the notices in the topic and in the archive name."""
     texts = archive.select("tweet").union(records.select("record_value"))
-    notices = _with_id(texts.where(F.col("tweet").rlike(_MAY_BE_NOTICE)), "$.delete.status.id_str")
+    may_be_notice = F.greatest(*map(F.col("tweet").contains, _SIGNS_OF_A_NOTICE))
+    notices = _with_id(texts.where(may_be_notice), "$.delete.status.id_str")
     return having(notices, "tweet_id").select("tweet_id").distinct()
 
 

@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from songwire import schemas
+from songwire.operators.splits import across_cores
 from songwire.settings import StreamSettings
 from songwire.storage import files
 from songwire.storage.folders import AppendFolder, RawArchive
@@ -37,17 +38,6 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     return across_cores(read_table(spark, data_dir, name))
 
 
-def across_cores(scanned: DataFrame) -> DataFrame:
-    """Deal out a scan or a batch that would leave most of the cluster idle. Others are unchanged.
-
-    Messages and pages compress tenfold and more, so a file that is too small for Spark to split
-    can still take one core many seconds to parse. A large input has more splits than there are
-    cores, and is never shuffled here.
-    """
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, settings: StreamSettings
 ) -> DataFrame:

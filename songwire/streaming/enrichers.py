@@ -16,7 +16,8 @@ from songwire.operators.pages import (
     newest_per_link,
     page_fields,
 )
-from songwire.sources.tables import across_cores, read_for_parsing
+from songwire.operators.splits import across_cores
+from songwire.sources.tables import read_table
 from songwire.sources.web import Fetcher
 from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import Measured, measured
@@ -110,4 +111,4 @@ class LivePages(Enricher):
 
 def stored_pages(spark: SparkSession, data_dir: str) -> Enricher:
     """Enriches from the page fetches in ``data_dir``, taken as complete."""
-    return StoredPages(lambda: newest_pages(read_for_parsing(spark, data_dir, "page_fetches")))
+    return StoredPages(lambda: newest_pages(read_table(spark, data_dir, "page_fetches")))

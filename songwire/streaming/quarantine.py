@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from songwire import schemas
 from songwire.operators.messages import with_rejection
+from songwire.operators.splits import across_cores
 from songwire.settings import StreamSettings, catch_up
-from songwire.sources.tables import across_cores, stream_table
+from songwire.sources.tables import stream_table
 from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import cached, work_folder
 from songwire.streaming.runner import start_job

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from songwire import schemas
+from songwire.operators.splits import across_cores
 from songwire.plans.models import reposts
 from songwire.settings import StreamSettings, catch_up
-from songwire.sources.tables import across_cores, read_for_parsing, stream_table
+from songwire.sources.tables import read_for_parsing, stream_table
 from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import work_folder
 from songwire.streaming.runner import start_job

@@ -8,8 +8,9 @@ from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import MINUTE_MS, floor_div
 from songwire.operators.lookup import lookup
 from songwire.operators.posts import authored_posts
+from songwire.operators.splits import across_cores
 from songwire.settings import StreamSettings, catch_up
-from songwire.sources.tables import across_cores, stream_table
+from songwire.sources.tables import stream_table
 from songwire.storage.folders import Batch
 from songwire.storage.scratch import Measured, measured, work_folder
 from songwire.storage.tables import UpsertTable

@@ -1,4 +1,4 @@
-"""Stateful steps that several streaming jobs share."""
+"""Keeping a flood of copies away from the one task that holds their key's state."""
 
 from collections.abc import Sequence
 
@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per distinct key, in the batch that first sees it, however late a repeat comes.
+def thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key and Arrow batch, as a first step before ``dropDuplicates``.
 
-    Spark sends all copies of a key to the one task that holds its state, without combining them
-    first. A flood of copies is therefore thinned to one per Arrow batch before the shuffle. Only
-    the keys travel to Python.
+    On a stream, Spark shuffles all copies of a key without combining them first, as it would in a
+    batch job. This step has no state and no shuffle, and only the keys travel to Python.
     """
 
     @F.pandas_udf("boolean")
     def is_first_here(key_columns: pd.DataFrame) -> pd.Series:
         return ~key_columns.duplicated()
 
-    thinned = stream.where(is_first_here.asNondeterministic()(F.struct(*keys)))
-    return thinned.dropDuplicates(list(keys))
+    return stream.where(is_first_here.asNondeterministic()(F.struct(*keys)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songwire.functions.links import DEFAULT_HOST
+from songwire.functions.times import MINUTE_MS, floor_to
 from songwire.operators.posts import authored_posts, having
 from songwire.operators.ranking import top_per_group
 from songwire.settings import StreamSettings, catch_up
@@ -13,10 +14,10 @@ from songwire.storage.folders import Batch
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import UpsertTable
 from songwire.streaming.runner import start_job
-from songwire.streaming.state import first_sightings
+from songwire.streaming.state import thinned
 
-WINDOW = "60 minutes"
-REFRESH = "15 minutes"
+WINDOW_MINUTES = 60
+REFRESH_MINUTES = 15
 LIST_LENGTH = 5
 
 
@@ -38,12 +39,15 @@ class TrendingLinks(UpsertTable):
         def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
             return {"ranking": self.upsert(rows)}
 
-        window = F.window(F.timestamp_millis("posted_ms"), WINDOW, REFRESH)
-        sharers = having(authored_posts(records, host), "url").select(
-            window["start"].alias("window_start"), "url", "user_id"
+        step = floor_to(F.col("posted_ms"), REFRESH_MINUTES * MINUTE_MS).alias("step_ms")
+        shares = having(authored_posts(records, host), "url").select(step, "url", "user_id")
+        window = F.window(
+            F.timestamp_millis("step_ms"), f"{WINDOW_MINUTES} minutes", f"{REFRESH_MINUTES} minutes"
         )
         counts = (
-            first_sightings(sharers, sharers.columns)
+            thinned(shares, shares.columns)
+            .select(window["start"].alias("window_start"), "url", "user_id")
+            .dropDuplicates()
             .groupBy("window_start", "url")
             .agg(F.count("*").alias("users"))
         )

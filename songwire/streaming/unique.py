@@ -11,7 +11,7 @@ from songwire.sources.tables import stream_table
 from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import work_folder
 from songwire.streaming.runner import start_job
-from songwire.streaming.state import first_sightings
+from songwire.streaming.state import thinned
 
 
 class UniquePosts(AppendFolder):
@@ -32,7 +32,7 @@ class UniquePosts(AppendFolder):
 
         fields = {"tweet_id": string_at("$.id_str"), "digest": digest("tweet")}
         messages = with_json_fields(records.selectExpr("record_value AS tweet"), "tweet", fields)
-        new = first_sightings(having(messages, "tweet_id"), ["digest"])
+        new = thinned(having(messages, "tweet_id"), ["digest"]).dropDuplicates(["digest"])
         return start_job("unique-posts", new.select("tweet_id", "tweet"), store, settings)
 
 

@@ -14,8 +14,9 @@ from songwire.operators.messages import with_post_fields
 from songwire.operators.pages import newest_pages, newest_per_link
 from songwire.operators.posts import having, timed_posts
 from songwire.operators.ranking import greatest_per_key
+from songwire.operators.splits import across_cores
 from songwire.settings import StreamSettings, catch_up
-from songwire.sources.tables import across_cores, read_table, stream_table
+from songwire.sources.tables import read_table, stream_table
 from songwire.storage.folders import Batch
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import UpsertTable
@@ -32,7 +33,7 @@ class PageSnapshot(UpsertTable):
 
     def start(self, fetches: DataFrame, settings: StreamSettings) -> StreamingQuery:
         def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
-            return {"pages": self.upsert(newest_pages(across_cores(rows)))}
+            return {"pages": self.upsert(newest_pages(rows))}
 
         return start_job("page-snapshot", fetches, store, settings)
 

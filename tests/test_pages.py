@@ -75,7 +75,8 @@ def test_entities_are_decoded_as_the_standard_library_does(spark):
     assert evaluate(spark, decode_entities(F.col("text")), texts) == expected
 
 
-def test_the_newest_usable_fetch_is_taken_whole(spark, either_size):
+@pytest.mark.parametrize("splits", [1, 4])
+def test_the_newest_usable_fetch_is_taken_whole(spark, either_size, splits):
     fetches = [
         (9, link("a"), at(0), 200, page("old")),
         (1, link("a"), at(1), 200, page("tied")),
@@ -84,5 +85,5 @@ def test_the_newest_usable_fetch_is_taken_whole(spark, either_size):
         (4, link("a"), at(2), 200, None),
         (5, link("b"), at(2), None, page("silent")),
     ]
-    pages = newest_pages(frame(spark, "page_fetches", fetches))
+    pages = newest_pages(frame(spark, "page_fetches", fetches).repartition(splits))
     assert pages.select("fetch_id", "main_title", "artist").collect() == [(2, "newest", None)]

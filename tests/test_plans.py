@@ -9,10 +9,11 @@ from songwire.operators.enrichment import clean_rows, page_index
 from songwire.operators.messages import with_post_fields
 from songwire.operators.pages import newest_pages
 from songwire.operators.posts import timed_posts
+from songwire.operators.splits import across_cores
 from songwire.plans.audits.topic import offset_continuity
 from songwire.plans.reports.audiences import song_lengths
 from songwire.plans.reports.charts import top_hashtags
-from songwire.sources.tables import across_cores, read_table
+from songwire.sources.tables import read_table
 
 
 @pytest.fixture
@@ -44,7 +45,7 @@ def test_cleaning_parses_once_in_the_jvm_and_shuffles_nothing(table, plan):
 
 
 def test_raw_text_stays_out_of_the_shuffles_of_a_large_join(table, plan, as_if_large):
-    pages = newest_pages(table("page_fetches"))
+    pages = newest_pages(table("page_fetches").union(table("page_fetches")))
     rows = clean_rows(table("topic_records"), "record_value", page_index(pages))
     shuffled = shuffled_columns(plan(pages) + plan(rows))
     assert "_slice" in shuffled
