@@ -1,10 +1,11 @@
 """One installation's settings, read from a TOML file. ``songwire.example.toml`` explains each."""
 
 import tomllib
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, fields
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, fields, is_dataclass
 from pathlib import Path
-from typing import Any, TypeVar
+from types import UnionType
+from typing import Any, TypeVar, get_args, get_origin
 
 from songwire.functions.links import DEFAULT_HOST
 from songwire.operators.pages import MAX_PAGE_AGE_SECONDS
@@ -22,11 +23,7 @@ class ConfigError(ValueError):
 @dataclass(frozen=True)
 class FeedConfig:
     landing: str | None = None
-    terms: Sequence[str] | None = None
-
-    def __post_init__(self):
-        if isinstance(self.terms, str):
-            raise ConfigError(f'feed.terms must be a list, such as ["{self.terms}"]')
+    terms: list[str] | None = None
 
 
 @dataclass(frozen=True)
@@ -82,12 +79,12 @@ def load_config(path: Path | None = None, overrides: Iterable[str] = ()) -> Conf
         raise ConfigError(f"cannot read {path}: {error}") from error
     for override in overrides:
         _apply(override, values)
-    _check_keys(values, Config, "")
+    _check_section(values, Config, "")
     if "data" not in values:
         raise ConfigError("the setting 'data' must name the folder of the tables")
 
     def section(name: str, kind: type[Section], **defaults: Any) -> Section:
-        _check_keys(values.get(name, {}), kind, f"{name}.")
+        _check_section(values.get(name, {}), kind, f"{name}.")
         return kind(**defaults | values.get(name, {}))
 
     data, host = values["data"].rstrip("/"), values.get("host", DEFAULT_HOST)
@@ -117,11 +114,21 @@ def _apply(override: str, values: dict[str, Any]) -> None:
         values[key] = text
 
 
-def _check_keys(values: Mapping[str, Any], kind: type, prefix: str) -> None:
-    known = [setting.name for setting in fields(kind)]
-    for key in values:
+def _check_section(values: Mapping[str, Any], kind: type, prefix: str) -> None:
+    known = {setting.name: setting.type for setting in fields(kind)}
+    for key, value in values.items():
         if key not in known:
             raise ConfigError(f"unknown setting {prefix}{key}; known are {', '.join(known)}")
+        wanted = _toml_type(known[key])
+        if not isinstance(value, wanted) and (wanted, type(value)) != (float, int):
+            raise ConfigError(f"{prefix}{key} must be of type {wanted.__name__}, not {value!r}")
+
+
+def _toml_type(annotation: Any) -> type:
+    """TOML has no null and no generics, and gives a section as a dict."""
+    if isinstance(annotation, UnionType):
+        annotation = get_args(annotation)[0]
+    return dict if is_dataclass(annotation) else get_origin(annotation) or annotation
 
 
 def _check_choice(name: str, value: str, *choices: str) -> None:

@@ -37,7 +37,7 @@ def page_fields(fetches: DataFrame) -> DataFrame:
     """One row per usable fetch: ``fetch_id``, ``url``, ``fetched_at`` and the six page columns.
 
     A missing title is empty, a missing property null, and a missing or bad duration 0. Of several
-    tags for one property the first counts. The HTML is dropped here, before any join or grouping.
+    tags for one property the first counts.
     """
     pages = fetches.where(is_usable())
     for name, step in _reading_steps().items():

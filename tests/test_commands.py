@@ -14,7 +14,7 @@ from songwire.plans.upkeep.backfill import write_repaired
 from songwire.plans.upkeep.compaction import post_tables, write_compact_posts
 from songwire.queries import all_queries
 from songwire.sources.topics import KafkaTopic
-from tests.building import add_rows, at, link, page, post
+from tests.building import START_MS, add_rows, at, link, page, post, record
 
 EXAMPLE = Path(__file__).parents[1] / "songwire.example.toml"
 NOTICE = '{"delete": {"status": {"id_str": "2"}}}'
@@ -59,7 +59,10 @@ def test_overrides_are_typed_and_win_over_the_file(spark):
         ("stream.intervall=5", "unknown setting stream.intervall"),
         ("streams.drain=true", "unknown setting streams"),
         ("topic.start=newest", "earliest, latest"),
-        ("feed.terms=tunes", "must be a list"),
+        ("feed.terms=tunes", "feed.terms must be of type list"),
+        ("stream.drain=no", "stream.drain must be of type bool"),
+        ("pages.refresh_seconds=1h", "pages.refresh_seconds must be of type float"),
+        ("topic=posts", "topic must be of type dict"),
         ("drain", "key=value"),
     ],
 )
@@ -106,6 +109,35 @@ def test_upkeep_and_queries_find_what_the_consumer_wrote(site, tmp_path, capsys)
     assert "Band" in capsys.readouterr().out
 
 
+def test_intake_resume_and_fetch_store_where_show_reads(site, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "feed").write_text("one\n")
+    add_rows(tmp_path, "topic_records", [record(offset, "no link") for offset in range(3)])
+    add_rows(tmp_path, "offset_commits", [(1, "mine", 0, 2, at(0))])
+    progress = f"--set stream.progress={tmp_path}/progress"
+    songwire(site, f"intake --drain --set feed.landing={tmp_path}/in {progress}")
+    songwire(site, "resume --drain --set topic.group=mine")
+    songwire(site, "fetch")
+    songwire(site, f"show progress {progress} --output {tmp_path}/out")
+    assert stored(site, "intake", "value") == {("one",): 1}
+    assert stored(site, "resume", "record_offset") == {(2,): 1}
+    assert stored(site, "positions", "group_name", "next_offset") == {("mine", 3): 1}
+    assert stored(site, "fetch", "url") == {}
+    assert site.spark.read.parquet(f"{tmp_path}/out").first().input_rows == 1
+
+
+def test_models_are_fitted_and_applied(site, tmp_path):
+    add_rows(tmp_path, "topic_records", [record(0, post())])
+    shares = [{"batch_ms": START_MS - 1, "user_id": name, "artist": name} for name in "ab"]
+    add_rows(tmp_path, "landed_posts", shares)
+    songwire(site, f"train-reposts {tmp_path}/model")
+    songwire(site, f"repost-scores {tmp_path}/model --drain --set topic.start=earliest")
+    assert stored(site, "repost-scores", "tweet_id") == {("1",): 1}
+    for command, rows in (("recommend", 2), ("forecast", 14)):
+        songwire(site, f"{command} 2025-04-07 --output {tmp_path}/{command}")
+        assert site.spark.read.parquet(f"{tmp_path}/{command}").count() == rows
+
+
 def test_a_replay_replaces_only_the_days_that_it_covers(site, tmp_path, caplog):
     times = [at(-1e-6), at(0), at(86_399.999_999), at(86_400)]
     add_rows(tmp_path, "archived_messages", [(time, post(url=link("a"))) for time in times])

@@ -20,12 +20,7 @@ def data_dir(request):
 
 
 def test_rolling_audiences_are_close_to_the_exact_ones(spark, data_dir):
-    exact = database(data_dir).sql(f"""
-        WITH shares AS (FROM ({statement("timed_posts")}) WHERE artist <> '' AND user_id NOTNULL)
-        SELECT days.artist, days.day, count(DISTINCT user_id)
-        FROM (SELECT DISTINCT artist, day FROM shares) AS days
-        JOIN shares ON shares.artist = days.artist AND days.day - shares.day BETWEEN 0 AND 6
-        GROUP BY ALL""")
+    exact = database(data_dir).sql(statement("exact_rolling_audience"))
     rows = estimates.approx_rolling_audience(spark, str(data_dir)).collect()
     assert {(artist, day): users for artist, day, users in rows} == {
         (artist, day): pytest.approx(users, rel=0.05) for artist, day, users in exact.fetchall()
@@ -44,13 +39,7 @@ def test_daily_sketches_of_a_large_audience_combine_over_any_days(spark):
 
 
 def test_delay_quantiles_hold_their_ranks(spark, data_dir):
-    exact = database(data_dir).sql(f"""
-        SELECT epoch_us(arrived_at) // 3600000000 * 3600,
-               list_sort(list(epoch_us(arrived_at) // 1000 - posted_ms))
-        FROM (SELECT DISTINCT partition_id, record_offset, arrived_at, posted_ms
-              FROM ({statement("topic_posts")}) WHERE posted_ms IS NOT NULL)
-        GROUP BY ALL""")
-    hours = dict(exact.fetchall())
+    hours = dict(database(data_dir).sql(statement("hourly_delays")).fetchall())
     result = estimates.approx_arrival_delay(spark, str(data_dir))
     rows = result.withColumn("hour_start", F.unix_seconds("hour_start")).collect()
     assert sorted(row.hour_start for row in rows) == sorted(hours)

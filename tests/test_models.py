@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from songwire.functions.times import DAY_MS, start_ms
+from songwire.functions.times import start_ms
 from songwire.plans.models import forecast, recommendations, reposts, segments
 from songwire.sources.tables import read_table, stream_table
 from songwire.statements import statement
@@ -16,12 +16,11 @@ from songwire.streaming.scoring import RepostScores
 from tests.building import frame
 from tests.comparing import assert_matches_sql, database
 
+CANDIDATES = statement("repost_candidates")
+
 
 def shares_in(data_dir) -> list[tuple[str, str, date]]:
-    shares = database(data_dir).sql(f"""
-        SELECT user_id, artist, DATE '1970-01-01' + (batch_ms // {DAY_MS})::INT
-        FROM landed_posts WHERE user_id IS NOT NULL AND artist <> ''""")
-    return shares.fetchall()
+    return database(data_dir).sql(statement("daily_artist_shares")).fetchall()
 
 
 def lists_of(suggestions) -> dict[str, list[str]]:
@@ -78,35 +77,13 @@ def test_segments_are_settled_and_tighter_than_favourite_times(spark, sample_dir
 
 
 def test_profiles_count_each_post_once(spark, awkward_dir):
-    parts = (f"avg((part = {n})::INT) AS {name}" for n, name in enumerate(segments.DAY_PARTS))
-    profiles = f"""
-        SELECT user_id, count(*) AS posts, {", ".join(parts)}
-        FROM (SELECT user_id, min(posted_ms) % {DAY_MS} // {DAY_MS // 4} AS part
-              FROM ({statement("timed_posts")})
-              WHERE user_id IS NOT NULL AND tweet_id IS NOT NULL
-              GROUP BY user_id, tweet_id)
-        GROUP BY user_id HAVING posts >= 5"""
     result = segments.listener_segments(spark, str(awkward_dir)).drop("segment")
-    assert assert_matches_sql(result, profiles, awkward_dir) > 0
-
-
-def candidates_sql() -> str:
-    return f"""
-        WITH posts AS ({statement("topic_posts")})
-        SELECT tweet_id, follower,
-               tweet_id IN (SELECT doc ->> '$.retweeted_status.id_str' FROM posts
-                            WHERE json_type(doc, '$.retweeted_status.id_str') = 'VARCHAR')
-                   AS reposted,
-               epoch_us(arrived_at) >= {start_ms(reposts.HELD_OUT_FROM)}000 AS held_out
-        FROM posts
-        WHERE user_id IS NOT NULL AND NOT list_contains(json_keys(doc), 'retweeted_status')
-        QUALIFY row_number() OVER (
-            PARTITION BY tweet_id ORDER BY arrived_at, partition_id, record_offset) = 1"""
+    assert assert_matches_sql(result, statement("posting_profiles"), awkward_dir) > 0
 
 
 def test_held_out_posts_have_their_true_labels(spark, awkward_dir):
     result = reposts.repost_likelihood(spark, str(awkward_dir)).drop("probability")
-    held_out = f"SELECT * EXCLUDE (held_out) FROM ({candidates_sql()}) WHERE held_out"
+    held_out = f"SELECT * EXCLUDE (held_out) FROM ({CANDIDATES}) WHERE held_out"
     assert assert_matches_sql(result, held_out, awkward_dir) > 0
 
 
@@ -115,7 +92,7 @@ def test_the_repost_model_beats_the_base_rate_and_scores_a_stream_alike(
 ):
     records, saved = read_table(spark, str(sample_dir), "topic_records"), str(tmp_path / "model")
     posts = reposts.predict_reposts(records, saved).toPandas()
-    training = f"SELECT avg(reposted::INT) FROM ({candidates_sql()}) WHERE NOT held_out"
+    training = f"SELECT avg(reposted::INT) FROM ({CANDIDATES}) WHERE NOT held_out"
     [(base_rate,)] = database(sample_dir).sql(training).fetchall()
 
     def area_under_curve(scores) -> float:
@@ -137,7 +114,7 @@ def test_the_repost_model_beats_the_base_rate_and_scores_a_stream_alike(
 
 
 def test_forecasts_are_as_good_as_the_better_baseline(spark, sample_dir):
-    users = Counter((artist, day) for _, artist, day in set(shares_in(sample_dir)))
+    users = Counter((artist, day) for _, artist, day in shares_in(sample_dir))
     artists = {artist for artist, day in users if day < forecast.HELD_OUT_FROM}
     week = [forecast.HELD_OUT_FROM + timedelta(days) for days in range(7)]
     rows = sorted(forecast.artist_share_forecast(spark, str(sample_dir)).collect())

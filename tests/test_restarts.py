@@ -31,6 +31,7 @@ JOBS = {
     "profiles": (TOPIC, {"profiles": "user_profile_upsert"}),
     "trending": (TOPIC, {"trending": "stream_trending_links"}),
     "artist-hours": (TOPIC, {"artist-hours": "stream_artist_hourly"}),
+    "heavy-links": (TOPIC, {"heavy-links": "exact_heavy_links"}),
     "sessions": (TOPIC, {"sessions": "stream_user_sessions"}),
     "page-wait": ([*TOPIC, "page_fetches"], {"page-wait": "stream_page_wait"}),
 }
@@ -82,15 +83,3 @@ def test_nothing_is_lost_or_repeated(run_in_pieces, tmp_path, command):
         columns = database(tmp_path).sql(statement(name)).columns
         stored = commands.RESULTS[result](site).select(*columns)
         assert assert_matches_sql(stored, statement(name), tmp_path) > 0
-
-
-def test_heavy_links_are_not_counted_twice(run_in_pieces, tmp_path):
-    """With so few links the sketch is exact."""
-    site = run_in_pieces("heavy-links", TOPIC)
-    counts = f"""
-        SELECT url, count(*) AS estimated_rows, (sum(count(*)) OVER ())::BIGINT AS linked_rows
-        FROM ({statement("longest_link")})
-        WHERE url IS NOT NULL
-        GROUP BY url
-        QUALIFY estimated_rows >= 0.004 * linked_rows"""
-    assert assert_matches_sql(commands.RESULTS["heavy-links"](site), counts, tmp_path) > 0
