@@ -17,6 +17,7 @@ from songwire.installation import Installation
 from songwire.queries import all_queries
 from songwire.session import build_session
 from songwire.streaming.progress import ProgressLog
+from songwire.streaming.signals import stopping_on_signals
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 # How each parameter of a command is given. One with a default is an option, the others positional.
@@ -51,25 +52,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         _run(args.command, load_config(args.config, args.overrides), arguments)
     except ConfigError as error:
         parser.error(str(error))
-    except KeyboardInterrupt:
-        parser.exit(130, "stopped\n")
 
 
 def _run(command: Callable, config: Config, arguments: dict) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"songwire-{_name(command)}")
     with ExitStack() as stack:
-        if command in commands.STREAMING and config.stream.progress:
-            stack.enter_context(ProgressLog(spark, config.stream.progress).listening())
-        stack.callback(_stop_streams, spark)
+        if command in commands.STREAMING:
+            stack.enter_context(stopping_on_signals(spark))
+            if config.stream.progress:
+                stack.enter_context(ProgressLog(spark, config.stream.progress).listening())
         command(Installation(spark, config), **arguments)
 
 
-def _stop_streams(spark: SparkSession) -> None:
-    """An interrupted command leaves its query running. The batch in hand is redone next time."""
-    for query in spark.streams.active:
-        query.stop()
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="songwire", description=songwire.__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")

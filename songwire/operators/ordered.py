@@ -18,11 +18,15 @@ Order = Sequence[Column | str]
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows in an ``order`` within each of their ``keys``, with their block in ``_block``."""
+    """Rows in an ``order`` within each of their ``keys``, with their block in ``_block``.
+
+    ``ranges`` is the number of blocks, if they are of equal size and each should have its own task.
+    """
 
     blocked: DataFrame
     keys: Sequence[str]
     order: Order
+    ranges: int | None = None
 
     @classmethod
     def in_ranges(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> "Ordered":
@@ -32,7 +36,8 @@ class Ordered:
         to make them, so a costly frame should be checkpointed first.
         """
         ranged = rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-        return cls(ranged, keys, order).stored()
+        stored = checkpointed(ranged)
+        return cls(stored, keys, order, ranges=stored.rdd.getNumPartitions())
 
     @classmethod
     def in_blocks(
@@ -74,11 +79,10 @@ class Ordered:
             .orderBy("_is_input", *self.order)
             .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
         )
-        running = (
-            inputs.unionByName(carried, allowMissingColumns=True)
-            .withColumn(name, aggregate("_value").over(within_block))
-            .where("_is_input")
-        )
+        both = inputs.unionByName(carried, allowMissingColumns=True)
+        if self.ranges:
+            both = both.repartitionById(self.ranges, "_block")
+        running = both.withColumn(name, aggregate("_value").over(within_block)).where("_is_input")
         return replace(self, blocked=running.drop("_value", "_is_input"))
 
     def with_previous(self, *columns: str) -> "Ordered":

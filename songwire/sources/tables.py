@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from songwire import schemas
-from songwire.operators.splits import across_cores
+from songwire.operators.splits import across_cores, has_few_splits
 from songwire.settings import StreamSettings
 from songwire.storage import files
 from songwire.storage.folders import AppendFolder, RawArchive
@@ -44,6 +44,19 @@ def stream_table(
     return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name], settings)
 
 
+def stream_for_parsing(
+    spark: SparkSession, data_dir: str, name: str, settings: StreamSettings
+) -> DataFrame:
+    """``stream_table`` for a job that parses inside its query, where no batch can be measured.
+
+    Whether to deal out the rows is decided once, by the table's present size.
+    """
+    stream = stream_table(spark, data_dir, name, settings)
+    if has_few_splits(read_table(spark, data_dir, name)):
+        return stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
+
+
 def follow(folder: AppendFolder, settings: StreamSettings) -> DataFrame:
     """Follow what another job appends, even if that job has yet to write its first batch."""
     if not files.exists(folder.spark, folder.path):

@@ -9,7 +9,7 @@ from songwire.functions.times import MINUTE_MS, floor_to
 from songwire.operators.posts import authored_posts, having
 from songwire.operators.ranking import top_per_group
 from songwire.settings import StreamSettings, catch_up
-from songwire.sources.tables import stream_table
+from songwire.sources.tables import stream_for_parsing
 from songwire.storage.folders import Batch
 from songwire.storage.scratch import work_folder
 from songwire.storage.tables import UpsertTable
@@ -63,6 +63,6 @@ def stream_trending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five leading links of every window of the stored topic."""
     work = work_folder(spark, "trending")
     settings, job = catch_up(spark, work), TrendingLinks(spark, f"{work}/ranking")
-    records = stream_table(spark, data_dir, "topic_records", settings)
+    records = stream_for_parsing(spark, data_dir, "topic_records", settings)
     job.start(records, settings).awaitTermination()
     return job.read()

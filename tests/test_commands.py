@@ -1,6 +1,8 @@
 """The settings, and the upkeep commands on what the consumer has written."""
 
 import shlex
+import signal
+import threading
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -13,7 +15,7 @@ from songwire.installation import Installation
 from songwire.plans.upkeep.backfill import write_repaired
 from songwire.plans.upkeep.compaction import post_tables, write_compact_posts
 from songwire.queries import all_queries
-from songwire.sources.topics import KafkaTopic
+from songwire.sources.topics import FolderTopic, KafkaTopic
 from tests.building import START_MS, add_rows, at, link, page, post, record
 
 EXAMPLE = Path(__file__).parents[1] / "songwire.example.toml"
@@ -126,6 +128,21 @@ def test_intake_resume_and_fetch_store_where_show_reads(site, tmp_path):
     assert site.spark.read.parquet(f"{tmp_path}/out").first().input_rows == 1
 
 
+def test_a_stop_signal_lets_the_running_batch_finish(site, tmp_path, monkeypatch):
+    add_rows(tmp_path, "feed_lines", [(1, 1, at(0), "tunes")])
+    send = FolderTopic.send
+
+    def signal_and_send(*arguments):
+        signal.pthread_kill(threading.main_thread().ident, signal.SIGTERM)
+        return send(*arguments)
+
+    monkeypatch.setattr(FolderTopic, "send", signal_and_send)
+    with pytest.raises(SystemExit, match=str(128 + signal.SIGTERM)):
+        songwire(site, """produce --set 'feed.terms=["tunes"]' --set stream.interval_ms=60000""")
+    assert stored(site, "topic", "record_value") == {("tunes",): 1}
+    assert site.spark.streams.active == []
+
+
 def test_models_are_fitted_and_applied(site, tmp_path):
     add_rows(tmp_path, "topic_records", [record(0, post())])
     shares = [{"batch_ms": START_MS - 1, "user_id": name, "artist": name} for name in "ab"]

@@ -53,10 +53,11 @@ def test_ranks_run_on_across_ranges(spark, as_if_large):
     assert [row.rank for row in ranked] == [*range(1, 61), *range(1, 241)]
 
 
-def test_ranges_split_one_key(spark, as_if_large):
+def test_a_running_total_of_one_key_is_shared_evenly_by_the_tasks(spark, as_if_large):
     rows = spark.range(20_000).selectExpr("id", "'hot' AS key")
-    blocks = Ordered.in_ranges(rows, ["key"], ["id"]).blocked.groupBy("_block").count()
-    assert max(size for _, size in blocks.collect()) < 20_000 * 0.4
+    totals = Ordered.in_ranges(rows, ["key"], ["id"]).with_running("total", F.sum, F.col("id"))
+    tasks = totals.rows.groupBy(F.spark_partition_id()).agg(F.count("total"))
+    assert max(size for _, size in tasks.collect()) < 20_000 * 0.4
 
 
 @pytest.mark.parametrize("forward", [False, True])
