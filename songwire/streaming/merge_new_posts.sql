@@ -1,5 +1,6 @@
 WITH messages AS (
-    SELECT (epoch_us(arrived_at) // 1000 + 4999) // 5000 * 5000 AS kept, record_value AS raw
+    SELECT ceil(floor(epoch_us(arrived_at) / 1000) / 5000)::BIGINT * 5000 AS kept,
+           record_value AS raw
     FROM topic_records
 ), versions AS (
     FROM landed_posts

@@ -128,6 +128,18 @@ def test_intake_resume_and_fetch_store_where_show_reads(site, tmp_path):
     assert site.spark.read.parquet(f"{tmp_path}/out").first().input_rows == 1
 
 
+@pytest.mark.parametrize("source", ["snapshot", "live"])
+def test_the_consumer_can_enrich_from_the_page_snapshot(site, tmp_path, source):
+    """The page never grows too old here, so the live source has nothing to fetch."""
+    add_rows(tmp_path, "topic_records", [record(0, post(url=link("a")))])
+    add_rows(tmp_path, "page_fetches", [(1, link("a"), at(0), 200, page())])
+    songwire(site, "page-snapshot --drain")
+    pages = f"--set pages.source={source} --set pages.max_age_seconds=1e12"
+    songwire(site, f"consume --only clean --drain --set topic.start=earliest {pages}")
+    assert stored(site, "clean", "artist") == {("Band",): 1}
+    assert stored(site, "fetch", "fetch_id") == {(1,): 1}
+
+
 def test_a_stop_signal_lets_the_running_batch_finish(site, tmp_path, monkeypatch):
     add_rows(tmp_path, "feed_lines", [(1, 1, at(0), "tunes")])
     send = FolderTopic.send
