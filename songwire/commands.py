@@ -17,6 +17,7 @@ from songwire.plans.upkeep.crawling import fetch_due_pages
 from songwire.plans.upkeep.deletions import erase_deleted, erased_stores
 from songwire.plans.upkeep.replay import read_replayed, replay_days
 from songwire.queries import all_queries
+from songwire.settings import HOST_SETTING
 from songwire.sources.tables import follow
 from songwire.streaming.artist_hours import ArtistHours
 from songwire.streaming.consumer import start_consumer
@@ -203,6 +204,7 @@ def forecast(site: Installation, held_out_from: date, output: str | None = None)
 
 def query(site: Installation, name: str, output: str | None = None) -> None:
     """Run a ready-made query over the tables in the data folder."""
+    site.spark.conf.set(HOST_SETTING, site.host)
     _deliver(all_queries()[name](site.spark, site.config.data), output)
 
 

@@ -22,12 +22,16 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class FeedConfig:
+    """Where the producer's messages come from, and which of them it forwards."""
+
     landing: str | None = None
     terms: list[str] | None = None
 
 
 @dataclass(frozen=True)
 class TopicConfig:
+    """Where the topic is, and where a job that has never run starts in it."""
+
     path: str | None = None
     servers: str | None = None
     name: str = "posts"
@@ -44,6 +48,8 @@ class TopicConfig:
 
 @dataclass(frozen=True)
 class OutputConfig:
+    """Where the consumer writes."""
+
     archive: str | None = None
     archive_format: str = "avro"
     clean: str | None = None
@@ -51,6 +57,8 @@ class OutputConfig:
 
 @dataclass(frozen=True)
 class PagesConfig:
+    """Where enrichment takes its pages from, and how fresh they are kept."""
+
     source: str = "fetches"
     refresh_seconds: float = 600
     max_age_seconds: float = MAX_PAGE_AGE_SECONDS
@@ -61,6 +69,8 @@ class PagesConfig:
 
 @dataclass(frozen=True)
 class Config:
+    """All settings, with one attribute per section of the file."""
+
     data: str
     host: str
     stream: StreamSettings

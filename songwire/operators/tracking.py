@@ -16,6 +16,7 @@ def normal_terms(terms: Iterable[str | None]) -> list[str]:
 
 
 def terms_from_table(track_terms: DataFrame) -> list[str]:
+    """The table's ``normal_terms``. A list that is too long is an error, never cut short."""
     rows = track_terms.select("term").distinct().take(MAX_TERMS + 1)
     if len(rows) > MAX_TERMS:
         raise ValueError(f"a list of tracked terms may have at most {MAX_TERMS} entries")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from songwire.functions.documents import with_json_fields
 from songwire.functions.links import DEFAULT_HOST, link_host
 from songwire.operators.messages import POST_FIELDS, linked_records, typed_fields
+from songwire.settings import service_host
 from songwire.sources.tables import read_for_parsing, read_table
 
 
@@ -55,4 +56,4 @@ def blanked_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookalike_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts in the topic that pass for the music service without being it."""
-    return foreign_hosts(read_table(spark, data_dir, "topic_records"))
+    return foreign_hosts(read_table(spark, data_dir, "topic_records"), service_host(spark))

@@ -8,6 +8,7 @@ from songwire.operators.messages import linked_records
 from songwire.operators.ordered import join_as_of
 from songwire.operators.pages import newest_pages, page_fields
 from songwire.schemas import RECORD_ID
+from songwire.settings import service_host
 from songwire.sources.tables import read_for_parsing, read_table
 
 
@@ -35,7 +36,8 @@ def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row of sixteen columns per topic row, enriched from its link's newest page."""
     pages = page_index(newest_pages(read_table(spark, data_dir, "page_fetches")))
-    return clean_rows(read_for_parsing(spark, data_dir, "topic_records"), "record_value", pages)
+    records = read_for_parsing(spark, data_dir, "topic_records")
+    return clean_rows(records, "record_value", pages, service_host(spark))
 
 
 def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,4 +45,5 @@ def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages_at_arrival(
         read_table(spark, data_dir, "topic_records"),
         read_for_parsing(spark, data_dir, "page_fetches"),
+        service_host(spark),
     )

@@ -9,6 +9,7 @@ from songwire.functions.text import device_name
 from songwire.operators.messages import POST_FIELDS, with_link, with_post_fields
 from songwire.operators.posts import having
 from songwire.schemas import RECORD_ID
+from songwire.settings import service_host
 from songwire.sources.tables import read_for_parsing, read_table
 
 
@@ -71,12 +72,12 @@ def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """The music link of every topic row: the longest mention of the service's host."""
     records = read_table(spark, data_dir, "topic_records")
-    return with_link(records, "record_value").select(*RECORD_ID, "url")
+    return with_link(records, "record_value", service_host(spark)).select(*RECORD_ID, "url")
 
 
 def link_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every music link in the topic, including those that lose against a longer one."""
-    return all_links(read_table(spark, data_dir, "topic_records"))
+    return all_links(read_table(spark, data_dir, "topic_records"), service_host(spark))
 
 
 def source_devices(spark: SparkSession, data_dir: str) -> DataFrame:

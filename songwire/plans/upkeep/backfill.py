@@ -34,6 +34,7 @@ def repair_lookups(landed: DataFrame, fetches: DataFrame) -> DataFrame:
 
 
 def repaired_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The table that ``write_repaired`` writes under ``path``."""
     schema = f"{schemas.LANDED_POSTS}, repaired BOOLEAN"
     return SnapshotTable(spark, table_path(path, "landed_posts"), schema)
 

@@ -20,6 +20,7 @@ class PostTables(NamedTuple):
 
 
 def post_tables(spark: SparkSession, path: str) -> PostTables:
+    """The tables that ``write_compact_posts`` writes under ``path``."""
     return PostTables(
         posts=daily_table(spark, table_path(path, "landed_posts"), schemas.LANDED_POSTS),
         no_id=daily_table(spark, table_path(path, "rows_without_id"), schemas.LANDED_POSTS),
@@ -27,6 +28,7 @@ def post_tables(spark: SparkSession, path: str) -> PostTables:
 
 
 def message_table(spark: SparkSession, path: str) -> SnapshotTable:
+    """The table that ``write_compact_messages`` writes at ``path``."""
     return daily_table(spark, path, "first_written_at TIMESTAMP, tweet STRING, copies BIGINT")
 
 

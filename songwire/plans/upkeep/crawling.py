@@ -10,6 +10,7 @@ from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import SECOND_MS, floor_div, now_ms
 from songwire.operators.messages import linked_records
 from songwire.operators.pages import FETCH_ORDER, MAX_PAGE_AGE_SECONDS, is_usable
+from songwire.settings import service_host
 from songwire.sources.tables import read_table
 from songwire.sources.web import Fetcher
 from songwire.storage.folders import AppendFolder, Batch
@@ -96,14 +97,14 @@ def fetch_due_pages(
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new list for the fetcher: the topic's links that still have no usable page."""
-    frontier = links_without_page(
-        read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "page_fetches")
-    )
+    records = read_table(spark, data_dir, "topic_records")
+    fetches = read_table(spark, data_dir, "page_fetches")
+    frontier = links_without_page(records, fetches, service_host(spark))
     return publish(frontier, work_folder(spark, "frontier")).read()
 
 
 def stale_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's links that were still shared more than a day after their page was fetched."""
-    return links_with_stale_page(
-        read_table(spark, data_dir, "topic_records"), read_table(spark, data_dir, "page_fetches")
-    )
+    records = read_table(spark, data_dir, "topic_records")
+    fetches = read_table(spark, data_dir, "page_fetches")
+    return links_with_stale_page(records, fetches, host=service_host(spark))

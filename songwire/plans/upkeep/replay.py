@@ -11,6 +11,7 @@ from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import day_of
 from songwire.operators.enrichment import clean_rows, page_index
 from songwire.operators.pages import newest_pages
+from songwire.settings import service_host
 from songwire.sources.tables import read_for_parsing, read_table
 from songwire.storage.folders import read_folder
 from songwire.storage.scratch import work_folder
@@ -51,6 +52,7 @@ def replay_days(
 
 
 def read_replayed(spark: SparkSession, path: str) -> DataFrame:
+    """All days that replays have written to ``path``."""
     rows = read_folder(spark, path, f"day DATE, {schemas.CLEAN_ROWS}")
     return rows.select("day", *schemas.CLEAN_COLUMNS)
 
@@ -59,5 +61,6 @@ def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table of clean, enriched rows, rebuilt by day from the whole raw archive."""
     path = work_folder(spark, "replay")
     archive = read_for_parsing(spark, data_dir, "archived_messages")
-    replay_days(archive, read_table(spark, data_dir, "page_fetches"), path)
+    fetches = read_table(spark, data_dir, "page_fetches")
+    replay_days(archive, fetches, path, host=service_host(spark))
     return read_replayed(spark, path)

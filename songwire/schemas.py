@@ -42,6 +42,7 @@ def names(schema: str) -> tuple[str, ...]:
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
+    """A scan of no files, which has file metadata columns like any other and starts no task."""
     return spark.read.schema(schema).parquet()
 
 

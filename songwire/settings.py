@@ -1,11 +1,14 @@
-"""How a streaming job runs."""
+"""Settings that many jobs share."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import BATCH_INTERVAL_MS
 
+HOST_SETTING = "spark.songwire.host"
+
 _MEBIBYTE = 1024 * 1024
 _CATCH_UP_BYTES_PER_CORE = 256 * _MEBIBYTE
 
@@ -36,6 +39,11 @@ class StreamSettings:
         return f"{self.checkpoint}/{job}"
 
 
+def service_host(spark: SparkSession) -> str:
+    """The music service's host for the ready-made queries, which take it from the session."""
+    return spark.conf.get(HOST_SETTING, DEFAULT_HOST)
+
+
 def catch_up(spark: SparkSession, work: str, progress: str | None = None) -> StreamSettings:
     """Settings for draining a backlog: batches that fill the cluster, written by all its tasks."""
     return StreamSettings(

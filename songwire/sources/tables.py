@@ -41,6 +41,7 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, settings: StreamSettings
 ) -> DataFrame:
+    """One of ``schemas.TABLES`` as a stream, from its first file on."""
     return stream_files(spark, table_path(data_dir, name), schemas.TABLES[name], settings)
 
 

@@ -48,6 +48,8 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 
 
 class SameSiteRedirects(urllib.request.HTTPRedirectHandler):
+    """Takes a redirect to another host or scheme as the answer, instead of following it."""
+
     def redirect_request(self, request, body, code, message, headers, new_url):
         if urlsplit(new_url)[:2] != urlsplit(request.full_url)[:2]:
             return None

@@ -62,6 +62,7 @@ def write_sealed(
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
 ) -> Sealed:
+    """Write ``rows`` and then the seal, an empty file with their number in its name."""
     count = counted_write(
         rows, lambda writer: writer.save(folder.path, file_format, partitionBy=list(partition_by))
     )

@@ -17,6 +17,7 @@ from songwire.operators.pages import (
     page_fields,
 )
 from songwire.operators.splits import across_cores
+from songwire.settings import service_host
 from songwire.sources.tables import read_table
 from songwire.sources.web import Fetcher
 from songwire.storage.folders import AppendFolder, Batch
@@ -111,4 +112,6 @@ class LivePages(Enricher):
 
 def stored_pages(spark: SparkSession, data_dir: str) -> Enricher:
     """Enriches from the page fetches in ``data_dir``, taken as complete."""
-    return StoredPages(lambda: newest_pages(read_table(spark, data_dir, "page_fetches")))
+    return StoredPages(
+        lambda: newest_pages(read_table(spark, data_dir, "page_fetches")), service_host(spark)
+    )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from songwire.functions.links import DEFAULT_HOST
 from songwire.operators.messages import linked_records
-from songwire.settings import StreamSettings, catch_up
+from songwire.settings import StreamSettings, catch_up, service_host
 from songwire.sources.tables import stream_table
 from songwire.storage.folders import Batch
 from songwire.storage.scratch import work_folder
@@ -51,5 +51,5 @@ def approx_heavy_links(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "heavy-links")
     settings, job = catch_up(spark, work), HeavyLinks(spark, f"{work}/links")
     records = stream_table(spark, data_dir, "topic_records", settings)
-    job.start(records, settings).awaitTermination()
+    job.start(records, settings, service_host(spark)).awaitTermination()
     return job.read()

@@ -12,7 +12,7 @@ from songwire.operators.messages import linked_records
 from songwire.operators.ordered import join_as_of
 from songwire.operators.pages import page_fields
 from songwire.operators.posts import having
-from songwire.settings import StreamSettings, catch_up
+from songwire.settings import StreamSettings, catch_up, service_host
 from songwire.sources.tables import stream_for_parsing, stream_table
 from songwire.storage.folders import Batch
 from songwire.storage.scratch import measured, work_folder
@@ -120,5 +120,5 @@ def stream_page_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     settings, job = catch_up(spark, work), PageWait(spark, work)
     records = stream_table(spark, data_dir, "topic_records", settings)
     fetches = stream_for_parsing(spark, data_dir, "page_fetches", settings)
-    job.start(records, fetches, settings).awaitTermination()
+    job.start(records, fetches, settings, service_host(spark)).awaitTermination()
     return job.read()

@@ -9,7 +9,7 @@ from songwire.functions.times import MINUTE_MS, floor_div
 from songwire.operators.lookup import lookup
 from songwire.operators.posts import authored_posts
 from songwire.operators.splits import across_cores
-from songwire.settings import StreamSettings, catch_up
+from songwire.settings import StreamSettings, catch_up, service_host
 from songwire.sources.tables import stream_table
 from songwire.storage.folders import Batch
 from songwire.storage.scratch import Measured, measured, work_folder
@@ -140,5 +140,5 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "sessions")
     settings, job = catch_up(spark, work), UserSessions(spark, work)
     records = stream_table(spark, data_dir, "topic_records", settings)
-    job.start(records, settings).awaitTermination()
+    job.start(records, settings, service_host(spark)).awaitTermination()
     return job.read()

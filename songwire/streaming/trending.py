@@ -8,7 +8,7 @@ from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import MINUTE_MS, floor_to
 from songwire.operators.posts import authored_posts, having
 from songwire.operators.ranking import top_per_group
-from songwire.settings import StreamSettings, catch_up
+from songwire.settings import StreamSettings, catch_up, service_host
 from songwire.sources.tables import stream_for_parsing
 from songwire.storage.folders import Batch
 from songwire.storage.scratch import work_folder
@@ -64,5 +64,5 @@ def stream_trending_links(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "trending")
     settings, job = catch_up(spark, work), TrendingLinks(spark, f"{work}/ranking")
     records = stream_for_parsing(spark, data_dir, "topic_records", settings)
-    job.start(records, settings).awaitTermination()
+    job.start(records, settings, service_host(spark)).awaitTermination()
     return job.read()

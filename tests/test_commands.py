@@ -15,6 +15,7 @@ from songwire.installation import Installation
 from songwire.plans.upkeep.backfill import write_repaired
 from songwire.plans.upkeep.compaction import post_tables, write_compact_posts
 from songwire.queries import all_queries
+from songwire.settings import HOST_SETTING
 from songwire.sources.topics import FolderTopic, KafkaTopic
 from tests.building import START_MS, add_rows, at, link, page, post, record
 
@@ -140,6 +141,15 @@ def test_the_consumer_can_enrich_from_the_page_snapshot(site, tmp_path, source):
     assert stored(site, "fetch", "fetch_id") == {(1,): 1}
 
 
+def test_queries_use_the_configured_host(site, tmp_path, capsys):
+    add_rows(tmp_path, "topic_records", [record(0, post(url="music.example/a"))])
+    try:
+        songwire(site, "query longest_link --set host=music.example")
+    finally:
+        site.spark.conf.unset(HOST_SETTING)
+    assert "https://music.example/a" in capsys.readouterr().out
+
+
 def test_a_stop_signal_lets_the_running_batch_finish(site, tmp_path, monkeypatch):
     add_rows(tmp_path, "feed_lines", [(1, 1, at(0), "tunes")])
     send = FolderTopic.send
