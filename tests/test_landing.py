@@ -191,6 +191,25 @@ def test_resuming_follows_a_rewind_and_then_its_own_positions(
     assert resume("first") == resume("lost and made anew") == ["0:3", "0:5", "0:6", "1:6"]
 
 
+def test_a_stop_before_the_positions_are_saved_archives_nothing_twice(
+    spark, topic, deliver, settings, tmp_path, monkeypatch
+):
+    deliver(record(0, "read"), record(1, "unread"))
+    commits = frame(spark, "offset_commits", [(1, "lander", 0, 1, at(0))])
+    reached = position_table(spark, str(tmp_path / "positions"))
+
+    def resume() -> list[str]:
+        archive = record_archive(spark, str(tmp_path / "archive"))
+        start_from_commits(topic, commits, archive, reached, settings).awaitTermination()
+        return values(archive.read(), "tweet")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(reached, "upsert", refuse)
+        resume()
+    assert resume() == ["unread"]
+    assert reached.read().collect() == [("lander", 0, 2)]
+
+
 def test_accepted_and_rejected_records_are_the_whole_input(
     spark, topic, deliver, settings, tmp_path
 ):
