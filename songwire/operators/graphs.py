@@ -70,6 +70,8 @@ def connected_components(edges: DataFrame) -> Measured:
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the first of
     itself and its neighbours in a pseudo-random order. That removes a constant share of the nodes
     in expectation and never adds an edge, so even a long chain takes logarithmically many steps.
+    Two steps in three use the nodes' own order instead, which collapses a star around its least
+    node at once, where a random order would only halve it.
     """
     with iteration_steps(edges.sparkSession) as step:
         merges, remaining = [], step(_simple(edges))
@@ -93,7 +95,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _shuffled(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(str(seed)), node).alias("order"), F.col(node).alias("node"))
+    order = F.xxhash64(F.lit(str(seed)), node) if seed % 3 == 2 else F.lit(0)
+    return F.struct(order.alias("order"), F.col(node).alias("node"))
 
 
 def relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:
