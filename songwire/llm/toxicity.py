@@ -28,15 +28,17 @@ _TYPICAL_WORDS = 300
 class ToxicitySettings:
     """The fit sees at most ``max_texts`` texts of ``max_bytes`` in all from each of its two sets.
 
-    Its features are the ``max_terms`` words that are most clearly commoner in the toxic set, as
-    far as their G-statistic reaches ``min_evidence``. ``sparsity`` is the L1 penalty on them.
+    Its features are the ``max_terms`` words that are most clearly commoner in the toxic set. Each
+    needs a G-statistic of ``min_evidence``, and by the prior at least the share ``min_purity`` of
+    the texts that use it must be toxic. ``sparsity`` is the L1 penalty on their weights.
     """
 
     max_texts: int = 6_000
     max_bytes: int = 24 * 1024 * 1024
     max_terms: int = 1_000
-    min_evidence: float = 10.0
-    sparsity: float = 2e-5
+    min_evidence: float = 4.0
+    min_purity: float = 0.4
+    sparsity: float = 1e-6
     steps: int = 600
     learning_rate: float = 0.1
 
@@ -71,7 +73,7 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """The chance that ``text`` is toxic. A text without words gets that of the bias alone."""
+        """From 0 to 1, and 0.5 or more for a toxic ``text``. Without words, the bias decides."""
         return per_text(self.score_chunk, text, "DOUBLE")
 
     def score_chunk(self, texts: pa.Array) -> pa.Array:
@@ -111,7 +113,7 @@ def fit_toxicity(
         if confirmed.all() or not confirmed.any():
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
         uses = both.select("example", "confirmed", F.inline("found.terms"))
-        terms = _telling_terms(uses, int(confirmed.sum()), int((~confirmed).sum()), settings)
+        terms = _telling_terms(uses, confirmed, prior, settings)
         chosen = toxic.sparkSession.createDataFrame(pa.table({"term": terms}))
         used = uses.join(F.broadcast(chosen), "term", "semi").toArrow()
     used = used.sort_by([("example", "ascending"), ("term", "ascending")])
@@ -137,20 +139,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def minimise_risk(
     features: Features, terms: int, confirmed: np.ndarray, prior: float, settings: ToxicitySettings
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias of least non-negative risk under the logistic loss, by Adam.
+    """Weights and bias of least non-negative risk under the sigmoid loss, by Adam.
 
     While the estimated risk on harmless texts is negative, a step goes to raise it instead.
     """
     as_toxic = np.where(confirmed, prior / confirmed.sum(), 0)
     as_harmless = np.where(confirmed, 0, 1 / (~confirmed).sum()) - as_toxic
     theta, mean, square = np.zeros((3, terms + 1))
+    theta[-1] = np.log((prior + 1e-6) / (1 - prior + 1e-6))
     for step in range(1, settings.steps + 1):
-        margins = features.times(theta) + theta[-1]
-        scores = _sigmoid(margins)
-        if as_harmless @ np.logaddexp(0, margins) >= 0:
-            slopes = as_toxic * (scores - 1) + as_harmless * scores
-        else:
-            slopes = -as_harmless * scores
+        scores = _sigmoid(features.times(theta) + theta[-1])
+        pull = as_harmless - as_toxic if as_harmless @ scores >= 0 else -as_harmless
+        slopes = pull * scores * (1 - scores)
         by_term = np.bincount(features.terms, features.values * slopes[features.texts], terms)
         gradient = np.append(by_term + settings.sparsity, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
@@ -180,17 +180,19 @@ def _count_terms(texts: pa.Array) -> pa.StructArray:
 
 
 def _telling_terms(
-    uses: DataFrame, toxic: int, unlabelled: int, settings: ToxicitySettings
+    uses: DataFrame, confirmed: np.ndarray, prior: float, settings: ToxicitySettings
 ) -> pa.Array:
     def log_likelihood(hits: Column, texts: int) -> Column:
         return sum(F.coalesce(n * F.log(n / texts), F.lit(0.0)) for n in (hits, texts - hits))
 
+    toxic, unlabelled = int(confirmed.sum()), int((~confirmed).sum())
     p, u = F.count_if("confirmed"), F.count_if(~F.col("confirmed"))
     apart = log_likelihood(p, toxic) + log_likelihood(u, unlabelled)
     evidence = 2 * (apart - log_likelihood(p + u, toxic + unlabelled))
+    is_telling = prior * p / toxic > max(prior, settings.min_purity) * u / unlabelled
     best = (
         uses.groupBy("term")
-        .agg(F.when(p / toxic > u / unlabelled, evidence).alias("evidence"))
+        .agg(F.when(is_telling, evidence).alias("evidence"))
         .where(F.col("evidence") >= settings.min_evidence)
         .orderBy(F.desc("evidence"), "term")
         .limit(settings.max_terms)
