@@ -56,10 +56,10 @@ def has_key(path: str) -> Column:
     return F.try_variant_get(_DOCUMENT, path, "variant").isNotNull()
 
 
-def integer_at(path: str) -> Column:
+def integer_at(path: str, within: Column | str = _DOCUMENT) -> Column:
     """A number within 64 bits that is written without a fraction or an exponent."""
-    is_integer = F.schema_of_variant(F.try_variant_get(_DOCUMENT, path, "variant")) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(_DOCUMENT, path, "bigint"))
+    is_integer = F.schema_of_variant(F.try_variant_get(within, path, "variant")) == "BIGINT"
+    return F.when(is_integer, F.try_variant_get(within, path, "bigint"))
 
 
 def count_at(path: str) -> Column:

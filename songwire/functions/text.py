@@ -1,5 +1,6 @@
 """String expressions for post texts, source tags and tracked terms."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -65,5 +66,5 @@ def mentions_any(text: Column, terms: Sequence[str]) -> Column:
 
 
 def string_array(texts: Sequence[str]) -> Column:
-    """A literal that keeps its type when it is empty."""
-    return F.lit(list(texts)).cast("array<string>")
+    """A constant that is one node of the plan, whether it holds no text or very many."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

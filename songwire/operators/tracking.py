@@ -3,12 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from songwire.functions.text import mentions_any
 
-# Terms are a hand-kept setting that becomes part of the query plan, not a table that grows.
-MAX_TERMS = 10_000
-
 
 def normal_terms(terms: Iterable[str | None]) -> list[str]:
     """The distinct terms in lower case and without outer spaces. Blank ones are ignored."""
@@ -16,11 +14,9 @@ def normal_terms(terms: Iterable[str | None]) -> list[str]:
 
 
 def terms_from_table(track_terms: DataFrame) -> list[str]:
-    """The table's ``normal_terms``. A list that is too long is an error, never cut short."""
-    rows = track_terms.select("term").distinct().take(MAX_TERMS + 1)
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"a list of tracked terms may have at most {MAX_TERMS} entries")
-    return normal_terms(row.term for row in rows)
+    """The table's ``normal_terms``. They are a hand-kept setting, not data that grows."""
+    distinct = track_terms.select(F.lower(F.trim("term")).alias("term")).distinct()
+    return sorted(row.term for row in distinct.collect() if row.term)
 
 
 def is_tracked(text: Column, terms: Iterable[str | None]) -> Column:

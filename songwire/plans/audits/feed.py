@@ -69,7 +69,10 @@ def withheld_posts(lines: DataFrame) -> DataFrame:
     loss is the growth of the greatest total seen so far.
     """
     fields = {"post": string_at("$.id_str"), "track": integer_at("$.limit.track")}
-    total = F.when(F.col("track").between(0, _MAX_WITHHELD), F.col("track"))
+    # Parsing loses the sign of -0, but not once a digit is put after every minus.
+    signed = integer_at("$.limit.track", F.try_parse_json(F.regexp_replace("line", "-", "-1")))
+    track = F.col("track")
+    total = F.when(track.between(1, _MAX_WITHHELD) | ((track == 0) & (signed == 0)), track)
     hours = (
         with_json_fields(lines, "line", fields)
         .groupBy("connection_id", hour_of("received_at").alias("hour_start"))

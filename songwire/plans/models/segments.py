@@ -13,7 +13,6 @@ from songwire.storage.scratch import checkpointed
 
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 
-_MAX_ITERATIONS = 50
 _SETTLED_SHARE = 0.01
 
 Centres = Sequence[Sequence[float]]
@@ -40,7 +39,7 @@ def with_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
     points = checkpointed(profiles.groupBy(F.array(*DAY_PARTS).alias("point")).count())
     centres = previous = [[float(part == peak) for part in DAY_PARTS] for peak in DAY_PARTS]
     was_split = True
-    for _ in range(_MAX_ITERATIONS):
+    while True:
         groups = _summarise(points, centres, previous)
         moved, users = sum(group.moved for group in groups), sum(group.users for group in groups)
         if not groups or (not was_split and moved <= _SETTLED_SHARE * users):

@@ -38,11 +38,15 @@ class RepostScores(AppendFolder):
 
 
 def stream_repost_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored topic's posts, scored as a stream by a model of the days before the last."""
+    """The stored topic's posts from the held-out day on, scored as a stream.
+
+    The model knows only what had arrived before that day: those posts, and those reposts of them.
+    """
     work = work_folder(spark, "repost-scores")
     settings, job = catch_up(spark, work), RepostScores(spark, f"{work}/scores")
-    posts = reposts.labelled_posts(read_for_parsing(spark, data_dir, "topic_records"))
-    model = reposts.train(posts.where(reposts.arrived_before(reposts.HELD_OUT_FROM)))
+    is_past = reposts.arrived_before(reposts.HELD_OUT_FROM)
+    past = read_for_parsing(spark, data_dir, "topic_records").where(is_past)
+    model = reposts.train(reposts.labelled_posts(past))
     records = stream_table(spark, data_dir, "topic_records", settings)
-    job.start(records, model, settings).awaitTermination()
+    job.start(records.where(~is_past), model, settings).awaitTermination()
     return job.read()

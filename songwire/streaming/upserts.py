@@ -55,7 +55,8 @@ class PostTable(UpsertTable):
         def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
             return {"posts": self.upsert(enricher.clean(rows, batch, keep=["batch_ms"]))}
 
-        batch_ms = batch_time("arrived_at", settings.interval_ms).alias("batch_ms")
+        # Not this job's own interval, or how often it runs would decide which version wins.
+        batch_ms = batch_time("arrived_at").alias("batch_ms")
         return start_job("posts", records.select(batch_ms, "record_value"), store, settings)
 
 
