@@ -6,6 +6,7 @@ iteration at most. Every join is salted or broadcast, so a hub may have any shar
 
 import itertools
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,28 +41,35 @@ def tree_roots(nodes: DataFrame) -> DataFrame:
 def _walk_to_the_end(links: DataFrame, step: Callable[..., Measured]) -> DataFrame:
     """Walk from each node until it is ``at`` an id that has no link onward.
 
-    Each iteration appends to every walk the walk of the node that it has reached, which doubles its
-    length. The shortest open walk that can end always does, so when none ends the rest are cycles.
+    Each iteration appends to every open walk the walk of the node that it has reached, which
+    doubles its length, and sets aside those that have ended. The shortest open walk that can end
+    always does, so when none ends the rest are cycles.
     """
     walk = F.struct("at", "came_from", "steps", "ended")
     open_walks = F.count_if(~F.col("ended"))
     first_step = links.selectExpr(
         "node", "parent AS at", "node AS came_from", "1L AS steps", "false AS ended"
     )
-    walks, open_before = step(first_step, open=open_walks), 0
-    while walks.metrics["open"] not in (0, open_before):
-        open_before = walks.metrics["open"]
-        onward = walks.select(F.col("node").alias("via"), walk.alias("onward"))
-        asking = walks.frame.withColumn("via", F.when(~F.col("ended"), F.col("at")))
-        extended = lookup(asking, onward, ["via"]).selectExpr(
+    every = latest = step(first_step, open=open_walks)
+    set_aside, open_before = latest.frame.limit(0), 0
+    while latest.metrics["open"] not in (0, open_before):
+        open_before = latest.metrics["open"]
+        onward = every.select(F.col("node").alias("at"), walk.alias("onward"))
+        extended = lookup(latest.frame.where("NOT ended"), onward, ["at"]).selectExpr(
             "node",
             "coalesce(onward.at, at) AS at",
             "coalesce(onward.came_from, came_from) AS came_from",
             "steps + coalesce(onward.steps, 0) AS steps",
             "coalesce(onward.ended, true) AS ended",
         )
-        walks = step(extended, open=open_walks)
-    return walks.frame
+        if latest.rows > open_before:
+            set_aside = set_aside.union(latest.frame.where("ended"))
+        size_aside = every.size_bytes if latest.rows > open_before else 0
+        latest = step(extended, open=open_walks)
+        every = replace(
+            every, frame=set_aside.union(latest.frame), size_bytes=size_aside + latest.size_bytes
+        )
+    return every.frame
 
 
 def connected_components(edges: DataFrame) -> Measured:

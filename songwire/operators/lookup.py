@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from songwire.storage.scratch import Measured, measured
 
 _SLICES_PER_PARTITION = 4
+_BITMAP_WORDS = 1 << 20
 
 
 def lookup(
@@ -30,6 +32,21 @@ def lookup(
     return salt.spread(rows).join(salt.replicate(table.frame), salt.keys, how).drop(Salt.COLUMN)
 
 
+def sifted(rows: DataFrame, wanted: Measured, key: str, how: str = "semi") -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted`` and perhaps some others, without a shuffle.
+
+    Keys that are too many to broadcast are hashed into a bitmap of a fixed size. With ``how``
+    'anti', the result is exactly the remaining rows.
+    """
+    if wanted.fits_broadcast:
+        return rows.join(wanted.hinted(), key, how)
+    word = F.pmod(F.xxhash64(key), _BITMAP_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(key), 64))
+    bitmap = F.broadcast(wanted.frame.groupBy(word).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_set, how)
+
+
 class Salt:
     """Cuts each key into as many slices as its share of the rows calls for; most keys into one."""
 
@@ -52,11 +69,12 @@ class Salt:
         """Assign each row to one slice of its key. Null keys match nothing and may go anywhere."""
         has_null = F.array_contains(F.array(*map(F.isnull, self._plain_keys)), True)
         slices = F.when(has_null, self._most_slices).otherwise(F.coalesce("_slices", F.lit(1)))
-        # The input partition also separates equal rows, and unlike a random number it is the same
-        # when a lost task runs again.
+        # The content separates the rows of one input partition, and the partition separates equal
+        # rows. Unlike a random number, both are the same when a lost task runs again.
+        content = F.hash(*self._plain_keys, *_exact_fields(rows.schema)).cast("bigint")
         return (
             rows.join(self._hot, self._plain_keys, "left")
-            .withColumn(self.COLUMN, F.spark_partition_id() % slices)
+            .withColumn(self.COLUMN, F.pmod(content + F.spark_partition_id(), slices))
             .drop("_slices")
         )
 
@@ -65,3 +83,9 @@ class Salt:
         sliced = table.join(self._hot, self._plain_keys, "left")
         every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
         return sliced.withColumn(self.COLUMN, every_slice).drop("_slices")
+
+
+def _exact_fields(schema: T.StructType) -> list[str]:
+    """The quoted names of the plain columns, except floats, whose sums may differ between runs."""
+    exact = T.IntegralType | T.StringType | T.BinaryType | T.TimestampType | T.DateType
+    return [f"`{field.name}`" for field in schema if isinstance(field.dataType, exact)]

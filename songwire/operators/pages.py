@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from songwire.functions.evaluation import with_computed
 from songwire.functions.markup import attribute, decode_entities, head_elements, title_text
 from songwire.functions.text import single_spaced, strict_int
+from songwire.functions.times import MINUTE_MS
+from songwire.operators.lookup import sifted
 from songwire.operators.ranking import greatest_per_key
 from songwire.operators.splits import across_cores, has_few_splits
 from songwire.schemas import PAGE_COLUMNS
-from songwire.storage.scratch import measured
+from songwire.storage.scratch import Measured, measured
 
 # The meta property behind each page column other than the title.
 META_PROPERTIES = {
@@ -27,12 +29,25 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 # Titles change, so the page of a link that is still being shared is fetched again at this age.
 MAX_PAGE_AGE_SECONDS = 24 * 60 * 60
 
+_FIRST_PAUSE_MS = MINUTE_MS
+
 
 def is_usable() -> Column:
     """Whether a fetch brought a page. Error pages have a body too, so the status decides."""
     return F.col("http_status").eqNullSafe(200) & F.col("html").isNotNull()
 
 
+def retry_pause_ms(status: Column, failures: Column, longest_ms: int) -> Column:
+    """How long to leave a link alone after a fetch that brought no page.
+
+    While the service is silent, throttling or failing, the pause doubles with each of the link's
+    ``failures``. Any other answer, such as 404, is believed for the longest pause.
+    """
+    may_pass = status.isNull() | (status == 429) | (status >= 500)
+    doubled = F.when(may_pass, _FIRST_PAUSE_MS * F.pow(2.0, failures - 1))
+    return F.least(doubled, F.lit(longest_ms)).cast("bigint")
+
+
 def page_fields(fetches: DataFrame) -> DataFrame:
     """One row per usable fetch: ``fetch_id``, ``url``, ``fetched_at`` and the six page columns.
 
@@ -46,21 +61,28 @@ def page_fields(fetches: DataFrame) -> DataFrame:
     return pages.select("fetch_id", "url", "fetched_at", *PAGE_COLUMNS)
 
 
-def newest_pages(fetches: DataFrame) -> DataFrame:
+def newest_pages(fetches: DataFrame, links: Measured | None = None) -> DataFrame:
     """The ``page_fields`` of each link's newest usable fetch, from a scan or a batch of fetches.
 
     Links are fetched again and again, and parsing a page costs ten times as much as reading it. So
-    a first pass finds the newest fetches and only those are parsed. Where their ids are too many
-    to broadcast, all pages are parsed instead, which is still cheaper than shuffling the HTML.
-    A small input does not repay the first pass either.
+    a first pass finds the newest fetches, and the others are sifted out where they lie, without a
+    shuffle of the HTML. A small input does not repay the first pass. If ``links`` are given,
+    the fetches of other links are sifted out too.
     """
-    if has_few_splits(fetches):
-        return newest_per_link(page_fields(across_cores(fetches)))
+    is_small = has_few_splits(fetches)
+    fetches = across_cores(fetches)
+    if links:
+        fetches = sifted(fetches, links, "url")
+    if is_small:
+        return newest_per_link(page_fields(fetches))
     last_id = F.max_by("fetch_id", F.struct(*FETCH_ORDER)).alias("fetch_id")
     wanted = measured(fetches.where(is_usable()).groupBy("url").agg(last_id).drop("url"))
-    if wanted.fits_broadcast:
-        fetches = fetches.join(wanted.hinted(), "fetch_id", "semi")
-    return newest_per_link(page_fields(fetches))
+    return newest_per_link(page_fields(sifted(fetches, wanted, "fetch_id")))
+
+
+def pages_of(links: DataFrame, fetches: DataFrame) -> DataFrame:
+    """``newest_pages`` for at least every ``url`` in ``links``, without parsing all the others."""
+    return newest_pages(fetches, measured(links.select("url").distinct()))
 
 
 def newest_per_link(pages: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import posting_ms
 from songwire.operators.messages import with_link, with_post_fields
+from songwire.operators.ranking import greatest_per_key
+from songwire.schemas import LANDED_COLUMNS
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -35,3 +37,9 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     """``user_id`` and ``posted_ms`` of each post once, at the least time that a copy of it has."""
     timed = timed_posts(posts, "user_id", "tweet_id")
     return timed.groupBy("user_id", "tweet_id").agg(F.min("posted_ms").alias("posted_ms"))
+
+
+def latest_versions(posts: DataFrame, *preferring: str) -> DataFrame:
+    """Each landed post once: its row that is greatest in ``preferring``, and then the latest."""
+    order = [*preferring, *(name for name in LANDED_COLUMNS if name != "tweet_id")]
+    return greatest_per_key(having(posts, "tweet_id"), ["tweet_id"], order)

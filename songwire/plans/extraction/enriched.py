@@ -4,28 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from songwire.functions.links import DEFAULT_HOST
 from songwire.operators.enrichment import clean_rows, page_index
+from songwire.operators.lookup import lookup, sifted
 from songwire.operators.messages import linked_records
 from songwire.operators.ordered import join_as_of
-from songwire.operators.pages import newest_pages, page_fields
-from songwire.schemas import RECORD_ID
+from songwire.operators.pages import FETCH_ORDER, is_usable, newest_pages, page_fields
+from songwire.operators.splits import across_cores
+from songwire.schemas import PAGE_COLUMNS, RECORD_ID
 from songwire.settings import service_host
 from songwire.sources.tables import read_for_parsing, read_table
+from songwire.storage.scratch import checkpointed, measured
 
 
 def pages_at_arrival(records: DataFrame, fetches: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """Each distinct linked record with its page as last seen when the record arrived.
 
     Later fetches never change a row, so replaying old records gives what it gave the first time.
+    The timeline holds only the ids of fetches, and only those that some record saw are parsed.
     """
     joined = join_as_of(
         linked_records(records, host).distinct(),
-        page_fields(fetches),
+        fetches.where(is_usable()).select("url", *FETCH_ORDER),
         key="url",
         row_time="arrived_at",
         event_time="fetched_at",
         tiebreak="fetch_id",
     )
-    return joined.select(*RECORD_ID, "url", "event.*").drop("fetched_at").fillna({"duration": 0})
+    seen = checkpointed(joined.select(*RECORD_ID, "url", "event.fetch_id"))
+    wanted = measured(seen.select("fetch_id").distinct())
+    pages = page_fields(sifted(across_cores(fetches), wanted, "fetch_id"))
+    enriched = lookup(seen, measured(pages.select("fetch_id", *PAGE_COLUMNS)), ["fetch_id"])
+    return enriched.select(*seen.columns, *PAGE_COLUMNS).fillna({"duration": 0})
 
 
 def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +52,6 @@ def enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's linked records, each with the page that was known when it arrived."""
     return pages_at_arrival(
         read_table(spark, data_dir, "topic_records"),
-        read_for_parsing(spark, data_dir, "page_fetches"),
+        read_table(spark, data_dir, "page_fetches"),
         service_host(spark),
     )

@@ -1,29 +1,32 @@
 """Repairing landed rows whose page lookup failed, from pages that have been fetched since."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songwire import schemas
 from songwire.operators.enrichment import page_index
 from songwire.operators.lookup import lookup
-from songwire.operators.pages import newest_pages
+from songwire.operators.pages import pages_of
 from songwire.sources.tables import read_table, table_path
-from songwire.storage.scratch import work_folder
+from songwire.storage.scratch import Measured, work_folder
 from songwire.storage.tables import SnapshotTable
 
 
-def repair_lookups(landed: DataFrame, fetches: DataFrame) -> DataFrame:
+def lookup_failed() -> Column:
+    """Whether there is a link but no title. An empty title means that the page was found."""
+    return F.col("url").isNotNull() & F.col("main_title").isNull()
+
+
+def repair_lookups(landed: DataFrame, pages: Measured) -> DataFrame:
     """Every landed row, with the page columns filled in and ``repaired`` set where possible.
 
-    A lookup failed if there is a link but no title; an empty title means that the page was found.
-    Only those rows enter the join, so the bulk of the table is never shuffled. Rows that an earlier
-    pass repaired keep their mark.
+    Only the failed lookups enter the join with the ``page_index``, so the bulk of the table is
+    never shuffled. Rows that an earlier pass repaired keep their mark.
     """
     if "repaired" not in landed.columns:
         landed = landed.withColumn("repaired", F.lit(False))
-    failed = F.col("url").isNotNull() & F.col("main_title").isNull()
-    page = F.struct(*schemas.PAGE_COLUMNS).alias("page")
-    pages = page_index(newest_pages(fetches)).select("url", page)
+    failed = lookup_failed()
+    pages = pages.select("url", F.struct(*schemas.PAGE_COLUMNS).alias("page"))
     found = F.col("page").isNotNull()
     filled = {
         name: F.when(found, F.col("page")[name]).otherwise(F.col(name))
@@ -42,7 +45,8 @@ def repaired_table(spark: SparkSession, path: str) -> SnapshotTable:
 def write_repaired(landed: DataFrame, fetches: DataFrame, path: str) -> SnapshotTable:
     """Store the repaired rows as the landed table in ``path``, where ``landed`` may come from."""
     table = repaired_table(landed.sparkSession, path)
-    table.replace(repair_lookups(landed, fetches))
+    pages = page_index(pages_of(landed.where(lookup_failed()), fetches))
+    table.replace(repair_lookups(landed, pages))
     return table
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from songwire import schemas
 from songwire.functions.times import day_of, day_of_ms
-from songwire.operators.posts import having
-from songwire.operators.ranking import greatest_per_key
+from songwire.operators.lookup import sifted
+from songwire.operators.posts import having, latest_versions
 from songwire.sources.tables import read_table, table_path
-from songwire.storage.scratch import work_folder
+from songwire.storage.scratch import measured, work_folder
 from songwire.storage.tables import SnapshotTable, daily_table
 
 
@@ -32,16 +32,29 @@ def message_table(spark: SparkSession, path: str) -> SnapshotTable:
     return daily_table(spark, path, "first_written_at TIMESTAMP, tweet STRING, copies BIGINT")
 
 
+def as_archive(compacted: DataFrame) -> DataFrame:
+    """The rows of a ``message_table`` as archived messages, for jobs that read an archive."""
+    return compacted.select(F.col("first_written_at").alias("written_at"), "tweet")
+
+
+def best_copies(landed: DataFrame) -> DataFrame:
+    """Each post once. A copy whose page lookup worked is preferred, and then the latest."""
+    copies = landed.withColumn("has_page", F.col("main_title").isNotNull())
+    return latest_versions(copies, "has_page").drop("has_page")
+
+
 def write_compact_posts(landed: DataFrame, path: str) -> PostTables:
-    """Store each post once as the landed table in ``path``, and all rows without an id beside it.
+    """Store the ``best_copies`` as the landed table in ``path``, and rows without an id beside it.
 
-    Of a post's copies, one whose page lookup worked is preferred, and then the latest.
+    Most posts have one row. A scan of the ids finds the others, and only those are compared.
     """
     tables = post_tables(landed.sparkSession, path)
     day = day_of_ms(F.col("batch_ms"))
-    copies = having(landed, "tweet_id").withColumn("has_page", F.col("main_title").isNotNull())
-    order = ["has_page", *(name for name in schemas.LANDED_COLUMNS if name != "tweet_id")]
-    tables.posts.replace(greatest_per_key(copies, ["tweet_id"], order).withColumn("day", day))
+    posts = having(landed, "tweet_id")
+    repeated = measured(posts.groupBy("tweet_id").count().where("count > 1").drop("count"))
+    contested = best_copies(sifted(posts, repeated, "tweet_id"))
+    single = sifted(posts, repeated, "tweet_id", "anti")
+    tables.posts.replace(single.unionByName(contested).withColumn("day", day))
     tables.no_id.replace(landed.where(F.col("tweet_id").isNull()).withColumn("day", day))
     return tables
 

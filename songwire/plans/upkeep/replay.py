@@ -10,7 +10,8 @@ from songwire import schemas
 from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import day_of
 from songwire.operators.enrichment import clean_rows, page_index
-from songwire.operators.pages import newest_pages
+from songwire.operators.messages import with_link
+from songwire.operators.pages import newest_pages, pages_of
 from songwire.settings import service_host
 from songwire.sources.tables import read_for_parsing, read_table
 from songwire.storage.folders import read_folder
@@ -41,7 +42,11 @@ def replay_days(
         archive = archive.where(F.col("written_at") <= datetime.combine(last_day, time.max, UTC))
         written &= F.col("day") <= last_day
     day = day_of("written_at").alias("day")
-    rows = clean_rows(archive, "tweet", page_index(newest_pages(fetches)), host, keep=[day])
+    if first_day or last_day:
+        pages = pages_of(with_link(archive, "tweet", host), fetches)
+    else:
+        pages = newest_pages(fetches)
+    rows = clean_rows(archive, "tweet", page_index(pages), host, keep=[day])
     replace_partitions(in_large_files(rows, "day"), path, "day")
 
     per_day = read_replayed(archive.sparkSession, path).where(written).groupBy("day").count()
