@@ -24,9 +24,13 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _PARAMETERS = {
     "only": {"choices": ["raw", "clean"], "help": "write just one of the two outputs"},
     "landed": {
-        "choices": ["clean", "posts", "compact-landed", "backfill", "erased-landed"],
+        "choices": ["clean", "posts", "compact-landed", "backfill", "erased-landed", "history"],
         "help": "which stored posts to start from, so that upkeep steps can be chained",
     },
+    "archive": {
+        "choices": ["raw", "compact-archive", "erased-archive"],
+        "help": "which stored messages to start from",
+    },
     "first_day": {**_DAY, "help": "first UTC day to cover"},
     "last_day": {**_DAY, "help": "last UTC day to cover"},
     "held_out_from": {**_DAY, "help": "first UTC day that the model must not learn from"},
@@ -42,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command is None:
         for name, query in sorted(all_queries().items()):
-            print(f"{name:26}{_summary(query)}")
+            print(f"{name:32}{_summary(query)}")
         return
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from songwire.config import ConfigError
 from songwire.installation import Installation
+from songwire.plans.audits import reconciliation
 from songwire.plans.models import reposts
 from songwire.plans.models.forecast import forecast_shares
 from songwire.plans.models.recommendations import recommend_artists
@@ -15,6 +16,7 @@ from songwire.plans.upkeep import compaction
 from songwire.plans.upkeep.backfill import repaired_table, write_repaired
 from songwire.plans.upkeep.crawling import fetch_due_pages
 from songwire.plans.upkeep.deletions import erase_deleted, erased_stores
+from songwire.plans.upkeep.history import history_table, publish_history
 from songwire.plans.upkeep.replay import read_replayed, replay_days
 from songwire.queries import all_queries
 from songwire.settings import HOST_SETTING
@@ -24,7 +26,12 @@ from songwire.streaming.consumer import start_consumer
 from songwire.streaming.end_to_end import run_both_sides
 from songwire.streaming.heavy_links import HeavyLinks
 from songwire.streaming.page_wait import PageWait
-from songwire.streaming.producer import message_folder, start_file_intake, start_producer
+from songwire.streaming.producer import (
+    message_folder,
+    receipt_folder,
+    start_file_intake,
+    start_producer,
+)
 from songwire.streaming.progress import ProgressLog
 from songwire.streaming.quarantine import Quarantine
 from songwire.streaming.resume import position_table, record_archive, start_from_commits
@@ -37,17 +44,19 @@ from songwire.streaming.upserts import PostTable, UserProfiles
 
 def produce(site: Installation) -> None:
     """Forward the feed's messages that mention a tracked term to the topic."""
-    start_producer(site.feed(), site.terms(), site.topic(), site.settings).awaitTermination()
+    feed, topic = site.feed(), site.topic()
+    start_producer(feed, site.terms(), topic, site.settings, site.receipts()).awaitTermination()
 
 
 def consume(site: Installation, only: str | None = None) -> None:
-    """Append the topic's messages to the raw archive and land their clean rows."""
+    """Archive the topic's messages, land their clean rows, and commit what both outputs hold."""
     start_consumer(
         site.topic(),
         site.settings,
         archive=None if only == "clean" else site.archive(),
         datasets=None if only == "raw" else site.datasets(),
-        enricher=site.enricher(),
+        enricher=site.enricher("consumer"),
+        commits=site.commits(),
         start=site.config.topic.start,
     ).awaitTermination()
 
@@ -61,7 +70,9 @@ def run(site: Installation) -> None:
         site.settings,
         archive=site.archive(),
         datasets=site.datasets(),
-        enricher=site.enricher(),
+        enricher=site.enricher("consumer"),
+        commits=site.commits(),
+        receipts=site.receipts(),
     )
 
 
@@ -76,7 +87,7 @@ def resume(site: Installation) -> None:
     """Archive what a consumer group has not read, starting from its saved offsets."""
     start_from_commits(
         site.topic(),
-        site.table("offset_commits"),
+        site.commits().read(),
         site.open(record_archive, "resume"),
         site.open(position_table, "positions"),
         site.settings,
@@ -104,9 +115,10 @@ def page_snapshot(site: Installation) -> None:
 
 def posts(site: Installation) -> None:
     """Keep one row per post: load the landed rows once, then merge in the topic."""
-    table = site.open(PostTable, "posts")
-    table.load(site.datasets().read())
-    table.start(site.records("posts"), site.enricher(), site.settings).awaitTermination()
+    table, not_deleted = site.open(PostTable, "posts"), site.deleted_ids().eraser().posts
+    table.load(not_deleted(site.datasets().read()))
+    records, enricher = site.records("posts"), site.enricher("posts")
+    table.start(records, enricher, site.settings, not_deleted).awaitTermination()
 
 
 def profiles(site: Installation) -> None:
@@ -125,7 +137,7 @@ def trending(site: Installation) -> None:
 def artist_hours(site: Installation) -> None:
     """Keep hourly share counts per artist."""
     job = site.open(ArtistHours, "artist-hours")
-    job.run(site.records("artist-shares"), site.enricher(), site.settings)
+    job.run(site.records("artist-shares"), site.enricher("artist-shares"), site.settings)
 
 
 def sessions(site: Installation) -> None:
@@ -160,31 +172,50 @@ def fetch(site: Installation) -> None:
     fetch_due_pages(records, site.fetches(), config.fetcher, config.pages.max_age_seconds)
 
 
-def replay(site: Installation, first_day: date | None = None, last_day: date | None = None) -> None:
-    """Rebuild clean rows from the raw archive, for all days or a range of them."""
-    archive, fetches = site.archived_messages(), site.fetches().read()
-    replay_days(archive, fetches, site.path("replay"), first_day, last_day, site.host)
+def replay(
+    site: Installation,
+    archive: str = "raw",
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> None:
+    """Rebuild clean rows from an archive, for all days or a range of them."""
+    messages, fetches = _messages(site, archive), site.fetches().read()
+    replay_days(messages, fetches, site.path("replay"), first_day, last_day, site.host)
 
 
 def compact_landed(site: Installation, landed: str = "clean") -> None:
     """Fold the per-batch datasets into one table by day, with each post once."""
-    compaction.write_compact_posts(RESULTS[landed](site), site.path("compact-landed"))
+    compaction.write_compact_posts(_posts(site, landed), site.path("compact-landed"))
 
 
-def compact_archive(site: Installation) -> None:
-    """Rewrite the raw archive by day, with each text once."""
-    compaction.write_compact_messages(site.archived_messages(), site.path("compact-archive"))
+def compact_archive(site: Installation, archive: str = "raw") -> None:
+    """Rewrite an archive by day, with each text once."""
+    compaction.write_compact_messages(_messages(site, archive), site.path("compact-archive"))
 
 
 def backfill(site: Installation, landed: str = "clean") -> None:
     """Write a copy of the landed rows in which failed page lookups are repaired."""
-    write_repaired(RESULTS[landed](site), site.fetches().read(), site.path("backfill"))
+    write_repaired(_posts(site, landed), site.fetches().read(), site.path("backfill"))
 
 
 def erase(site: Installation, landed: str = "clean", output: str | None = None) -> None:
     """Write the landed rows and the archive without the posts that delete notices name."""
-    stores = RESULTS[landed](site), site.archived_messages()
-    _deliver(erase_deleted(site.topic().read(), *stores, site.path("erase")), output)
+    inputs = site.topic().read(), RESULTS[landed](site), site.archived_messages()
+    _deliver(erase_deleted(*inputs, site.deleted_ids(), site.path("erase")), output)
+
+
+def history(site: Installation, landed: str = "clean") -> None:
+    """Repair, replay, merge and erase in one run, and publish each remaining post once."""
+    inputs = RESULTS[landed](site), site.archived_messages(), site.topic().read()
+    fetches, deleted = site.fetches().read(), site.deleted_ids()
+    publish_history(*inputs, fetches, deleted, site.path("history"), site.host)
+
+
+def reconcile(site: Installation, output: str | None = None) -> None:
+    """List the posts that only one of the consumer's two outputs holds, and log daily totals."""
+    found = reconciliation.reconcile(site.archived_messages(), site.datasets().read())
+    reconciliation.report_days(found)
+    _deliver(found.unmatched, output)
 
 
 def train_reposts(site: Installation, model: str) -> None:
@@ -213,6 +244,18 @@ def show(site: Installation, result: str, output: str | None = None) -> None:
     _deliver(RESULTS[result](site), output)
 
 
+def _posts(site: Installation, result: str) -> DataFrame:
+    """Stored posts as the input of an upkeep job, which must not bring erased ones back."""
+    return site.deleted_ids().eraser().posts(RESULTS[result](site))
+
+
+def _messages(site: Installation, result: str) -> DataFrame:
+    """``_posts`` for one of the archives."""
+    stored = RESULTS[result](site)
+    archive = compaction.as_archive(stored) if result == "compact-archive" else stored
+    return site.deleted_ids().eraser().messages(archive.select("written_at", "tweet"))
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -255,6 +298,8 @@ BATCH = (
     compact_archive,
     backfill,
     erase,
+    history,
+    reconcile,
     train_reposts,
     recommend,
     forecast,
@@ -265,6 +310,8 @@ RESULTS: dict[str, Callable[[Installation], DataFrame]] = {
     "topic": lambda site: site.topic().read(),
     "raw": lambda site: site.archived_messages(),
     "clean": lambda site: site.datasets().read(),
+    "receipts": lambda site: site.open(receipt_folder, "receipts").read(),
+    "commits": lambda site: site.commits().read(),
     "progress": _progress,
     "intake": lambda site: site.open(message_folder, "intake").read(),
     "resume": lambda site: site.open(record_archive, "resume").read(),
@@ -272,7 +319,7 @@ RESULTS: dict[str, Callable[[Installation], DataFrame]] = {
     "quarantine": lambda site: site.open(Quarantine, "quarantine").read(),
     "unique-posts": lambda site: site.open(UniquePosts, "unique-posts").read(),
     "page-snapshot": lambda site: site.page_snapshot().read(),
-    "posts": lambda site: site.open(PostTable, "posts").read(),
+    "posts": lambda site: site.deleted_ids().eraser().posts(site.open(PostTable, "posts").read()),
     "profiles": lambda site: site.open(UserProfiles, "profiles").read(),
     "trending": lambda site: site.open(TrendingLinks, "trending").read(),
     "artist-hours": lambda site: site.open(ArtistHours, "artist-hours").read(),
@@ -287,4 +334,6 @@ RESULTS: dict[str, Callable[[Installation], DataFrame]] = {
     "backfill": lambda site: site.open(repaired_table, "backfill").read(),
     "erased-landed": lambda site: site.open(erased_stores, "erase").landed.read(),
     "erased-archive": lambda site: site.open(erased_stores, "erase").archive.read(),
+    "deleted-ids": lambda site: site.deleted_ids().read(),
+    "history": lambda site: site.open(history_table, "history").read(),
 }

@@ -11,7 +11,7 @@ from songwire.functions.links import DEFAULT_HOST
 from songwire.operators.pages import MAX_PAGE_AGE_SECONDS
 from songwire.settings import StreamSettings
 from songwire.sources.web import Fetcher
-from songwire.streaming.resume import DEFAULT_GROUP
+from songwire.streaming.commits import DEFAULT_GROUP
 
 Section = TypeVar("Section")
 
@@ -53,6 +53,7 @@ class OutputConfig:
     archive: str | None = None
     archive_format: str = "avro"
     clean: str | None = None
+    commits: str | None = None
 
 
 @dataclass(frozen=True)

@@ -6,15 +6,23 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from songwire.config import Config
-from songwire.operators.pages import newest_pages
 from songwire.operators.tracking import terms_from_table
 from songwire.plans.upkeep.crawling import fetch_log
+from songwire.plans.upkeep.deletions import DeletedIds
 from songwire.sources.feeds import landing_folder, polled_lines
 from songwire.sources.tables import RAW_ARCHIVE, read_table, table_path
-from songwire.sources.topics import FolderTopic, KafkaTopic, Topic, stored_topic
+from songwire.sources.topics import FOLDER_PARTITIONS, FolderTopic, KafkaTopic, Topic
 from songwire.storage.folders import AppendFolder, CleanDatasets, RawArchive
-from songwire.streaming.enrichers import Enricher, LivePages, StoredPages
-from songwire.streaming.upserts import PageSnapshot
+from songwire.streaming.commits import CommitLog
+from songwire.streaming.enrichers import (
+    Enricher,
+    LivePages,
+    SnapshotPages,
+    failure_table,
+    following_fetches,
+)
+from songwire.streaming.page_snapshot import PageSnapshot
+from songwire.streaming.producer import receipt_folder
 
 Output = TypeVar("Output")
 
@@ -52,9 +60,8 @@ class Installation:
         kept = self.config.topic
         if kept.servers:
             return KafkaTopic(self.spark, kept.servers, kept.name, kept.partitions, kept.options)
-        if kept.path:
-            return FolderTopic(self.spark, kept.path)
-        return stored_topic(self.spark, self.config.data)
+        path = kept.path or table_path(self.config.data, "topic_records")
+        return FolderTopic(self.spark, path, kept.partitions or FOLDER_PARTITIONS)
 
     def records(self, job: str) -> DataFrame:
         """The topic as a stream, from where ``job`` stopped or else from the configured start."""
@@ -80,13 +87,26 @@ class Installation:
     def page_snapshot(self) -> PageSnapshot:
         return self.open(PageSnapshot, "page-snapshot")
 
-    def enricher(self) -> Enricher:
+    def commits(self) -> CommitLog:
+        path = self.config.output.commits or table_path(self.config.data, "offset_commits")
+        return CommitLog(self.spark, path, self.config.topic.group)
+
+    def receipts(self) -> AppendFolder | None:
+        """Lines from a landing folder have no ids, and a broker tells no offsets."""
+        if self.config.feed.landing or self.config.topic.servers:
+            return None
+        return self.open(receipt_folder, "receipts")
+
+    def deleted_ids(self) -> DeletedIds:
+        return self.open(DeletedIds, "deleted-ids")
+
+    def enricher(self, job: str) -> Enricher:
+        """Unless another job keeps the snapshot, ``job`` keeps its own beside its checkpoint."""
         pages = self.config.pages
         if pages.source == "live":
-            fetcher = self.config.fetcher
-            return LivePages(fetcher, self.fetches(), self.page_snapshot(), pages.max_age_seconds)
-        read = self.page_snapshot().read if pages.source == "snapshot" else self._fetched_pages
-        return StoredPages(read, self.host, pages.refresh_seconds)
-
-    def _fetched_pages(self) -> DataFrame:
-        return newest_pages(self.fetches().read())
+            tables = self.page_snapshot(), self.open(failure_table, "fetch-failures")
+            return LivePages(self.config.fetcher, self.fetches(), *tables, pages.max_age_seconds)
+        if pages.source == "snapshot":
+            return SnapshotPages(self.page_snapshot(), self.host, pages.refresh_seconds)
+        folder = f"{self.settings.checkpoint_of(job)}-pages"
+        return following_fetches(self.fetches(), folder, self.host, pages.refresh_seconds)

@@ -33,8 +33,18 @@ def clean_rows(
     Notices and malformed messages give rows too, blank wherever nothing could be read. Without a
     link, or a page for it in the ``page_index``, the page columns are null and the duration is 0.
     """
-    linked = with_link(messages, text, host)
-    posts = with_post_fields(linked, text).withColumn("device", device_name(F.col("source")))
     probe = with_link(messages.sample(_HOT_LINK_PROBE, seed=0), text, host)
-    enriched = lookup(posts, pages, ["url"], sample=probe)
+    return clean_linked(with_link(messages, text, host), text, pages, keep, probe)
+
+
+def clean_linked(
+    linked: DataFrame,
+    text: str,
+    pages: Measured,
+    keep: Sequence[Column | str] = (),
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """``clean_rows`` for messages that have their ``url`` already."""
+    posts = with_post_fields(linked, text).withColumn("device", device_name(F.col("source")))
+    enriched = lookup(posts, pages.select("url", *PAGE_COLUMNS), ["url"], sample=probe)
     return enriched.fillna({"duration": 0}).select(*keep, *CLEAN_COLUMNS)

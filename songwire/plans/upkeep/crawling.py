@@ -1,6 +1,7 @@
 """Deciding which shared links need their page fetched, and fetching those."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,12 @@ from songwire import schemas
 from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import SECOND_MS, floor_div, now_ms
 from songwire.operators.messages import linked_records
-from songwire.operators.pages import FETCH_ORDER, MAX_PAGE_AGE_SECONDS, is_usable
+from songwire.operators.pages import FETCH_ORDER, MAX_PAGE_AGE_SECONDS, is_usable, retry_pause_ms
 from songwire.settings import service_host
 from songwire.sources.tables import read_table
 from songwire.sources.web import Fetcher
 from songwire.storage.folders import AppendFolder, Batch
-from songwire.storage.scratch import work_folder
+from songwire.storage.scratch import measured, work_folder
 from songwire.storage.tables import publish
 
 log = logging.getLogger(__name__)
@@ -82,16 +83,25 @@ def fetch_due_pages(
     fetches: AppendFolder,
     fetcher: Fetcher,
     max_age_seconds: float = MAX_PAGE_AGE_SECONDS,
+    slice_links: int = 100_000,
 ) -> int:
     """Fetch the links of ``records`` whose page in the ``fetch_log`` is missing or stale.
 
-    A link is fetched once however often it was shared, and a rerun only tries the failures again.
-    Returns the number of attempts, all of which are appended to the log.
+    A link is fetched once however often it was shared, and one that failed is left alone for a
+    while. The answers are appended to the log in slices of about ``slice_links`` links, so a run
+    that is stopped keeps its finished slices. Returns the number of attempts.
     """
-    is_due = F.col("page_at").isNull() | (F.col("age_seconds") > max_age_seconds)
-    due = _link_status(records, fetches.read(), fetcher.host).where(is_due)
-    attempts = fetches.append(fetcher.fetch(due), Batch("fetcher", now_ms()))
-    log.info("fetch: stored %d attempts in %s", attempts, fetches.path)
+    longest_ms = int(max_age_seconds * SECOND_MS)
+    pause = retry_pause_ms(F.col("last_status"), F.col("attempts"), longest_ms)
+    has_failed = ~F.col("last_attempt_at").eqNullSafe(F.col("page_at"))
+    is_resting = has_failed & (F.unix_millis("last_attempt_at") + pause > now_ms())
+    is_due = (F.col("page_at").isNull() | (F.col("age_seconds") > max_age_seconds)) & ~is_resting
+    due = measured(_link_status(records, fetches.read(), fetcher.host).where(is_due).select("url"))
+    attempts, slices = 0, math.ceil(due.rows / slice_links)
+    for number in range(slices):
+        links = due.frame.where(F.pmod(F.xxhash64("url"), slices) == number)
+        attempts += fetches.append(fetcher.fetch(links), Batch("fetcher", now_ms()))
+        log.info("fetch: stored %d attempts after slice %d of %d", attempts, number + 1, slices)
     return attempts
 
 

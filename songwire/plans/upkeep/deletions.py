@@ -14,7 +14,7 @@ from songwire.operators.lookup import lookup
 from songwire.operators.posts import having
 from songwire.sources.tables import read_table, table_path
 from songwire.storage.scratch import Measured, measured, work_folder
-from songwire.storage.tables import SnapshotTable, daily_table
+from songwire.storage.tables import SnapshotTable, UpsertTable, daily_table
 
 # The key "delete" stands in a notice either plainly or with some of its letters escaped as \u00XX.
 # Texts without any of these signs need not be parsed.
@@ -47,6 +47,39 @@ def deleted_ids(records: DataFrame, archive: DataFrame) -> DataFrame:
     return having(notices, "tweet_id").select("tweet_id").distinct()
 
 
+@dataclass(frozen=True)
+class Eraser:
+    """Takes the posts with some ``ids`` out of any rows."""
+
+    ids: Measured
+
+    def posts(self, rows: DataFrame) -> DataFrame:
+        if not self.ids.rows:
+            return rows
+        return lookup(rows, self.ids, ["tweet_id"], "anti").select(*rows.columns)
+
+    def messages(self, archive: DataFrame) -> DataFrame:
+        return self.posts(_with_id(archive)).drop("tweet_id") if self.ids.rows else archive
+
+    def verify(self, rows: DataFrame, where: str) -> None:
+        if survivors := lookup(rows.select("tweet_id"), self.ids, ["tweet_id"], "semi").count():
+            raise DeletionError(f"{survivors} deleted posts remain in {where}")
+
+
+class DeletedIds(UpsertTable):
+    """Every id that a notice has ever named. Jobs that rebuild posts from older stores leave these
+    out, so that a post stays erased even after its notice has expired."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "tweet_id STRING", ["tweet_id"], DataFrame.distinct)
+
+    def note(self, records: DataFrame, archive: DataFrame) -> None:
+        self.upsert(deleted_ids(records, archive).join(self.read_unmerged(), "tweet_id", "anti"))
+
+    def eraser(self) -> Eraser:
+        return Eraser(measured(self.read()))
+
+
 def erased_stores(spark: SparkSession, path: str) -> ErasedStores:
     """The landed table and the archive that ``erase_deleted`` writes under ``path``."""
 
@@ -57,27 +90,27 @@ def erased_stores(spark: SparkSession, path: str) -> ErasedStores:
 
 
 def erase_deleted(
-    records: DataFrame, landed: DataFrame, archive: DataFrame, path: str
+    records: DataFrame, landed: DataFrame, archive: DataFrame, known: DeletedIds, path: str
 ) -> DataFrame:
     """Write both stores without the deleted posts, check them, and report per store and day.
 
-    Notices and reposts of a deleted post stay. The inputs, like earlier versions under ``path``,
-    still hold the posts: erasure is complete once a retention policy has expired those.
+    The notices' ids are added to the ``known`` ones, and all of those are erased. Notices and
+    reposts of a deleted post stay. The inputs, like earlier versions under ``path``, still hold the
+    posts: erasure is complete once a retention policy has expired those.
     """
-    deleted = measured(deleted_ids(records, archive))
+    known.note(records, archive)
+    eraser = known.eraser()
     landed_target, archive_target = erased_stores(landed.sparkSession, path)
     landed_store = _Store("landed", landed, landed_target, day_of_ms(F.col("batch_ms")))
     archive_store = _Store("archive", archive, archive_target, day_of("written_at"), _with_id)
-    return _erase(landed_store, deleted).unionByName(_erase(archive_store, deleted))
+    return _erase(landed_store, eraser).unionByName(_erase(archive_store, eraser))
 
 
-def _erase(store: _Store, deleted: Measured) -> DataFrame:
+def _erase(store: _Store, eraser: Eraser) -> DataFrame:
     before = store.rows.withColumn("day", store.day)
-    store.target.replace(lookup(store.with_id(before), deleted, ["tweet_id"], "anti"))
+    store.target.replace(eraser.posts(store.with_id(before)))
     after = store.target.read()
-    stored_ids = store.with_id(after).select("tweet_id")
-    if survivors := lookup(stored_ids, deleted, ["tweet_id"], "semi").count():
-        raise DeletionError(f"{survivors} deleted posts remain in {store.target.path}")
+    eraser.verify(store.with_id(after), store.target.path)
 
     is_left = F.col("is_left")
     both = before.selectExpr("day", "false AS is_left").union(after.selectExpr("day", "true"))
@@ -94,9 +127,11 @@ def _with_id(messages: DataFrame, path: str = "$.id_str") -> DataFrame:
 
 def apply_delete_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed and left per store and day, after rewriting both without the deleted posts."""
+    work = work_folder(spark, "deletions")
     return erase_deleted(
         read_table(spark, data_dir, "topic_records"),
         read_table(spark, data_dir, "landed_posts"),
         read_table(spark, data_dir, "archived_messages"),
-        work_folder(spark, "deletions"),
+        DeletedIds(spark, f"{work}/deleted-ids"),
+        work,
     )

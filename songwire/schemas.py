@@ -33,6 +33,8 @@ TABLES = {
     "page_fetches": PAGE_FETCHES,
     "archived_messages": ARCHIVED_MESSAGES,
     "landed_posts": LANDED_POSTS,
+    "paired_archive": ARCHIVED_MESSAGES,
+    "paired_landed": LANDED_POSTS,
 }
 
 

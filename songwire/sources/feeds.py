@@ -17,4 +17,5 @@ def landing_folder(spark: SparkSession, path: str, settings: StreamSettings) ->
 
 def polled_lines(spark: SparkSession, data_dir: str, settings: StreamSettings) -> DataFrame:
     """Follow the stored polls of the feed. A poll that timed out has a null message."""
-    return stream_table(spark, data_dir, "feed_lines", settings).selectExpr("line AS value")
+    polls = stream_table(spark, data_dir, "feed_lines", settings)
+    return polls.selectExpr("line_id", "line AS value")

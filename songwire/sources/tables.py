@@ -58,11 +58,13 @@ def stream_for_parsing(
     return stream
 
 
-def follow(folder: AppendFolder, settings: StreamSettings) -> DataFrame:
+def follow(folder: AppendFolder, settings: StreamSettings, names: str = "*") -> DataFrame:
     """Follow what another job appends, even if that job has yet to write its first batch."""
     if not files.exists(folder.spark, folder.path):
         files.make_folder(folder.spark, folder.path)
-    return stream_files(folder.spark, folder.path, folder.schema, settings, folder.file_format)
+    return stream_files(
+        folder.spark, folder.path, folder.schema, settings, folder.file_format, names
+    )
 
 
 def stream_files(
@@ -71,11 +73,15 @@ def stream_files(
     schema: str,
     settings: StreamSettings,
     file_format: str = "parquet",
+    names: str = "*",
 ) -> DataFrame:
-    """Follow a folder as files appear in it, or take a single file as a stream of one batch."""
+    """Follow a folder as files appear in it, or take a single file as a stream of one batch.
+
+    Files that do not match the glob ``names`` take up no batch.
+    """
     if files.is_file(spark, path):
         # Spark follows only folders and patterns, so a file is named by a pattern with one choice.
         folder, name = posixpath.split(path)
         path = posixpath.join(folder, f"{{{name}}}")
     reader = spark.readStream.option("maxBytesPerTrigger", settings.max_bytes_per_batch)
-    return reader.load(path, file_format, schema)
+    return reader.load(path, file_format, schema, pathGlobFilter=names)

@@ -1,80 +1,172 @@
 """The topic between producer and consumer: Kafka, or a folder that stands in for it.
 
 Both kinds take ``(key, value)`` rows and deliver rows of ``schemas.TOPIC_RECORDS``. A job's first
-run begins at a ``Start``; every later run goes on from the job's checkpoint.
+run begins at a ``Start``; every later run goes on from the job's checkpoint. Streams that are
+opened under one job's name share its start, whenever each of them first runs.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
-from typing import Literal
+from itertools import accumulate
+from typing import Any, Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songwire import schemas
 from songwire.settings import StreamSettings
 from songwire.sources.tables import follow, table_path
-from songwire.storage import files
-from songwire.storage.folders import AppendFolder, Batch
-from songwire.storage.tables import SnapshotTable
+from songwire.storage.folders import AppendFolder, Batch, batch_of_file, not_before_batch
+from songwire.storage.ledger import Ledger, PartitionLedger
+from songwire.storage.scratch import checkpointed, work_folder
 from songwire.storage.writing import counted_write, in_files
 
 POSITIONS = "partition_id BIGINT, next_offset BIGINT"
+FOLDER_PARTITIONS = 8
 
 # Rows of POSITIONS start the partitions that they name there, and all others at "latest".
 Start = Literal["earliest", "latest"] | DataFrame
 
-_OFFSETS_PER_MS = 1_000_000
+
+class Span(NamedTuple):
+    """A batch's records in one partition. Repeats and gaps make ``rows`` differ from the range."""
+
+    first_offset: int
+    next_offset: int
+    rows: int
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The rows that a batch stored, and where and over how long its records reached the topic."""
+
+    rows: int
+    spans: Mapping[int, Span] = field(default_factory=dict)
+    arrival_seconds: float | None = None
+
+    @classmethod
+    def of(cls, records: DataFrame, rows: int) -> "Delivery":
+        offset, time = F.col("record_offset"), F.unix_micros("arrived_at") / 1e6
+        figures = F.min(offset), F.max(offset) + 1, F.count("*"), F.min(time), F.max(time)
+        found = sorted(records.groupBy("partition_id").agg(*figures).collect())
+        times = [moment for row in found for moment in row[4:]]
+        spans = {row.partition_id: Span(*row[1:4]) for row in found}
+        return cls(rows, spans, max(times) - min(times) if times else None)
 
 
 class FolderTopic:
-    """A topic as a folder of Parquet files, for tests, backfills and sites without a broker."""
+    """A topic as a folder of Parquet files, for tests, backfills and sites without a broker.
 
-    def __init__(self, spark: SparkSession, path: str):
+    It takes one producer at a time, and any number of readers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partitions: int = FOLDER_PARTITIONS):
         self.spark = spark
         self.path = path
+        self.partitions = partitions
         self._folder = AppendFolder(spark, path, schemas.TOPIC_RECORDS)
+        self._ends = PartitionLedger(spark, f"{path}/_ends")
 
-    def send(self, records: DataFrame, batch: Batch) -> int:
-        """Append one batch exactly once and return its number of records.
+    def send(self, records: DataFrame, batch: Batch) -> Delivery:
+        """Append one batch exactly once. Columns besides ``key`` and ``value`` are stored with it.
 
-        Each writing task is a partition. Offsets derive from the batch's time, so they rise without
-        any coordination, but leave a gap after each batch and are unique for one producer only.
+        Records are dealt to the partitions in turn, and each goes on from its last offset.
+        A replayed batch starts from the same offsets as before, and so leaves no gap either.
         """
-        task = F.spark_partition_id().cast("bigint")
-        row_in_task = F.monotonically_increasing_id() - F.shiftleft(task, 33)
-        stamped = in_files(records, batch.files).select(
-            (row_in_task + batch.time_ms * _OFFSETS_PER_MS).alias("record_offset"),
-            task.alias("partition_id"),
+        ends = self._ends.before(batch)
+        if ends is None:
+            ends = self._scanned_ends()
+        turn = sum(ends.values())
+        takers = [(turn + place) % self.partitions for place in range(self.partitions)]
+        firsts = [ends.get(partition, 0) for partition in takers]
+        numbered = _numbered(records, batch.files)
+        place, lap = F.col("_number") % self.partitions, F.expr(f"_number DIV {self.partitions}")
+        stamped = numbered.select(
+            (_constants(firsts)[place] + lap).alias("record_offset"),
+            _constants(takers)[place].alias("partition_id"),
             F.timestamp_millis(F.lit(batch.time_ms)).alias("arrived_at"),
-            F.col("key").alias("record_key"),
-            F.col("value").alias("record_value"),
-        )
-        return self._folder.append(stamped, replace(batch, files=None))
+            *records.columns,
+        ).withColumnsRenamed({"key": "record_key", "value": "record_value"})
+        rows = self._folder.append(stamped, replace(batch, files=None))
+        counts = [len(range(place, rows, self.partitions)) for place in range(self.partitions)]
+        spans = {
+            partition: Span(first, first + count, count)
+            for partition, first, count in sorted(zip(takers, firsts, counts))
+            if count
+        }
+        reached = {partition: span.next_offset for partition, span in spans.items()}
+        self._ends.record(batch, ends, ends | reached)
+        return Delivery(rows, spans)
+
+    def sent(self, batch: Batch, schema: str) -> DataFrame:
+        """Some columns of the records that ``batch`` has added."""
+        return self._folder.read_batch(batch, schema)
 
     def read(self) -> DataFrame:
         return self._folder.read()
 
     def stream(self, job: str, settings: StreamSettings, start: Start = "latest") -> DataFrame:
-        records = follow(self._folder, settings)
-        # The start is stored, or else each restart would move "latest" past the unread records.
-        pinned = SnapshotTable(self.spark, f"{settings.checkpoint_of(job)}/start", POSITIONS)
-        if not pinned.exists():
-            has_run = files.exists(self.spark, f"{settings.checkpoint_of(job)}/offsets")
-            if has_run or _named(start) == "earliest":
-                return records
-            pinned.replace(self._positions(start))
-        is_unread = F.col("next_offset").isNull() | (F.col("record_offset") >= F.col("next_offset"))
-        unread = records.join(pinned.read(), "partition_id", "left").where(is_unread)
-        return unread.select(*records.columns)
-
-    def _positions(self, start: Start) -> DataFrame:
-        ends = self.read().groupBy("partition_id").agg((F.max("record_offset") + 1).alias("end"))
-        if _named(start) == "latest":
-            return ends.withColumnRenamed("end", "next_offset")
-        known = start.join(ends, "partition_id", "full")
-        return known.withColumn("next_offset", F.coalesce("next_offset", "end"))
+        """Batches that the producer sent before the start are left out of the stream by name.
+        Files from elsewhere are listed, but their statistics spare reading the older records."""
+        pinned = _pinned(self.spark, settings.checkpoint_of(job), lambda: self._resolve(start))
+        offsets, from_ms = dict(pinned["offsets"]), pinned["from_ms"]
+        records = follow(self._folder, settings, not_before_batch(from_ms) if from_ms else "*")
+        return records.where(_is_unread(offsets))
+
+    def _resolve(self, start: Start) -> dict:
+        """The first offset to read per partition, and the first sent batch that is needed."""
+        if _named(start) == "earliest":
+            return {"offsets": [], "from_ms": None}
+        last_ms = self._ends.last_batch_ms()
+        offsets = self._scanned_ends()
+        if _named(start) is None:
+            offsets.update(start.select("partition_id", "next_offset").collect())
+        from_ms = None
+        if last_ms is not None:
+            first_unread = F.least(F.min(batch_of_file()), F.lit(last_ms + 1))
+            from_ms = self.read().where(_is_unread(offsets)).agg(first_unread).first()[0]
+        return {"offsets": list(offsets.items()), "from_ms": from_ms}
+
+    def _scanned_ends(self) -> dict[int, int]:
+        records = self.read()
+        if not records.inputFiles():
+            return {}
+        return dict(records.groupBy("partition_id").agg(F.max("record_offset") + 1).collect())
+
+
+def _numbered(records: DataFrame, files: int | None) -> DataFrame:
+    """Arrange ``records`` for writing, with a ``_number`` that counts them from 0 across tasks."""
+    rows = in_files(records, files).withColumn("_number", F.monotonically_increasing_id())
+    if (files or records.rdd.getNumPartitions()) <= 1:
+        return rows
+    rows = checkpointed(rows)
+    task, row_in_task = F.shiftright("_number", 33), F.col("_number") % (1 << 33)
+    sizes = dict(rows.groupBy(task).count().collect())
+    earlier = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=0)
+    return rows.withColumn("_number", _constants(list(earlier))[task] + row_in_task)
+
+
+def _constants(numbers: list[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")
+
+
+def _is_unread(offsets: Mapping[int, int]) -> Column:
+    if not offsets:
+        return F.lit(True)
+    partition, offset = F.col("partition_id"), F.col("record_offset")
+    starts = F.map_from_arrays(_constants(list(offsets)), _constants(list(offsets.values())))
+    # The comparison with the least start adds nothing, but it is one that reaches the files.
+    from_start = (offset >= min(offsets.values())) & (offset >= starts[partition])
+    return ~partition.isin(list(offsets)) | from_start
+
+
+def _pinned(spark: SparkSession, checkpoint: str, resolve: Callable[[], Any]) -> Any:
+    """The start is stored, or else each restart would move "latest" past the unread records."""
+    ledger = Ledger(spark, f"{checkpoint}/start")
+    if (start := ledger.read()) is None:
+        ledger.write(start := resolve())
+    return start
 
 
 @dataclass(frozen=True)
@@ -93,14 +185,15 @@ class KafkaTopic:
     partitions: int = 0
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def send(self, records: DataFrame, batch: Batch) -> int:
-        """Send one batch and return its number of records. A replayed batch is sent again."""
-        return counted_write(
+    def send(self, records: DataFrame, batch: Batch) -> Delivery:
+        """Send one batch. A replayed batch is sent again, and the connector tells no offsets."""
+        rows = counted_write(
             records.select("key", "value"),
             lambda writer: writer.save(
                 format="kafka", mode="append", topic=self.name, **self._connection()
             ),
         )
+        return Delivery(rows)
 
     def read(self) -> DataFrame:
         reader = self.spark.read.format("kafka").options(subscribe=self.name, **self._connection())
@@ -108,7 +201,10 @@ class KafkaTopic:
 
     def stream(self, job: str, settings: StreamSettings, start: Start = "latest") -> DataFrame:
         options = self.stream_options(job, settings, start)
-        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
+        if _named(start):
+            checkpoint = settings.checkpoint_of(job)
+            options["startingOffsets"] = _pinned(self.spark, checkpoint, lambda: self._now(options))
+        return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def stream_options(self, job: str, settings: StreamSettings, start: Start) -> dict[str, str]:
         return {
@@ -121,6 +217,17 @@ class KafkaTopic:
             **self._connection(),
         }
 
+    def _now(self, options: Mapping[str, str]) -> str:
+        """The offsets that "latest" stands for at present, from a run that stores nothing."""
+        if options["startingOffsets"] != "latest":
+            return options["startingOffsets"]
+        writer = self.spark.readStream.load(format="kafka", **options).writeStream
+        probe = writer.trigger(availableNow=True).start(
+            format="noop", checkpointLocation=work_folder(self.spark, "probe")
+        )
+        probe.awaitTermination()
+        return json.dumps(json.loads(probe.lastProgress.json)["sources"][0]["endOffset"])
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 

@@ -3,7 +3,7 @@
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songwire import schemas
@@ -33,6 +33,21 @@ class Batch:
         return f"{self.writer}-{self.time_ms}"
 
 
+def batch_of_file() -> Column:
+    """The time of the batch that added a row's file to an ``AppendFolder``, if one did."""
+    return F.regexp_extract("_metadata.file_name", r"\Abatch-([0-9]+)-", 1).try_cast("bigint")
+
+
+def not_before_batch(time_ms: int) -> str:
+    """A glob for all file names but those that an ``AppendFolder`` gave to earlier batches."""
+    first = f"batch-{time_ms}"
+    patterns = [f"{first}*"]
+    for place, character in enumerate(first):
+        earlier = f"0-{character}" if character.isdigit() else character
+        patterns.append(f"{first[:place]}[!{earlier}]*")
+    return "{" + ",".join(patterns) + "}"
+
+
 def read_folder(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet"
 ) -> DataFrame:
@@ -85,6 +100,10 @@ class AppendFolder:
     def read(self) -> DataFrame:
         return read_folder(self.spark, self.path, self.schema, self.file_format)
 
+    def read_batch(self, batch: Batch, schema: str) -> DataFrame:
+        paths = files.find(self.spark, self.path, f"batch-{batch.time_ms}-*")
+        return self.spark.read.load(paths, self.file_format, schema)
+
 
 class RawArchive(AppendFolder):
     """Every message as it arrived, in the single column ``tweet``."""
@@ -97,9 +116,7 @@ class RawArchive(AppendFolder):
 
         The time comes from the files' names, so a filter on it skips files without opening them.
         """
-        batch_ms = F.regexp_extract("_metadata.file_name", r"\Abatch-([0-9]+)-", 1)
-        written_at = F.timestamp_millis(batch_ms.try_cast("bigint"))
-        return self.read().select(written_at.alias("written_at"), "tweet")
+        return self.read().select(F.timestamp_millis(batch_of_file()).alias("written_at"), "tweet")
 
 
 class CleanDatasets:

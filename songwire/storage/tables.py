@@ -33,6 +33,10 @@ class _VersionedTable:
     def exists(self) -> bool:
         return bool(self._parts())
 
+    def stored_rows(self) -> int:
+        """The rows in the live folders, outdated ones included. No file is opened to count them."""
+        return sum(part.folder.rows for part in self._live())
+
     def superseded(self) -> list[str]:
         """Folders that are no longer read. Those of earlier runs are left to a retention policy."""
         live = self._live()
@@ -58,15 +62,15 @@ class _VersionedTable:
         rows = self.spark.read.schema(self.schema).parquet(*(part.folder.path for part in parts))
         return rows.select(*schemas.names(self.schema))
 
-    def _write(
-        self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()
-    ) -> _Part:
+    def _write(self, rows: DataFrame, first: int, last: int) -> _Part:
         folder = OwnFolder(self.spark, self.path, f"v{first:09d}-{last:09d}")
-        ordered = rows.select(*schemas.names(self.schema))
-        sealed = write_sealed(ordered, folder, partition_by=partition_by)
+        sealed = self._store(rows.select(*schemas.names(self.schema)), folder)
         self._own[sealed.name] = folder
         return _Part(first, last, sealed)
 
+    def _store(self, rows: DataFrame, folder: OwnFolder) -> Sealed:
+        return write_sealed(rows, folder)
+
     def _tidy(self, live: Sequence[_Part]) -> None:
         """Remove this run's superseded folders. Called before superseding more, not after, so that
         a reader who started on the previous state has time to finish."""
@@ -87,13 +91,16 @@ class SnapshotTable(_VersionedTable):
         """Make ``rows`` the table's content and return their number."""
         live = self._live()
         self._tidy(live)
-        if self.partition_by:
-            rows = in_large_files(rows, *self.partition_by)
-        return self._write(rows, 0, _next_version(live), self.partition_by).folder.rows
+        return self._write(rows, 0, _next_version(live)).folder.rows
 
     def read(self) -> DataFrame:
         return self._scan(self._live())
 
+    def _store(self, rows: DataFrame, folder: OwnFolder) -> Sealed:
+        if self.partition_by:
+            rows = in_large_files(rows, *self.partition_by)
+        return write_sealed(rows, folder, partition_by=self.partition_by)
+
 
 class UpsertTable(_VersionedTable):
     """A keyed table in which an upsert costs as much as its batch, however large the table is.

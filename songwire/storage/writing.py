@@ -61,10 +61,12 @@ def write_sealed(
     folder: files.OwnFolder,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
+    **options: object,
 ) -> Sealed:
     """Write ``rows`` and then the seal, an empty file with their number in its name."""
     count = counted_write(
-        rows, lambda writer: writer.save(folder.path, file_format, partitionBy=list(partition_by))
+        rows,
+        lambda writer: writer.partitionBy(*partition_by).save(folder.path, file_format, **options),
     )
     files.create_text(rows.sparkSession, f"{folder.path}/{_SEAL}{count}")
     return Sealed(folder.path, count)

@@ -1,6 +1,7 @@
 """The consumer: from the topic to the raw archive and the clean datasets."""
 
-from contextlib import nullcontext
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from songwire.schemas import CLEAN_COLUMNS
 from songwire.settings import StreamSettings, catch_up
-from songwire.sources.topics import Start, Topic, stored_topic
+from songwire.sources.topics import Delivery, Start, Topic, stored_topic
 from songwire.storage.folders import Batch, CleanDatasets, RawArchive
+from songwire.storage.ledger import PartitionLedger
 from songwire.storage.scratch import cached, work_folder
+from songwire.streaming.commits import CommitLog, Committer, newest_commits
 from songwire.streaming.enrichers import Enricher, stored_pages
-from songwire.streaming.runner import start_job
+from songwire.streaming.runner import Branches, start_job
+
+OUTPUTS = ("raw", "clean")
 
 
 def start_consumer(
@@ -22,35 +27,48 @@ def start_consumer(
     archive: RawArchive | None = None,
     datasets: CleanDatasets | None = None,
     enricher: Enricher | None = None,
+    commits: CommitLog | None = None,
     start: Start = "latest",
-) -> StreamingQuery:
+) -> Branches:
     """Append every message to ``archive`` and land its clean row in ``datasets``, or either alone.
 
-    One query feeds both outputs, so the topic is read once and both start at the same position.
-    Both writes can be repeated, which makes a stop between them harmless. A branch that runs alone
-    has a checkpoint of its own, so it takes nothing away from the other.
+    Each output has its own query and checkpoint, and both begin where the first of them did. So
+    each gets every message once, whether they run together, apart or in turns. What both hold is
+    published to ``commits``, from which the lag can be watched and another run can take over.
     """
     if archive is None and datasets is None:
         raise ValueError("the consumer needs an archive, clean datasets or both")
     if datasets is not None and enricher is None:
         raise ValueError("clean datasets need an enricher")
-    if archive and datasets:
-        job, shared = "consumer", cached
-    else:
-        job, shared = "consumer-raw" if archive else "consumer-clean", nullcontext
+    reached = f"{settings.checkpoint_of('consumer')}/reached"
+    ledgers = {output: PartitionLedger(topic.spark, f"{reached}/{output}") for output in OUTPUTS}
+    committer = commits and Committer(commits, ledgers)
+
+    def archive_raw(messages: DataFrame, batch: Batch) -> int:
+        return archive.append(messages.toDF("tweet"), batch)
+
+    def land_clean(messages: DataFrame, batch: Batch) -> int:
+        return datasets.write(enricher.clean(messages, batch), batch)
+
+    def start_branch(output: str, store: Callable[[DataFrame, Batch], int]) -> StreamingQuery:
+        def write(messages: DataFrame, batch: Batch) -> dict[str, int]:
+            return {output: store(messages, batch)}
+
+        def write_and_locate(rows: DataFrame, batch: Batch) -> dict[str, Delivery]:
+            with cached(rows) as records:
+                delivery = Delivery.of(records, store(records.select("record_value"), batch))
+            if committer:
+                committer.stored(output, batch, delivery)
+            return {output: delivery}
 
-    def land(rows: DataFrame, batch: Batch) -> dict[str, int]:
-        stored = {}
-        with shared(rows) as records:
-            if archive:
-                raw = records.select(F.col("record_value").alias("tweet"))
-                stored["raw"] = archive.append(raw, batch)
-            if datasets:
-                stored["clean"] = datasets.write(enricher.clean(records, batch), batch)
-        return stored
+        job, records = f"consumer-{output}", topic.stream("consumer", settings, start)
+        if committer or settings.progress:
+            return start_job(job, records, write_and_locate, settings, output=output)
+        return start_job(job, records.select("record_value"), write, settings, output=output)
 
-    messages = topic.stream(job, settings, start).select("record_value")
-    return start_job(job, messages, land, settings)
+    stores = {"raw": archive and archive_raw, "clean": datasets and land_clean}
+    starters = [partial(start_branch, output, store) for output, store in stores.items() if store]
+    return Branches(settings, starters)
 
 
 def control_totals(rows: DataFrame, output: str) -> DataFrame:
@@ -98,8 +116,17 @@ def land_raw_and_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_totals(archive.read(), "raw").unionByName(clean_totals)
 
 
+def publish_group_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest commits in a new log after the whole consumer has drained the stored topic."""
+    work = work_folder(spark, "consumer")
+    archive, datasets = RawArchive(spark, f"{work}/raw"), CleanDatasets(spark, f"{work}/clean")
+    commits = CommitLog(spark, f"{work}/commits")
+    _drain(spark, data_dir, work, archive=archive, datasets=datasets, commits=commits)
+    return newest_commits(commits.read()).drop("commit_id", "committed_at")
+
+
 def _drain(
-    spark: SparkSession, data_dir: str, work: str, **outputs: RawArchive | CleanDatasets
+    spark: SparkSession, data_dir: str, work: str, **outputs: RawArchive | CleanDatasets | CommitLog
 ) -> None:
     start_consumer(
         stored_topic(spark, data_dir),

@@ -10,8 +10,9 @@ from songwire.settings import StreamSettings, catch_up
 from songwire.sources.feeds import polled_lines
 from songwire.sources.tables import read_table
 from songwire.sources.topics import FolderTopic, Topic, stored_topic
-from songwire.storage.folders import CleanDatasets, RawArchive
+from songwire.storage.folders import AppendFolder, CleanDatasets, RawArchive
 from songwire.storage.scratch import work_folder
+from songwire.streaming.commits import CommitLog
 from songwire.streaming.consumer import start_consumer
 from songwire.streaming.enrichers import Enricher, stored_pages
 from songwire.streaming.producer import start_producer
@@ -28,6 +29,8 @@ def run_both_sides(
     archive: RawArchive | None,
     datasets: CleanDatasets | None,
     enricher: Enricher | None,
+    commits: CommitLog | None = None,
+    receipts: AppendFolder | None = None,
 ) -> None:
     """Carry the feed through the topic to both outputs, until stopped or drained.
 
@@ -36,9 +39,15 @@ def run_both_sides(
     """
     run_jobs(
         settings,
-        lambda: start_producer(feed, terms, topic, settings),
+        lambda: start_producer(feed, terms, topic, settings, receipts),
         lambda: start_consumer(
-            topic, settings, archive=archive, datasets=datasets, enricher=enricher, start="earliest"
+            topic,
+            settings,
+            archive=archive,
+            datasets=datasets,
+            enricher=enricher,
+            commits=commits,
+            start="earliest",
         ),
     )
 

@@ -1,28 +1,37 @@
-"""Turning the batches of a stream into clean rows, with stored pages or freshly fetched ones."""
+"""Turning the batches of a stream into clean rows, with stored pages or freshly fetched ones.
+
+Few pages are broadcast whole. Of many, a batch reads only those of its own links.
+"""
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import SECOND_MS
-from songwire.operators.enrichment import clean_rows, page_index
+from songwire.operators.enrichment import clean_linked, clean_rows, page_index
 from songwire.operators.messages import with_link
 from songwire.operators.pages import (
     MAX_PAGE_AGE_SECONDS,
+    is_usable,
     newest_pages,
-    newest_per_link,
     page_fields,
+    retry_pause_ms,
 )
+from songwire.operators.posts import having
 from songwire.operators.splits import across_cores
-from songwire.settings import service_host
-from songwire.sources.tables import read_table
+from songwire.settings import catch_up, service_host
+from songwire.sources.tables import follow, read_table
 from songwire.sources.web import Fetcher
 from songwire.storage.folders import AppendFolder, Batch
-from songwire.storage.scratch import Measured, measured
-from songwire.storage.tables import UpsertTable
+from songwire.storage.scratch import Measured, checkpointed, measured, work_folder
+from songwire.streaming.page_snapshot import LinkTable, PageSnapshot
+
+# About as many pages as fit into a broadcast.
+_PAGES_AT_HAND = 100_000
 
 
 class Enricher(ABC):
@@ -33,85 +42,162 @@ class Enricher(ABC):
     def clean(
         self, records: DataFrame, batch: Batch, keep: Sequence[Column | str] = ()
     ) -> DataFrame:
-        """One clean row per topic record, after the columns in ``keep``."""
-        records = across_cores(records)
-        return clean_rows(records, "record_value", self.pages_for(records, batch), self.host, keep)
+        """One clean row per topic record, after the columns in ``keep``. They are read once."""
+        records, pages = across_cores(records), self.all_pages(batch)
+        if pages and pages.fits_broadcast:
+            return clean_rows(records, "record_value", pages, self.host, keep)
+        linked = checkpointed(with_link(records, "record_value", self.host))
+        links = measured(having(linked, "url").select("url").distinct())
+        return clean_linked(linked, "record_value", self.pages_for(links, batch), keep)
+
+    def all_pages(self, batch: Batch) -> Measured | None:
+        """A ``page_index`` of every known page, if there is one."""
+        return None
 
     @abstractmethod
-    def pages_for(self, records: DataFrame, batch: Batch) -> Measured:
-        """A ``page_index`` with at least the known pages of the links in ``records``."""
+    def pages_for(self, links: Measured, batch: Batch) -> Measured:
+        """A ``page_index`` with at least the known pages of ``links``."""
 
-    def _links_in(self, records: DataFrame) -> Measured:
-        return measured(with_link(records, "record_value", self.host).select("url").distinct())
 
+class SnapshotPages(Enricher):
+    """Enriches from a page snapshot, keeping the pages that were used lately at hand.
 
-class StoredPages(Enricher):
-    """Enriches from pages that some other job fetches. They are read once, not for each batch.
-
-    ``read_pages`` gives one parsed page per link, as ``newest_pages`` or a page snapshot does. With
-    ``refresh_seconds`` it is called again whenever its last result has become that old.
+    Those are forgotten every ``refresh_seconds``, after ``update`` has had the chance to add the
+    fetches that are new since then. So no page is ever parsed twice.
     """
 
     def __init__(
         self,
-        read_pages: Callable[[], DataFrame],
+        snapshot: PageSnapshot,
         host: str = DEFAULT_HOST,
         refresh_seconds: float = float("inf"),
+        update: Callable[[], object] = lambda: None,
     ):
         self.host = host
-        self._read_pages = read_pages
+        self._snapshot = snapshot
         self._refresh_ms = refresh_seconds * SECOND_MS
+        self._update = update
+        self._refreshed_ms: int | None = None
+        self._all: Measured | None = None
+        self._recent: Measured | None = None
+
+    def all_pages(self, batch: Batch) -> Measured | None:
+        if self._refreshed_ms is None or batch.time_ms - self._refreshed_ms >= self._refresh_ms:
+            self._update()
+            is_small = self._snapshot.stored_rows() <= _PAGES_AT_HAND
+            self._all = page_index(self._snapshot.read()) if is_small else None
+            self._recent, self._refreshed_ms = None, batch.time_ms
+        return self._all
+
+    def pages_for(self, links: Measured, batch: Batch) -> Measured:
+        """Links without a page are remembered too, as rows of nulls."""
+        if self._recent is None:
+            pages = self._looked_up(links)
+        else:
+            kept = self._recent.frame
+            if self._recent.rows + links.rows > _PAGES_AT_HAND:
+                kept = kept.join(links.hinted(), "url", "semi")
+            missing = measured(links.frame.join(self._recent.hinted(), "url", "anti"))
+            pages = kept.unionByName(self._looked_up(missing), allowMissingColumns=True)
+        self._recent = page_index(pages)
+        return self._recent
+
+    def _looked_up(self, links: Measured) -> DataFrame:
+        return links.frame.join(self._snapshot.rows_for(links), "url", "left")
+
+
+def following_fetches(
+    fetches: AppendFolder, folder: str, host: str = DEFAULT_HOST, refresh_seconds: float = 600
+) -> SnapshotPages:
+    """Enriches from a growing log of ``fetches``, through a snapshot of its own in ``folder``."""
+    snapshot = PageSnapshot(fetches.spark, f"{folder}/snapshot")
+    settings = catch_up(fetches.spark, folder)
+
+    def add_new_fetches() -> None:
+        snapshot.start(follow(fetches, settings), settings).awaitTermination()
+
+    return SnapshotPages(snapshot, host, refresh_seconds, add_new_fetches)
+
+
+class StoredPages(Enricher):
+    """Enriches from a table of ``fetches`` that is taken as complete, and parsed once."""
+
+    def __init__(self, fetches: DataFrame, host: str = DEFAULT_HOST):
+        self.host = host
+        self._fetches = fetches
         self._pages: Measured | None = None
-        self._read_ms = 0
+        self._lookup: SnapshotPages | None = None
+
+    def all_pages(self, batch: Batch) -> Measured:
+        if self._pages is None:
+            self._pages = measured(newest_pages(self._fetches))
+        return self._pages
 
-    def pages_for(self, records: DataFrame, batch: Batch) -> Measured:
-        if self._pages is None or batch.time_ms - self._read_ms >= self._refresh_ms:
-            self._pages = page_index(self._read_pages())
-            self._read_ms = batch.time_ms
-        if self._pages.fits_broadcast:
-            return self._pages
-        # A batch needs few of the pages, and picking them out spares it a shuffle of them all.
-        return measured(self._pages.frame.join(self._links_in(records).hinted(), "url", "semi"))
+    def pages_for(self, links: Measured, batch: Batch) -> Measured:
+        if self._lookup is None:
+            spark = self._fetches.sparkSession
+            snapshot = PageSnapshot(spark, work_folder(spark, "pages"))
+            snapshot.upsert(self.all_pages(batch).frame)
+            self._lookup = SnapshotPages(snapshot, self.host)
+        return self._lookup.pages_for(links, batch)
+
+
+def failure_table(spark: SparkSession, path: str) -> LinkTable:
+    """For ``LivePages``: how often each link has failed, and when it may be tried again."""
+    return LinkTable(spark, path, "failures BIGINT, retry_ms BIGINT")
 
 
 class LivePages(Enricher):
     """Fetches a batch's unknown links before landing it, so that no row has to wait for a backfill.
 
     A link is fetched once however many messages share it, and its page is then served from the
-    ``snapshot`` until it is ``max_age_seconds`` old. If fetching it again fails, the old page stays
-    in use. Every attempt goes to the ``log``.
+    ``snapshot`` until it is ``max_age_seconds`` old. A batch gives each link one attempt of at most
+    ``patience_seconds``. A link that fails keeps its old page and goes to ``failures``, and batches
+    leave it alone until its pause is over. Every attempt goes to the ``log``.
     """
 
     def __init__(
         self,
         fetcher: Fetcher,
         log: AppendFolder,
-        snapshot: UpsertTable,
+        snapshot: PageSnapshot,
+        failures: LinkTable,
         max_age_seconds: float = MAX_PAGE_AGE_SECONDS,
+        patience_seconds: float = 3.0,
     ):
         self.host = fetcher.host
-        self._fetcher = fetcher
+        timeout = min(fetcher.timeout_seconds, patience_seconds)
+        self._fetcher = replace(fetcher, attempts=1, timeout_seconds=timeout)
         self._log = log
         self._snapshot = snapshot
+        self._failures = failures
         self._max_age_ms = int(max_age_seconds * SECOND_MS)
 
-    def pages_for(self, records: DataFrame, batch: Batch) -> Measured:
-        links = self._links_in(records)
-        is_fresh = F.unix_millis("fetched_at") > batch.time_ms - self._max_age_ms
-        due = links.frame.join(self._stored(links).where(is_fresh), "url", "anti")
-        attempts = measured(self._fetcher.fetch(due))
+    def pages_for(self, links: Measured, batch: Batch) -> Measured:
+        pages = checkpointed(self._snapshot.rows_for(links))
+        failed = checkpointed(self._failures.rows_for(links))
+        fresh = pages.where(F.unix_millis("fetched_at") > batch.time_ms - self._max_age_ms)
+        resting = failed.where(F.col("retry_ms") > batch.time_ms)
+        due = links.frame.join(fresh.select("url").union(resting.select("url")), "url", "anti")
+        attempts = measured(self._fetcher.fetch(due), failures=F.count_if(~is_usable()))
         if attempts.rows:
             self._log.append(attempts.frame, batch)
-            self._snapshot.upsert(page_fields(attempts.frame))
-        return page_index(newest_per_link(self._stored(links)))
-
-    def _stored(self, links: Measured) -> DataFrame:
-        """The snapshot's rows for ``links``, picked out before any merging."""
-        return self._snapshot.read_unmerged().join(links.hinted(), "url", "semi")
+            new_pages = checkpointed(page_fields(attempts.frame))
+            self._snapshot.upsert(new_pages)
+            pages = self._snapshot.merge(pages.unionByName(new_pages))
+        if attempts.metrics["failures"]:
+            self._note_failures(attempts.frame.where(~is_usable()), failed, batch)
+        return page_index(pages)
+
+    def _note_failures(self, attempts: DataFrame, earlier: DataFrame, batch: Batch) -> None:
+        counted = attempts.join(earlier.select("url", "failures"), "url", "left").withColumn(
+            "failures", F.coalesce("failures", F.lit(0)) + 1
+        )
+        pause = retry_pause_ms(F.col("http_status"), F.col("failures"), self._max_age_ms)
+        noted = counted.withColumn("retry_ms", batch.time_ms + pause)
+        self._failures.upsert(noted.drop("http_status", "html"))
 
 
 def stored_pages(spark: SparkSession, data_dir: str) -> Enricher:
     """Enriches from the page fetches in ``data_dir``, taken as complete."""
-    return StoredPages(
-        lambda: newest_pages(read_table(spark, data_dir, "page_fetches")), service_host(spark)
-    )
+    return StoredPages(read_table(spark, data_dir, "page_fetches"), service_host(spark))

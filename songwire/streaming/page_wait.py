@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from songwire import schemas
 from songwire.functions.links import DEFAULT_HOST
-from songwire.functions.times import MINUTE_MS
+from songwire.functions.times import MINUTE_MS, floor_div
 from songwire.operators.lookup import lookup
 from songwire.operators.messages import linked_records
 from songwire.operators.ordered import join_as_of
@@ -14,9 +14,9 @@ from songwire.operators.pages import page_fields
 from songwire.operators.posts import having
 from songwire.settings import StreamSettings, catch_up, service_host
 from songwire.sources.tables import stream_for_parsing, stream_table
+from songwire.storage.clustered import ClusteredTable, clusters_of
 from songwire.storage.folders import Batch
-from songwire.storage.scratch import measured, work_folder
-from songwire.storage.tables import UpsertTable
+from songwire.storage.scratch import checkpointed, measured, work_folder
 from songwire.streaming.runner import start_job
 
 WAIT_MICROS = 10 * MINUTE_MS * 1000
@@ -32,16 +32,17 @@ class PageWait:
 
     A stream-stream join would pair every record of a popular link with every fetch of it, and its
     watermark would drop rows when one stream runs ahead. Instead a record is stored at once, and
-    improved whenever a batch brings an earlier answer. Each batch looks back only into the stretch
-    of time that its own rows can affect.
+    improved whenever a batch brings an earlier answer. Both tables are clustered by slots as long
+    as the wait, and a batch reads only the slots that its own rows can affect.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.pages = UpsertTable(
-            spark, f"{path}/pages", f"url STRING, {_ANSWER}", ["url"], lambda rows: rows.distinct()
+        pages, records = f"url STRING, {_ANSWER}", f"{_RECORD}, {_ANSWER}"
+        self.pages = ClusteredTable(
+            spark, f"{path}/pages", pages, ["fetch_id"], DataFrame.distinct, _slot("fetched_at")
         )
-        self.records = UpsertTable(
-            spark, f"{path}/records", f"{_RECORD}, {_ANSWER}", schemas.RECORD_ID, _first_answer
+        self.records = ClusteredTable(
+            spark, f"{path}/records", records, schemas.RECORD_ID, _first_answer, _slot("arrived_at")
         )
 
     def start(
@@ -60,37 +61,35 @@ class PageWait:
         return self.records.read().drop("arrived_at", "fetched_at").fillna({"duration": 0})
 
     def _update(self, rows: DataFrame, batch: Batch) -> dict[str, int]:
-        new = measured(rows, arrivals=_span("arrived_at"), fetches=_span("fetched_at"))
-        records = having(new.frame, "arrived_at").select(*_RECORD_COLUMNS)
-        pages = new_pages = having(new.frame, "fetched_at").select("url", *_ANSWER_COLUMNS)
-        if new.metrics["arrivals"] and self.pages.exists():
-            pages = pages.unionByName(self._pages_in_time(*new.metrics["arrivals"]))
-        if new.metrics["fetches"] and self.records.exists():
-            records = records.unionByName(self._waiting_for(new_pages, *new.metrics["fetches"]))
+        new = checkpointed(rows)
+        records = new_records = having(new, "arrived_at").select(*_RECORD_COLUMNS)
+        pages = new_pages = having(new, "fetched_at").select("url", *_ANSWER_COLUMNS)
+        if self.pages.exists():
+            in_time = clusters_of(new_records, _slots("arrived_at", 0, 1))
+            pages = pages.unionByName(self.pages.read_clusters(in_time))
+        if self.records.exists():
+            records = records.unionByName(self._waiting_for(new_pages))
         answered = _with_answer(records.distinct(), pages)
         return {"records": self.records.upsert(answered), "pages": self.pages.upsert(new_pages)}
 
-    def _pages_in_time(self, first_arrival: int, last_arrival: int) -> DataFrame:
-        in_time = _between("fetched_at", first_arrival, last_arrival + WAIT_MICROS)
-        return self.pages.read_unmerged().where(in_time)
-
-    def _waiting_for(self, pages: DataFrame, first_fetch: int, last_fetch: int) -> DataFrame:
+    def _waiting_for(self, pages: DataFrame) -> DataFrame:
         """The stored records that one of ``pages`` could answer, or answer earlier than before."""
-        in_time = _between("arrived_at", first_fetch - WAIT_MICROS, last_fetch)
-        links = measured(pages.select("url").distinct())
-        versions = lookup(self.records.read_unmerged().where(in_time), links, ["url"], "semi")
-        is_open = F.col("fetched_at").isNull() | (F.unix_micros("fetched_at") >= first_fetch)
-        return _first_answer(versions).where(is_open).select(*_RECORD_COLUMNS)
+        offers = pages.select("url", "fetched_at", _slots("fetched_at", -1, 0).alias("slot"))
+        earliest = measured(offers.groupBy("url", "slot").agg(F.min("fetched_at").alias("offer")))
+        stored = self.records.read_clusters(clusters_of(earliest.frame, F.col("slot")))
+        slotted = stored.withColumn("slot", _slot("arrived_at"))
+        versions = lookup(slotted, earliest, ["url", "slot"], "inner").groupBy(*_RECORD_COLUMNS)
+        is_open = F.coalesce(F.min("fetched_at") >= F.min("offer"), F.lit(True))
+        return versions.agg(is_open.alias("is_open")).where("is_open").drop("is_open")
 
 
-def _span(time: str) -> Column:
-    """The least and greatest of a column in epoch microseconds; empty if it has no values."""
-    return F.array_compact(F.array(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))))
+def _slot(time: str) -> Column:
+    return floor_div(F.unix_micros(time), WAIT_MICROS)
 
 
-def _between(time: str, first_micros: int, last_micros: int) -> Column:
-    bounds = (F.timestamp_micros(F.lit(micros)) for micros in (first_micros, last_micros))
-    return F.col(time).between(*bounds)
+def _slots(time: str, first: int, last: int) -> Column:
+    """One row for each slot from ``first`` to ``last`` after that of ``time``."""
+    return F.explode(F.sequence(_slot(time) + first, _slot(time) + last))
 
 
 def _with_answer(records: DataFrame, pages: DataFrame) -> DataFrame:

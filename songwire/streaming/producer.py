@@ -7,30 +7,47 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from songwire.operators.tracking import is_tracked, terms_from_table
+from songwire.schemas import RECORD_ID
 from songwire.settings import StreamSettings, catch_up
 from songwire.sources.feeds import landing_folder, polled_lines
 from songwire.sources.tables import read_table
-from songwire.sources.topics import FolderTopic, Topic
+from songwire.sources.topics import Delivery, FolderTopic, Topic
 from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import work_folder
 from songwire.streaming.runner import start_job
 
 
+def receipt_folder(spark: SparkSession, path: str) -> AppendFolder:
+    """Where in the topic each forwarded line of the feed was stored."""
+    return AppendFolder(spark, path, "line_id BIGINT, partition_id BIGINT, record_offset BIGINT")
+
+
 def start_producer(
-    feed: DataFrame, terms: Iterable[str | None], topic: Topic, settings: StreamSettings
+    feed: DataFrame,
+    terms: Iterable[str | None],
+    topic: Topic,
+    settings: StreamSettings,
+    receipts: AppendFolder | None = None,
 ) -> StreamingQuery:
     """Forward each ``value`` of the feed that mentions a term, unchanged and without a key.
 
     The raw line is searched and never parsed, so the consumer sees exactly what the feed sent.
+    A ``receipt_folder`` needs a feed with ``line_id`` and a folder topic. Its receipts are read
+    from what the topic has stored, so a failed send has none and a replayed one has the same.
     """
+    if receipts and not (isinstance(topic, FolderTopic) and "line_id" in feed.columns):
+        raise ValueError("receipts need a folder topic and a feed whose lines have ids")
     records = feed.where(is_tracked(F.col("value"), terms)).select(
-        F.lit(None).cast("string").alias("key"), "value"
+        F.lit(None).cast("string").alias("key"), "value", *(["line_id"] if receipts else [])
     )
 
-    def send(rows: DataFrame, batch: Batch) -> dict[str, int]:
-        return {"topic": topic.send(rows, batch)}
+    def send(rows: DataFrame, batch: Batch) -> dict[str, Delivery | int]:
+        stored = {"topic": topic.send(rows, batch)}
+        if receipts:
+            stored["receipts"] = receipts.append(topic.sent(batch, receipts.schema), batch)
+        return stored
 
-    return start_job("producer", records, send, settings)
+    return start_job("producer", records, send, settings, output="topic")
 
 
 def message_folder(spark: SparkSession, path: str) -> AppendFolder:
@@ -51,10 +68,24 @@ def start_file_intake(
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and values in a new topic after the producer has drained the stored feed."""
+    topic = _drain(spark, data_dir, work_folder(spark, "producer"))
+    return topic.read().selectExpr("record_key AS key", "record_value AS value")
+
+
+def producer_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the producer stored each line of the feed, with the text that the topic has there."""
     work = work_folder(spark, "producer")
-    settings = catch_up(spark, work)
+    receipts = receipt_folder(spark, f"{work}/receipts")
+    records = _drain(spark, data_dir, work, receipts).read()
+    traced = receipts.read().join(records, list(RECORD_ID), "left")
+    return traced.select("line_id", *RECORD_ID, F.col("record_value").alias("value"))
+
+
+def _drain(
+    spark: SparkSession, data_dir: str, work: str, receipts: AppendFolder | None = None
+) -> FolderTopic:
+    settings, topic = catch_up(spark, work), FolderTopic(spark, f"{work}/topic")
     terms = terms_from_table(read_table(spark, data_dir, "track_terms"))
-    topic = FolderTopic(spark, f"{work}/topic")
     feed = polled_lines(spark, data_dir, settings)
-    start_producer(feed, terms, topic, settings).awaitTermination()
-    return topic.read().selectExpr("record_key AS key", "record_value AS value")
+    start_producer(feed, terms, topic, settings, receipts).awaitTermination()
+    return topic

@@ -6,17 +6,19 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from songwire.functions.times import now_ms
+from songwire.sources.topics import Delivery
 from songwire.storage import files
 from songwire.storage.folders import Batch, read_folder
 
 _DELIVERIES = (
     "job STRING, id STRING, batchId BIGINT, batch_ms BIGINT, attempt_ms BIGINT, output STRING, "
-    "stored_rows BIGINT, error STRING"
+    "stored_rows BIGINT, error STRING, first_offsets STRING, next_offsets STRING, "
+    "arrival_seconds DOUBLE"
 )
 # The part of Spark's progress event that the report uses.
 _EVENTS = (
@@ -36,13 +38,14 @@ class ProgressLog:
         self.path = path
 
     def record_delivery(
-        self, job: str, number: int, batch: Batch, stored: Mapping[str, int]
+        self, job: str, number: int, batch: Batch, stored: Mapping[str, Delivery]
     ) -> None:
-        outcomes = [{"output": output, "stored_rows": count} for output, count in stored.items()]
-        self._add_attempt(job, number, batch, outcomes)
+        self._add_attempt(job, number, batch, [_outcome(*each) for each in stored.items()])
 
-    def record_failure(self, job: str, number: int, batch: Batch, error: Exception) -> None:
-        outcome = {"stored_rows": 0, "error": f"{type(error).__name__}: {error}"}
+    def record_failure(
+        self, job: str, number: int, batch: Batch, output: str | None, error: Exception
+    ) -> None:
+        outcome = {"output": output, "stored_rows": 0, "error": f"{type(error).__name__}: {error}"}
         self._add_attempt(job, number, batch, [outcome])
 
     def record_event(self, progress_json: str) -> None:
@@ -56,11 +59,19 @@ class ProgressLog:
         try:
             yield self
         finally:
-            listener.await_last_events()
+            complete = listener.await_last_events()
             self.spark.streams.removeListener(listener)
+        if not complete:
+            raise TimeoutError(f"the last progress events did not reach {self.path}")
 
     def report(self) -> DataFrame:
-        """One row per attempt at a batch and output. A failed attempt has only its error."""
+        """One row per attempt at a batch and output. A failed attempt has only its error.
+
+        For the producer and the consumer, the positions are the topic's offsets by partition: the
+        batch's first, and the one after its last. For other jobs they are those of Spark's source.
+        The input rate is that at which the records reached the topic, or else that since the batch
+        before, and null if there was none.
+        """
         deliveries = read_folder(self.spark, f"{self.path}/deliveries", _DELIVERIES, "json")
         events = read_folder(self.spark, f"{self.path}/events", _EVENTS, "json")
         measures_attempt = [
@@ -78,11 +89,13 @@ class ProgressLog:
             "output",
             F.col("numInputRows").alias("input_rows"),
             "stored_rows",
-            F.col("inputRowsPerSecond").alias("input_rows_per_second"),
+            F.coalesce(
+                F.try_divide("stored_rows", "arrival_seconds"), F.nullifzero("inputRowsPerSecond")
+            ).alias("input_rows_per_second"),
             F.col("processedRowsPerSecond").alias("processed_rows_per_second"),
             F.col("durationMs.triggerExecution").alias("duration_ms"),
-            F.array_join("sources.startOffset", " ", "start").alias("start_position"),
-            F.array_join("sources.endOffset", " ", "start").alias("end_position"),
+            _position("first_offsets", "sources.startOffset").alias("start_position"),
+            _position("next_offsets", "sources.endOffset").alias("end_position"),
             "error",
         )
 
@@ -100,6 +113,24 @@ class ProgressLog:
         files.create_text(self.spark, f"{self.path}/{kind}/{uuid.uuid4().hex}.json", lines)
 
 
+def _position(in_topic: str, in_sources: str) -> Column:
+    return F.coalesce(in_topic, F.array_join(in_sources, " ", "start"))
+
+
+def _outcome(output: str, delivery: Delivery) -> dict:
+    def offsets(end: str) -> str | None:
+        by_partition = {key: getattr(span, end) for key, span in delivery.spans.items()}
+        return json.dumps(by_partition) if by_partition else None
+
+    return {
+        "output": output,
+        "stored_rows": delivery.rows,
+        "first_offsets": offsets("first_offset"),
+        "next_offsets": offsets("next_offset"),
+        "arrival_seconds": delivery.arrival_seconds,
+    }
+
+
 class _Recorder(StreamingQueryListener):
     def __init__(self, log: ProgressLog):
         self._log = log
@@ -118,7 +149,7 @@ class _Recorder(StreamingQueryListener):
             self._running.discard(event.runId)
             self._changed.notify_all()
 
-    def await_last_events(self) -> None:
+    def await_last_events(self) -> bool:
         """Events arrive in order on another thread, and a query's end is its last one."""
         with self._changed:
-            self._changed.wait_for(lambda: not self._running, _LAST_EVENT_TIMEOUT_SECONDS)
+            return self._changed.wait_for(lambda: not self._running, _LAST_EVENT_TIMEOUT_SECONDS)

@@ -12,10 +12,9 @@ from songwire.sources.topics import POSITIONS, Topic, stored_topic
 from songwire.storage.folders import AppendFolder, Batch
 from songwire.storage.scratch import cached, work_folder
 from songwire.storage.tables import UpsertTable
+from songwire.streaming.commits import DEFAULT_GROUP, newest_commits
 from songwire.streaming.runner import start_job
 
-DEFAULT_GROUP = "lander"
-
 
 def record_archive(spark: SparkSession, path: str) -> AppendFolder:
     """An archive that keeps each message's place in the topic."""
@@ -42,8 +41,7 @@ def start_positions(commits: DataFrame, reached: DataFrame, group: str) -> DataF
     What this job has ``reached`` beyond that commit is archived already and is not read again.
     """
     in_group = F.col("group_name") == group
-    in_time = ["committed_at", "commit_id"]
-    newest = greatest_per_key(commits.where(in_group), ["partition_id"], in_time)
+    newest = newest_commits(commits.where(in_group))
     known = newest.unionByName(reached.where(in_group), allowMissingColumns=True)
     return known.groupBy("partition_id").agg(F.max("next_offset").alias("next_offset"))
 

@@ -3,13 +3,14 @@
 import json
 import logging
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from songwire.settings import StreamSettings
+from songwire.sources.topics import Delivery
 from songwire.storage import files
 from songwire.storage.folders import Batch
 from songwire.streaming.progress import ProgressLog
@@ -24,8 +25,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Stores a batch's rows, in a way that is safe to repeat, and returns the rows stored per output.
-BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int]]
+# Stores a batch's rows, in a way that is safe to repeat, and returns what it stored per output.
+BatchWriter = Callable[[DataFrame, Batch], Mapping[str, int | Delivery]]
 
 
 def start_job(
@@ -34,10 +35,12 @@ def start_job(
     write: BatchWriter,
     settings: StreamSettings,
     output_mode: str = "append",
+    output: str | None = None,
 ) -> StreamingQuery:
     """Hand each batch of ``stream`` to ``write`` and report what it stored or why it failed.
 
-    A failed batch stops the query without being committed, so the next start tries it again.
+    A failed batch stops the query without being committed, so the next start tries it again. It is
+    reported as a failure of ``output``, for a job that has just one.
     """
     spark = stream.sparkSession
     checkpoint = settings.checkpoint_of(job)
@@ -54,12 +57,18 @@ def start_job(
         except Exception as error:
             log.error("%s: batch %d was not delivered: %s", job, number, error)
             if progress:
-                progress.record_failure(job, number, batch, error)
+                progress.record_failure(job, number, batch, output, error)
             raise
-        for output, count in stored.items():
-            log.info("%s: batch %d stored %d rows in %s", job, number, count, output)
+        deliveries = {
+            target: Delivery(what) if isinstance(what, int) else what
+            for target, what in stored.items()
+        }
+        for target, delivery in deliveries.items():
+            log.info("%s: batch %d stored %d rows in %s", job, number, delivery.rows, target)
+            if delivery.spans:
+                log.info("%s: batch %d has the offsets %s", job, number, _offsets(delivery))
         if progress:
-            progress.record_delivery(job, number, batch, stored)
+            progress.record_delivery(job, number, batch, deliveries)
 
     writer = stream.writeStream.queryName(name).outputMode(output_mode).foreachBatch(on_batch)
     if settings.drain:
@@ -70,7 +79,46 @@ def start_job(
         return writer.start(checkpointLocation=checkpoint)
 
 
-def run_jobs(settings: StreamSettings, *starters: Callable[[], StreamingQuery]) -> None:
+class Branches:
+    """Queries that run side by side and are waited for and stopped like one.
+
+    If one fails, the others are stopped, or when draining first left to finish.
+    """
+
+    def __init__(self, settings: StreamSettings, starters: Iterable[Callable[[], StreamingQuery]]):
+        self._drain = settings.drain
+        self.queries: list[StreamingQuery] = []
+        with self._stopping_on_error():
+            for start in starters:
+                self.queries.append(start())
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Whether all have ended within ``timeout`` seconds, of which each gets its share."""
+        share = (timeout or 1) / len(self.queries)
+        with self._stopping_on_error():
+            if self._drain and not timeout:
+                with ExitStack() as finishing:
+                    for query in self.queries:
+                        finishing.callback(query.awaitTermination)
+            while True:
+                ended = [query.awaitTermination(share) for query in self.queries]
+                if timeout or all(ended):
+                    return all(ended)
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+    @contextmanager
+    def _stopping_on_error(self) -> Iterator[None]:
+        try:
+            yield
+        except BaseException:
+            self.stop()
+            raise
+
+
+def run_jobs(settings: StreamSettings, *starters: Callable[[], StreamingQuery | Branches]) -> None:
     """Run jobs of which each may feed the next, and raise the error of any that fails.
 
     When draining they run one after the other. Otherwise they run side by side until one of them
@@ -87,6 +135,13 @@ def run_jobs(settings: StreamSettings, *starters: Callable[[], StreamingQuery])
             pass
 
 
+def _offsets(delivery: Delivery) -> str:
+    return ", ".join(
+        f"{span.first_offset}-{span.next_offset - 1} of partition {partition}"
+        for partition, span in delivery.spans.items()
+    )
+
+
 def _planned_ms(spark: SparkSession, checkpoint: str, number: int) -> int:
     """The time that Spark logged for a batch before running it, on the log entry's second line."""
     entry = files.read_text(spark, f"{checkpoint}/offsets/{number}")

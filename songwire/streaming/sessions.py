@@ -11,14 +11,19 @@ from songwire.operators.posts import authored_posts
 from songwire.operators.splits import across_cores
 from songwire.settings import StreamSettings, catch_up, service_host
 from songwire.sources.tables import stream_table
+from songwire.storage.clustered import ClusteredTable, clusters_of, hashed
 from songwire.storage.folders import Batch
-from songwire.storage.scratch import Measured, measured, work_folder
-from songwire.storage.tables import UpsertTable
+from songwire.storage.scratch import checkpointed, measured, work_folder
 from songwire.streaming.runner import start_job
 
 GAP_MS = 30 * MINUTE_MS
 
+_POSTS = "user_id STRING, posted_ms BIGINT, tweet_id STRING, url STRING"
 _SESSION = ("user_id", "start_ms")
+_IN_SLOT = ("user_id", "slot")
+# A session that ends more than this many slots after its start is long. Those share one cluster.
+_LONG_SLOTS = 3
+_ALL_LONG = -2
 
 
 class UserSessions:
@@ -29,24 +34,26 @@ class UserSessions:
     recounts only the sessions that it touches.
 
     Time is cut into slots as long as the gap. A user's posts in one slot always share a session,
-    so the boundaries are found from one span per slot, however many posts it holds.
+    so the boundaries are found from one span per slot, however many posts it holds. The tables are
+    clustered by slot, and a batch reads only the slots of the sessions that it touches. A long
+    session would drag in everyone's posts of all its slots, so its posts are also kept by user.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.activity = UpsertTable(
-            spark,
-            f"{path}/activity",
-            "user_id STRING, posted_ms BIGINT, tweet_id STRING, url STRING",
-            ["user_id", "posted_ms"],
-            lambda rows: rows.distinct(),
-        )
-        self.sessions = UpsertTable(
+        def posts(name: str, cluster: Column) -> ClusteredTable:
+            folder, keys = f"{path}/{name}", ["user_id", "posted_ms"]
+            return ClusteredTable(spark, folder, _POSTS, keys, DataFrame.distinct, cluster)
+
+        self.activity = posts("activity", _slot("posted_ms"))
+        self.long_activity = posts("long-activity", hashed("user_id"))
+        self.sessions = ClusteredTable(
             spark,
             f"{path}/sessions",
             "user_id STRING, start_ms BIGINT, end_ms BIGINT, posts BIGINT, links BIGINT, "
             "replaced BOOLEAN",
             _SESSION,
             _latest_state,
+            F.when(_is_long("start_ms", "end_ms"), _ALL_LONG).otherwise(_slot("end_ms")),
         )
 
     def start(
@@ -61,44 +68,58 @@ class UserSessions:
         return self.sessions.read().where(~F.col("replaced")).drop("replaced")
 
     def _update(self, posts: DataFrame) -> int:
-        new = measured(posts, first=F.min("posted_ms"), last=F.max("posted_ms"))
+        new = measured(posts)
         if not new.rows:
             return 0
-        self.activity.upsert(new.frame)
-        spans = measured(
-            _touched_spans(_slot_spans(new.frame).unionByName(self._stored_spans_near(new))),
-            first=F.min("session_start"),
-            last=F.max("session_end"),
+        spans = checkpointed(
+            _touched_spans(_slot_spans(new.frame).unionByName(self._stored_spans_near(new.frame)))
         )
         is_current = F.col("start_ms") == F.col("session_start")
-        replaced = spans.frame.where(~is_current & F.col("is_stored")).select(
-            *_SESSION, F.lit(True).alias("replaced")
+        is_long = _is_long("session_start", "session_end").alias("is_long")
+        slot = _slots("session_start", "session_end")
+        owners = measured(
+            spans.where(is_current).select(*_SESSION, is_long, slot), long=F.count_if("is_long")
+        )
+        known = self._posts_around(spans.where("is_stored"), new.frame)
+        owned = lookup(known.withColumn("slot", _slot("posted_ms")), owners, _IN_SLOT, "inner")
+        current = checkpointed(_counted(owned))
+        # The sessions are stored last, so all their posts can be found after a stop at any point.
+        if owners.metrics["long"]:
+            self.long_activity.upsert(owned.where("is_long AND NOT by_user").select(posts.columns))
+        self.activity.upsert(new.frame)
+        replaced = spans.where(~is_current & F.col("is_stored")).select(
+            *_SESSION, "end_ms", F.lit(True).alias("replaced")
         )
-        current = self._recount(spans.frame.where(is_current), **spans.metrics)
         return self.sessions.upsert(current.unionByName(replaced, allowMissingColumns=True))
 
-    def _stored_spans_near(self, new: Measured) -> DataFrame:
+    def _stored_spans_near(self, new: DataFrame) -> DataFrame:
         """Stored sessions that the new posts could touch. Outdated versions are read too: each
         lies within a current session, so they do no harm and save merging the table."""
-        near = self.sessions.read_unmerged().where(
-            (F.col("end_ms") >= new.metrics["first"] - GAP_MS)
-            & (F.col("start_ms") <= new.metrics["last"] + GAP_MS)
-        )
-        of_new_users = near.join(new.frame.select("user_id").distinct(), "user_id", "semi")
+        slots = clusters_of(new, _slot("posted_ms")) if self.sessions.exists() else []
+        ends = {slot + later for slot in slots for later in range(-1, _LONG_SLOTS + 2)}
+        near = self.sessions.read_clusters({_ALL_LONG, *ends})
+        of_new_users = near.join(new.select("user_id").distinct(), "user_id", "semi")
         return of_new_users.select(*_SESSION, "end_ms", F.lit(True).alias("is_stored"))
 
-    def _recount(self, sessions: DataFrame, first: int, last: int) -> DataFrame:
-        slots = F.sequence(_slot("session_start"), _slot("session_end"))
-        owners = measured(sessions.select(*_SESSION, F.explode(slots).alias("slot")))
-        posts = self.activity.read_unmerged().where(F.col("posted_ms").between(first, last))
-        slotted = posts.withColumn("slot", _slot("posted_ms"))
-        owned = lookup(slotted, owners, ["user_id", "slot"], "inner")
-        return owned.groupBy(*_SESSION).agg(
-            F.max("posted_ms").alias("end_ms"),
-            F.count_distinct("tweet_id").alias("posts"),
-            F.count_distinct("url").alias("links"),
-            F.lit(False).alias("replaced"),
-        )
+    def _posts_around(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """The ``new`` posts, all posts of the ``stored`` sessions, and some that lie near those."""
+        slots, users, is_long = [], [], _is_long("start_ms", "end_ms")
+        if self.sessions.exists():
+            slots = clusters_of(stored.where(~is_long), _slots("start_ms", "end_ms"))
+        if self.long_activity.exists():
+            users = clusters_of(stored.where(is_long), hashed("user_id"))
+        by_slot = new.unionByName(self.activity.read_clusters(slots))
+        by_user = self.long_activity.read_clusters(users).withColumn("by_user", F.lit(True))
+        return by_slot.withColumn("by_user", F.lit(False)).unionByName(by_user)
+
+
+def _counted(posts: DataFrame) -> DataFrame:
+    return posts.groupBy(*_SESSION).agg(
+        F.max("posted_ms").alias("end_ms"),
+        F.count_distinct("tweet_id").alias("posts"),
+        F.count_distinct("url").alias("links"),
+        F.lit(False).alias("replaced"),
+    )
 
 
 def _latest_state(sessions: DataFrame) -> DataFrame:
@@ -111,6 +132,14 @@ def _slot(time_ms: str) -> Column:
     return floor_div(F.col(time_ms), GAP_MS)
 
 
+def _slots(start_ms: str, end_ms: str) -> Column:
+    return F.explode(F.sequence(_slot(start_ms), _slot(end_ms))).alias("slot")
+
+
+def _is_long(start_ms: str, end_ms: str) -> Column:
+    return _slot(end_ms) - _slot(start_ms) > _LONG_SLOTS
+
+
 def _slot_spans(posts: DataFrame) -> DataFrame:
     spans = posts.groupBy("user_id", _slot("posted_ms")).agg(
         F.min("posted_ms").alias("start_ms"), F.max("posted_ms").alias("end_ms")
@@ -119,7 +148,10 @@ def _slot_spans(posts: DataFrame) -> DataFrame:
 
 
 def _touched_spans(spans: DataFrame) -> DataFrame:
-    """Chain spans into sessions, and keep one row per start in the sessions with a new span."""
+    """Chain spans into sessions, and keep one row per start in the sessions with a new span.
+
+    Where a session is stored under that start, ``end_ms`` is its end so far.
+    """
     in_order = Window.partitionBy("user_id").orderBy("start_ms")
     reach = F.max("end_ms").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (F.col("start_ms") - reach > GAP_MS), F.col("start_ms"))
@@ -131,7 +163,8 @@ def _touched_spans(spans: DataFrame) -> DataFrame:
         .withColumn("is_untouched", F.every("is_stored").over(session))
         .where(~F.col("is_untouched"))
         .groupBy(*_SESSION, "session_start", "session_end")
-        .agg(F.some("is_stored").alias("is_stored"))
+        .agg(F.max(F.when(F.col("is_stored"), F.col("end_ms"))).alias("end_ms"))
+        .withColumn("is_stored", F.col("end_ms").isNotNull())
     )
 
 

@@ -4,6 +4,8 @@ In each, a fixed order picks a key's winning row, so the outcome depends neither
 arrival nor on where batches are cut or how often they run.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,9 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from songwire import schemas
 from songwire.functions.times import batch_time
 from songwire.operators.messages import with_post_fields
-from songwire.operators.pages import newest_pages, newest_per_link
-from songwire.operators.posts import having, timed_posts
-from songwire.operators.ranking import greatest_per_key
+from songwire.operators.posts import latest_versions, timed_posts
 from songwire.operators.splits import across_cores
 from songwire.settings import StreamSettings, catch_up
 from songwire.sources.tables import read_table, stream_table
@@ -24,25 +24,11 @@ from songwire.streaming.enrichers import Enricher, stored_pages
 from songwire.streaming.runner import start_job
 
 
-class PageSnapshot(UpsertTable):
-    """Each link's newest usable fetch. Failed fetches and older ones never replace a row."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"url STRING, fetch_id BIGINT, fetched_at TIMESTAMP, {schemas.PAGE_FIELDS}"
-        super().__init__(spark, path, schema, ["url"], newest_per_link)
-
-    def start(self, fetches: DataFrame, settings: StreamSettings) -> StreamingQuery:
-        def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
-            return {"pages": self.upsert(newest_pages(rows))}
-
-        return start_job("page-snapshot", fetches, store, settings)
-
-
 class PostTable(UpsertTable):
     """Each post once, as its latest batch had it: edits replace it and redeliveries add nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.LANDED_POSTS, ["tweet_id"], _latest_version)
+        super().__init__(spark, path, schemas.LANDED_POSTS, ["tweet_id"], latest_versions)
 
     def load(self, landed: DataFrame) -> None:
         """Fill a new table from the rows that have landed so far."""
@@ -50,10 +36,16 @@ class PostTable(UpsertTable):
             self.upsert(landed)
 
     def start(
-        self, records: DataFrame, enricher: Enricher, settings: StreamSettings
+        self,
+        records: DataFrame,
+        enricher: Enricher,
+        settings: StreamSettings,
+        admit: Callable[[DataFrame], DataFrame] = lambda posts: posts,
     ) -> StreamingQuery:
+        """Merge in those of the cleaned ``records`` that ``admit`` lets through."""
+
         def store(rows: DataFrame, batch: Batch) -> dict[str, int]:
-            return {"posts": self.upsert(enricher.clean(rows, batch, keep=["batch_ms"]))}
+            return {"posts": self.upsert(admit(enricher.clean(rows, batch, keep=["batch_ms"])))}
 
         # Not this job's own interval, or how often it runs would decide which version wins.
         batch_ms = batch_time("arrived_at").alias("batch_ms")
@@ -83,11 +75,6 @@ class UserProfiles(UpsertTable):
         return start_job("profiles", records.select("record_value"), store, settings)
 
 
-def _latest_version(posts: DataFrame) -> DataFrame:
-    order = [name for name in schemas.LANDED_COLUMNS if name != "tweet_id"]
-    return greatest_per_key(having(posts, "tweet_id"), ["tweet_id"], order)
-
-
 def _observed_profiles(posts: DataFrame) -> DataFrame:
     time = F.col("posted_ms")
     return timed_posts(posts, "user_id").select(
@@ -101,15 +88,6 @@ def _current_profile(profiles: DataFrame) -> DataFrame:
     return merged.select("user_id", "first_ms", "latest.*")
 
 
-def page_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new page snapshot after the stored fetches have streamed through it."""
-    work = work_folder(spark, "page-snapshot")
-    settings, table = catch_up(spark, work), PageSnapshot(spark, f"{work}/pages")
-    fetches = stream_table(spark, data_dir, "page_fetches", settings)
-    table.start(fetches, settings).awaitTermination()
-    return table.read()
-
-
 def merge_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed posts with the stored topic's cleaned posts merged in by id."""
     work = work_folder(spark, "posts")

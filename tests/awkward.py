@@ -38,7 +38,7 @@ BAD_TIMES = ["", "-5", "12 ", "12\n", "1" * 14, "١٢", None]
 def awkward_tables() -> dict[str, list]:
     chance = random.Random(7)
     messages = [_message(chance) for _ in range(260)]
-    return {
+    tables = {
         "track_terms": list(enumerate([" Vote ", "vote", "track/HOT", "b.", "É", "", " ", None])),
         "feed_lines": [
             (number, chance.randrange(3), _instant(chance), chance.choice(messages))
@@ -53,6 +53,24 @@ def awkward_tables() -> dict[str, list]:
         ],
         "landed_posts": _with_repeats(chance, [_landed(chance) for _ in range(1200)]),
     }
+    return tables | _paired(chance)
+
+
+def _paired(chance: random.Random) -> dict[str, list]:
+    """Both outputs of one stream, each of which has lost some messages and repeated others."""
+    versions = [
+        (chance.choice([str(number % 40)] * 9 + [None]), chance.choice(["1", "2", None]), text)
+        for number, text in enumerate(chance.choices(["a", "A", ""], k=120))
+    ]
+    archive = [
+        (_instant(chance, days=2), post(id_str=tweet_id, timestamp_ms=time, text=text))
+        for tweet_id, time, text in chance.choices(versions, k=150)
+    ]
+    landed = [
+        _landed(chance) | {"tweet_id": tweet_id, "timestamp_ms": time, "text_status": text}
+        for tweet_id, time, text in chance.choices(versions, k=150)
+    ]
+    return {"paired_archive": _with_repeats(chance, archive), "paired_landed": landed}
 
 
 def _with_repeats(chance: random.Random, rows: list) -> list:

@@ -51,7 +51,7 @@ def test_overrides_are_typed_and_win_over_the_file(spark):
     ]
     site = Installation(spark, load_config(EXAMPLE, overrides))
     assert (site.settings.files_per_batch, site.terms()) == (0, ["a=b"])
-    assert site.enricher().host == site.config.fetcher.host == "music.example"
+    assert site.enricher("consumer").host == site.config.fetcher.host == "music.example"
     secure = {"kafka.security.protocol": "SSL"}
     assert site.topic() == KafkaTopic(spark, "broker.example:9092", "posts", options=secure)
 
@@ -112,6 +112,46 @@ def test_upkeep_and_queries_find_what_the_consumer_wrote(site, tmp_path, capsys)
     assert "Band" in capsys.readouterr().out
 
 
+def test_erased_posts_stay_erased_in_whatever_is_rebuilt(site, tmp_path):
+    messages = [post(), post(id_str="2"), NOTICE]
+    add_rows(tmp_path, "topic_records", [record(*numbered) for numbered in enumerate(messages)])
+    songwire(site, "consume --drain --set topic.start=earliest")
+    songwire(site, "compact-archive")
+    songwire(site, "erase")
+    rebuilds = {
+        "replay": "replay --archive compact-archive",
+        "compact-landed": "compact-landed",
+        "backfill": "backfill",
+        "posts": "posts --drain --set topic.start=earliest",
+    }
+    for result, command in rebuilds.items():
+        songwire(site, command)
+        assert stored(site, result, "tweet_id").keys() - {(None,)} == {("1",)}
+    songwire(site, "compact-archive")
+    assert stored(site, "compact-archive", "tweet") == {(post(),): 1, (NOTICE,): 1}
+
+    notices_gone = f"--set topic.path={tmp_path}/expired --set output.archive={tmp_path}/expired"
+    for _ in range(2):
+        songwire(site, f"history {notices_gone}")
+        assert stored(site, "history", "tweet_id") == {("1",): 1}
+
+
+def test_the_consumer_can_be_watched_reconciled_and_taken_over(site, tmp_path):
+    add_rows(tmp_path, "topic_records", [record(0, post()), record(1, post(id_str="2"))])
+    songwire(site, "consume --drain --set topic.start=earliest --set topic.group=mine")
+    add_rows(tmp_path, "topic_records", [record(2, post(id_str="3"))])
+    songwire(site, "consume --only raw --drain --set topic.group=mine")
+    assert stored(site, "commits", "group_name", "next_offset") == {("mine", 2): 1}
+    lag = all_queries()["consumer_lag"](site.spark, site.config.data)
+    assert lag.select("group_name").distinct().collect() == [("mine",)]
+
+    songwire(site, f"reconcile --output {tmp_path}/out")
+    unmatched = site.spark.read.parquet(f"{tmp_path}/out").select("tweet_id", "missing_from")
+    assert unmatched.collect() == [("3", "landed")]
+    songwire(site, "resume --drain --set topic.group=mine")
+    assert stored(site, "resume", "record_offset") == {(2,): 1}
+
+
 def test_intake_resume_and_fetch_store_where_show_reads(site, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "feed").write_text("one\n")

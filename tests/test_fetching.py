@@ -8,12 +8,13 @@ from email import message_from_string
 
 import pytest
 
-from songwire.functions.times import DAY_MS, now_ms
+from songwire.functions.times import DAY_MS, SECOND_MS, now_ms
+from songwire.plans.upkeep import crawling
 from songwire.plans.upkeep.crawling import fetch_due_pages, fetch_log
 from songwire.sources.web import Fetcher, SameSiteRedirects, http_get
 from songwire.storage.folders import Batch
-from songwire.streaming.enrichers import LivePages
-from songwire.streaming.upserts import PageSnapshot
+from songwire.streaming.enrichers import LivePages, failure_table
+from songwire.streaming.page_snapshot import PageSnapshot
 from tests.building import add_rows, at, frame, link, page, post, record
 
 
@@ -42,21 +43,56 @@ def test_only_passing_failures_are_retried_and_only_the_service_is_contacted(spa
     assert len({row.fetch_id for row in rows}) == len(rows)
 
 
-def test_a_rerun_fetches_only_what_is_still_missing(spark, tmp_path):
+def test_a_rerun_fetches_only_what_is_still_missing_and_has_rested(spark, tmp_path, monkeypatch):
     known = [(1, link("fresh200"), at(-3600), 200, ""), (2, link("old200"), at(-90_000), 200, "")]
     add_rows(tmp_path, "page_fetches", known)
     log = fetch_log(spark, str(tmp_path / "page_fetches.parquet"))
     records = sharing(spark, *map(link, ["fresh200", "old200", "new200", "new200", 404]))
-    assert [fetch_due_pages(records, log, service(page())) for _ in range(2)] == [3, 1]
+    assert [fetch_due_pages(records, log, service(page())) for _ in range(2)] == [3, 0]
+    monkeypatch.setattr(crawling, "now_ms", lambda: now_ms() + 2 * DAY_MS)
+    assert fetch_due_pages(records, log, service(page())) == 1
     assert log.read().count() == 6
 
 
+def test_a_stopped_run_keeps_its_finished_slices(spark, tmp_path, monkeypatch):
+    log = fetch_log(spark, str(tmp_path / "fetches"))
+    records = sharing(spark, *(link(f"{number}-200") for number in range(30)))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(crawling.log, "info", stop)
+        fetch_due_pages(records, log, service(page()), slice_links=10)
+    kept = log.read().count()
+    assert 0 < kept < 30
+    assert fetch_due_pages(records, log, service(page()), slice_links=10) == 30 - kept
+
+
+def live_pages(spark, folder, html: str | None) -> LivePages:
+    tables = PageSnapshot(spark, f"{folder}/pages"), failure_table(spark, f"{folder}/failures")
+    return LivePages(service(html), fetch_log(spark, f"{folder}/fetches"), *tables)
+
+
+def test_batches_try_a_failing_link_once_and_then_leave_it_alone(spark, tmp_path):
+    records, start_ms = sharing(spark, link(404), link("silent")), now_ms()
+
+    def attempts(seconds_later: int) -> Counter:
+        batch = Batch("consumer", start_ms + seconds_later * SECOND_MS)
+        assert live_pages(spark, tmp_path, page()).clean(records, batch).count() == 2
+        log = fetch_log(spark, f"{tmp_path}/fetches")
+        return Counter(row.http_status for row in log.read().collect())
+
+    assert attempts(0) == attempts(5) == {404: 1, None: 1}
+    assert attempts(60) == attempts(175) == {404: 1, None: 2}
+
+
 def test_live_pages_are_fetched_once_until_they_are_old(spark, tmp_path):
     log = fetch_log(spark, str(tmp_path / "fetches"))
     records = sharing(spark, link(200), link(200), None)
 
     def landed(html: str | None, days_later: int) -> list[int]:
-        enricher = LivePages(service(html), log, PageSnapshot(spark, str(tmp_path / "pages")))
+        enricher = live_pages(spark, tmp_path, html)
         rows = enricher.clean(records, Batch("consumer", now_ms() + days_later * DAY_MS))
         return sorted(row.duration for row in rows.collect())
 
@@ -64,7 +100,7 @@ def test_live_pages_are_fetched_once_until_they_are_old(spark, tmp_path):
     assert landed(page(duration=2), days_later=0) == [0, 1, 1]
     assert log.read().count() == 1
     assert landed(None, days_later=2) == [0, 1, 1]
-    assert landed(page(duration=2), days_later=2) == [0, 2, 2]
+    assert landed(page(duration=2), days_later=3) == [0, 2, 2]
 
 
 def test_an_error_page_is_an_answer_in_its_own_encoding(monkeypatch):

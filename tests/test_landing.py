@@ -7,17 +7,21 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from songwire.operators.pages import newest_pages
+from songwire.operators.tracking import terms_from_table
+from songwire.plans.audits.feed import term_hits
+from songwire.plans.upkeep.crawling import fetch_log
 from songwire.sources.feeds import landing_folder
 from songwire.sources.topics import POSITIONS, FolderTopic, KafkaTopic, from_kafka, stored_topic
 from songwire.storage.folders import CleanDatasets, RawArchive
+from songwire.streaming.commits import CommitLog, newest_commits
 from songwire.streaming.consumer import start_consumer
-from songwire.streaming.enrichers import StoredPages
+from songwire.streaming.enrichers import StoredPages, following_fetches
 from songwire.streaming.producer import message_folder, start_file_intake, start_producer
 from songwire.streaming.progress import ProgressLog
 from songwire.streaming.quarantine import Quarantine
 from songwire.streaming.resume import position_table, record_archive, start_from_commits
 from songwire.streaming.runner import run_jobs
+from songwire.streaming.upserts import PostTable
 from tests.building import add_rows, at, frame, link, page, post, record
 
 
@@ -43,7 +47,7 @@ def datasets(spark, tmp_path) -> CleanDatasets:
 
 @pytest.fixture
 def no_pages(spark) -> StoredPages:
-    return StoredPages(lambda: newest_pages(frame(spark, "page_fetches", [])))
+    return StoredPages(frame(spark, "page_fetches", []))
 
 
 @pytest.fixture
@@ -72,20 +76,19 @@ def test_latest_is_fixed_at_the_first_start(topic, deliver, archive, settings):
 
 
 def test_the_consumer_runs_until_stopped_and_refreshes_its_pages(
-    spark, topic, deliver, datasets, settings, caplog
+    spark, topic, deliver, datasets, settings, caplog, tmp_path
 ):
     caplog.set_level(logging.INFO, "songwire")
-    fetches = []
-    pages = StoredPages(
-        lambda: newest_pages(frame(spark, "page_fetches", fetches)), refresh_seconds=0
-    )
+    fetches = fetch_log(spark, str(tmp_path / "page_fetches.parquet"))
+    pages = following_fetches(fetches, str(tmp_path / "pages"), refresh_seconds=0)
     live = replace(settings, drain=False, interval_ms=100)
-    query = start_consumer(topic, live, datasets=datasets, enricher=pages, start="earliest")
+    consumer = start_consumer(topic, live, datasets=datasets, enricher=pages, start="earliest")
+    (query,) = consumer.queries
     try:
         for offset in range(2):
             deliver(*[record(offset, post(url=link("a")))] * 3)
             query.processAllAvailable()
-            fetches.append((offset, link("a"), at(0), 200, page(duration=99)))
+            add_rows(tmp_path, "page_fetches", [(offset, link("a"), at(0), 200, page(duration=99))])
         assert query.isActive
     finally:
         query.stop()
@@ -103,10 +106,68 @@ def test_branches_that_run_apart_each_see_every_message(
     assert (archive.read().count(), datasets.read().count()) == (1, 1)
 
 
+def test_changing_between_both_outputs_and_one_neither_skips_nor_repeats(
+    spark, topic, deliver, archive, datasets, no_pages, settings, tmp_path
+):
+    commits = CommitLog(spark, str(tmp_path / "commits"), "mine")
+    raw, clean = {"archive": archive}, {"datasets": datasets, "enricher": no_pages}
+    committed = []
+    for offset, outputs in enumerate([raw, raw | clean, clean, raw, raw | clean]):
+        deliver(record(offset, post(id_str=str(offset))))
+        start_consumer(topic, settings, commits=commits, **outputs).awaitTermination()
+        committed.append(values(newest_commits(commits.read()), "next_offset"))
+    assert values(datasets.read(), "tweet_id") == ["1", "2", "3", "4"]
+    assert values(archive.read(), "tweet") == [post(id_str=tweet_id) for tweet_id in "1234"]
+    assert committed == [[], [2], [2], [3], [5]]
+
+
+def test_a_stop_between_storing_and_committing_commits_once(
+    spark, topic, deliver, archive, datasets, no_pages, settings, tmp_path, monkeypatch
+):
+    commits = CommitLog(spark, str(tmp_path / "commits"))
+    outputs = {"archive": archive, "datasets": datasets, "enricher": no_pages, "commits": commits}
+
+    def consume() -> list:
+        start_consumer(topic, settings, start="earliest", **outputs).awaitTermination()
+        return commits.read().sort("commit_id").select("next_offset", "committed_rows").collect()
+
+    deliver(record(7, None), record(3, "after a gap"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(commits, "append", refuse)
+        consume()
+    assert consume() == [(8, 2)]
+    deliver(record(3, "after a gap"))
+    assert consume() == [(8, 2), (8, 3)]
+    assert (archive.read().count(), datasets.read().count()) == (3, 3)
+
+
+@pytest.mark.parametrize("interval_ms", [5000, 60_000])
+def test_an_edit_wins_at_any_trigger_interval(
+    spark, topic, deliver, no_pages, settings, tmp_path, interval_ms
+):
+    deliver(record(0, post(text="original"), seconds=1), record(1, post(text="edit"), seconds=21))
+    table = PostTable(spark, str(tmp_path / "posts"))
+    own = replace(settings, interval_ms=interval_ms)
+    table.start(topic.stream("posts", own, "earliest"), no_pages, own).awaitTermination()
+    assert values(table.read(), "text_status") == ["edit"]
+
+
+def test_any_number_of_terms_and_spellings_can_be_tracked(spark):
+    spellings = [
+        "".join(letter.upper() if case >> at & 1 else letter for at, letter in enumerate("a" * 14))
+        for case in range(10_001)
+    ]
+    assert terms_from_table(frame(spark, "track_terms", enumerate(spellings))) == ["a" * 14]
+    terms = terms_from_table(frame(spark, "track_terms", ((n, f"<{n}>") for n in range(20_000))))
+    hits = term_hits(frame(spark, "line STRING", [("<0> <19999>",), ("<19999>",)]), terms)
+    assert hits.count() == 20_000
+    assert sorted(hits.where("matched_lines > 0").collect()) == [("<0>", 1, 0), ("<19999>", 2, 1)]
+
+
 def test_a_stop_between_the_two_writes_is_reported_and_made_good(
     spark, topic, deliver, archive, datasets, no_pages, settings, tmp_path, monkeypatch
 ):
-    deliver(record(0, post()), record(1, None))
+    deliver(record(0, post()), record(1, None, seconds=4))
     progress = ProgressLog(spark, str(tmp_path / "progress"))
 
     def consume(checkpoint: str) -> None:
@@ -127,12 +188,13 @@ def test_a_stop_between_the_two_writes_is_reported_and_made_good(
     consume(f"file://{settings.checkpoint}/")
     assert (archive.read().count(), datasets.read().count()) == (2, 2)
 
-    report = {row.output: row for row in progress.report().collect()}
-    assert report.pop(None).error == "OSError: the output is full"
-    assert report.keys() == {"raw", "clean"}
+    report = {(row.output, row.error): row for row in progress.report().collect()}
+    assert report.pop(("clean", "OSError: the output is full")).stored_rows == 0
+    assert report.keys() == {("raw", None), ("clean", None)}
     for row in report.values():
         assert (row.batch_id, row.input_rows, row.stored_rows, row.error) == (0, 2, 2, None)
-        assert row.duration_ms > 0 and row.end_position
+        assert (row.start_position, row.end_position) == ('{"0": 0}', '{"0": 2}')
+        assert row.duration_ms > 0 and row.input_rows_per_second == 0.5
 
 
 def test_intake_is_bounded_and_takes_each_file_once(spark, landing, settings, tmp_path):

@@ -42,7 +42,7 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
     def run(command: str, streamed: list[str]) -> Installation:
         overrides = _overrides(command, tmp_path)
         arguments = [command, "--drain", *(f"--set={override}" for override in overrides)]
-        last_job = "consumer" if command in ("consume", "run") else command
+        last_job = "consumer-clean" if command in ("consume", "run") else command
 
         def die(message, job, *_):
             if job == last_job:
