@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songwire.llm.staging import written
-from songwire.operators.lookup import lookup
+from songwire.operators.lookup import lookup, sifted
 from songwire.operators.splits import across_cores
 from songwire.sources.tables import table_path
 from songwire.storage.scratch import measured
@@ -47,31 +47,34 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(doc_id().cast("string")) % folds).eqNullSafe(fold)
 
 
-def with_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``listed``."""
-    ids = measured(listed.select(doc_id()).distinct())
-    return lookup(docs, ids, ["doc_id"], "semi")
-
-
 def bounded_sample(
-    rows: DataFrame, max_texts: int, max_bytes: int, stratum: Column | None = None
+    docs: DataFrame,
+    max_texts: int,
+    max_bytes: int,
+    stratum: Column | None = None,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Up to ``max_texts`` distinct whole texts of ``max_bytes`` in all, as ``stratum``, ``text``.
 
-    The choice depends on the texts alone, not on their order or partitions, and a text with many
-    copies is no likelier than another. Strata get equal shares, as far as they have the texts.
+    They are drawn from all ``docs``, or from those whose ``doc_id`` is ``among`` some. The choice
+    is made on hashes, so only the chosen texts ever move, and it does not depend on order or
+    partitions. A text with many copies is no likelier than another. Strata get equal shares, as
+    far as they have the texts.
     """
     name = (F.lit("") if stratum is None else stratum).alias("stratum")
-    keyed = rows.select(name, text()).withColumn("key", F.xxhash64("stratum", "text"))
-    fitting = keyed.select("stratum", "key", F.octet_length("text").alias("bytes"))
-    listed = written(fitting.where(F.col("bytes") <= max_bytes).distinct())
+    keyed = docs.select(doc_id(), name, text()).withColumn("key", F.xxhash64("stratum", "text"))
+    narrow = keyed.withColumn("bytes", F.octet_length("text")).drop("text")
+    if among is not None:
+        # Not a semi join, which Spark would push below the projection and so shuffle the texts.
+        narrow = lookup(narrow, measured(among.select(doc_id()).distinct()), ["doc_id"], "inner")
+    listed = written(narrow.where(F.col("bytes") <= max_bytes).drop("doc_id").distinct())
     sizes = measured(listed.groupBy("stratum").count())
     rank_in_stratum = (F.col("key") / 2.0**64 + 0.5) * F.col("count")
     first = lookup(listed, sizes, ["stratum"]).orderBy(rank_in_stratum, "key").limit(max_texts)
     found = first.select("key", "bytes").collect()
     so_far = itertools.accumulate(row.bytes for row in found)
     keys = [row.key for row, size in zip(found, so_far) if size <= max_bytes]
-    chosen = rows.sparkSession.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
+    chosen = docs.sparkSession.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
     sample = keyed.join(F.broadcast(chosen), "key", "semi")
     return written(sample.select("stratum", "text").distinct())
 
@@ -80,14 +83,17 @@ def survivors(docs: DataFrame, verdicts: DataFrame, once: bool = False) -> DataF
     """The rows of ``docs``, with all their columns, that ``verdicts`` (``row_key``, ``kept``) keep.
 
     Rows that repeat both id and text share a verdict. With ``once`` only one of them stays. Only
-    the exceptions are joined, so the texts are not shuffled while those are few.
+    the exceptions are joined, and only the texts that may be among them are ever shuffled.
     """
     by_key = verdicts.groupBy("row_key").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     is_exception = ~F.col("kept") | (F.lit(once) & (F.col("n") > 1))
     exceptions = measured(by_key.where(is_exception).drop("n"), repeated=F.count_if("kept"))
     rows = docs.select(F.struct("*").alias("row"), row_key())
-    judged = lookup(rows, exceptions, ["row_key"], sample=verdicts)
+    doubtful = rows if exceptions.fits_broadcast else sifted(rows, exceptions, "row_key")
+    judged = lookup(doubtful, exceptions, ["row_key"], sample=verdicts)
     kept = judged.where(F.col("kept").isNull()).select("row")
+    if doubtful is not rows:
+        kept = kept.union(sifted(rows, exceptions, "row_key", "anti").select("row"))
     if exceptions.metrics["repeated"]:
         repeated = judged.where("kept").groupBy("row_key")
         one = F.min_by("row", F.col("row").cast("string")).alias("row")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from songwire.llm import corpus
 from songwire.llm.staging import temporary_tables, written
-from songwire.operators.lookup import lookup
+from songwire.operators.lookup import lookup, sifted
 from songwire.storage.scratch import measured
 
 
@@ -19,7 +19,7 @@ def exact_duplicates(
     Returns per input row ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and
     ``row_key``. The ``digest`` only brings candidates together. Their full texts are compared, so
     a collision costs time and never joins two texts. A text whose digest occurs once has nothing
-    to be compared with, and only the others are combined.
+    to be compared with, and is sifted out where it lies.
 
     A null text is the empty text. A null id is smaller than any other. Rows that repeat both id
     and text each count in ``group_size``, and exactly one row of every group is ``kept``. Texts of
@@ -31,9 +31,8 @@ def exact_duplicates(
     with temporary_tables(docs.sparkSession) as stored:
         listed = stored(rows.drop("text"))
         repeated = measured(listed.groupBy("digest").count().where("count > 1").select("digest"))
-        candidates = rows.select("digest", "doc_id", "text")
-        winners = stored(_combine(lookup(candidates, repeated, ["digest"], "semi", listed), salts))
-        members = _members(rows, listed, winners)
+        winners = stored(_combine(sifted(rows, repeated, "digest"), salts).drop("text"))
+        members = _members(rows, listed, winners, salts)
         numbered = written(members.withColumn("row_number", F.monotonically_increasing_id()))
     return _keep_one_row(numbered)
 
@@ -54,7 +53,7 @@ def _combine(candidates: DataFrame, salts: int) -> DataFrame:
     )
 
 
-def _members(rows: DataFrame, listed: DataFrame, winners: DataFrame) -> DataFrame:
+def _members(rows: DataFrame, listed: DataFrame, winners: DataFrame, salts: int) -> DataFrame:
     """Give each row its winner: by digest where that stands for one text, otherwise by text."""
     outcome = [F.max(name).alias(name) for name in ("keep_id", "group_size")]
     collided = F.col("texts") > 1
@@ -65,8 +64,8 @@ def _members(rows: DataFrame, listed: DataFrame, winners: DataFrame) -> DataFram
     members = lookup(listed, by_digest, ["digest"]).where(~collided.eqNullSafe(True))
     if by_digest.metrics["collisions"]:
         shared = measured(by_digest.frame.where(collided).select("digest"))
-        rivals = measured(lookup(winners, shared, ["digest"], "semi"))
         unsure = written(lookup(rows, shared, ["digest"], "semi", listed))
+        rivals = measured(_combine(unsure, salts))
         settled = lookup(unsure, rivals, ["digest", "text"]).drop("text")
         members = members.drop("texts").unionByName(settled)
     return members.select(

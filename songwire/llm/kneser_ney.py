@@ -143,7 +143,7 @@ def _interpolated(grams: Grams, n: int, counts: DataFrame, shorter: DataFrame |
         rows = counts.withColumn("p_shorter", F.lit(1 / (grams.vocabulary.size - 1)))
     else:
         suffixes = shorter.selectExpr("gram AS suffix", "p AS p_shorter")
-        rows = counts.withColumn("suffix", F.shiftright("gram", grams.bits)).join(suffixes, "suffix")
+        rows = counts.join(suffixes, F.shiftright("gram", grams.bits) == F.col("suffix"))
     taken, size_class = discounts(counts), F.least("count", F.lit(3)).cast("int")
     context = Window.partitionBy("context")
     total = F.sum("count").over(context)

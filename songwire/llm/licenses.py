@@ -153,13 +153,7 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> Dat
     passed through, and an empty table gives an empty result.
     """
     found = (scanner or LicenseScanner()).findings("text").alias("found")
-    return (
-        corpus.documents(docs)
-        .select("doc_id", found)
-        .select(
-            "doc_id",
-            "found.*",
-            F.array_sort(F.array_union("found.mentions.label", "found.spans.label")).alias("labels"),
-            F.coalesce(F.array_max("found.spans.coverage"), F.lit(0.0)).alias("score"),
-        )
-    )
+    labels = F.array_sort(F.array_union("found.mentions.label", "found.spans.label"))
+    score = F.coalesce(F.array_max("found.spans.coverage"), F.lit(0.0))
+    scanned = corpus.documents(docs).select("doc_id", found)
+    return scanned.select("doc_id", "found.*", labels.alias("labels"), score.alias("score"))

@@ -35,6 +35,8 @@ _START, _END = 0, 1
 _BLOCK = """
     doc_ids ARRAY<BIGINT>, trains ARRAY<BOOLEAN>, lengths BINARY, words BINARY, tokens BINARY,
     all_tokens BIGINT, train_tokens BIGINT, train_texts BIGINT"""
+_QUESTIONS = "block BIGINT, shard BIGINT, grams BINARY, counts BINARY"
+_ANSWERS = "block BIGINT, shard BIGINT, counts BINARY, seen BIGINT"
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class CountedCorpus:
 def count_ngrams(
     docs: DataFrame, order: int, block_bytes: int = 4 << 20, shard_tokens: int = 1_000_000
 ) -> CountedCorpus:
-    """Count up to ``order`` in the rows of ``docs`` (``doc_id``, ``text``) whose ``trains`` is true.
+    """Count up to ``order`` in those ``docs`` (``doc_id``, ``text``) whose ``trains`` is true.
 
     Tokens are whitespace-separated words with A-Z lower-cased. The blocks are stored first, so a
     task that runs again asks exactly what it asked before.
@@ -91,11 +93,9 @@ def count_ngrams(
     shards = max(1, math.ceil(all_tokens / shard_tokens))
     answers = [
         written(
-            blocks.mapInArrow(
-                partial(_questions, n, shards), "block LONG, shard LONG, grams BINARY, counts BINARY"
-            )
+            blocks.mapInArrow(partial(_questions, n, shards), _QUESTIONS)
             .groupBy("shard")
-            .applyInArrow(_answers, "block LONG, shard LONG, counts BINARY, seen LONG")
+            .applyInArrow(_answers, _ANSWERS)
             .withColumn("n", F.lit(n))
         )
         for n in range(1, order + 1)

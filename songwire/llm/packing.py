@@ -23,10 +23,10 @@ _GROUP_SHIFT = 32
 
 
 def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
-    """Each text's ids and then ``end_id``, in pieces of ``capacity`` of which the last may be short.
+    """Each text's ids and then ``end_id``, cut into pieces of at most ``capacity``.
 
     Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit). A null
-    or empty text is one piece that holds the end id. Null ids and repeated rows are cut like others.
+    or empty text is one piece that holds the end id. Null ids and repeated rows are kept.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,6 +64,7 @@ def place(pieces: DataFrame, capacity: int, group_pieces: int = 16_384) -> DataF
     number = F.monotonically_increasing_id().alias("number")
     stored = written(pieces.select(number, "length", F.struct("*").alias("row")))
     groups = max(1, math.ceil(stored.count() / group_pieces))
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     longest_first = F.desc("length"), "number"
     whole_group = (
         Window.partitionBy("group")
@@ -72,7 +73,7 @@ def place(pieces: DataFrame, capacity: int, group_pieces: int = 16_384) -> DataF
     )
     in_order = (
         stored.withColumn("group", F.pmod(F.xxhash64("number"), groups).cast("int"))
-        .repartitionById(groups, "group")
+        .repartitionById(tasks, "group")
         .withColumn("total", F.sum("length").over(whole_group))
         .sortWithinPartitions("group", *longest_first)
     )
@@ -97,7 +98,7 @@ def place(pieces: DataFrame, capacity: int, group_pieces: int = 16_384) -> DataF
 
 
 def sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per ``sequence_id``: its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")

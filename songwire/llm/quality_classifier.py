@@ -48,11 +48,10 @@ def classify_quality(
     """
     key = F.coalesce(corpus.doc_id(), F.xxhash64(corpus.text())).alias("key")
     rows = corpus.documents(docs, F.col("lang").cast("string").alias("lang"), key)
-    trusted = measured(trusted_ids.select(corpus.doc_id(), F.lit(True).alias("trusted")).distinct())
     # Half of the trusted texts are set aside for the limits. Copies fall on the same side.
-    may_teach = F.hash("text") % 2 == 0
-    teachers = lookup(rows.where(may_teach), trusted, ["doc_id"], "semi")
-    sample = corpus.bounded_sample(teachers, settings.max_texts, settings.max_bytes)
+    teachers = docs.where(F.hash(corpus.text()) % 2 == 0)
+    bounds = settings.max_texts, settings.max_bytes
+    sample = corpus.bounded_sample(teachers, *bounds, among=trusted_ids)
     model = fit_kneser_ney(sample, settings.order, settings.vocabulary_size)
 
     listed = written(
@@ -68,10 +67,11 @@ def classify_quality(
     perplexity = F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens")).alias("perplexity")
     scored = written(listed.join(written(sums.select("key", perplexity)), "key"))
 
+    trusted = measured(trusted_ids.select(corpus.doc_id()).distinct())
     seen = measured(sample.select(F.xxhash64("text").alias("text_hash")))
-    known = lookup(scored.where("has_words"), trusted, ["doc_id"], "semi")
-    unseen = lookup(known.select("lang", "perplexity", "row_key.text_hash"), seen, ["text_hash"], "anti")
-    limits = written(_limits(unseen.distinct(), settings))
+    rated = lookup(scored.where("has_words"), trusted, ["doc_id"], "semi")
+    distinct = rated.select("lang", "perplexity", "row_key.text_hash").distinct()
+    limits = written(_limits(lookup(distinct, seen, ["text_hash"], "anti"), settings))
     general = limits.where("lang IS NULL").first()
     own = measured(limits.where(F.col("texts") >= settings.min_texts).select("lang", "limit"))
     limit = F.coalesce("limit", F.lit(general and general.limit).cast("double"))

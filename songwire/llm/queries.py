@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from songwire.llm import text_measures
 from songwire.llm.bpe import Tokenizer
-from songwire.llm.corpus import documents, in_fold, read_documents, read_labels, with_ids
+from songwire.llm.corpus import documents, in_fold, read_documents, read_labels
 from songwire.llm.deleted_interpolation import score_texts
 from songwire.llm.exact_dedup import exact_duplicates
 from songwire.llm.language_id import fit_languages, identify_languages
@@ -43,7 +43,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     docs = read_documents(spark, data_dir).select("doc_id", "text").where(~in_fold(5, 0))
     labels = read_labels(spark, data_dir).select("doc_id", "toxic").where(~in_fold(5, 0))
     prior = labels.distinct().agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    return fit_toxicity(with_ids(docs, labels.where(F.col("toxic") == 1)), docs, prior)
+    return fit_toxicity(docs, labels.where(F.col("toxic") == 1), prior)
 
 
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:

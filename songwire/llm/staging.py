@@ -20,12 +20,13 @@ def written(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = OwnFolder(spark, folder or shared_folder(spark), "table").path
-    before = spark.conf.get(_RELEASE_SHUFFLES)
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
     spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
         frame.write.parquet(path)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, False)
     return spark.read.schema(frame.schema).parquet(path)
 
 

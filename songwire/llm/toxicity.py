@@ -79,42 +79,45 @@ class ToxicityModel:
     def score_chunk(self, texts: pa.Array) -> pa.Array:
         words = _terms(texts)
         term = places_in(words.vocabulary, self.terms)[words.ids]
-        found, counts = np.unique((owners(words.offsets) << 32 | term)[term >= 0], return_counts=True)
+        uses = (owners(words.offsets) << 32 | term)[term >= 0]
+        found, counts = np.unique(uses, return_counts=True)
         features = Features.of(found >> 32, found & 0xFFFFFFFF, counts, words.counts)
         return pa.array(_sigmoid(features.times(self.weights) + self.bias))
 
 
 def fit_toxicity(
-    toxic: DataFrame,
-    unlabelled: DataFrame,
+    docs: DataFrame,
+    toxic_ids: DataFrame,
     prior: float,
     settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityModel:
-    """Learn from the ``text`` of confirmed ``toxic`` rows and of ``unlabelled`` ones, of which the
-    share ``prior`` is taken to be toxic.
+    """Learn from the ``docs`` that ``toxic_ids`` confirms, and from all ``docs`` as unlabelled
+    text, of which the share ``prior`` is taken to be toxic.
 
-    Copies of a text count once, and a null text is empty. If either set is empty, nothing can be
-    learned and the model finds nothing toxic.
+    Copies of a text count once, a null text is empty, and a null id confirms nothing. Without a
+    confirmed text nothing can be learned, and the model finds nothing toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the prior must be a share, not {prior}")
 
-    def examples(rows: DataFrame, confirmed: bool) -> DataFrame:
-        return corpus.bounded_sample(rows, settings.max_texts, settings.max_bytes).select(
+    def examples(confirmed: bool) -> DataFrame:
+        among = toxic_ids if confirmed else None
+        sample = corpus.bounded_sample(docs, settings.max_texts, settings.max_bytes, among=among)
+        return sample.select(
             F.xxhash64("text", F.lit(confirmed)).alias("example"),
             F.lit(confirmed).alias("confirmed"),
             per_text(_count_terms, "text", _TERMS).alias("found"),
         )
 
-    with temporary_tables(toxic.sparkSession) as stored:
-        both = stored(examples(toxic, True).union(examples(unlabelled, False)))
+    with temporary_tables(docs.sparkSession) as stored:
+        both = stored(examples(confirmed=True).union(examples(confirmed=False)))
         listed = both.select("example", "confirmed", "found.n_words").toArrow().sort_by("example")
         confirmed = listed["confirmed"].to_numpy()
         if confirmed.all() or not confirmed.any():
             return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
         uses = both.select("example", "confirmed", F.inline("found.terms"))
         terms = _telling_terms(uses, confirmed, prior, settings)
-        chosen = toxic.sparkSession.createDataFrame(pa.table({"term": terms}))
+        chosen = docs.sparkSession.createDataFrame(pa.table({"term": terms}))
         used = uses.join(F.broadcast(chosen), "term", "semi").toArrow()
     used = used.sort_by([("example", "ascending"), ("term", "ascending")])
     features = Features.of(
