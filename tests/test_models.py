@@ -1,5 +1,6 @@
 """The models keep up with their baselines on held-out rows, and never learn from those rows."""
 
+import logging
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -12,9 +13,10 @@ from songwire.functions.times import start_ms
 from songwire.plans.models import forecast, recommendations, reposts, segments
 from songwire.sources.tables import read_table, stream_table
 from songwire.statements import statement
-from songwire.streaming.scoring import RepostScores
-from tests.building import frame
+from songwire.streaming.scoring import RepostScores, stream_repost_scores
+from tests.building import add_rows, author, frame, post, record
 from tests.comparing import assert_matches_sql, database
+from tests.worked_examples import DAY, landed
 
 CANDIDATES = statement("repost_candidates")
 
@@ -31,7 +33,8 @@ def lists_of(suggestions) -> dict[str, list[str]]:
     return lists
 
 
-def test_recommendations_are_new_personal_and_about_as_good_as_popularity(spark, sample_dir):
+def test_recommendations_are_new_personal_and_keep_up_with_popularity(spark, sample_dir, caplog):
+    caplog.set_level(logging.INFO, "songwire")
     shares, cut = shares_in(sample_dir), recommendations.HELD_OUT_FROM
     known = {(user, artist) for user, artist, day in shares if day < cut}
     later = {(user, artist) for user, artist, day in shares if day >= cut}
@@ -50,6 +53,18 @@ def test_recommendations_are_new_personal_and_about_as_good_as_popularity(spark,
     assert not pairs(lists) & known
     assert len(pairs(lists) & later) >= 0.8 * len(pairs(baseline) & later)
     assert sum(lists[user] == baseline[user] for user in baseline) <= len(baseline) / 2
+    hits = {"model": len(pairs(lists) & later), "baseline": len(pairs(baseline) & later)}
+    assert caplog.records[-1].args == hits
+
+
+def test_held_out_shares_change_no_recommendation(spark):
+    def suggestions(rows: list[dict]) -> list:
+        posts = frame(spark, "landed_posts", rows)
+        return sorted(recommendations.recommend_artists(posts, date(2025, 4, 8)).collect())
+
+    known = [landed(n, n % 5, artist=f"artist {n % 7}") for n in range(20)]
+    later = [landed(n, n % 9, DAY, artist=f"artist {n % 2 + 6}") for n in range(40)]
+    assert suggestions(known) == suggestions(known + later) != []
 
 
 def test_someone_who_shared_nearly_everything_gets_what_is_left(spark, as_if_large):
@@ -113,7 +128,28 @@ def test_the_repost_model_beats_the_base_rate_and_scores_a_stream_alike(
     assert set(zip(posts.tweet_id, posts.probability)) <= streamed
 
 
-def test_forecasts_are_as_good_as_the_better_baseline(spark, sample_dir):
+def test_later_posts_are_scored_without_knowing_their_outcome(spark, tmp_path):
+    def posted(number: int) -> tuple:
+        message = post(id_str=str(number), user=author(followers_count=10 ** (number % 4)))
+        return record(number, message, seconds=number // 4 * DAY)
+
+    def scores(query, **reposted_on: int) -> list:
+        folder = tmp_path / f"{query.__name__}-{len(reposted_on)}"
+        again = [
+            record(9, post(id_str="9", retweeted_status={"id_str": name[-1]}), seconds=day * DAY)
+            for name, day in reposted_on.items()
+        ]
+        add_rows(folder, "topic_records", [*map(posted, range(8)), *again])
+        return sorted(query(spark, str(folder)).select("tweet_id", "probability").collect())
+
+    expected = scores(reposts.repost_likelihood, post_3=0)
+    assert [tweet_id for tweet_id, _ in expected] == ["4", "5", "6", "7"]
+    assert scores(reposts.repost_likelihood, post_3=0, post_4=1) == expected
+    assert scores(stream_repost_scores, post_3=0, post_4=1, post_0=1) == expected
+
+
+def test_forecasts_are_as_good_as_the_better_baseline(spark, sample_dir, caplog):
+    caplog.set_level(logging.INFO, "songwire")
     users = Counter((artist, day) for _, artist, day in shares_in(sample_dir))
     artists = {artist for artist, day in users if day < forecast.HELD_OUT_FROM}
     week = [forecast.HELD_OUT_FROM + timedelta(days) for days in range(7)]
@@ -129,6 +165,8 @@ def test_forecasts_are_as_good_as_the_better_baseline(spark, sample_dir):
     forecasts = [row.forecast for row in rows]
     assert min(forecasts) >= 0
     assert error(forecasts) <= 1.1 * min(error(past[:, 0]), error(past.mean(axis=1)))
+    errors = map(error, (forecasts, past[:, 0], past.mean(axis=1)))
+    assert list(caplog.records[-1].args.values()) == pytest.approx(list(errors))
 
 
 def test_a_forecast_does_not_depend_on_its_own_or_later_days(spark, sample_dir):

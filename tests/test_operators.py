@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from songwire.operators.graphs import connected_components, page_rank, tree_roots
-from songwire.operators.lookup import Salt, lookup
+from songwire.operators.lookup import Salt, lookup, sifted
 from songwire.operators.ordered import Ordered, join_as_of
 from songwire.operators.ranking import greatest_per_key, with_rank
 from songwire.storage import scratch
@@ -27,9 +27,17 @@ def test_lookup_equals_a_plain_join(spark, either_size, how):
     assert Counter(found.collect()) == Counter(rows.join(table, "key", how).collect())
 
 
-def test_salt_splits_a_hot_key_and_null_keys(spark):
+def test_sifting_parts_the_rows_and_loses_no_wanted_one(spark, either_size):
+    rows, wanted = spark.range(20_000), measured(spark.range(0, 20_000, 7))
+    passed, rest = ({*sifted(rows, wanted, "id", how).collect()} for how in ("semi", "anti"))
+    assert {*wanted.frame.collect()} <= passed and len(passed) < 1.01 * wanted.rows
+    assert len(passed | rest) == len(passed) + len(rest) == 20_000
+
+
+@pytest.mark.parametrize(("partitions", "other_columns"), [(32, []), (1, ["id"])])
+def test_salt_splits_a_hot_key_and_null_keys(spark, partitions, other_columns):
     key = F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id END AS key")
-    rows = spark.range(0, 30_000, numPartitions=32).select(key)
+    rows = spark.range(0, 30_000, numPartitions=partitions).select(key, *other_columns)
     salt = Salt(rows, ["key"])
     largest = salt.spread(rows).groupBy(*salt.keys).count().agg(F.max("count")).first()[0]
     assert largest < 30_000 / 12
