@@ -70,8 +70,9 @@ def bounded_sample(
     listed = written(narrow.where(F.col("bytes") <= max_bytes).drop("doc_id").distinct())
     sizes = measured(listed.groupBy("stratum").count())
     rank_in_stratum = (F.col("key") / 2.0**64 + 0.5) * F.col("count")
-    first = lookup(listed, sizes, ["stratum"]).orderBy(rank_in_stratum, "key").limit(max_texts)
-    found = first.select("key", "bytes").collect()
+    # Without this generous cut, every task would send its own first texts to be merged.
+    leading = lookup(listed, sizes, ["stratum"]).where(rank_in_stratum <= 2 * max_texts + 100)
+    found = leading.orderBy(rank_in_stratum, "key").limit(max_texts).collect()
     so_far = itertools.accumulate(row.bytes for row in found)
     keys = [row.key for row, size in zip(found, so_far) if size <= max_bytes]
     chosen = docs.sparkSession.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))

@@ -30,12 +30,13 @@ _STEPS_PER_OCTAVE = 2
 _ZERO_STEP = 255
 
 
-def score_texts(docs: DataFrame, trains: Column, order: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, trains: Column, order: int = 3, **sizes: int) -> DataFrame:
     """Score every row with the model learned from the rows for which ``trains`` is true.
 
     Returns per input row ``doc_id``, ``trains``, ``n_tokens``, ``n_known`` (tokens that training
     saw), ``train_tokens``, and two log10 probabilities: ``unigram_score`` by an add-one unigram
-    model, as a baseline, and ``score``. No n-gram is pruned and no vocabulary is capped.
+    model, as a baseline, and ``score``. No n-gram is pruned and no vocabulary is capped. Executors
+    with memory to spare shuffle less with larger ``sizes``, which go to ``count_ngrams``.
 
     A null or empty text is its end token alone. A null ``trains`` is false. Null ids are passed
     through, and repeated rows train and are scored like any others. Without training rows every
@@ -43,7 +44,8 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 3) -> DataFrame:
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 1 and {MAX_ORDER}")
-    counted = count_ngrams(corpus.documents(docs, trains.eqNullSafe(True).alias("trains")), order)
+    rows = corpus.documents(docs, trains.eqNullSafe(True).alias("trains"))
+    counted = count_ngrams(rows, order, **sizes)
     return counted.map_blocks(
         partial(_scores, counted.totals, mixture_weights(counted)),
         """doc_id BIGINT, trains BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT,

@@ -97,7 +97,7 @@ class KneserNey:
 
 
 def fit_kneser_ney(trusted: DataFrame, order: int = 3, vocabulary_size: int = 1 << 15) -> KneserNey:
-    """Estimate a model from all of ``trusted.text``. Only its unigrams come to the driver."""
+    """Estimate a model from all of ``trusted.text``. Only its unigrams are collected."""
     if order < 2 or order * (vocabulary_size - 1).bit_length() > 63:
         raise ValueError("the order must be 2 or more, and an n-gram must fit into 63 bits")
     texts = trusted.select(whole_text("text").alias("text"))

@@ -12,7 +12,7 @@ their Manhattan distance, and those in range are verified bit by bit.
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,8 +74,7 @@ def hamming_components(fingerprints: DataFrame, radius: int, tile_size: int = 10
         bands = cheapest_bands(distinct.count(), radius)
         points = distinct.withColumn("component", F.col("fingerprint"))
         for reach in sorted({radius // 2, radius} - {0}):
-            cells = _cells(points, grids(bands, reach))
-            tiles = _tiles(cells, stored(_crowded(cells, tile_size)))
+            tiles = _tiles(_cells(points, grids(bands, reach)), tile_size, stored)
             joined = connected_components(stored(_spanning_links(tiles, reach)))
             points = stored(relabel(points, "component", joined))
         return written(points)
@@ -88,27 +87,42 @@ def _cells(points: DataFrame, masks: list[int]) -> DataFrame:
     return in_grids.select(F.xxhash64("mask", corner).alias("cell"), "fingerprint", "component")
 
 
-def _crowded(cells: DataFrame, tile_size: int) -> DataFrame:
-    """The cells too full for one tile, with their number of ``blocks``: none if all is joined."""
-    blocks = F.ceil(F.count("*") / tile_size)
-    is_open = F.min("component") != F.max("component")
-    sized = cells.groupBy("cell").agg(blocks.alias("blocks"), is_open.alias("is_open"))
-    return sized.where("blocks > 1").selectExpr("cell", "if(is_open, blocks, 0) AS blocks")
+def _tiles(cells: DataFrame, tile_size: int, stored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A cell is one tile. A crowded one is cut into blocks, and a tile holds two of those.
 
-
-def _tiles(cells: DataFrame, crowded: DataFrame) -> DataFrame:
-    """A cell is one tile, or if it is crowded one for every two of its blocks."""
-    sized = lookup(cells, measured(crowded), ["cell"]).fillna(1, ["blocks"]).where("blocks > 0")
-    return (
-        sized.withColumn("own", F.pmod(F.xxhash64("fingerprint"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .where("blocks = 1 OR own != other")
-        .select(
-            F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-            "component",
-            "fingerprint",
+    Its largest component fills the last blocks, which need not meet each other. So a family that
+    is joined already costs in proportion to its size, and nothing in a cell that it has to itself.
+    """
+    crowded = measured(stored(cells.groupBy("cell").count().where(F.col("count") > tile_size)))
+    if not crowded.rows:
+        return cells.selectExpr("cell AS tile", "component", "fingerprint")
+    layouts = (
+        lookup(cells, crowded.select("cell"), ["cell"], "semi")
+        .groupBy("cell", "component")
+        .count()
+        .groupBy("cell")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("total"))
+        .selectExpr(
+            "cell",
+            "largest.component AS largest",
+            f"ceil((total - largest.count) / {tile_size}) AS mixed_blocks",
+            f"ceil(largest.count / {tile_size}) AS joined_blocks",
         )
     )
+    laid_out = lookup(cells, measured(layouts), ["cell"])
+    is_joined = F.col("component").eqNullSafe(F.col("largest"))
+    mixed, joined = F.coalesce("mixed_blocks", F.lit(1)), F.coalesce("joined_blocks", F.lit(0))
+    spread = F.xxhash64("fingerprint")
+    own = F.when(is_joined, mixed + F.pmod(spread, joined)).otherwise(F.pmod(spread, mixed))
+    partners = F.when(is_joined, mixed).otherwise(mixed + joined)
+    tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
+    return (
+        laid_out.where(mixed > 0)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .where("largest IS NULL OR own != other")
+        .select(tile.alias("tile"), "component", "fingerprint")
+    )
 
 
 def _spanning_links(tiles: DataFrame, radius: int) -> DataFrame:
