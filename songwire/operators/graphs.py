@@ -138,7 +138,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     inflow = measured(nodes.frame.limit(0).select("node", F.lit(0.0).alias("inflow")))
     even_part = 1 / max(nodes.rows, 1)
-    with cached(shares):
+    with cached(shares), iteration_steps(edges.sparkSession) as step:
         for _ in range(iterations if nodes.rows else 0):
             if salt:
                 flowing = shares.join(salt.replicate(inflow.frame), salt.keys, "left")
@@ -147,7 +147,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             received = flowing.groupBy(F.col("target").alias("node")).agg(
                 F.sum(score(even_part) * F.col("share")).alias("inflow")
             )
-            inflow = measured(received, total=F.sum("inflow"))
+            inflow = step(received, total=F.sum("inflow"))
             even_part = (1 - damping * inflow.metrics["total"]) / nodes.rows
+        inflow = measured(inflow.frame)
     ranked = nodes.frame.join(inflow.hinted(), "node", "left")
     return ranked.select("node", "weight", score(even_part).alias("score"))

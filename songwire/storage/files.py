@@ -2,9 +2,14 @@
 
 import re
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 32
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,6 +44,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def rename_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Many files are renamed side by side, since on an object store each rename is a copy."""
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        each = pool.map if len(targets) > 1 else map
+        list(each(partial(rename, spark), targets, targets.values()))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -20,7 +20,7 @@ class Batch:
 
     Attributes:
         writer: Tells apart the jobs that write to one folder.
-        time_ms: When the batch was planned, in epoch milliseconds.
+        time_ms: When the batch was first tried, in epoch milliseconds.
         files: How many files the batch adds to an output; None or 0 for one per task.
     """
 
@@ -84,9 +84,9 @@ class AppendFolder:
             self._own_stages[batch] = stage
             staged = write_sealed(in_files(rows, batch.files), stage, self.file_format)
         if staged.rows:
-            for part in files.find(self.spark, staged.path, "part-*"):
-                name = f"batch-{batch.time_ms}-{posixpath.basename(part)}"
-                files.rename(self.spark, part, f"{self.path}/{name}")
+            prefix = f"{self.path}/batch-{batch.time_ms}-"
+            parts = files.find(self.spark, staged.path, "part-*")
+            files.rename_all(self.spark, {at: prefix + posixpath.basename(at) for at in parts})
         # Only a writer's newest batch can be replayed, and an empty one needs no guard at all.
         for own in list(self._own_stages):
             if own.writer == batch.writer and (own != batch or not staged.rows):

@@ -1,6 +1,5 @@
 """Starting, reporting on and waiting for streaming jobs."""
 
-import json
 import logging
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -9,10 +8,11 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from songwire.functions.times import now_ms
 from songwire.settings import StreamSettings
 from songwire.sources.topics import Delivery
-from songwire.storage import files
 from songwire.storage.folders import Batch
+from songwire.storage.ledger import Ledger
 from songwire.streaming.progress import ProgressLog
 
 log = logging.getLogger(__name__)
@@ -47,11 +47,12 @@ def start_job(
     # Spark wants the names of running queries to differ, also for two instances of one job.
     name = f"{job}-{zlib.crc32(checkpoint.encode()):08x}"
     progress = ProgressLog(spark, settings.progress) if settings.progress else None
+    clock = Ledger(spark, f"{checkpoint}/batch-time")
 
     def on_batch(rows: DataFrame, number: int) -> None:
         # The id is kept in the checkpoint, so it is the same after any restart or move.
         query_id = next(query.id for query in spark.streams.active if query.name == name)
-        batch = Batch(query_id, _planned_ms(spark, checkpoint, number), settings.files_per_batch)
+        batch = Batch(query_id, _batch_ms(clock, number), settings.files_per_batch)
         try:
             stored = write(rows, batch)
         except Exception as error:
@@ -142,10 +143,12 @@ def _offsets(delivery: Delivery) -> str:
     )
 
 
-def _planned_ms(spark: SparkSession, checkpoint: str, number: int) -> int:
-    """The time that Spark logged for a batch before running it, on the log entry's second line."""
-    entry = files.read_text(spark, f"{checkpoint}/offsets/{number}")
-    return json.loads(entry.splitlines()[1])["batchTimestampMs"]
+def _batch_ms(clock: Ledger, number: int) -> int:
+    """When a batch was first tried. A replay gets the same time, and the next batch a later one."""
+    last = clock.read() or {"number": None, "time_ms": 0}
+    if last["number"] != number:
+        clock.write(last := {"number": number, "time_ms": max(now_ms(), last["time_ms"] + 1)})
+    return last["time_ms"]
 
 
 @contextmanager
