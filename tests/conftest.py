@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Keeps the working folder off the workers' path: tasks must bring their own code.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Far from UTC and off the full hour: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },

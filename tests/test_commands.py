@@ -95,12 +95,17 @@ def test_upkeep_and_queries_find_what_the_consumer_wrote(site, tmp_path, capsys)
     add_rows(tmp_path, "page_fetches", [(1, link("a"), at(0), 200, page())])
 
     upkeep = ["compact-landed", "compact-archive", "backfill", "erase --landed backfill"]
-    for command in upkeep * 2:
+    for command in upkeep:
         songwire(site, command)
     assert stored(site, "compact-landed", "tweet_id") == {("1",): 1, ("2",): 1}
     assert site.open(post_tables, "compact-landed").no_id.read().count() == 1
     assert stored(site, "compact-archive", "copies") == {(2,): 1, (1,): 2}
     assert stored(site, "backfill", "artist", "repaired") == {("Band", True): 2, (None, False): 2}
+    for command in upkeep:
+        songwire(site, command)
+    assert stored(site, "compact-landed", "tweet_id") == {("1",): 1}
+    assert stored(site, "compact-archive", "tweet", "copies") == {(first, 2): 1, (NOTICE, 1): 1}
+    assert stored(site, "backfill", "tweet_id") == {("1",): 2, (None,): 1}
     assert stored(site, "erased-landed", "tweet_id") == {("1",): 2, (None,): 1}
     assert stored(site, "erased-archive", "tweet") == {(first,): 2, (NOTICE,): 1}
 
@@ -120,15 +125,11 @@ def test_erased_posts_stay_erased_in_whatever_is_rebuilt(site, tmp_path):
     songwire(site, "erase")
     rebuilds = {
         "replay": "replay --archive compact-archive",
-        "compact-landed": "compact-landed",
-        "backfill": "backfill",
         "posts": "posts --drain --set topic.start=earliest",
     }
     for result, command in rebuilds.items():
         songwire(site, command)
         assert stored(site, result, "tweet_id").keys() - {(None,)} == {("1",)}
-    songwire(site, "compact-archive")
-    assert stored(site, "compact-archive", "tweet") == {(post(),): 1, (NOTICE,): 1}
 
     notices_gone = f"--set topic.path={tmp_path}/expired --set output.archive={tmp_path}/expired"
     for _ in range(2):
