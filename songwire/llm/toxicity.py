@@ -31,6 +31,9 @@ class ToxicitySettings:
     Its features are the ``max_terms`` words that are most clearly commoner in the toxic set. Each
     needs a G-statistic of ``min_evidence``, and by the prior at least the share ``min_purity`` of
     the texts that use it must be toxic. ``sparsity`` is the L1 penalty on their weights.
+
+    A prior that is too low makes the fit explain toxic texts away, while one that is somewhat too
+    high does little harm. So the risk takes the prior's odds times ``prior_margin``.
     """
 
     max_texts: int = 6_000
@@ -39,6 +42,7 @@ class ToxicitySettings:
     min_evidence: float = 4.0
     min_purity: float = 0.4
     sparsity: float = 1e-6
+    prior_margin: float = 1.2
     steps: int = 600
     learning_rate: float = 0.1
 
@@ -146,6 +150,7 @@ def minimise_risk(
 
     While the estimated risk on harmless texts is negative, a step goes to raise it instead.
     """
+    prior = settings.prior_margin * prior / (settings.prior_margin * prior + 1 - prior)
     as_toxic = np.where(confirmed, prior / confirmed.sum(), 0)
     as_harmless = np.where(confirmed, 0, 1 / (~confirmed).sum()) - as_toxic
     theta, mean, square = np.zeros((3, terms + 1))
