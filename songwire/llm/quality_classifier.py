@@ -22,6 +22,9 @@ class QualitySettings:
     A language's limit is ``tolerance`` times the ``quantile`` of the perplexities of its trusted
     texts that the model has not seen. So the share that is rejected follows the share of junk, and
     is not fixed. A language with under ``min_texts`` such texts takes the limit of all languages.
+
+    One rare word would sink a very short text, so each text is forgiven ``leeway`` powers of ten of
+    its probability.
     """
 
     order: int = 3
@@ -31,6 +34,7 @@ class QualitySettings:
     quantile: float = 0.95
     tolerance: float = 4.0
     min_texts: int = 20
+    leeway: float = 6.0
 
 
 def classify_quality(
@@ -38,8 +42,8 @@ def classify_quality(
 ) -> DataFrame:
     """Judge every row of ``docs`` (with ``lang``), trusting those whose id is in ``trusted_ids``.
 
-    Returns per input row ``doc_id``, ``lang``, ``perplexity``, ``max_perplexity``, ``kept`` and
-    ``row_key``. A text exactly at the limit is kept. Whole texts are scored, however long.
+    Returns per input row ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``max_perplexity``,
+    ``kept`` and ``row_key``. A text exactly at its limit is kept. Whole texts are scored.
 
     A text without words, or null, is rejected. A null ``lang`` takes the limit of all languages.
     Rows that share an id are scored as one document, so a repeated row has the perplexity of a
@@ -65,7 +69,7 @@ def classify_quality(
     )
     sums = model.log_probabilities(rows, listed.agg(F.sum("bytes")).first()[0] or 0)
     perplexity = F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens")).alias("perplexity")
-    scored = written(listed.join(written(sums.select("key", perplexity)), "key"))
+    scored = written(listed.join(written(sums.select("key", "n_tokens", perplexity)), "key"))
 
     trusted = measured(trusted_ids.select(corpus.doc_id()).distinct())
     seen = measured(sample.select(F.xxhash64("text").alias("text_hash")))
@@ -74,10 +78,12 @@ def classify_quality(
     limits = written(_limits(lookup(distinct, seen, ["text_hash"], "anti"), settings))
     general = limits.where("lang IS NULL").first()
     own = measured(limits.where(F.col("texts") >= settings.min_texts).select("lang", "limit"))
-    limit = F.coalesce("limit", F.lit(general and general.limit).cast("double"))
+    of_language = F.coalesce("limit", F.lit(general and general.limit).cast("double"))
+    limit = of_language * F.pow(10.0, settings.leeway / F.col("n_tokens"))
     return lookup(scored, own, ["lang"]).select(
         "doc_id",
         "lang",
+        "n_tokens",
         "perplexity",
         limit.alias("max_perplexity"),
         (F.col("has_words") & F.coalesce(F.col("perplexity") <= limit, F.lit(True))).alias("kept"),

@@ -92,7 +92,7 @@ def test_each_language_is_judged_by_its_own_unseen_trusted_texts(spark):
     kept = [row.doc_id for row in rows if row.kept]
     assert len(rows) == docs.count()
     assert sorted(kept) == sorted(row[0] for row in [*clean, *unrated, unrated[0]])
-    limits = {row.lang: row.max_perplexity for row in rows}
+    limits = {row.lang: round(row.max_perplexity / 10 ** (6 / row.n_tokens), 6) for row in rows}
     assert limits["aa"] < limits["bb"] and limits["cc"] == limits[None]
     of_first = [row.perplexity for row in rows if row.lang == "aa" and row.kept]
     assert np.quantile(of_first, 0.9) < limits["aa"] / 4 < max(of_first) * 1.02
