@@ -1,10 +1,13 @@
 """The queries and the pipeline on whole tables: sample ones, odd ones and empty ones."""
 
 import random
+import struct
 import zlib
 from concurrent.futures import Future, ThreadPoolExecutor
+from hashlib import sha256
 
 import pytest
+import xxhash
 
 import corpus_pipeline
 from songwire.llm import queries
@@ -28,6 +31,7 @@ ODD_ROWS = [
     *((n, text, ["aa", None][n % 2]) for n, text in enumerate(ODD_TEXTS)),
     *[(20, prose(random.Random(1), 40), "aa")] * 3,
     (20, "another text under the same id", "bb"),
+    (21, "MIT license, or the Apache-License. MIT License. All rights reserved.", "aa"),
     *[(None, None, None), (None, "no id", "aa")] * 2,
     (-(2**63), prose(random.Random(2), 600_000), "aa"),
 ]
@@ -56,6 +60,35 @@ def test_every_odd_row_gets_one_result(on_odd, query):
     assert sorted(ids, key=str) == sorted((row[0] for row in ODD_ROWS), key=str)
 
 
+def row_of(results: dict, query: object, doc_id: int) -> dict:
+    return next(row for row in results[query].result().to_pylist() if row["doc_id"] == doc_id)
+
+
+@pytest.mark.parametrize("doc_id", [0, 3, 5])
+def test_digests_are_those_of_the_ids_and_the_decoded_text(on_odd, library, doc_id):
+    ids = library.encode(ODD_TEXTS[doc_id] or "", add_special_tokens=False).ids
+    packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids, False).encode()
+    expected = [doc_id, len(ids), sha256(packed).hexdigest(), sha256(decoded).hexdigest()]
+    assert list(row_of(on_odd, queries.token_digests, doc_id).values()) == expected
+    ended = packed + struct.pack("<I", queries.END_OF_DOCUMENT)
+    assert row_of(on_odd, queries.packing_plan, doc_id)["ids_crc32"] == zlib.crc32(ended)
+
+
+def test_fingerprints_folds_and_licences_are_spelled_out(on_odd):
+    for doc_id, bits in {0: 0, 3: xxhash.xxh64_intdigest(b"one", 42)}.items():
+        assert row_of(on_odd, queries.near_copies, doc_id)["fingerprint"] == f"{bits:016x}"
+    for doc_id in range(len(ODD_TEXTS)):
+        checksum = zlib.crc32(str(doc_id).encode())
+        scored = row_of(on_odd, queries.language_model_scores, doc_id)
+        assert scored["held_out"] == (checksum % 7 == 2)
+        assert row_of(on_odd, queries.toxicity_scores, doc_id)["held_out"] == (checksum % 5 == 0)
+    found = [tuple(row_of(on_odd, queries.license_labels, n).values()) for n in (0, 21)]
+    assert found == [
+        (0, 0, 0, None, None, "", "", 0),
+        (21, 11, 3, 0, 6, "apache,mit", "all-rights-reserved,apache,mit", 1),
+    ]
+
+
 def test_packing_places_every_token_of_the_odd_rows(on_odd):
     tokens = sum(on_odd[queries.token_digests].result()["n_tokens"].to_pylist())
     placed = sum(on_odd[queries.packing_plan].result()["length"].to_pylist())
