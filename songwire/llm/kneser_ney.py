@@ -9,14 +9,14 @@ An n-gram is one integer, with ``bits`` per token and its last token highest.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songwire.llm.arrays import owners, pack, pack_sorted, previous, runs, unpack, unpack_sorted
@@ -32,6 +32,8 @@ _MIN_SHARDS = 16
 _SHARD_GRAMS = 500_000
 _TASK_TEXT_BYTES = 32 * 1024 * 1024
 
+ByOrder = Mapping[int, DataFrame]
+
 
 @dataclass(frozen=True)
 class Grams:
@@ -109,13 +111,18 @@ def fit_kneser_ney(trusted: DataFrame, order: int = 3, vocabulary_size: int = 1
             # Lower orders count the different tokens that an n-gram was seen after.
             suffixes = counts[n + 1].select(F.shiftright("gram", grams.bits).alias("gram"))
             counts[n] = stored(suffixes.groupBy("gram").count())
-        levels: dict[int, DataFrame] = {}
+        levels, contexts = {}, {}
         for n in range(1, order + 1):
-            levels[n] = stored(_interpolated(grams, n, counts[n], levels.get(n - 1)))
+            taken = discounts(counts[n])
+            rows = counts[n].withColumn("context", F.col("gram") % (1 << grams.bits * (n - 1)))
+            # Stored, because Spark splits the skewed keys of a join only if it shuffles both sides.
+            contexts[n] = stored(_contexts(rows, taken))
+            rows = _with_shorter(grams, rows.join(contexts[n], "context"), levels.get(n - 1))
+            levels[n] = stored(_interpolated(rows, taken))
         size = sum(levels[n].count() for n in range(2, order + 1))
         shards = max(_MIN_SHARDS, math.ceil(size / _SHARD_GRAMS))
-        table = written(_sharded_weights(grams, levels, shards))
-        return KneserNey(grams, _unigram_weights(grams, levels), table, shards)
+        table = written(_sharded_weights(grams, levels, contexts, shards))
+        return KneserNey(grams, _unigram_weights(grams, levels[1], contexts), table, shards)
 
 
 def discounts(counts: DataFrame) -> tuple[float, ...]:
@@ -134,39 +141,40 @@ def _count(grams: Grams, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.record_batch({"gram": found, "count": counts})
 
 
-def _interpolated(grams: Grams, n: int, counts: DataFrame, shorter: DataFrame | None) -> DataFrame:
-    """Each n-gram's probability ``p``, its context's ``backoff`` and its suffix's ``p_shorter``.
+def _contexts(counts: DataFrame, taken: Sequence[float]) -> DataFrame:
+    """Each ``context`` with its ``total`` count, and the share that discounts free: ``backoff``."""
+    freed = sum(d * F.count_if(F.least("count", F.lit(3)) == k) for k, d in enumerate(taken, 1))
+    total = F.sum("count")
+    return counts.groupBy("context").agg(total.alias("total"), (freed / total).alias("backoff"))
+
 
-    No context or suffix has more n-grams than there are tokens, so none is a hot key.
-    """
+def _with_shorter(grams: Grams, rows: DataFrame, shorter: DataFrame | None) -> DataFrame:
+    """Add ``p_shorter``, the probability of each n-gram's suffix. Below unigrams it is uniform."""
     if shorter is None:
-        rows = counts.withColumn("p_shorter", F.lit(1 / (grams.vocabulary.size - 1)))
-    else:
-        suffixes = shorter.selectExpr("gram AS suffix", "p AS p_shorter")
-        rows = counts.join(suffixes, F.shiftright("gram", grams.bits) == F.col("suffix"))
-    taken, size_class = discounts(counts), F.least("count", F.lit(3)).cast("int")
-    context = Window.partitionBy("context")
-    total = F.sum("count").over(context)
-    freed = sum(d * F.count_if(size_class == k).over(context) for k, d in enumerate(taken, 1))
-    own = (F.col("count") - F.element_at(F.lit(list(taken)), size_class)) / total
-    return (
-        rows.withColumn("context", F.col("gram") % (1 << grams.bits * (n - 1)))
-        .withColumns({"own": own, "backoff": freed / total})
-        .selectExpr("gram", "context", "backoff", "p_shorter", "own + backoff * p_shorter AS p")
-    )
-
-
-def _unigram_weights(grams: Grams, levels: dict[int, DataFrame]) -> np.ndarray:
-    seen = levels[1].toArrow()
-    backoff = seen["backoff"][0].as_py() if len(seen) else 1.0
-    p = np.full(grams.vocabulary.size, backoff / (grams.vocabulary.size - 1))
+        return rows.withColumn("p_shorter", F.lit(1 / (grams.vocabulary.size - 1)))
+    suffixes = shorter.selectExpr("gram AS suffix", "p AS p_shorter")
+    return rows.join(suffixes, F.shiftright("gram", grams.bits) == F.col("suffix"))
+
+
+def _interpolated(rows: DataFrame, taken: Sequence[float]) -> DataFrame:
+    """Each n-gram's probability ``p``, and the log10 ``gain`` of that over backing off."""
+    discount = F.element_at(F.lit(list(taken)), F.least("count", F.lit(3)).cast("int"))
+    backed_off = F.col("backoff") * F.col("p_shorter")
+    p = (F.col("count") - discount) / F.col("total") + backed_off
+    return rows.select("gram", p.alias("p"), F.log10(p / backed_off).alias("gain"))
+
+
+def _unigram_weights(grams: Grams, unigrams: DataFrame, contexts: ByOrder) -> np.ndarray:
+    def padding_backoff(n: int) -> float:
+        found = contexts[n].where(F.col("context") == START).first()
+        return found.backoff if found else 1.0
+
+    seen, followed = unigrams.toArrow(), contexts[2].toArrow()
+    p = np.full(grams.vocabulary.size, padding_backoff(1) / (grams.vocabulary.size - 1))
     p[seen["gram"].to_numpy()] = seen["p"].to_numpy()
-    contexts = levels[2].select("context", "backoff").distinct().toArrow()
-    p[contexts["context"].to_numpy()] *= contexts["backoff"].to_numpy()
+    p[followed["context"].to_numpy()] *= followed["backoff"].to_numpy()
     # Every text starts in the contexts of pure padding. Its one end token pays their back-offs.
-    for n in range(2, grams.order + 1):
-        if start := levels[n].where(F.col("context") == START).first():
-            p[END] *= start.backoff
+    p[END] *= math.prod(padding_backoff(n) for n in range(2, grams.order + 1))
     return np.rint(np.log10(p) / _UNIT).astype(np.int64)
 
 
@@ -175,13 +183,13 @@ def _shard_of(last_two: np.ndarray | Column, shards: int) -> np.ndarray | Column
     return last_two % 2147483647 * 48271 % 2147483647 % shards
 
 
-def _sharded_weights(grams: Grams, levels: dict[int, DataFrame], shards: int) -> DataFrame:
+def _sharded_weights(grams: Grams, levels: ByOrder, contexts: ByOrder, shards: int) -> DataFrame:
     parts = []
     for n in range(2, grams.order + 1):
-        weights = levels[n].selectExpr("gram", "log10(p / (backoff * p_shorter)) AS weight")
+        weights = levels[n].selectExpr("gram", "gain AS weight")
         if n < grams.order:
-            contexts = levels[n + 1].where(F.col("context") != START)
-            weights = weights.union(contexts.select("context", F.log10("backoff")).distinct())
+            followed = contexts[n + 1].where(F.col("context") != START)
+            weights = weights.union(followed.select("context", F.log10("backoff")))
         shard = _shard_of(F.shiftright("gram", grams.bits * (n - 2)), shards)
         parts.append(weights.withColumns({"shard": shard, "n": F.lit(n)}))
     by_shard = reduce(DataFrame.union, parts).groupBy("shard", "n")
