@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQueryListener
 
 from songwire.functions.times import now_ms
 from songwire.sources.topics import Delivery
-from songwire.storage import files
-from songwire.storage.folders import Batch, read_folder
+from songwire.storage.folders import Batch
+from songwire.storage.journal import Journal
 
 _DELIVERIES = (
     "job STRING, id STRING, batchId BIGINT, batch_ms BIGINT, attempt_ms BIGINT, output STRING, "
@@ -36,6 +36,8 @@ class ProgressLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._deliveries = Journal(spark, f"{path}/deliveries")
+        self._events = Journal(spark, f"{path}/events")
 
     def record_delivery(
         self, job: str, number: int, batch: Batch, stored: Mapping[str, Delivery]
@@ -49,7 +51,7 @@ class ProgressLog:
         self._add_attempt(job, number, batch, [outcome])
 
     def record_event(self, progress_json: str) -> None:
-        self._add("events", progress_json)
+        self._events.add(progress_json)
 
     @contextmanager
     def listening(self) -> Iterator["ProgressLog"]:
@@ -72,8 +74,7 @@ class ProgressLog:
         The input rate is that at which the records reached the topic, or else that since the batch
         before, and null if there was none.
         """
-        deliveries = read_folder(self.spark, f"{self.path}/deliveries", _DELIVERIES, "json")
-        events = read_folder(self.spark, f"{self.path}/events", _EVENTS, "json")
+        deliveries, events = self._deliveries.read(_DELIVERIES), self._events.read(_EVENTS)
         measures_attempt = [
             deliveries["id"] == events["id"],
             deliveries["batchId"] == events["batchId"],
@@ -107,10 +108,7 @@ class ProgressLog:
             "batch_ms": batch.time_ms,
             "attempt_ms": now_ms(),
         }
-        self._add("deliveries", "\n".join(json.dumps(attempt | outcome) for outcome in outcomes))
-
-    def _add(self, kind: str, lines: str) -> None:
-        files.create_text(self.spark, f"{self.path}/{kind}/{uuid.uuid4().hex}.json", lines)
+        self._deliveries.add("\n".join(json.dumps(attempt | outcome) for outcome in outcomes))
 
 
 def _position(in_topic: str, in_sources: str) -> Column:
