@@ -12,7 +12,8 @@ _RENAMES_AT_ONCE = 32
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Attribute by attribute, the JVM would search all its jars for each part of the name.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
