@@ -45,6 +45,12 @@ def chunks(
     for batch in batches:
         for rows in chunk_slices(batch["text"], max_bytes):
             yield batch[rows]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed. Workers outlive their tasks, and idle ones would keep it."""
+    pa.default_memory_pool().release_unused()
 
 
 def whole_text(text: Column | str) -> Column:
@@ -64,6 +70,7 @@ def per_text(
         for texts in batches:
             for rows in chunk_slices(texts, max_bytes):
                 yield function(texts[rows])
+            release_memory()
 
     return F.arrow_udf(apply, result_type)(whole_text(text))
 
