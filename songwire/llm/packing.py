@@ -54,10 +54,10 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
 def place(pieces: DataFrame, capacity: int, group_pieces: int = 16_384) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``, each with a ``length`` up to ``capacity``.
 
-    All other columns are carried along, so drop ``ids`` first if only the plan is wanted. Every
-    row is placed once, repeated ones too, and an empty table gives an empty result. The longest
-    pieces go first, and ties in the order of storage. Dividing into groups costs about one
-    sequence per ``group_pieces`` pieces.
+    Only the lengths are packed. All other columns are stored and joined back on, so drop ``ids``
+    first if only the plan is wanted. Every row is placed once, repeated ones too, and an empty
+    table gives an empty result. The longest pieces go first, and ties in the order of storage.
+    Dividing into groups costs about one sequence per ``group_pieces`` pieces.
     """
     pieces = pieces.drop("sequence_id", "offset")
     # Stored numbers spread even equal rows, and give a task that runs again the same order.
@@ -72,7 +72,8 @@ def place(pieces: DataFrame, capacity: int, group_pieces: int = 16_384) -> DataF
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     in_order = (
-        stored.withColumn("group", F.pmod(F.xxhash64("number"), groups).cast("int"))
+        stored.drop("row")
+        .withColumn("group", F.pmod(F.xxhash64("number"), groups).cast("int"))
         .repartitionById(tasks, "group")
         .withColumn("total", F.sum("length").over(whole_group))
         .sortWithinPartitions("group", *longest_first)
@@ -90,11 +91,11 @@ def place(pieces: DataFrame, capacity: int, group_pieces: int = 16_384) -> DataF
                 sequence_ids.append(group << _GROUP_SHIFT | sequence)
                 offsets.append(offset)
             yield pa.record_batch(
-                {"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets}
+                {"number": batch["number"], "sequence_id": sequence_ids, "offset": offsets}
             )
 
-    schema = stored.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema.toNullable()
-    return in_order.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+    places = in_order.mapInArrow(pack, "number LONG, sequence_id LONG, offset LONG")
+    return stored.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def sequences(placed: DataFrame) -> DataFrame:

@@ -50,6 +50,14 @@ def test_groups_pack_within_a_percent_of_the_bound_despite_a_hot_length(spark):
     assert assert_gapless(placed, 4096) <= 1.01 * math.ceil(sum(lengths) / 4096)
 
 
+def test_other_columns_stay_with_their_piece_whatever_their_names(spark):
+    rows = [(length, length % 2 or None, f"{length}", 7) for length in [*range(1, 9), 3, 3]]
+    pieces = frame(spark, "length BIGINT, number BIGINT, row STRING, total BIGINT", rows)
+    placed = place(pieces, 8, group_pieces=4).collect()
+    assert Counter(row[:4] for row in placed) == Counter(rows)
+    assert_gapless(placed, 8)
+
+
 def test_sequences_hold_every_document_and_only_long_ones_are_cut(spark, tokenizer, library):
     texts = [*ODD_TEXTS, "a " * 31, "a " * 32, prose(random.Random(3), 500)]
     rows = [*enumerate(texts), (None, "no id"), (3, "one")]
