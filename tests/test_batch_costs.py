@@ -69,7 +69,7 @@ def test_an_account_that_never_pauses_does_not_reread_the_others(spark, tmp_path
 
     job = UserSessions(spark, str(tmp_path / "sessions"))
     reads = rows_read_from(job.activity, file_rows=25)
-    for hour in range(10):
+    for hour in range(20):
         start_ms = hour * HOUR_MS
         crowd = [posted(f"{hour}-{n}", start_ms + n * MINUTE_MS // 2) for n in range(100)]
         tireless = [posted("bot", start_ms + minute * MINUTE_MS) for minute in (0, 20, 40)]
@@ -78,7 +78,9 @@ def test_an_account_that_never_pauses_does_not_reread_the_others(spark, tmp_path
         records = stream_table(spark, str(tmp_path), "topic_records", settings)
         job.start(records, settings).awaitTermination()
     assert_matches_sql(job.read(), statement("stream_user_sessions"), tmp_path)
-    assert max(reads) < 350 and reads[-1] < 150 and job.activity.stored_rows() > 1000
+    assert max(reads) < 350 and job.activity.stored_rows() > 2000
+    # Each late post adds a file to read, until the eighth batch folds them together.
+    assert reads[9] < 150
 
 
 def test_a_late_row_does_not_reread_the_waits_in_between(spark, tmp_path, settings):
