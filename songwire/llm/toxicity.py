@@ -3,6 +3,8 @@
 Moderation yields confirmed toxic texts, but nobody confirms the harmless ones. The risk on harmless
 texts is therefore estimated as the risk on unlabelled text less the part that its toxic share, the
 class prior, accounts for. Overfitting drives that estimate below zero, where it is not followed.
+
+A text is as toxic as its worst window of 300 consecutive words, in the fit as in the score.
 """
 
 from dataclasses import dataclass
@@ -14,14 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songwire.llm import corpus
-from songwire.llm.arrays import owners
+from songwire.llm.arrays import offsets_of, owners, runs
 from songwire.llm.staging import temporary_tables
 from songwire.llm.texts import ALPHANUMERIC, Words, as_struct, per_text, places_in
 
 # Punctuation beyond ASCII that clings to words.
 _MARKS = "¡¿«»‹›‘’‚“”„–—… "
-_TERMS = "n_words BIGINT, terms ARRAY<STRUCT<term: STRING, count: BIGINT>>"
-_TYPICAL_WORDS = 300
+_TERMS = "n_words BIGINT, terms ARRAY<STRUCT<term: STRING, places: ARRAY<INT>>>"
+_WINDOW_WORDS = 300
+# Windows are summed in whole numbers of this unit, so that a word that has left leaves no trace.
+_UNIT = 2.0**-40
+# Added to every weight in the fit, so that of equal windows the one with the most terms teaches.
+_TIE_BREAK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -49,23 +55,50 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class Features:
-    """A sparse matrix: ``values`` of ``terms`` in the ``texts`` numbered below ``size``."""
+    """The ``changes`` in the damped counts of ``terms``, in the order in which they happen while a
+    window slides word by word into, through and out of the ``texts`` numbered below ``size``."""
 
     texts: np.ndarray
     terms: np.ndarray
-    values: np.ndarray
+    changes: np.ndarray
     size: int
 
     @classmethod
     def of(
-        cls, texts: np.ndarray, terms: np.ndarray, counts: np.ndarray, n_words: np.ndarray
+        cls, texts: np.ndarray, terms: np.ndarray, places: np.ndarray, n_words: np.ndarray
     ) -> "Features":
-        """Counts are damped, and in long texts discounted, where chance hits would pile up."""
-        discount = np.maximum(n_words / _TYPICAL_WORDS, 1) ** -0.5
-        return cls(texts, terms, (1 + np.log(counts)) * discount[texts], len(n_words))
+        """From each use of a term, with its place among the words of its text."""
+        # The texts lie on one line, a window apart, and each term has a line of its own.
+        starts = offsets_of(n_words + _WINDOW_WORDS)
+        uses = np.sort(terms * starts[-1] + starts[texts] + places.astype(np.int64))
+        rank = np.arange(len(uses))
+        earlier = rank - np.searchsorted(uses, uses - _WINDOW_WORDS, "right")
+        later = np.searchsorted(uses, uses + _WINDOW_WORDS) - rank - 1
+        term, enters = np.divmod(uses, starts[-1])
+        moments = np.concatenate([enters + _WINDOW_WORDS, enters])
+        changes = np.concatenate([-_worth(later), _worth(earlier)])
+        in_order = np.argsort(moments, kind="stable")
+        text = owners(np.searchsorted(moments[in_order], starts))
+        return cls(text, np.tile(term, 2)[in_order], changes[in_order], len(n_words))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.texts, self.values * weights[self.terms], self.size)
+        """Each text's highest weighted sum over a window."""
+        return self._sums(weights)[1] * _UNIT
+
+    def until_worst(self, weights: np.ndarray) -> np.ndarray:
+        """``changes``, with 0 after each text's worst window, so that they add up to its counts."""
+        sums, highest = self._sums(weights + _TIE_BREAK)
+        peaks = np.flatnonzero(sums == highest[self.texts])
+        first = np.full(self.size, len(sums))
+        np.minimum.at(first, self.texts[peaks], peaks)
+        return self.changes * (np.arange(len(sums)) <= first[self.texts])
+
+    def _sums(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """In units: the window's weighted sum after each change, and the highest of each text."""
+        sums = np.rint(self.changes * (weights / _UNIT)[self.terms]).astype(np.int64).cumsum()
+        highest = np.zeros(self.size, np.int64)
+        np.maximum.at(highest, self.texts, sums)
+        return sums, highest
 
 
 @dataclass(frozen=True)
@@ -83,9 +116,9 @@ class ToxicityModel:
     def score_chunk(self, texts: pa.Array) -> pa.Array:
         words = _terms(texts)
         term = places_in(words.vocabulary, self.terms)[words.ids]
-        uses = (owners(words.offsets) << 32 | term)[term >= 0]
-        found, counts = np.unique(uses, return_counts=True)
-        features = Features.of(found >> 32, found & 0xFFFFFFFF, counts, words.counts)
+        hits = np.flatnonzero(term >= 0)
+        text = owners(np.searchsorted(hits, words.offsets))
+        features = Features.of(text, term[hits], hits - words.offsets[text], words.counts)
         return pa.array(_sigmoid(features.times(self.weights) + self.bias))
 
 
@@ -110,7 +143,7 @@ def fit_toxicity(
         return sample.select(
             F.xxhash64("text", F.lit(confirmed)).alias("example"),
             F.lit(confirmed).alias("confirmed"),
-            per_text(_count_terms, "text", _TERMS).alias("found"),
+            per_text(_locate_terms, "text", _TERMS).alias("found"),
         )
 
     with temporary_tables(docs.sparkSession) as stored:
@@ -123,11 +156,11 @@ def fit_toxicity(
         terms = _telling_terms(uses, confirmed, prior, settings)
         chosen = docs.sparkSession.createDataFrame(pa.table({"term": terms}))
         used = uses.join(F.broadcast(chosen), "term", "semi").toArrow()
-    used = used.sort_by([("example", "ascending"), ("term", "ascending")])
+    repeats = pc.list_value_length(used["places"]).to_numpy()
     features = Features.of(
-        np.searchsorted(listed["example"].to_numpy(), used["example"].to_numpy()),
-        places_in(used["term"], terms),
-        used["count"].to_numpy(),
+        np.searchsorted(listed["example"].to_numpy(), used["example"].to_numpy()).repeat(repeats),
+        places_in(used["term"], terms).repeat(repeats),
+        pc.list_flatten(used["places"]).to_numpy(),
         listed["n_words"].to_numpy(),
     )
     weights, bias = minimise_risk(features, len(terms), confirmed, prior, settings)
@@ -159,19 +192,47 @@ def minimise_risk(
         scores = _sigmoid(features.times(theta) + theta[-1])
         pull = as_harmless - as_toxic if as_harmless @ scores >= 0 else -as_harmless
         slopes = pull * scores * (1 - scores)
-        by_term = np.bincount(features.terms, features.values * slopes[features.texts], terms)
+        values = features.until_worst(theta)
+        by_term = np.bincount(features.terms, values * slopes[features.texts], terms)
         gradient = np.append(by_term + settings.sparsity, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         scale = np.sqrt(square / (1 - 0.999**step)) + 1e-12
         theta -= settings.learning_rate * mean / (1 - 0.9**step) / scale
         theta[:-1] = np.maximum(theta[:-1], 0)
-    return theta[:-1], float(theta[-1])
+    return _without_bystanders(features, theta[:-1], theta[-1], confirmed), float(theta[-1])
+
+
+def _without_bystanders(
+    features: Features, weights: np.ndarray, bias: float, confirmed: np.ndarray
+) -> np.ndarray:
+    """Zero the weights, weakest first, that add more to harmless texts' scores than to toxic ones'.
+
+    The steps that raise the risk lend weight to innocent words. That stays below the threshold in
+    the texts of the fit, but among the many windows of a long text some would gather enough of it.
+    """
+    pairs, which = np.unique(features.terms << 32 | features.texts, return_inverse=True)
+    counts = np.bincount(which, features.until_worst(weights))
+    offsets = np.searchsorted(pairs >> 32, np.arange(len(weights) + 1))
+    margins, weights = features.times(weights) + bias, weights.copy()
+    wanted = np.where(confirmed | (margins >= 0), 1, -1)
+    for term in np.argsort(weights, kind="stable"):
+        own = slice(offsets[term], offsets[term + 1])
+        texts = pairs[own] & 0xFFFFFFFF
+        without = margins[texts] - counts[own] * weights[term]
+        if wanted[texts] @ (_sigmoid(margins[texts]) - _sigmoid(without)) < -_UNIT:
+            margins[texts], weights[term] = without, 0
+    return weights
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
+def _worth(others: np.ndarray) -> np.ndarray:
+    """What a use adds to ``others`` of its term in a window, where n uses count as 1 + log(n)."""
+    return np.where(others > 0, np.log1p(1 / np.maximum(others, 1)), 1.0)
+
+
 def _terms(texts: pa.Array) -> Words:
     """Words without punctuation, lower-cased in any script."""
     words = Words.of(texts, ALPHANUMERIC)
@@ -179,10 +240,15 @@ def _terms(texts: pa.Array) -> Words:
     return Words(terms.dictionary, terms.indices.to_numpy()[words.ids], words.offsets)
 
 
-def _count_terms(texts: pa.Array) -> pa.StructArray:
+def _locate_terms(texts: pa.Array) -> pa.StructArray:
     words = _terms(texts)
-    found, counts = np.unique(owners(words.offsets) << 32 | words.ids, return_counts=True)
-    each = as_struct(term=words.vocabulary.take(found & 0xFFFFFFFF), count=counts)
+    text = owners(words.offsets)
+    uses = text << 32 | words.ids
+    in_order = np.argsort(uses, kind="stable")
+    cuts = runs(uses[in_order])
+    found = uses[in_order[cuts[:-1]]]
+    places = pa.ListArray.from_arrays(cuts, (in_order - words.offsets[text]).astype(np.int32))
+    each = as_struct(term=words.vocabulary.take(found & 0xFFFFFFFF), places=places)
     offsets = np.searchsorted(found >> 32, np.arange(len(texts) + 1))
     return as_struct(n_words=words.counts, terms=pa.ListArray.from_arrays(offsets, each))
 

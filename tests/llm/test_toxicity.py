@@ -1,10 +1,14 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from songwire.llm.toxicity import (
     Features,
+    ToxicityModel,
     ToxicitySettings,
     fit_toxicity,
     minimise_risk,
@@ -28,6 +32,52 @@ def test_toxic_texts_hidden_among_the_unlabelled_ones_are_found(spark):
     assert all(0.5 <= score <= 1 for score in scores[len(clean) :])
 
 
+@pytest.mark.parametrize("length", [5_000, 20_000, 100_000])
+def test_a_toxic_paragraph_is_found_anywhere_in_a_long_text(spark, length):
+    chance = random.Random(length)
+    toxic = [insulting(chance, prose(chance, 50)) for _ in range(100)]
+    docs = numbered(spark, toxic + [prose(chance, 50) for _ in range(400)])
+    model = fit_toxicity(docs, docs.where("doc_id < 40"), prior=0.2)
+
+    words, paragraph = prose(chance, length).split(), insulting(chance, prose(chance, 50))
+    places = (0, 275, length // 2, length)
+    nasty = [" ".join([*words[:at], paragraph, *words[at:]]) for at in places]
+    clean = [prose(chance, length + 52) for _ in places]
+    alone, *scores = model.score_chunk(pa.array([paragraph, *nasty, *clean])).to_pylist()
+    assert min(scores[: len(nasty)]) >= alone >= 0.5 > max(scores[len(nasty) :])
+
+
+def test_toxic_paragraphs_are_learned_from_long_texts(spark):
+    chance = random.Random(2)
+    toxic = [
+        f"{prose(chance, 2_500)} {insulting(chance, prose(chance, 50))} {prose(chance, 2_500)}"
+        for _ in range(40)
+    ]
+    docs = numbered(spark, toxic + [prose(chance, 5_052) for _ in range(160)])
+    model = fit_toxicity(docs, docs.where("doc_id < 25"), prior=0.2)
+    flagged = [row.doc_id for row in in_order(score_toxicity(docs, model)) if row.score >= 0.5]
+    assert flagged == list(range(len(toxic)))
+
+
+def test_the_score_is_that_of_the_worst_of_all_windows():
+    chance = random.Random(3)
+    weights = {"ka": 0.3, "tomi": 0.7, "rasu": 0.2, "grobnik": 1.5, "snarfle": 1.1}
+    model = ToxicityModel(pa.array(list(weights)), np.array(list(weights.values())), -3.0)
+    texts = [prose(chance, length) for length in (0, 1, 299, 300, 301, 0, 700, 2_000)]
+    texts += [f"grobnik{' x' * gap} {last}" for gap in (298, 299) for last in INSULTS[:2]]
+
+    def plain(window: list[str]) -> float:
+        total = sum(weights.get(word, 0) * (1 + math.log(n)) for word, n in Counter(window).items())
+        return 1 / (1 + math.exp(-total - model.bias))
+
+    scores = model.score_chunk(pa.array(texts)).to_pylist()
+    for text, score in zip(texts, scores, strict=True):
+        words = text.split()
+        windows = (words[at : at + 300] for at in range(len(words) + 1))
+        assert score == pytest.approx(max(map(plain, windows)))
+        assert [score] == model.score_chunk(pa.array([text])).to_pylist()
+
+
 def test_the_risk_on_harmless_texts_is_not_driven_below_zero():
     """Each confirmed text has a term of its own, by which an uncorrected fit would reach -0.3."""
     confirmed = np.arange(220) < 20
