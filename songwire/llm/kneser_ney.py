@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from songwire.llm.arrays import owners, pack, pack_sorted, previous, runs, unpack, unpack_sorted
 from songwire.llm.staging import temporary_tables, written
 from songwire.llm.texts import chunks, whole_text
-from songwire.llm.vocabulary import END, START, Vocabulary, most_frequent
+from songwire.llm.vocabulary import END, START, Vocabulary, is_shape, most_frequent
 
 # Weights are whole numbers of this many log10 units, so that their sums do not depend on order.
 _UNIT = 1e-5
@@ -67,7 +67,8 @@ class KneserNey:
     shards: int
 
     def log_probabilities(self, texts: DataFrame, text_bytes: int) -> DataFrame:
-        """``n_tokens`` and ``log10_probability`` of all ``text`` under each long ``key``.
+        """``n_tokens``, the ``n_shapes`` among them and the ``log10_probability`` of all ``text``
+        under each long ``key``.
 
         Each chunk of texts sends each shard one packed row of n-grams and who has them, and the
         shard returns a sum per text. The model is replicated to as many lanes as ``text_bytes``,
@@ -89,10 +90,11 @@ class KneserNey:
         return (
             asked.groupBy("shard", "lane")
             .cogroup(model.groupBy("shard", "lane"))
-            .applyInArrow(join, "key LONG, tokens LONG, weight LONG")
+            .applyInArrow(join, "key LONG, tokens LONG, shapes LONG, weight LONG")
             .groupBy("key")
             .agg(
                 F.sum("tokens").alias("n_tokens"),
+                F.sum("shapes").alias("n_shapes"),
                 (F.sum("weight") * _UNIT).alias("log10_probability"),
             )
         )
@@ -230,14 +232,17 @@ def _partial_sums(
         (row["n"], pd.Index(unpack_sorted(row["grams"])), row["weights"] + bytes(4))
         for row in shard.to_pylist()
     ]
-    sums = [np.zeros((3, 0), np.int64)]
+    sums = [np.zeros((4, 0), np.int64)]
     for keys, packed, owned in zip(postings["keys"], postings["grams"], postings["owners"]):
         found, owner = unpack_sorted(packed.as_py()), unpack(owned.as_py())
-        weights = unigrams[found >> grams.bits * (grams.order - 1)]
+        last = found >> grams.bits * (grams.order - 1)
+        weights = unigrams[last]
         for n, known, values in tables:
             suffixes = found >> grams.bits * (grams.order - n)
             weights += np.frombuffer(values, "<i4")[known.get_indexer(suffixes)]
         tokens, total = np.bincount(owner), np.bincount(owner, weights).astype(np.int64)
+        shapes = np.bincount(owner[is_shape(last)], minlength=len(tokens))
         present = np.flatnonzero(tokens)
-        sums.append(np.stack([unpack(keys.as_py())[present], tokens[present], total[present]]))
-    return pa.table(list(np.hstack(sums)), ["key", "tokens", "weight"])
+        columns = unpack(keys.as_py()), tokens, shapes, total
+        sums.append(np.stack([column[present] for column in columns]))
+    return pa.table(list(np.hstack(sums)), ["key", "tokens", "shapes", "weight"])

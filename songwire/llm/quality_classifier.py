@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songwire.llm import corpus
@@ -23,8 +23,13 @@ class QualitySettings:
     texts that the model has not seen. So the share that is rejected follows the share of junk, and
     is not fixed. A language with under ``min_texts`` such texts takes the limit of all languages.
 
-    One rare word would sink a very short text, so each text is forgiven ``leeway`` powers of ten of
-    its probability.
+    Unknown words cost nothing for their spelling, so gibberish has a low perplexity. A text's
+    strangeness, its tokens per token that is not a shape, is therefore limited likewise, to
+    ``strangeness_tolerance`` times the ``quantile``. A language with under ``min_texts`` texts has
+    no such limit, because the model does not know its proper words either.
+
+    One rare word would sink a very short text, so both limits are widened by ``leeway`` powers of
+    ten, shared among its tokens.
     """
 
     order: int = 3
@@ -35,6 +40,7 @@ class QualitySettings:
     tolerance: float = 4.0
     min_texts: int = 20
     leeway: float = 6.0
+    strangeness_tolerance: float = 2.0
 
 
 def classify_quality(
@@ -43,7 +49,8 @@ def classify_quality(
     """Judge every row of ``docs`` (with ``lang``), trusting those whose id is in ``trusted_ids``.
 
     Returns per input row ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``max_perplexity``,
-    ``kept`` and ``row_key``. A text exactly at its limit is kept. Whole texts are scored.
+    ``kept`` and ``row_key``. A text exactly at its limit is kept. Whole texts are scored. A text
+    with far more unknown words than is usual in its language is rejected at any perplexity.
 
     A text without words, or null, is rejected. A null ``lang`` takes the limit of all languages.
     Rows that share an id are scored as one document, so a repeated row has the perplexity of a
@@ -69,41 +76,56 @@ def classify_quality(
     )
     sums = model.log_probabilities(rows, listed.agg(F.sum("bytes")).first()[0] or 0)
     perplexity = F.pow(10.0, -F.col("log10_probability") / F.col("n_tokens")).alias("perplexity")
-    scored = written(listed.join(written(sums.select("key", "n_tokens", perplexity)), "key"))
+    # The end of a text is never a shape, so the divisor is 1 at least.
+    strangeness = F.expr("n_tokens / (n_tokens - n_shapes) AS strangeness")
+    measures = written(sums.select("key", "n_tokens", perplexity, strangeness))
+    scored = written(listed.join(measures, "key"))
 
     trusted = measured(trusted_ids.select(corpus.doc_id()).distinct())
     seen = measured(sample.select(F.xxhash64("text").alias("text_hash")))
     rated = lookup(scored.where("has_words"), trusted, ["doc_id"], "semi")
-    distinct = rated.select("lang", "perplexity", "row_key.text_hash").distinct()
+    distinct = rated.select("lang", "perplexity", "strangeness", "row_key.text_hash").distinct()
     limits = written(_limits(lookup(distinct, seen, ["text_hash"], "anti"), settings))
     general = limits.where("lang IS NULL").first()
-    own = measured(limits.where(F.col("texts") >= settings.min_texts).select("lang", "limit"))
-    of_language = F.coalesce("limit", F.lit(general and general.limit).cast("double"))
-    limit = of_language * F.pow(10.0, settings.leeway / F.col("n_tokens"))
+    own = measured(limits.where(F.col("texts") >= settings.min_texts).drop("texts"))
+    leeway = F.pow(10.0, settings.leeway / F.col("n_tokens"))
+    limit = F.coalesce("limit", F.lit(general and general.limit).cast("double")) * leeway
+    if_unnamed = F.when(F.isnull("lang"), F.lit(general and general.strangest).cast("double"))
+    is_familiar = F.col("strangeness") <= F.coalesce("strangest", if_unnamed) * leeway
+    is_within = F.coalesce((F.col("perplexity") <= limit) & is_familiar, F.lit(True))
     return lookup(scored, own, ["lang"]).select(
         "doc_id",
         "lang",
         "n_tokens",
         "perplexity",
         limit.alias("max_perplexity"),
-        (F.col("has_words") & F.coalesce(F.col("perplexity") <= limit, F.lit(True))).alias("kept"),
+        (F.col("has_words") & is_within).alias("kept"),
         "row_key",
     )
 
 
 def _limits(held_out: DataFrame, settings: QualitySettings) -> DataFrame:
-    """The ``limit`` and the number of ``texts`` per ``lang``, and under null for all together."""
+    """The perplexity's ``limit``, the ``strangest`` that a text may be and the number of ``texts``
+    per ``lang``, and under null for all together."""
+
+    def quantile(measure: str) -> Column:
+        least = F.min(F.when(F.col("measure") == measure, F.col("bin")))
+        return F.pow(10.0, least / _BINS_PER_DECADE)
+
     own_and_all = F.explode(F.array_distinct(F.array("lang", F.lit(None)))).alias("lang")
-    bin_of = F.ceil(F.log10("perplexity") * _BINS_PER_DECADE).alias("bin")
-    language = Window.partitionBy("lang")
-    quantile = F.pow(10.0, F.min("bin") / _BINS_PER_DECADE)
+    bin_of = F.ceil(F.log10("value") * _BINS_PER_DECADE).alias("bin")
+    language = Window.partitionBy("lang", "measure")
     return (
-        held_out.select(own_and_all, bin_of)
-        .groupBy("lang", "bin")
+        held_out.unpivot("lang", ["perplexity", "strangeness"], "measure", "value")
+        .select(own_and_all, "measure", bin_of)
+        .groupBy("lang", "measure", "bin")
         .count()
         .withColumn("texts", F.sum("count").over(language))
         .withColumn("so_far", F.sum("count").over(language.orderBy("bin")))
         .where(F.col("so_far") >= settings.quantile * F.col("texts"))
         .groupBy("lang", "texts")
-        .agg((settings.tolerance * quantile).alias("limit"))
+        .agg(
+            (settings.tolerance * quantile("perplexity")).alias("limit"),
+            (settings.strangeness_tolerance * quantile("strangeness")).alias("strangest"),
+        )
     )

@@ -64,6 +64,11 @@ def most_frequent(texts: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(pa.array([row.word for row in top.collect()], pa.string()))
 
 
+def is_shape(tokens: np.ndarray) -> np.ndarray:
+    """Which of the ``tokens`` stand for an unknown word."""
+    return (tokens >= _FIRST_SHAPE) & (tokens < _FIRST_WORD)
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     data, offsets = text_bytes(words)
     traits = translated(data, bytes(_TRAITS[byte] for byte in range(256))).copy()

@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -98,6 +99,26 @@ def test_each_language_is_judged_by_its_own_unseen_trusted_texts(spark):
     assert np.quantile(of_first, 0.9) < limits["aa"] / 4 < max(of_first) * 1.02
 
 
+def test_texts_of_unknown_words_are_rejected_despite_their_low_perplexity(spark):
+    chance = random.Random(6)
+
+    # The random letters and the mojibake are made up for the test.
+    def gibberish(words: int, letters: str = string.ascii_lowercase) -> str:
+        return " ".join("".join(chance.choices(letters, k=7)) for _ in range(words))
+
+    def with_rare_words() -> str:
+        return " ".join(chance.sample(f"{prose(chance, 46)} {gibberish(14)}".split(), 60))
+
+    mojibake = gibberish(60, "абвгдежзик").encode().decode("latin-1")
+    clean = [(n, with_rare_words(), "aa") for n in range(200)]
+    spared = [(1000, gibberish(2), "aa"), (1001, prose(chance, 60, "cc"), "cc")]
+    bad = [(2000, gibberish(60), "aa"), (2001, mojibake, "aa"), (2002, gibberish(3_000), None)]
+    docs = docs_of(spark, clean + spared + bad)
+    rows = classify_quality(docs, docs.where("doc_id < 180")).collect()
+    assert all(row.perplexity <= row.max_perplexity for row in rows)
+    assert sorted(row.doc_id for row in rows if not row.kept) == [2000, 2001, 2002]
+
+
 def test_without_trusted_texts_all_texts_with_words_stay(spark):
     docs = numbered(spark, ["a b", None, "###"])
     verdicts = classify_quality(docs, docs.limit(0)).select("doc_id", "max_perplexity", "kept")
