@@ -34,7 +34,7 @@ _TIE_BREAK = 1e-6
 class ToxicitySettings:
     """The fit sees at most ``max_texts`` texts of ``max_bytes`` in all from each of its two sets.
 
-    Its features are the ``max_terms`` words that are most clearly commoner in the toxic set. Each
+    Its features are all the words of those texts that are clearly commoner in the toxic set. Each
     needs a G-statistic of ``min_evidence``, and by the prior at least the share ``min_purity`` of
     the texts that use it must be toxic. ``sparsity`` is the L1 penalty on their weights.
 
@@ -44,7 +44,6 @@ class ToxicitySettings:
 
     max_texts: int = 6_000
     max_bytes: int = 24 * 1024 * 1024
-    max_terms: int = 1_000
     min_evidence: float = 4.0
     min_purity: float = 0.4
     sparsity: float = 1e-6
@@ -264,11 +263,9 @@ def _telling_terms(
     apart = log_likelihood(p, toxic) + log_likelihood(u, unlabelled)
     evidence = 2 * (apart - log_likelihood(p + u, toxic + unlabelled))
     is_telling = prior * p / toxic > max(prior, settings.min_purity) * u / unlabelled
-    best = (
+    telling = (
         uses.groupBy("term")
         .agg(F.when(is_telling, evidence).alias("evidence"))
         .where(F.col("evidence") >= settings.min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(settings.max_terms)
     )
-    return pa.array([row.term for row in best.collect()], pa.string())
+    return pa.array(sorted(row.term for row in telling.collect()), pa.string())

@@ -78,6 +78,17 @@ def test_the_score_is_that_of_the_worst_of_all_windows():
         assert [score] == model.score_chunk(pa.array([text])).to_pylist()
 
 
+def test_every_telling_word_is_learned_however_many_there_are(spark):
+    chance = random.Random(4)
+    # 1,200 insults, made up for the test. Each toxic text uses one group of twenty.
+    groups = [" ".join(f"grob{group}nik{n}" for n in range(20)) for group in range(60)]
+    toxic = [f"{prose(chance, 30)} {insults}" for insults in groups * 5]
+    docs = numbered(spark, toxic + [prose(chance, 50) for _ in range(1_200)])
+    model = fit_toxicity(docs, docs.where("doc_id < 300"), prior=0.2)
+    clean, *scores = model.score_chunk(pa.array([prose(chance, 50), *groups])).to_pylist()
+    assert min(scores) >= 0.5 > clean
+
+
 def test_the_risk_on_harmless_texts_is_not_driven_below_zero():
     """Each confirmed text has a term of its own, by which an uncorrected fit would reach -0.3."""
     confirmed = np.arange(220) < 20
