@@ -1,6 +1,6 @@
 """The clean row: a message's typed fields joined with the page behind its link."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +27,16 @@ def clean_rows(
     pages: Measured,
     host: str = DEFAULT_HOST,
     keep: Sequence[Column | str] = (),
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Exactly one row per message: the columns in ``keep``, then the sixteen clean columns.
 
     Notices and malformed messages give rows too, blank wherever nothing could be read. Without a
     link, or a page for it in the ``page_index``, the page columns are null and the duration is 0.
+    The columns in ``also`` are read from the same parse of the message, and come last.
     """
     probe = with_link(messages.sample(_HOT_LINK_PROBE, seed=0), text, host)
-    return clean_linked(with_link(messages, text, host), text, pages, keep, probe)
+    return clean_linked(with_link(messages, text, host), text, pages, keep, probe, also)
 
 
 def clean_linked(
@@ -43,8 +45,10 @@ def clean_linked(
     pages: Measured,
     keep: Sequence[Column | str] = (),
     probe: DataFrame | None = None,
+    also: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """``clean_rows`` for messages that have their ``url`` already."""
-    posts = with_post_fields(linked, text).withColumn("device", device_name(F.col("source")))
+    fields = with_post_fields(linked, text, also=also)
+    posts = fields.withColumn("device", device_name(F.col("source")))
     enriched = lookup(posts, pages.select("url", *PAGE_COLUMNS), ["url"], sample=probe)
-    return enriched.fillna({"duration": 0}).select(*keep, *CLEAN_COLUMNS)
+    return enriched.fillna({"duration": 0}).select(*keep, *CLEAN_COLUMNS, *(also or ()))

@@ -8,7 +8,7 @@ from songwire.operators.enrichment import page_index
 from songwire.operators.lookup import lookup
 from songwire.operators.pages import pages_of
 from songwire.sources.tables import read_table, table_path
-from songwire.storage.scratch import Measured, work_folder
+from songwire.storage.scratch import Measured, checkpointed, work_folder
 from songwire.storage.tables import SnapshotTable
 
 
@@ -25,15 +25,18 @@ def repair_lookups(landed: DataFrame, pages: Measured) -> DataFrame:
     """
     if "repaired" not in landed.columns:
         landed = landed.withColumn("repaired", F.lit(False))
-    failed = lookup_failed()
+    failed = landed.where(lookup_failed())
+    if not pages.fits_broadcast:
+        # A salted join reads its rows twice, which would be two scans of the whole table.
+        failed = checkpointed(failed)
     pages = pages.select("url", F.struct(*schemas.PAGE_COLUMNS).alias("page"))
     found = F.col("page").isNotNull()
     filled = {
         name: F.when(found, F.col("page")[name]).otherwise(F.col(name))
         for name in schemas.PAGE_COLUMNS
     }
-    retried = lookup(landed.where(failed), pages, ["url"]).withColumns(filled | {"repaired": found})
-    return landed.where(~failed).unionByName(retried.drop("page"))
+    retried = lookup(failed, pages, ["url"]).withColumns(filled | {"repaired": found})
+    return landed.where(~lookup_failed()).unionByName(retried.drop("page"))
 
 
 def repaired_table(spark: SparkSession, path: str) -> SnapshotTable:

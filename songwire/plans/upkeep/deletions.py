@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,9 +40,10 @@ class _Store:
     with_id: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def deleted_ids(records: DataFrame, archive: DataFrame) -> DataFrame:
-    """The distinct ``tweet_id`` that the notices in the topic and in the archive name."""
-    texts = archive.select("tweet").union(records.select("record_value"))
+def deleted_ids(*sources: DataFrame) -> DataFrame:
+    """The distinct ``tweet_id`` that the notices among topic records or archived messages name."""
+    each = (rows.withColumnRenamed("record_value", "tweet").select("tweet") for rows in sources)
+    texts = reduce(DataFrame.union, each)
     may_be_notice = F.greatest(*map(F.col("tweet").contains, _SIGNS_OF_A_NOTICE))
     notices = _with_id(texts.where(may_be_notice), "$.delete.status.id_str")
     return having(notices, "tweet_id").select("tweet_id").distinct()
@@ -49,22 +51,32 @@ def deleted_ids(records: DataFrame, archive: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Eraser:
-    """Takes the posts with some ``ids`` out of any rows."""
+    """Takes the posts with some ``ids`` out of any rows.
+
+    Attributes:
+        compacted: The rows hold each post once, so they need no extra pass to find hot ids. This
+            affects only the balance of a large join, never its result.
+    """
 
     ids: Measured
+    compacted: bool = False
 
     def posts(self, rows: DataFrame) -> DataFrame:
         if not self.ids.rows:
             return rows
-        return lookup(rows, self.ids, ["tweet_id"], "anti").select(*rows.columns)
+        return self._lookup(rows, "anti").select(*rows.columns)
 
     def messages(self, archive: DataFrame) -> DataFrame:
         return self.posts(_with_id(archive)).drop("tweet_id") if self.ids.rows else archive
 
     def verify(self, rows: DataFrame, where: str) -> None:
-        if survivors := lookup(rows.select("tweet_id"), self.ids, ["tweet_id"], "semi").count():
+        if survivors := self._lookup(rows.select("tweet_id"), "semi").count():
             raise DeletionError(f"{survivors} deleted posts remain in {where}")
 
+    def _lookup(self, rows: DataFrame, how: str) -> DataFrame:
+        sample = rows.limit(0) if self.compacted else None
+        return lookup(rows, self.ids, ["tweet_id"], how, sample)
+
 
 class DeletedIds(UpsertTable):
     """Every id that a notice has ever named. Jobs that rebuild posts from older stores leave these
@@ -73,11 +85,11 @@ class DeletedIds(UpsertTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "tweet_id STRING", ["tweet_id"], DataFrame.distinct)
 
-    def note(self, records: DataFrame, archive: DataFrame) -> None:
-        self.upsert(deleted_ids(records, archive).join(self.read_unmerged(), "tweet_id", "anti"))
+    def note(self, *sources: DataFrame) -> None:
+        self.upsert(deleted_ids(*sources).join(self.read_unmerged(), "tweet_id", "anti"))
 
-    def eraser(self) -> Eraser:
-        return Eraser(measured(self.read()))
+    def eraser(self, compacted: bool = False) -> Eraser:
+        return Eraser(measured(self.read()), compacted)
 
 
 def erased_stores(spark: SparkSession, path: str) -> ErasedStores:

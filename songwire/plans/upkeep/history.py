@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songwire import schemas
+from songwire.functions.documents import has_key
 from songwire.functions.links import DEFAULT_HOST
 from songwire.functions.times import batch_time, day_of_ms
 from songwire.operators.enrichment import clean_rows, page_index
@@ -43,13 +44,18 @@ def publish_history(
     have done. The inputs' delete notices are added to ``deleted``, and all its ids are left out.
     The table changes only once the new rows are checked and complete, so a run can be repeated.
     """
-    deleted.note(records, archive)
-    eraser, pages = deleted.eraser(), page_index(newest_pages(fetches))
+    pages = page_index(newest_pages(fetches))
     repaired = best_copies(repair_lookups(landed, pages).select(*schemas.LANDED_COLUMNS))
     messages = archive.select(batch_time("written_at").alias("batch_ms"), "tweet").union(
         records.select(batch_time("arrived_at"), "record_value")
     )
-    cleaned = clean_rows(across_cores(messages), "tweet", pages, host, keep=["batch_ms"])
+    # One read and one parse of the messages serve both the replay and the search for notices.
+    notice = {"notice": F.when(has_key("$.delete"), F.col("tweet"))}
+    parsed = checkpointed(
+        clean_rows(across_cores(messages), "tweet", pages, host, keep=["batch_ms"], also=notice)
+    )
+    deleted.note(parsed.select(F.col("notice").alias("tweet")))
+    eraser, cleaned = deleted.eraser(compacted=True), parsed.drop("notice")
     posts = checkpointed(eraser.posts(latest_versions(repaired.unionByName(cleaned))))
     _check(posts, eraser)
     table = history_table(landed.sparkSession, path)

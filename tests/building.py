@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from songwire.schemas import TABLES
@@ -76,6 +77,18 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) ->
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """``rows``, and a count that grows by their number whenever they are read."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def passing(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(passing, rows.schema), read
+
+
 def add_rows(data_dir: Path, name: str, rows: Iterable[Sequence | dict]) -> None:
     """Add one file to a table, at once, since a stream may be following it."""
     folder = data_dir / f"{name}.parquet"

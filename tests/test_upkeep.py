@@ -5,11 +5,14 @@ from collections import Counter
 
 import pytest
 
+from songwire.operators.enrichment import page_index
+from songwire.operators.pages import newest_pages
 from songwire.plans.audits.caching import cache_savings
 from songwire.plans.audits.reconciliation import reconcile
 from songwire.plans.upkeep import history
+from songwire.plans.upkeep.backfill import repair_lookups
 from songwire.plans.upkeep.deletions import DeletedIds, DeletionError, Eraser, erase_deleted
-from tests.building import at, frame, post, record
+from tests.building import at, counting_reads, frame, link, page, post, record
 from tests.worked_examples import AUDITS, day, landed, sharing
 
 NOTICE = '{"delete": {"status": {"id_str": "2"}}}'
@@ -42,6 +45,69 @@ def test_a_faulty_history_is_not_published(spark, stores, tmp_path, monkeypatch,
     assert not history.history_table(spark, str(tmp_path)).exists()
 
 
+@pytest.fixture
+def fetches(spark):
+    return frame(spark, "page_fetches", [(1, link("a"), at(0), 200, page(duration=7))])
+
+
+def test_the_history_shares_its_reads_of_the_stores(spark, stores, fetches, tmp_path, either_size):
+    counted, reads = {}, {}
+    for name, rows in stores.items():
+        counted[name], reads[name] = counting_reads(rows)
+    deleted = DeletedIds(spark, f"{tmp_path}/ids")
+    history.publish_history(**counted, fetches=fetches, deleted=deleted, path=str(tmp_path))
+    scans = {name: read.value / stores[name].count() for name, read in reads.items()}
+    # Ahead of a salted join, the messages are also searched for hot links.
+    of_messages = 1 if page_index(newest_pages(fetches)).fits_broadcast else 2
+    assert scans == {"landed": 2, "archive": of_messages, "records": of_messages}
+
+
+def test_the_history_honours_odd_notices_even_once_they_are_gone(
+    spark, fetches, tmp_path, either_size
+):
+    # All made up for the test: repeated, escaped, part of a post, wrongly typed, cut off, blank.
+    archived = [NOTICE, NOTICE, r'{"\u0064elete": {"status": {"id_str": "3"}}}', None]
+    delivered = [
+        post(id_str="7", delete={"status": {"id_str": "4"}}),
+        '{"delete": {"status": {"id_str": 5}}}',
+        '{"delete": {"status": {"id_str": "6"',
+        "",
+    ]
+    rows = frame(spark, "landed_posts", [landed(n) for n in (None, 1, 1, 2, 3, 4, 5, 6)])
+    archive = frame(spark, "archived_messages", [(at(0), text) for text in archived])
+    records = frame(spark, "topic_records", [record(*each) for each in enumerate(delivered)])
+    deleted = DeletedIds(spark, f"{tmp_path}/ids")
+
+    def published(*messages) -> list[str]:
+        table = history.publish_history(rows, *messages, fetches, deleted, str(tmp_path))
+        return sorted(row.tweet_id for row in table.read().collect())
+
+    assert published(archive, records) == ["1", "5", "6", "7"]
+    assert published(archive.limit(0), records.limit(0)) == ["1", "5", "6"]
+    assert sorted(row.tweet_id for row in deleted.read().collect()) == ["2", "3", "4"]
+
+
+def test_a_repair_changes_only_failed_lookups_and_keeps_its_marks(spark, fetches, either_size):
+    rows = [
+        *[landed(1, main_title=None)] * 2,
+        landed(None, main_title=None),
+        landed(2, main_title=""),
+        landed(3, main_title=None, url=None),
+        landed(4, main_title=None, url=link("never fetched")),
+    ]
+    before, pages = frame(spark, "landed_posts", rows), page_index(newest_pages(fetches))
+    after = repair_lookups(before, pages)
+    assert after.columns == [*before.columns, "repaired"]
+    assert Counter(after.select("tweet_id", "main_title", "duration", "repaired").collect()) == {
+        ("1", "Song by Band", 7, True): 2,
+        (None, "Song by Band", 7, True): 1,
+        ("2", "", 100, False): 1,
+        ("3", None, 100, False): 1,
+        ("4", None, 100, False): 1,
+    }
+    assert Counter(repair_lookups(after, pages).collect()) == Counter(after.collect())
+
+
 def test_reconciliation_totals_each_day_and_side(spark):
     tables = AUDITS["archive_landing_reconciliation"].tables
     daily = reconcile(*(frame(spark, name, rows) for name, rows in tables.items())).daily
