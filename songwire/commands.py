@@ -58,6 +58,7 @@ def consume(site: Installation, only: str | None = None) -> None:
         enricher=site.enricher("consumer"),
         commits=site.commits(),
         start=site.config.topic.start,
+        in_step=site.config.output.in_step,
     ).awaitTermination()
 
 
@@ -73,6 +74,7 @@ def run(site: Installation) -> None:
         enricher=site.enricher("consumer"),
         commits=site.commits(),
         receipts=site.receipts(),
+        in_step=site.config.output.in_step,
     )
 
 

@@ -48,12 +48,13 @@ class TopicConfig:
 
 @dataclass(frozen=True)
 class OutputConfig:
-    """Where the consumer writes."""
+    """Where the consumer writes, and whether one read of the topic feeds both outputs."""
 
     archive: str | None = None
     archive_format: str = "avro"
     clean: str | None = None
     commits: str | None = None
+    in_step: bool = False
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """The consumer: from the topic to the raw archive and the clean datasets."""
 
-from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from songwire.schemas import CLEAN_COLUMNS
 from songwire.settings import StreamSettings, catch_up
 from songwire.sources.topics import Delivery, Start, Topic, stored_topic
+from songwire.storage import files
 from songwire.storage.folders import Batch, CleanDatasets, RawArchive
 from songwire.storage.ledger import PartitionLedger
 from songwire.storage.scratch import cached, work_folder
@@ -29,17 +30,24 @@ def start_consumer(
     enricher: Enricher | None = None,
     commits: CommitLog | None = None,
     start: Start = "latest",
+    in_step: bool = False,
 ) -> Branches:
     """Append every message to ``archive`` and land its clean row in ``datasets``, or either alone.
 
     Each output has its own query and checkpoint, and both begin where the first of them did. So
     each gets every message once, whether they run together, apart or in turns. What both hold is
     published to ``commits``, from which the lag can be watched and another run can take over.
+
+    With ``in_step``, one query reads each batch once and stores it in both outputs. They then share
+    one position and cannot run apart, so a checkpoint can be used in only one of the two ways.
     """
     if archive is None and datasets is None:
         raise ValueError("the consumer needs an archive, clean datasets or both")
     if datasets is not None and enricher is None:
         raise ValueError("clean datasets need an enricher")
+    if in_step and (archive is None or datasets is None):
+        raise ValueError("in_step needs both an archive and clean datasets")
+    _check_checkpoint(topic.spark, settings, in_step)
     reached = f"{settings.checkpoint_of('consumer')}/reached"
     ledgers = {output: PartitionLedger(topic.spark, f"{reached}/{output}") for output in OUTPUTS}
     committer = commits and Committer(commits, ledgers)
@@ -50,25 +58,43 @@ def start_consumer(
     def land_clean(messages: DataFrame, batch: Batch) -> int:
         return datasets.write(enricher.clean(messages, batch), batch)
 
-    def start_branch(output: str, store: Callable[[DataFrame, Batch], int]) -> StreamingQuery:
+    stores = {"raw": archive and archive_raw, "clean": datasets and land_clean}
+
+    def start_branch(*outputs: str) -> StreamingQuery:
         def write(messages: DataFrame, batch: Batch) -> dict[str, int]:
-            return {output: store(messages, batch)}
+            return {output: stores[output](messages, batch) for output in outputs}
 
         def write_and_locate(rows: DataFrame, batch: Batch) -> dict[str, Delivery]:
             with cached(rows) as records:
-                delivery = Delivery.of(records, store(records.select("record_value"), batch))
+                counts = write(records.select("record_value"), batch)
+                located = Delivery.of(records, rows=0)
+            deliveries = {output: replace(located, rows=count) for output, count in counts.items()}
             if committer:
-                committer.stored(output, batch, delivery)
-            return {output: delivery}
+                for output, delivery in deliveries.items():
+                    committer.stored(output, batch, delivery)
+            return deliveries
+
+        job, records = _job_name(*outputs), topic.stream("consumer", settings, start)
+        only = None if in_step else outputs[0]
+        if in_step or committer or settings.progress:
+            return start_job(job, records, write_and_locate, settings, output=only)
+        return start_job(job, records.select("record_value"), write, settings, output=only)
+
+    if in_step:
+        return Branches(settings, [partial(start_branch, *OUTPUTS)])
+    starters = [partial(start_branch, output) for output, store in stores.items() if store]
+    return Branches(settings, starters)
 
-        job, records = f"consumer-{output}", topic.stream("consumer", settings, start)
-        if committer or settings.progress:
-            return start_job(job, records, write_and_locate, settings, output=output)
-        return start_job(job, records.select("record_value"), write, settings, output=output)
 
-    stores = {"raw": archive and archive_raw, "clean": datasets and land_clean}
-    starters = [partial(start_branch, output, store) for output, store in stores.items() if store]
-    return Branches(settings, starters)
+def _job_name(*outputs: str) -> str:
+    return "-".join(["consumer", *outputs])
+
+
+def _check_checkpoint(spark: SparkSession, settings: StreamSettings, in_step: bool) -> None:
+    """A query that did not know the other way's position would store its messages again."""
+    other_jobs = map(_job_name, OUTPUTS) if in_step else [_job_name(*OUTPUTS)]
+    if any(files.exists(spark, settings.checkpoint_of(job)) for job in other_jobs):
+        raise ValueError(f"the checkpoint {settings.checkpoint} needs in_step={not in_step}")
 
 
 def control_totals(rows: DataFrame, output: str) -> DataFrame:
@@ -121,17 +147,22 @@ def publish_group_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_folder(spark, "consumer")
     archive, datasets = RawArchive(spark, f"{work}/raw"), CleanDatasets(spark, f"{work}/clean")
     commits = CommitLog(spark, f"{work}/commits")
-    _drain(spark, data_dir, work, archive=archive, datasets=datasets, commits=commits)
+    _drain(spark, data_dir, work, in_step=True, archive=archive, datasets=datasets, commits=commits)
     return newest_commits(commits.read()).drop("commit_id", "committed_at")
 
 
 def _drain(
-    spark: SparkSession, data_dir: str, work: str, **outputs: RawArchive | CleanDatasets | CommitLog
+    spark: SparkSession,
+    data_dir: str,
+    work: str,
+    in_step: bool = False,
+    **outputs: RawArchive | CleanDatasets | CommitLog,
 ) -> None:
     start_consumer(
         stored_topic(spark, data_dir),
         catch_up(spark, work),
         enricher=stored_pages(spark, data_dir),
         start="earliest",
+        in_step=in_step,
         **outputs,
     ).awaitTermination()

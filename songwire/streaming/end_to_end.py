@@ -31,6 +31,7 @@ def run_both_sides(
     enricher: Enricher | None,
     commits: CommitLog | None = None,
     receipts: AppendFolder | None = None,
+    in_step: bool = False,
 ) -> None:
     """Carry the feed through the topic to both outputs, until stopped or drained.
 
@@ -48,6 +49,7 @@ def run_both_sides(
             enricher=enricher,
             commits=commits,
             start="earliest",
+            in_step=in_step,
         ),
     )
 

@@ -86,6 +86,17 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert lines.keys() == all_queries().keys()
 
 
+def test_run_and_consume_go_on_from_each_other_in_step(site, tmp_path):
+    in_step = """--drain --set output.in_step=true --set 'feed.terms=["hello"]'"""
+    add_rows(tmp_path, "feed_lines", [(0, 0, at(0), post())])
+    songwire(site, f"run {in_step}")
+    add_rows(tmp_path, "feed_lines", [(1, 0, at(0), post(id_str="2"))])
+    songwire(site, f"produce {in_step}")
+    songwire(site, f"consume {in_step}")
+    assert stored(site, "raw", "tweet") == {(post(),): 1, (post(id_str="2"),): 1}
+    assert stored(site, "clean", "tweet_id") == {("1",): 1, ("2",): 1}
+
+
 def test_upkeep_and_queries_find_what_the_consumer_wrote(site, tmp_path, capsys):
     first, second = post(url=link("a")), post(id_str="2")
     (tmp_path / "in").mkdir()

@@ -14,13 +14,13 @@ from songwire.sources.feeds import landing_folder
 from songwire.sources.topics import POSITIONS, FolderTopic, KafkaTopic, from_kafka, stored_topic
 from songwire.storage.folders import CleanDatasets, RawArchive
 from songwire.streaming.commits import CommitLog, newest_commits
-from songwire.streaming.consumer import start_consumer
+from songwire.streaming.consumer import publish_group_commits, start_consumer
 from songwire.streaming.enrichers import StoredPages, following_fetches
 from songwire.streaming.producer import message_folder, start_file_intake, start_producer
 from songwire.streaming.progress import ProgressLog
 from songwire.streaming.quarantine import Quarantine
 from songwire.streaming.resume import position_table, record_archive, start_from_commits
-from songwire.streaming.runner import run_jobs
+from songwire.streaming.runner import run_jobs, start_job
 from songwire.streaming.upserts import PostTable
 from tests.building import add_rows, at, frame, link, page, post, record
 
@@ -141,6 +141,56 @@ def test_a_stop_between_storing_and_committing_commits_once(
     assert (archive.read().count(), datasets.read().count()) == (3, 3)
 
 
+@pytest.fixture
+def both(spark, archive, datasets, no_pages, tmp_path) -> dict:
+    commits = CommitLog(spark, str(tmp_path / "commits"))
+    return {"archive": archive, "datasets": datasets, "enricher": no_pages, "commits": commits}
+
+
+def test_publishing_commits_reads_each_record_once(spark, deliver, tmp_path, monkeypatch):
+    queries = []
+
+    def noting(*arguments, **options):
+        queries.append(start_job(*arguments, **options))
+        return queries[-1]
+
+    monkeypatch.setattr("songwire.streaming.consumer.start_job", noting)
+    add_rows(tmp_path, "page_fetches", [])
+    deliver(record(4, post()), record(4, post()), record(9, None), record(0, "", partition=1))
+    commits = publish_group_commits(spark, str(tmp_path))
+    assert sorted(commits.collect()) == [("lander", 0, 10, 3), ("lander", 1, 1, 1)]
+    assert sum(batch.numInputRows for query in queries for batch in query.recentProgress) == 4
+
+
+@pytest.mark.parametrize(
+    ("output", "step"), [("archive", "append"), ("datasets", "write"), ("commits", "append")]
+)
+def test_outputs_in_step_store_and_commit_once_after_a_stop(
+    topic, deliver, archive, datasets, both, settings, monkeypatch, output, step
+):
+    def consume() -> None:
+        start_consumer(topic, settings, start="earliest", in_step=True, **both).awaitTermination()
+
+    deliver(record(7, None), record(3, "after a gap"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(both[output], step, refuse)
+        consume()
+    assert both["commits"].read().isEmpty()
+    deliver(record(3, "after a gap"))
+    consume()
+    commits = both["commits"].read().sort("commit_id")
+    assert commits.select("next_offset", "committed_rows").collect() == [(8, 2), (8, 3)]
+    assert (archive.read().count(), datasets.read().count()) == (3, 3)
+
+
+@pytest.mark.parametrize("in_step", [True, False])
+def test_a_checkpoint_is_not_used_both_in_step_and_apart(topic, archive, both, settings, in_step):
+    start_consumer(topic, settings, in_step=in_step, **both).awaitTermination()
+    for outputs in (both, {"archive": archive}):
+        with pytest.raises(ValueError, match="in_step"):
+            start_consumer(topic, settings, in_step=not in_step, **outputs)
+
+
 @pytest.mark.parametrize("interval_ms", [5000, 60_000])
 def test_an_edit_wins_at_any_trigger_interval(
     spark, topic, deliver, no_pages, settings, tmp_path, interval_ms
