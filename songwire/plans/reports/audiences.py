audience_breakdown: shuffle each post and user id once

Symptom: The audience cube shuffled more than twice the size of its input.
Evidence: On 0.04 GB it wrote and read 95 MB in five shuffles. Four of them carried ids: to drop repeats, for a window, to reduce, and once more for every subtotal.
Fix: Gather each id's combinations of language, device and type in one aggregate that combines before its shuffle, count the ids with equal combinations, and form the subtotals from those counts. Nothing is broadcast.
Effect: at 1 GB of input CPU 316 -> 248 s, shuffle 1.09 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 210 -> 68 MB; at 6 GB of input CPU 1337 -> 679 s, shuffle 5.21 -> 1.93 GB, spill 0.89 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 48 -> 15 s, peak JVM execution memory of a task 872 -> 69 MB; with hot keys, at 1 GB of input CPU 296 -> 235 s, shuffle 1.00 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 206 -> 68 MB.

@@ -2,9 +2,10 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from songwire.functions.evaluation import let
 from songwire.functions.text import REPOST_PREFIX
 from songwire.functions.times import day_of_ms
 from songwire.operators.posts import artist_shares, having, timed_posts
@@ -42,35 +43,49 @@ def audience_cube(posts: DataFrame) -> DataFrame:
 
     ``level`` has a bit for each dimension that is summed over: 4, 2 and 1 in that order.
 
-    A plain cube would shuffle every id eight times. But an id that occurs in just one combination,
-    as nearly every post does, adds exactly 1 to each of its subtotals. Such ids are reduced to
-    counts first, and only the others are carried into the cube.
+    A plain cube would shuffle every id eight times. Here it is shuffled once, to gather the
+    combinations in which it occurs. Those are at most as many as the result's rows of level 0,
+    however many rows the id has. Ids with the same combinations count in the same rows of the
+    result, so only their number is carried on.
     """
-    memberships = (
+    alike = (
         having(posts, "tweet_id")
         .unpivot(list(_DIMENSIONS), ["tweet_id", "user_id"], "kind", "id")
         .where(F.col("id").isNotNull())
-        .distinct()
+        .groupBy("kind", "id")
+        .agg(F.sort_array(F.collect_set(F.struct(*_DIMENSIONS))).alias("seen_in"))
+        .groupBy("kind", "seen_in")
+        .agg(F.count("*").alias("ids"))
     )
-    in_several = F.count("*").over(Window.partitionBy("kind", "id")) > 1
-    reduced = (
-        memberships.withColumn("id", F.when(in_several, F.col("id")))
-        .groupBy(*_DIMENSIONS, "kind", "id")
-        .count()
-    )
-    subtotals = [[*subset, "kind", "id"] for subset in _subsets(_DIMENSIONS)]
-    level = F.shiftright(F.grouping_id(), 2).cast("int")
-    per_id = (
-        reduced.groupingSets(subtotals, *_DIMENSIONS, "kind", "id")
-        .agg(level.alias("level"), F.sum("count").alias("count"))
-        .withColumn("ids", F.when(F.col("id").isNull(), F.col("count")).otherwise(1))
-    )
-    return per_id.groupBy("level", *_DIMENSIONS).agg(
+    cells = _without_repeats(F.flatten(F.transform("seen_in", _cells)))
+    per_cell = alike.select("kind", "ids", F.inline(cells))
+    return per_cell.groupBy("level", *_DIMENSIONS).agg(
         F.sum(F.when(F.col("kind") == "tweet_id", F.col("ids")).otherwise(0)).alias("posts"),
         F.sum(F.when(F.col("kind") == "user_id", F.col("ids")).otherwise(0)).alias("users"),
     )
 
 
+def _cells(combination: Column) -> Column:
+    """The ``level`` and dimensions of each row of the cube in which ``combination`` counts."""
+
+    def cell(subset: tuple[str, ...]) -> Column:
+        level = sum(2**bit for bit, name in enumerate(reversed(_DIMENSIONS)) if name not in subset)
+        values = (F.when(F.lit(name in subset), combination[name]) for name in _DIMENSIONS)
+        named = (value.alias(name) for name, value in zip(_DIMENSIONS, values))
+        return F.struct(F.lit(level).alias("level"), *named)
+
+    return F.array(*map(cell, _subsets(_DIMENSIONS)))
+
+
+def _without_repeats(structs: Column) -> Column:
+    """Like ``array_distinct``, which on structs takes quadratic time."""
+
+    def first_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, index: ~item.eqNullSafe(F.get(ordered, index - 1)))
+
+    return let(F.sort_array(structs), first_of_each)
+
+
 def _subsets(names: tuple[str, ...]) -> list[tuple[str, ...]]:
     return [subset for size in range(len(names) + 1) for subset in combinations(names, size)]
 

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide how the jobs behave on a large cluster."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from songwire.operators.pages import newest_pages
 from songwire.operators.posts import timed_posts
 from songwire.operators.splits import across_cores
 from songwire.plans.audits.topic import offset_continuity
-from songwire.plans.reports.audiences import song_lengths
+from songwire.plans.reports.audiences import audience_cube, song_lengths
 from songwire.plans.reports.charts import top_hashtags
 from songwire.sources.tables import read_table
 
@@ -68,6 +69,14 @@ def test_reports_push_their_filters_into_the_scan(table, plan):
     assert "EqualTo(type,music.song)" in explained and "GreaterThan(duration,0)" in explained
 
 
+def test_the_audience_cube_shuffles_ids_once_and_combines_them_first(table, plan):
+    explained = plan(audience_cube(table("landed_posts")))
+    steps = explained.split("\n\n")
+    before = [last for last, step in pairwise(steps) if "id" in shuffled_columns(step)]
+    assert len(before) == 1 and "partial_" in before[0]
+    assert explained.count("ReadSchema") == 1 and "Broadcast" not in explained
+
+
 def test_rankings_are_cut_before_their_shuffle(table, plan):
     assert "row_number(), 5, Partial" in plan(top_hashtags(table("landed_posts")))
 
